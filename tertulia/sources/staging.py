@@ -1,0 +1,62 @@
+"""Staged rows: the new content of a table's partitions, written aside before it replaces the old.
+
+Spark cannot overwrite files that it is reading, and an overwrite that stops halfway loses rows.
+With the new content safe in a staging folder, the overwrite can simply be done again.
+"""
+
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
+
+from tertulia.sources.files import Files
+
+Days = Sequence[date | None]
+
+_READY = "ready"
+_APPLIED = "applied"
+_DAYS = "days.json"
+
+
+@dataclass(frozen=True)
+class Staged:
+    """A staging folder, and the day partitions that its rows replace."""
+
+    folder: str
+    days: Days
+
+    @property
+    def rows_path(self) -> str:
+        return f"{self.folder}/rows"
+
+
+@contextmanager
+def staging(files: Files, parent: str, rows: DataFrame, days: Days) -> Iterator[Staged]:
+    """Write ``rows`` to a new folder under ``parent``, which goes away if the block succeeds."""
+    staged = Staged(f"{parent}/{uuid4().hex}", days)
+    rows.write.parquet(staged.rows_path)
+    files.write_text(f"{staged.folder}/{_DAYS}", json.dumps(list(days), default=date.isoformat))
+    files.write_text(f"{staged.folder}/{_READY}")
+    yield staged
+    # The mark goes first, so that a half-removed folder is never taken for unfinished work.
+    files.remove(f"{staged.folder}/{_READY}")
+    files.remove(staged.folder)
+
+
+def unfinished(files: Files, parent: str) -> list[Staged]:
+    """What stopped runs staged completely under ``parent`` but did not finish applying."""
+    found = []
+    for folder in files.children(parent):
+        if files.exists(f"{folder}/{_READY}") and not files.exists(f"{folder}/{_APPLIED}"):
+            days = json.loads(files.read_text(f"{folder}/{_DAYS}"))
+            found.append(Staged(folder, [day and date.fromisoformat(day) for day in days]))
+    return found
+
+
+def mark_applied(files: Files, staged: Staged) -> None:
+    """Retire the folder of another run, leaving its removal to whoever looks after the store."""
+    files.write_text(f"{staged.folder}/{_APPLIED}")
