@@ -4,7 +4,6 @@ Jobs take their day or run time as an argument, so that a run can be repeated wi
 The ``queries`` modules pass the values below.
 """
 
-from collections.abc import Callable
 from datetime import UTC, datetime
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -12,8 +11,6 @@ SNAPSHOT_TIME = datetime(2024, 1, 31, tzinfo=UTC)
 REPORT_DAY = SNAPSHOT_TIME.date()
 LOAD_TIME = datetime(2024, 2, 4, tzinfo=UTC)
 
-Clock = Callable[[], datetime]
-
 
 def utc_now() -> datetime:
     return datetime.now(UTC)

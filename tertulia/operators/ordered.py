@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tertulia.functions.logic import ColumnOrName
-from tertulia.runtime import checkpoint
+from tertulia.runtime import checkpoint, shuffle_partitions
 
 _SLICE = "_slice"
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -120,10 +120,9 @@ def first_per_group(
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn("position", position).where(F.col("position") <= limit)
 
-    settings = rows.sparkSession.conf
-    if limit > int(settings.get(_GROUP_LIMIT_SETTING)):
-        shares = int(settings.get("spark.sql.shuffle.partitions"))
-        rows = first(rows, *by, F.pmod(F.xxhash64(row_id), shares))
+    spark = rows.sparkSession
+    if limit > int(spark.conf.get(_GROUP_LIMIT_SETTING)):
+        rows = first(rows, *by, F.pmod(F.xxhash64(row_id), shuffle_partitions(spark)))
     return first(rows, *by)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tertulia.operators.joins import lookup
+from tertulia.runtime import shuffle_partitions
 
 _ANCHOR_LENGTH = 3
 
@@ -23,8 +24,10 @@ def substring_matches(texts: DataFrame, needles: DataFrame, owner: str) -> DataF
     longest = lengths.agg(F.max("length")).scalar()
 
     anchors = [F.substring("rest", 1, size + 1) for size in range(_ANCHOR_LENGTH)]
+    # A text turns into about a hundred rows, so input splits would be far too coarse.
     positions = (
         texts.where(F.col("text") != "")
+        .repartition(shuffle_partitions(texts.sparkSession), owner)
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"))))
         .select(owner, F.substring("text", F.col("start"), longest).alias("rest"))
         .withColumn("anchor", F.explode(F.array_distinct(F.array(*anchors))))

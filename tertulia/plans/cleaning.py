@@ -1,6 +1,6 @@
 """The steps that every load shares: judge items, clean them, merge the good, set the bad aside."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -74,7 +74,7 @@ def with_parsed_times(items: DataFrame, entity: Entity) -> DataFrame:
     return items.withColumns({name: parse_time(name) for name in entity.time_fields})
 
 
-def cleaned(items: DataFrame, entity: Entity, run_time: datetime) -> DataFrame:
+def cleaned(items: DataFrame, entity: Entity, run_time: datetime | Column) -> DataFrame:
     """Valid items in the warehouse's shape. One whose own time is unreadable gets ``run_time``."""
     typed = with_parsed_times(with_clean_text(items, entity), entity)
     return entity.to_star(typed.withColumn(entity.time, F.coalesce(entity.time, F.lit(run_time))))
@@ -100,3 +100,11 @@ def set_aside(warehouse: Warehouse, judged: Mapping[Entity, DataFrame]) -> None:
         for entity, items in judged.items()
     )
     warehouse.insert_new(REJECTED_ITEMS, rejects)
+
+
+def table_sizes(warehouse: Warehouse, entities: Iterable[Entity], name: str) -> DataFrame:
+    """Each ``entity`` with the number of rows in its table, as the column ``name``."""
+    return union_all(
+        warehouse.read(entity.table).agg(F.lit(entity.name), F.count("*")).toDF("entity", name)
+        for entity in entities
+    )

@@ -1,6 +1,6 @@
 """The full load: all seven entities from fetched pages, with validation and foreign key checks."""
 
-from contextlib import ExitStack
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -21,10 +21,10 @@ from tertulia.model.entities import (
 from tertulia.model.star import FACT_MESSAGES, STAR_TABLES
 from tertulia.model.table import Table
 from tertulia.operators.joins import union_all
-from tertulia.plans.cleaning import accepted, judged_items, merge_items, set_aside
-from tertulia.plans.integrity import with_broken_keys
+from tertulia.plans.cleaning import accepted, judged_items, merge_items, set_aside, table_sizes
+from tertulia.plans.integrity import with_links
 from tertulia.plans.watermarks import WATERMARKS
-from tertulia.runtime import in_parallel, persisted
+from tertulia.runtime import checkpoint, in_parallel
 from tertulia.sources.pages import with_envelope
 from tertulia.sources.star import with_message_chat
 from tertulia.sources.warehouse import Warehouse
@@ -70,29 +70,38 @@ def failed_fetches(pages: DataFrame) -> DataFrame:
 
 
 def _judged_with_parents(pages: DataFrame, entity: Entity, warehouse: Warehouse) -> DataFrame:
-    items = with_broken_keys(judged_items(pages, entity), entity.table, warehouse.read)
-    unknown = F.concat(F.lit("unknown_"), F.get("broken", 0)["column"])
+    items = with_links(judged_items(pages, entity), entity.table, warehouse.read)
+    first_broken = F.get(F.filter("links", lambda link: link["broken"]), 0)
+    unknown = F.concat(F.lit("unknown_"), first_broken["column"])
     return items.withColumns(
         {"invalid": F.col("reason").isNotNull(), "reason": F.coalesce("reason", unknown)}
-    ).drop("broken")
+    ).drop("links")
 
 
-def _merge(warehouse: Warehouse, entity: Entity, judged: DataFrame, run_time: datetime) -> None:
+def _load(pages: DataFrame, warehouse: Warehouse, entity: Entity, run_time: datetime) -> DataFrame:
+    """Merge an entity whose parents are loaded, and return all its items with their verdicts."""
+    judged = checkpoint(_judged_with_parents(pages, entity, warehouse))
     items = accepted(judged)
     if entity is REACTIONS:
         items = with_message_chat(items, warehouse.read(FACT_MESSAGES))
     merge_items(warehouse, entity, items, run_time)
+    return judged
 
 
-def _summary(warehouse: Warehouse, entity: Entity, judged: DataFrame) -> DataFrame:
+def _summary(warehouse: Warehouse, judged: Mapping[Entity, DataFrame]) -> DataFrame:
     rejected = F.col("reason").isNotNull()
-    stored = warehouse.read(entity.table).agg(F.count("*")).scalar()
-    return judged.agg(
-        F.count("*").alias("extracted"),
-        F.count_if("invalid").alias("invalid"),
-        F.count_if(rejected & ~F.col("invalid")).alias("orphans"),
-        F.count_if(~rejected).alias("submitted"),
-    ).withColumns({"entity": F.lit(entity.name), "stored": stored})
+    counts = (
+        union_all(items.select("entity", "invalid", "reason") for items in judged.values())
+        .groupBy("entity")
+        .agg(
+            F.count("*").alias("extracted"),
+            F.count_if("invalid").alias("invalid"),
+            F.count_if(rejected & ~F.col("invalid")).alias("orphans"),
+            F.count_if(~rejected).alias("submitted"),
+        )
+    )
+    sizes = table_sizes(warehouse, judged, "stored")
+    return sizes.join(counts, "entity", "left").fillna(0)
 
 
 def full_load(pages: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
@@ -102,22 +111,15 @@ def full_load(pages: DataFrame, warehouse: Warehouse, run_time: datetime) -> Dat
     aside, as are fetches without a usable page. The counts include repeated items, except for
     ``stored``, which is the size of the table afterwards.
     """
-    spark = warehouse.spark
     warehouse.create(*STAR_TABLES, WATERMARKS)
     judged: dict[Entity, DataFrame] = {}
-    with ExitStack() as caches:
-        for wave in _WAVES:
-            merges = []
-            for entity in wave:
-                items = _judged_with_parents(pages, entity, warehouse)
-                judged[entity] = caches.enter_context(persisted(items))
-                merges.append(partial(_merge, warehouse, entity, judged[entity], run_time))
-            in_parallel(spark, *merges)
-        summary = union_all(_summary(warehouse, entity, items) for entity, items in judged.items())
-        in_parallel(
-            spark,
-            lambda: set_aside(warehouse, judged),
-            lambda: warehouse.insert_new(FAILED_FETCHES, failed_fetches(pages)),
-            lambda: warehouse.overwrite(FULL_LOAD_SUMMARY, summary),
-        )
+    for wave in _WAVES:
+        loads = [partial(_load, pages, warehouse, entity, run_time) for entity in wave]
+        judged.update(zip(wave, in_parallel(warehouse.spark, *loads), strict=True))
+    in_parallel(
+        warehouse.spark,
+        lambda: set_aside(warehouse, judged),
+        lambda: warehouse.insert_new(FAILED_FETCHES, failed_fetches(pages)),
+        lambda: warehouse.overwrite(FULL_LOAD_SUMMARY, _summary(warehouse, judged)),
+    )
     return warehouse.read(FULL_LOAD_SUMMARY)

@@ -10,15 +10,17 @@ from tertulia.model.entities import ENTITY_OF_TABLE
 from tertulia.model.star import FOREIGN_KEYS, ForeignKey
 from tertulia.model.table import Table
 from tertulia.operators.joins import union_all, with_match_flag
+from tertulia.runtime import checkpoint
 from tertulia.sources.star import Star
 from tertulia.sources.warehouse import Warehouse
 
 BROKEN_ROWS = Table(
     "etl_broken_rows",
-    {"foreign_key": "string", "row_key": "string", "value": "bigint"},
+    {"foreign_key": "string", "row_key": "string", "missing_parent": "bigint"},
     key=("foreign_key", "row_key"),
 )
 
+_LINKS = "array<struct<column: string, value: bigint, broken: boolean>>"
 _CHILD_TABLES = tuple(dict.fromkeys(key.child for key in FOREIGN_KEYS))
 
 
@@ -26,61 +28,56 @@ def _keys_of(table: Table) -> list[ForeignKey]:
     return [key for key in FOREIGN_KEYS if key.child is table]
 
 
-def _prefix(table: Table) -> str:
-    return f"{ENTITY_OF_TABLE[table].source.name}."
-
-
-def with_broken_keys(
+def with_links(
     rows: DataFrame, table: Table, read_parent: Callable[[Table], DataFrame]
 ) -> DataFrame:
-    """Add ``broken``: the ``column`` and ``value`` of each foreign key that names no parent.
+    """Add ``links``: each foreign key's ``column``, its ``value``, and whether it is ``broken``.
 
     Only those of the table's foreign keys that are columns of ``rows`` are checked. Nulls pass.
     """
-    flagged, findings = rows, []
+    flagged, links = rows, []
     for key in _keys_of(table):
         if key.column not in rows.columns:
             continue
         found, value = f"_found_{key.column}", F.col(key.column)
         parents = read_parent(key.parent).select(F.col(key.parent.key[0]).alias(key.column))
         flagged = with_match_flag(flagged, found, parents, key.column)
-        finding = F.struct(F.lit(key.column).alias("column"), value.alias("value"))
-        findings.append(F.when(value.isNotNull() & ~F.col(found), finding))
-    broken = F.array(*findings).cast("array<struct<column: string, value: bigint>>")
-    return flagged.select(*rows.columns, F.array_compact(broken).alias("broken"))
-
-
-def broken_rows(star: Star) -> DataFrame:
-    """One row per foreign key and row that breaks it, with the row's own key as JSON."""
-    return union_all(
-        with_broken_keys(star.full_rows(table), table, star.rows)
-        .select(*table.key, F.inline("broken"))
-        .select(
-            F.concat(F.lit(_prefix(table)), "column").alias("foreign_key"),
-            json_object(*table.key).alias("row_key"),
-            "value",
-        )
-        for table in _CHILD_TABLES
-    )
+        broken = value.isNotNull() & ~F.col(found)
+        links.append(F.struct(F.lit(key.column), value.alias("value"), broken))
+    return flagged.select(*rows.columns, F.array(*links).cast(_LINKS).alias("links"))
 
 
-def _checked_counts(star: Star, table: Table) -> DataFrame:
-    columns = [key.column for key in _keys_of(table)]
+def _findings(star: Star, table: Table) -> DataFrame:
+    """A row for each broken link, and one without a ``row_key`` for all sound links of a key."""
+    prefix = f"{ENTITY_OF_TABLE[table].source.name}."
+    broken = F.col("broken")
     return (
-        star.full_rows(table)
-        .agg(*(F.count(name).alias(name) for name in columns))
-        .unpivot([], columns, "column", "checked")
-        .select(F.concat(F.lit(_prefix(table)), "column").alias("foreign_key"), "checked")
+        with_links(star.full_rows(table), table, star.rows)
+        .select(*table.key, F.inline("links"))
+        .groupBy(
+            "column",
+            F.when(broken, json_object(*table.key)).alias("row_key"),
+            F.when(broken, F.col("value")).alias("missing_parent"),
+        )
+        .agg(F.count("value").alias("checked"))
+        .withColumn("foreign_key", F.concat(F.lit(prefix), "column"))
     )
 
 
 def check_foreign_keys(star: Star, output: Warehouse) -> DataFrame:
     """List the broken rows in ``output``; return the counts of checked and broken rows per key."""
-    output.overwrite(BROKEN_ROWS, broken_rows(star))
-    broken = (
-        output.read(BROKEN_ROWS)
+    findings = checkpoint(union_all(_findings(star, table) for table in _CHILD_TABLES))
+    output.overwrite(BROKEN_ROWS, findings.where(F.col("row_key").isNotNull()))
+    names = [f"{ENTITY_OF_TABLE[key.child].source.name}.{key.column}" for key in FOREIGN_KEYS]
+    zeros = output.spark.range(1).select(
+        F.explode(F.lit(names)).alias("foreign_key"), F.lit(0).alias("checked")
+    )
+    return (
+        union_all([findings, zeros])
         .groupBy("foreign_key")
-        .agg(F.count("*").alias("broken"), F.count_distinct("value").alias("missing_parents"))
+        .agg(
+            F.sum("checked").alias("checked"),
+            F.count("row_key").alias("broken"),
+            F.count_distinct("missing_parent").alias("missing_parents"),
+        )
     )
-    checked = union_all(_checked_counts(star, table) for table in _CHILD_TABLES)
-    return checked.join(broken, "foreign_key", "left").fillna(0)

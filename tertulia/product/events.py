@@ -82,7 +82,8 @@ def _action_events(actions: DataFrame, users: DataFrame) -> DataFrame:
     is_login = F.col("kind") == "login"
     handles = users.select("handle").distinct()
     logins = with_match_flag(tracked.where(is_login), "is_known", handles, "handle")
-    return _feed(union_all([logins, tracked.where(~is_login)]), _by_kind(events), "user_id", "ts")
+    feed = _feed(union_all([logins, tracked.where(~is_login)]), _by_kind(events), "user_id", "ts")
+    return feed.withColumn("properties", F.map_filter("properties", lambda _, v: v.isNotNull()))
 
 
 def _socket_events(socket_events: DataFrame) -> DataFrame:
@@ -101,7 +102,4 @@ def product_events(star: Star, actions: DataFrame, socket_events: DataFrame) ->
         _action_events(actions, star.users()),
         _socket_events(socket_events),
     ]
-    properties = F.map_filter("properties", lambda _, value: value.isNotNull())
-    return PRODUCT_EVENTS.project(
-        union_all(feeds).withColumns({"properties": properties, "day": utc_day("ts")})
-    )
+    return PRODUCT_EVENTS.project(union_all(feeds).withColumn("day", utc_day("ts")))

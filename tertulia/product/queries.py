@@ -1,8 +1,9 @@
 """The product analytics jobs as named queries over a snapshot folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tertulia.functions.text import entries_text, sorted_entries
+from tertulia.functions.text import entries_text
 from tertulia.model.service import SOCKET_EVENTS, USER_ACTIONS
 from tertulia.product import events, profiles
 from tertulia.product.events import PRODUCT_EVENTS
@@ -17,7 +18,7 @@ def product_event_feed(spark: SparkSession, folder: str) -> DataFrame:
         snapshot.star(), snapshot.read(USER_ACTIONS), snapshot.read(SOCKET_EVENTS)
     )
     warehouse.overwrite(PRODUCT_EVENTS, feed)
-    properties = entries_text(sorted_entries("properties")).alias("properties")
+    properties = entries_text(F.map_entries("properties")).alias("properties")
     return warehouse.read(PRODUCT_EVENTS).select("event", "user_id", "ts", properties)
 
 

@@ -20,7 +20,7 @@ _ADD, _REMOVE = "add_reaction", "remove_reaction"
 def _set_reactions(warehouse: Warehouse, final: DataFrame) -> None:
     """Make each key of ``final`` present as of its ``created_at``, or absent if that is null."""
     present = REACTIONS.to_star(final.where(F.col("created_at").isNotNull()))
-    warehouse.replace_keys(FACT_REACTIONS, final, present)
+    warehouse.replace(FACT_REACTIONS, final, present)
 
 
 def decide_reaction_requests(actions: DataFrame, star: Star) -> DataFrame:

@@ -18,12 +18,14 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load or a dashboard refresh runs more distinct stages than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Listing a local disk directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.ui.showConsoleProgress": "false",

@@ -4,45 +4,53 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tertulia.model.entities import ENTITY_OF_TABLE
 from tertulia.model.star import FACT_MESSAGES, FACT_REACTIONS
 from tertulia.model.table import Table
+from tertulia.sources.files import Files
 from tertulia.sources.star import Star
 from tertulia.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The snapshot in ``folder``. Each table is a single file or a folder of files."""
+    """The snapshot in ``folder``. Each table is a single file or a folder of files.
+
+    Attributes:
+        max_bytes_per_batch: How much of a backlog a stream takes in at once. A micro-batch is the
+            unit of progress, so this is also the most work that a stop can undo.
+    """
 
     spark: SparkSession
     folder: str
+    max_bytes_per_batch: int = 1 << 40
+
+    def has(self, table: Table) -> bool:
+        return Files(self.spark, self.folder).exists(self._path(table))
 
     def read(self, table: Table) -> DataFrame:
         """A service table or feed as it was copied, repeated rows included."""
-        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
+        return self.spark.read.schema(table.schema).parquet(self._path(table))
 
-    def stream(self, table: Table, max_bytes_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: Table) -> DataFrame:
         """The same rows as a stream, which also picks up files that are added later."""
-        reader = self.spark.readStream.schema(table.schema)
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         # The file source insists on a folder unless it is given a pattern.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        return reader.schema(table.schema).parquet(f"{self.folder}/{{{table.name}.parquet}}")
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        table.project(rows).write.mode("append").parquet(self._path(table))
 
     def star(self) -> Star:
         """The database tables seen as the star schema.
 
         Messages and reactions are copied in overlapping slices, so their rows can repeat.
         """
-
-        def scan(table: Table) -> DataFrame:
-            entity = ENTITY_OF_TABLE[table]
-            return entity.to_star(self.read(entity.source))
-
-        return Star(scan, repeated=(FACT_MESSAGES, FACT_REACTIONS))
+        return Star.of_service(self.read, repeated=(FACT_MESSAGES, FACT_REACTIONS))
 
     def scratch_warehouse(self, *tables: Table) -> Warehouse:
         """A new warehouse in which ``tables`` start as they are in this snapshot."""
         star = self.star()
         return Warehouse.scratch(self.spark, {table: star.full_rows(table) for table in tables})
+
+    def _path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.parquet"

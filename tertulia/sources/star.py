@@ -7,6 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tertulia.model.entities import ENTITY_OF_TABLE
 from tertulia.model.star import (
     BRIDGE_CHAT_MEMBERS,
     DIM_CHATS,
@@ -45,6 +46,16 @@ class Star:
         self._repeated = repeated
         self._texts = texts or self.scan
 
+    @classmethod
+    def of_service(cls, read: Scan, repeated: Collection[Table] = ()) -> "Star":
+        """The service's own tables, which ``read`` gives, seen as the star schema."""
+
+        def scan(table: Table) -> DataFrame:
+            entity = ENTITY_OF_TABLE[table]
+            return entity.to_star(read(entity.source))
+
+        return cls(scan, repeated)
+
     def rows(self, table: Table, where: Column | None = None) -> DataFrame:
         """The rows of ``table``. ``where`` is applied at the scan, before copies are dropped."""
         rows = self.scan(table) if where is None else self.scan(table).where(where)

@@ -1,45 +1,29 @@
 """A folder of Parquet tables with keyed writes that are safe to repeat after a stop.
 
-Tables are plain Parquet, partitioned by day, so any engine can read them. A write rewrites only
-the days that it touches. Each table takes one writer at a time.
+Tables are plain Parquet, partitioned by day, so any engine can read them. A write is a join of the
+new rows with the stored ones, and rewrites only the days that it touches. Each table takes one
+writer at a time.
 """
 
-import secrets
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tertulia.model.table import Table
 from tertulia.operators.versions import keeping_fixed
 from tertulia.runtime import in_parallel, persisted, scratch_folder
 from tertulia.sources.files import Files
-from tertulia.sources.staging import Days, Staged, mark_applied, staging, unfinished
+from tertulia.sources.table_folder import TableFolder, days_of, on_days
 
 Reducer = Callable[[DataFrame], DataFrame]
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class UnfinishedWrite(RuntimeError):
     """A table is in the middle of a write, so reading it could give partial results."""
 
 
-def _on_days(table: Table, days: Days) -> Column:
-    if table.day is None:
-        return F.lit(True)
-    listed = F.col(table.day).isin([day for day in days if day is not None])
-    return listed | F.col(table.day).isNull() if None in days else listed
-
-
-def _days_of(table: Table, rows: DataFrame) -> Days:
-    """The partitions that ``rows`` fall in: a list as long as the calendar at most."""
-    if table.day is None:
-        return [] if rows.isEmpty() else [None]
-    return [day for (day,) in rows.select(table.day).distinct().collect()]
-
-
 class Warehouse:
     """The tables under ``location``.
 
@@ -71,25 +55,19 @@ class Warehouse:
         """A new warehouse in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"), starts_as)
 
-    def path(self, table: Table) -> str:
-        return f"{self.location}/{table.name}"
-
     def exists(self, table: Table) -> bool:
         """Whether the table has been written."""
-        self._finish_stopped_write(table)
-        return self._files.exists(f"{self.path(table)}/_SUCCESS")
+        return self._folder(table).is_written()
 
-    def is_empty(self, table: Table) -> bool:
-        """Whether the table has neither written rows nor a starting point."""
-        if self.exists(table):
-            return self.read(table).isEmpty()
-        return table.name not in self._starts_as
+    def is_blank(self, table: Table) -> bool:
+        """Whether the table has neither written rows nor rows to start from."""
+        return self._is_blank(table, self.read(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. The result must be used up before the table is rewritten."""
-        if self.exists(table):
-            stored = self.spark.read.schema(table.schema).parquet(self.path(table))
-            return stored.select(*table.columns)
+        folder = self._folder(table)
+        if folder.is_written():
+            return folder.read()
         if table.name in self._starts_as:
             return table.project(self._starts_as[table.name])
         return table.empty(self.spark)
@@ -100,33 +78,27 @@ class Warehouse:
         Files are sorted by key, so the range of ``keys`` skips most of a large table. If rows
         cannot change their day, only the days of ``keys`` are read at all.
         """
-        stored = self.read(table)
-        if table.day and self.exists(table):
-            bounded = [table.key[0]] if table.day_can_change else [table.key[0], table.day]
-            ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in bounded)).first()
-            for name, (low, high) in zip(bounded, ranges, strict=True):
-                stored = stored.where(F.col(name).between(low, high))
-        return stored.join(keys.select(*table.key), list(table.key), "semi")
+        return self._matching(table, self.read(table), keys)
 
     def create(self, *tables: Table) -> None:
         """Write those of ``tables`` that don't exist yet, with their starting rows or empty."""
         absent = [table for table in tables if not self.exists(table)]
-        in_parallel(
-            self.spark, *(partial(self.overwrite, table, self.read(table)) for table in absent)
-        )
+        writes = [partial(self.overwrite, table, self.read(table)) for table in absent]
+        in_parallel(self.spark, *writes)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which must not read the table's files, its whole content."""
-        self._finish_stopped_write(table)
-        self._writer(table, rows).mode("overwrite").parquet(self.path(table))
+        self._writable(table).overwrite(rows)
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:
         """Add those of ``rows``, which are unique by key, whose key is not stored yet."""
-        if self.is_empty(table):
+        stored = self.read(table)
+        if self._is_blank(table, stored):
             self._append(table, rows)
             return
         with persisted(table.project(rows)) as batch:
-            self._append(table, batch.join(self.matching(table, batch), list(table.key), "anti"))
+            known = self._matching(table, stored, batch)
+            self._append(table, batch.join(known, list(table.key), "anti"))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Store ``rows``, which are unique by key. Stored keys keep the table's fixed columns."""
@@ -140,24 +112,21 @@ class Warehouse:
         """
         self._merge(table, reduce(rows), lambda stored, batch: reduce(stored.unionByName(batch)))
 
-    def replace(self, table: Table, old: DataFrame, new: DataFrame) -> None:
-        """Take the stored rows ``old`` out and put ``new`` in, as one step."""
-        if self.is_empty(table):
-            self._append(table, new)
+    def replace(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+        """Take the stored rows with ``keys`` out and put ``rows`` in, as one step."""
+        stored = self.read(table)
+        if self._is_blank(table, stored):
+            self._append(table, rows)
             return
-        touched = table.project(old).unionByName(table.project(new))
-        self._rewrite(table, drop=old, add=new, touched=touched)
-
-    def replace_keys(self, table: Table, keys: DataFrame, new: DataFrame) -> None:
-        """Take the stored rows with ``keys`` out and put ``new`` in, as one step."""
-        touched = self.matching(table, keys).unionByName(table.project(new))
-        self._rewrite(table, drop=keys, add=new, touched=touched)
+        touched = self._matching(table, stored, keys).unionByName(table.project(rows))
+        self._rewrite(table, stored, drop=keys, add=rows, touched=touched)
 
     def delete_where(self, table: Table, condition: Column) -> None:
         """Take out the rows that meet ``condition``."""
-        if not self.is_empty(table):
-            doomed = self.read(table).where(condition)
-            self._rewrite(table, drop=doomed, add=table.empty(self.spark), touched=doomed)
+        stored = self.read(table)
+        if not self._is_blank(table, stored):
+            doomed = stored.where(condition)
+            self._rewrite(table, stored, drop=doomed, add=table.empty(self.spark), touched=doomed)
 
     def record_once(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` to the folder ``name`` unless a run already did; return what it holds.
@@ -165,76 +134,63 @@ class Warehouse:
         A job whose decisions depend on the tables that it changes records them first. A repeated
         run then carries out the same decisions, instead of deciding anew on half-changed tables.
         """
-        self._check_writable()
-        path = f"{self.location}/{name}"
-        if not self._files.exists(f"{path}/_SUCCESS"):
-            rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def _check_writable(self) -> None:
+        table = Table(name, dict(rows.dtypes))
+        if not self.exists(table):
+            self.overwrite(table, rows)
+        return self.read(table)
+
+    def _folder(self, table: Table) -> TableFolder:
+        folder = TableFolder(self.spark, self._files, self.location, table)
+        if not self._read_only:
+            folder.finish()
+        elif folder.unfinished():
+            raise UnfinishedWrite(f"{table.name} in {self.location} is being rewritten")
+        return folder
+
+    def _writable(self, table: Table) -> TableFolder:
         if self._read_only:
             raise PermissionError(f"{self.location} was opened read-only")
+        return self._folder(table)
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        self._check_writable()
-        days = [table.day] if table.day else []
-        # Rebalancing gives files of a good size: it splits a heavy day and combines light ones.
-        arranged = table.project(rows).hint("rebalance", *days)
-        if days or table.key:
-            arranged = arranged.sortWithinPartitions(*days, *table.key)
-        return arranged.write.partitionBy(*days).option("partitionOverwriteMode", "static")
+    def _is_blank(self, table: Table, stored: DataFrame) -> bool:
+        return stored.isEmpty() if self.exists(table) else table.name not in self._starts_as
+
+    def _matching(self, table: Table, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        if table.day and self.exists(table):
+            bounded = [table.key[0]] if table.day_can_change else [table.key[0], table.day]
+            ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in bounded)).first()
+            for name, (low, high) in zip(bounded, ranges, strict=True):
+                stored = stored.where(F.col(name).between(low, high))
+        return stored.join(keys.select(*table.key), list(table.key), "semi")
 
     def _append(self, table: Table, rows: DataFrame) -> None:
-        if not self.exists(table):
+        if self.exists(table):
+            self._writable(table).append(rows)
+        else:
             self.overwrite(table, table.project(rows).unionByName(self.read(table)))
-            return
-        # Under the default attempt id, the commit would also adopt the task files of a killed run.
-        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-        self._writer(table, rows).options(**attempt).mode("append").parquet(self.path(table))
 
     def _merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        if self.is_empty(table):
+        stored = self.read(table)
+        if self._is_blank(table, stored):
             self._append(table, rows)
             return
         with persisted(table.project(rows)) as batch:
-            stored = self.matching(table, batch)
-            touched = stored.unionByName(batch)
-            self._rewrite(table, drop=batch, add=combine(stored, batch), touched=touched)
+            old = self._matching(table, stored, batch)
+            touched = old.unionByName(batch)
+            self._rewrite(table, stored, drop=batch, add=combine(old, batch), touched=touched)
 
-    def _rewrite(self, table: Table, drop: DataFrame, add: DataFrame, touched: DataFrame) -> None:
+    def _rewrite(
+        self, table: Table, stored: DataFrame, drop: DataFrame, add: DataFrame, touched: DataFrame
+    ) -> None:
         """Rewrite the days of ``touched``, without the keys of ``drop`` and with ``add``."""
 
-        def changed(stored: DataFrame) -> DataFrame:
-            kept = stored.join(drop.select(*table.key), list(table.key), "anti")
+        def changed(rows: DataFrame) -> DataFrame:
+            kept = rows.join(drop.select(*table.key), list(table.key), "anti")
             return table.project(add).unionByName(kept)
 
         if not self.exists(table):
-            self.overwrite(table, changed(self.read(table)))
-        elif days := _days_of(table, touched):
-            rows = changed(self.read(table).where(_on_days(table, days)))
-            with staging(self._files, self._staging_path(table), rows, days) as staged:
-                self._apply(table, staged)
-
-    def _apply(self, table: Table, staged: Staged) -> None:
-        rows = self.spark.read.schema(table.schema).parquet(staged.rows_path)
-        writer = self._writer(table, rows).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
-        if table.day is None:
-            return
-        # A dynamic overwrite passes over the days for which it has no rows.
-        no_rows = table.empty(self.spark).drop(table.day)
-        for day in set(staged.days) - set(_days_of(table, rows)):
-            partition = f"{self.path(table)}/{table.day}={day or _NULL_PARTITION}"
-            no_rows.write.mode("overwrite").parquet(partition)
-
-    def _staging_path(self, table: Table) -> str:
-        return f"{self.location}/_staging/{table.name}"
-
-    def _finish_stopped_write(self, table: Table) -> None:
-        for staged in unfinished(self._files, self._staging_path(table)):
-            if self._read_only:
-                raise UnfinishedWrite(f"{self.path(table)} is being rewritten from {staged.folder}")
-            self._apply(table, staged)
-            mark_applied(self._files, staged)
+            self.overwrite(table, changed(stored))
+        elif days := days_of(table, touched):
+            self._writable(table).replace_days(changed(stored.where(on_days(table, days))), days)

@@ -1,11 +1,14 @@
 """Booking from the live message stream."""
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tertulia.bookings.opening import open_bookings
 from tertulia.bookings.rules import keyword_requests
-from tertulia.clock import Clock, utc_now
+from tertulia.clock import utc_now
 from tertulia.model.entities import MESSAGES
 from tertulia.sources.warehouse import Warehouse
 from tertulia.streaming.runner import start_stream
@@ -13,18 +16,20 @@ from tertulia.streaming.runner import start_stream
 
 def book_on_keywords(
     messages: DataFrame,
-    known_bookings: DataFrame,
     warehouse: Warehouse,
+    known_bookings: Callable[[], DataFrame],
+    *,
     every: str | None = None,
-    clock: Clock = utc_now,
+    run_time: datetime | None = None,
 ) -> StreamingQuery:
-    """Open a pending booking for each message with a keyword that ``known_bookings`` doesn't name.
+    """Open a pending booking for each message with a keyword that isn't booked elsewhere.
 
-    A message that comes again, in any batch, leads to the same booking id and is not stored twice.
+    Every batch calls ``known_bookings`` for the bookings made by others. A message that comes
+    again, in any batch, leads to the same booking id and is not stored twice.
     """
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        open_bookings(keyword_requests(batch), known_bookings, warehouse, clock())
+        open_bookings(keyword_requests(batch), known_bookings(), warehouse, run_time or utc_now())
 
     rows = MESSAGES.to_star(messages)
     return start_stream(rows, warehouse, "book_on_keywords", write_batch, every)

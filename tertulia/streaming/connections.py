@@ -134,7 +134,10 @@ def open_connection_tally() -> Tally:
 
 
 def counter_tally(messages: DataFrame) -> Tally:
-    """Keeps the connections opened and closed, and the deliveries of ``messages`` per chat."""
+    """Keeps the connections opened and closed, and each chat's deliveries of ``messages``.
+
+    A session that changes takes back its earlier deliveries, so ``messages`` must stay the same.
+    """
     return Tally(CONNECTION_COUNTERS, partial(_counter_terms, messages))
 
 

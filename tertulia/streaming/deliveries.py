@@ -1,5 +1,7 @@
 """Fan-out: a message goes once to each connection that is open on its chat when it is created."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -80,20 +82,21 @@ def single_deliveries(messages: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def fan_out(
     messages: DataFrame,
-    sessions: DataFrame,
     warehouse: Warehouse,
-    every: str | None = None,
+    read_sessions: Callable[[], DataFrame],
     *,
+    every: str | None = None,
     list_deliveries: bool = False,
 ) -> StreamingQuery:
-    """Count the deliveries of each streamed message to ``sessions``, which must cover its time.
+    """Count the deliveries of each streamed message.
 
+    Every batch calls ``read_sessions``, whose result must have caught up with the batch's messages.
     With ``list_deliveries``, the single deliveries are written as well. In a large chat they far
     outnumber the messages.
     """
-    sessions = checkpoint(sessions)
 
     def write_batch(batch: DataFrame, _: int) -> None:
+        sessions = checkpoint(read_sessions())
         warehouse.insert_new(DELIVERY_COUNTS, delivery_counts(batch, sessions))
         if list_deliveries:
             warehouse.insert_new(DELIVERIES, single_deliveries(batch, sessions))

@@ -36,7 +36,7 @@ def _samples_behind(steps: DataFrame, warehouse: Warehouse, grid: Grid) -> DataF
 
 
 def watch_error_rate(
-    samples: DataFrame, warehouse: Warehouse, every: str | None = None
+    samples: DataFrame, warehouse: Warehouse, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``ERROR_RATES`` current: a batch recomputes the minutes whose windows it adds to."""
     grid = EVERY_MINUTE

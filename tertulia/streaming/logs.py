@@ -47,7 +47,9 @@ REFUSED_LINES = Table(
 )
 
 
-def ingest_logs(logs: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def ingest_logs(
+    logs: DataFrame, warehouse: Warehouse, *, every: str | None = None
+) -> StreamingQuery:
     """Store the routed lines with their fields unpacked, and note those refused as too old."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

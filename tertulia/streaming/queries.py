@@ -4,6 +4,8 @@ Each reads its input as a stream into a new warehouse in the cluster's shared fo
 the stream has caught up, and returns what it then holds.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tertulia.bookings.opening import BOOKING_COLUMNS
@@ -33,7 +35,7 @@ def live_message_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The messages in pushed socket frames, each as it first arrived."""
     snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
     events = snapshot.stream(SOCKET_EVENTS)
-    messages.ingest_frames(events, warehouse, clock=lambda: LOAD_TIME).awaitTermination()
+    messages.ingest_frames(events, warehouse, run_time=LOAD_TIME).awaitTermination()
     return warehouse.read(messages.PUSHED_MESSAGES).select(
         "message_id",
         "event_id",
@@ -51,16 +53,16 @@ def stream_message_load(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals of the messages on streamed pages, kept right through edits and corrections."""
     snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
     pages = snapshot.stream(API_PAGES)
-    messages.load_message_pages(pages, warehouse, clock=lambda: LOAD_TIME).awaitTermination()
+    messages.load_message_pages(pages, warehouse, run_time=LOAD_TIME).awaitTermination()
     return messages.daily_message_totals(warehouse)
 
 
 def stream_keyword_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """The pending bookings opened for unbooked messages with a booking keyword."""
     snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
-    known = snapshot.star().rows(FACT_BOOKINGS)
+    known = partial(snapshot.star().rows, FACT_BOOKINGS)
     bookings.book_on_keywords(
-        snapshot.stream(MESSAGES), known, warehouse, clock=lambda: SNAPSHOT_TIME
+        snapshot.stream(MESSAGES), warehouse, known, run_time=SNAPSHOT_TIME
     ).awaitTermination()
     return warehouse.read(FACT_BOOKINGS).select(*BOOKING_COLUMNS)
 
@@ -92,8 +94,8 @@ def connection_counters(spark: SparkSession, folder: str) -> DataFrame:
 def message_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     """How many open connections each message is delivered to."""
     snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
-    sessions = connections.sessions_of(snapshot.read(SOCKET_EVENTS))
-    deliveries.fan_out(snapshot.stream(MESSAGES), sessions, warehouse).awaitTermination()
+    sessions = partial(connections.sessions_of, snapshot.read(SOCKET_EVENTS))
+    deliveries.fan_out(snapshot.stream(MESSAGES), warehouse, sessions).awaitTermination()
     return warehouse.read(deliveries.DELIVERY_COUNTS).drop("created_day")
 
 

@@ -43,6 +43,10 @@ class Tally:
         warehouse.fold(self.table, summed(self.terms(changes)).join(counted, key, "anti"), summed)
 
 
+def _weighted(rows: DataFrame, weight: int) -> DataFrame:
+    return rows.withColumn("weight", F.lit(weight))
+
+
 def fold_and_tally(
     warehouse: Warehouse,
     table: Table,
@@ -54,17 +58,18 @@ def fold_and_tally(
     """Fold a batch into ``table``, as ``Warehouse.fold`` does, and bring ``tallies`` along.
 
     The totals are written first. A replay before the table was written finds the same changes, and
-    the totals know them by the batch id; a replay after that finds no changes at all.
+    the totals know them by the batch id; a replay after that finds no changes at all. A tally that
+    is new starts from the rows stored so far. From then on, only this stream may write the table.
     """
     if not tallies:
         warehouse.fold(table, rows, reduce)
         return
     before, after = table.empty(warehouse.spark), checkpoint(table.project(reduce(rows)))
-    if not warehouse.is_empty(table):
+    if not warehouse.is_blank(table):
         before = checkpoint(warehouse.matching(table, after))
         after = checkpoint(table.project(reduce(before.unionByName(after))))
-    leaving = before.withColumn("weight", F.lit(-1))
-    changes = after.withColumn("weight", F.lit(1)).unionByName(leaving)
+    changes = _weighted(after, 1).unionByName(_weighted(before, -1))
     for tally in tallies:
-        tally.add(warehouse, changes, batch_id)
+        uncounted = before.limit(0) if warehouse.exists(tally.table) else warehouse.read(table)
+        tally.add(warehouse, changes.unionByName(_weighted(uncounted, 1)), batch_id)
     warehouse.replace(table, before, after)

@@ -91,7 +91,7 @@ def _actions_within(spans: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def track_visits(
-    actions: DataFrame, warehouse: Warehouse, every: str | None = None
+    actions: DataFrame, warehouse: Warehouse, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``VISITS`` current. A late action can extend a stored visit or join two.
 
@@ -103,7 +103,7 @@ def track_visits(
         with persisted(batch.distinct()) as arrived:
             warehouse.insert_new(SEEN_ACTIONS, arrived)
             spans = arrived.groupBy("user_id").agg(*_span("ts", "ts"))
-            outdated = _visits_near(spans, warehouse)
+            outdated = checkpoint(_visits_near(spans, warehouse))
             widened = checkpoint(
                 spans.unionByName(outdated.select(*spans.columns))
                 .groupBy("user_id")
