@@ -1,21 +1,27 @@
 """Building small inputs, and comparing results."""
 
 import importlib
+import io
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tertulia.catalog import Query
 from tertulia.clock import LOAD_TIME, parse_utc
 from tertulia.model import service
 from tertulia.model.table import Table
+from tertulia.sources.warehouse import Warehouse
 
 SNAPSHOT_TABLES = [table for table in vars(service).values() if isinstance(table, Table)]
 
@@ -35,6 +41,27 @@ _ARROW_TYPES = {
 at = parse_utc
 
 
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopping_before(table: Table) -> Iterator[None]:
+    """Expect the block to be cut short by a stop just before it writes ``table``."""
+    writable = Warehouse._writable
+
+    def stop_or_write(warehouse: Warehouse, target: Table) -> object:
+        if target.name == table.name:
+            raise Stopped("stopped for the test")
+        return writable(warehouse, target)
+
+    with (
+        mock.patch.object(Warehouse, "_writable", stop_or_write),
+        pytest.raises((Stopped, StreamingQueryException), match="stopped for the test"),
+    ):
+        yield
+
+
 def arrow_table(columns: Mapping[str, str], rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows given as tuples in column order, or as dictionaries that leave out their nulls."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
@@ -92,6 +119,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as output:
+        result.explain("formatted")
+    return output.getvalue()
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SNAPSHOT_TABLES:
