@@ -88,14 +88,29 @@ def structure_app_logs(logs: DataFrame) -> DataFrame:
     )
 
 
+def _recent_enough(lines: DataFrame, limit: int) -> DataFrame:
+    """The lines that may be among their service's newest ``limit``, found without moving any text.
+
+    Lines are dealt into cells by id, so the newest lines of different cells are different lines. If
+    ``limit`` cells each have one from some time on, no line from before that time is needed.
+    """
+    cell = F.pmod(F.xxhash64("log_id"), 2 * limit)
+    newest = lines.groupBy("service", cell.alias("cell")).agg(F.max("ts").alias("cutoff"))
+    cutoffs = (
+        first_per_group(newest, ["service"], [F.desc("cutoff"), "cell"], limit)
+        .where(F.col("position") == limit)
+        .agg(F.map_from_entries(F.collect_list(F.struct("service", "cutoff"))))
+    )
+    # One entry per selected service, which as a scalar filters at the scan instead of in a join.
+    cutoff = cutoffs.scalar()[F.col("service")]
+    return lines.where(F.col("ts") >= F.coalesce(cutoff, "ts"))
+
+
 def select_logs(
     logs: DataFrame, services: Sequence[str] = WATCHED_SERVICES, limit: int = 1000
 ) -> DataFrame:
     """The newest accepted lines of each of ``services``, numbered from the newest."""
-    lines = (
-        logs.where(F.col("service").isin(*services) & ~is_stale())
-        .select("log_id", "service", "ts", "line")
-        .distinct()
-    )
-    newest = first_per_group(lines, ["service"], [F.desc("ts"), F.desc("log_id")], limit, "log_id")
+    accepted = logs.where(F.col("service").isin(*services) & ~is_stale())
+    lines = _recent_enough(accepted, limit).select("log_id", "service", "ts", "line").distinct()
+    newest = first_per_group(lines, ["service"], [F.desc("ts"), F.desc("log_id")], limit)
     return newest.select("log_id", "service", F.col("position").alias("line_no"), "ts", "line")

@@ -1,11 +1,13 @@
 """Joins from facts to their parents, and unions of many inputs."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tertulia.runtime import checkpoint
+
 
 def lookup(
     rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -36,6 +38,19 @@ def with_match_flag(
     return lookup(rows, flags, keys).withColumn(name, F.col(name).isNotNull())
 
 
+def with_details(ranking: DataFrame, details: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join a top-k ``ranking`` with large tables, given by the id column to join each on.
+
+    The ranking's limit bounds its ids, so they can become a filter on each scan. That skips nearly
+    all files, where a join would read or even shuffle the tables whole. Copies in a table are fine.
+    """
+    ranking = checkpoint(ranking)
+    ids = ranking.agg(*map(F.collect_set, details)).first()
+    for (key, table), wanted in zip(details.items(), ids, strict=True):
+        ranking = ranking.join(table.where(F.col(key).isin(wanted)), key, "left")
+    return ranking.distinct()
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

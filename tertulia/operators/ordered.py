@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tertulia.functions.logic import ColumnOrName
-from tertulia.runtime import checkpoint, shuffle_partitions
+from tertulia.runtime import checkpoint
 
 _SLICE = "_slice"
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -108,22 +108,20 @@ def with_previous(
 
 
 def first_per_group(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], limit: int, row_id: str
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], limit: int
 ) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``position`` from 1.
 
-    Up to a threshold, Spark already trims each group to ``limit`` rows in every task before the
-    shuffle. For larger limits the same is done here, over shares of the group salted by ``row_id``.
+    Up to a threshold, Spark trims each group to ``limit`` rows in every task before the shuffle, so
+    a plain window will do. Beyond it, the groups are numbered in slices.
     """
-
-    def first(candidates: DataFrame, *group: ColumnOrName) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return candidates.withColumn("position", position).where(F.col("position") <= limit)
-
-    spark = rows.sparkSession
-    if limit > int(spark.conf.get(_GROUP_LIMIT_SETTING)):
-        rows = first(rows, *by, F.pmod(F.xxhash64(row_id), shuffle_partitions(spark)))
-    return first(rows, *by)
+    if limit <= int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        in_order = Window.partitionBy(*by).orderBy(*order)
+        numbered = rows.withColumn("position", F.row_number().over(in_order))
+    else:
+        numbered = with_position(rows, by, order).drop("total")
+    position = F.col("position")
+    return numbered.where(position <= limit).withColumn("position", position.cast("int"))
 
 
 def grand_total(counts: DataFrame, column: str) -> Column:

@@ -11,7 +11,7 @@ from tertulia.model.table import Table
 from tertulia.operators.joins import lookup, with_match_flag
 from tertulia.operators.versions import first_versions
 from tertulia.plans.cleaning import with_parsed_times
-from tertulia.runtime import checkpoint, in_parallel, persisted
+from tertulia.runtime import checkpoint, in_parallel
 from tertulia.sources.pages import page_items, with_envelope
 from tertulia.sources.warehouse import Warehouse
 
@@ -116,16 +116,14 @@ def read_child_listings(pages: DataFrame, output: Warehouse) -> DataFrame:
         output.overwrite(reached_table(entity), with_parsed_times(items, entity))
         return output.read(reached_table(entity))
 
-    with persisted(under_chats(MESSAGES)) as message_items:
-        parents = message_items.select(F.col("id").alias("listed_message_id"), "listed_chat_id")
-        reaction_items = page_items(pages, REACTIONS).drop("listed_chat_id")
-        reached = lookup(reaction_items, parents.distinct(), "listed_message_id", "inner")
-        members, messages, reactions = in_parallel(
-            output.spark,
-            lambda: deliver(MEMBERS, under_chats(MEMBERS)),
-            lambda: deliver(MESSAGES, message_items),
-            lambda: deliver(REACTIONS, reached),
-        )
+    members, messages = in_parallel(
+        output.spark,
+        lambda: deliver(MEMBERS, under_chats(MEMBERS)),
+        lambda: deliver(MESSAGES, under_chats(MESSAGES)),
+    )
+    parents = messages.select(F.col("id").alias("listed_message_id"), "listed_chat_id").distinct()
+    reaction_items = page_items(pages, REACTIONS).drop("listed_chat_id")
+    reactions = deliver(REACTIONS, lookup(reaction_items, parents, "listed_message_id", "inner"))
 
     for counts in (
         members.groupBy("listed_chat_id").agg(F.count("*").alias("member_items")),

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tertulia.functions.numbers import percent, ratio
@@ -154,10 +154,13 @@ def approx_active_users(star: Star) -> DataFrame:
         .agg(F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"))
     )
     age = F.col("age")
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("sketch")))).alias(name)
-        for name, days in _ACTIVE_SPANS.items()
-    ]
+
+    def users_within(days: int) -> Column:
+        merged = F.hll_union_agg(F.when(age < days, F.col("sketch")))
+        # Merged with itself, a sketch forgets the order of its input, so estimates are repeatable.
+        return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+    estimates = [users_within(days).alias(name) for name, days in _ACTIVE_SPANS.items()]
     ages = F.sequence(F.lit(0), F.lit(max(_ACTIVE_SPANS.values()) - 1))
     return (
         sketches.withColumn("age", F.explode(ages))

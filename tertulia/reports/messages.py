@@ -41,8 +41,9 @@ def message_length_buckets(star: Star) -> DataFrame:
 def longest_messages(star: Star, limit: int = 20) -> DataFrame:
     """The longest messages, with their chat, sender and a preview."""
     order = [F.desc("message_length"), "message_id"]
+    lengths = star.messages().select("message_id", "chat_id", "sender_id", "message_length")
     return (
-        described(star.messages().drop("body").orderBy(*order).limit(limit), star, 100)
+        described(lengths.orderBy(*order).limit(limit), star, 100)
         .select("message_id", "chat_id", "chat_title", "sender_handle", "message_length", "preview")
         .orderBy(*order)
     )

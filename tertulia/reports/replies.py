@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tertulia.functions.numbers import WIDE_INTEGER, ratio
 from tertulia.functions.times import HOUR_MICROS, MINUTE_MICROS, micros, micros_between
-from tertulia.operators.joins import lookup
-from tertulia.reports.shared import with_handle
+from tertulia.operators.joins import lookup, with_details
+from tertulia.reports.shared import handles
 from tertulia.sources.star import Star
 
 MAX_REPLY_DELAY = timedelta(days=7)
@@ -42,10 +42,13 @@ def reply_pairs(star: Star) -> DataFrame:
 def fastest_replies(star: Star, limit: int = 50) -> DataFrame:
     """The replies with the lowest delay, with the handles of both senders."""
     fastest = reply_pairs(star).orderBy("delay", "reply_id").limit(limit)
-    named = with_handle(fastest, star, "sender_id", "parent_handle")
+    senders = {
+        "sender_id": handles(star, "sender_id", "parent_handle"),
+        "reply_sender_id": handles(star, "reply_sender_id", "reply_handle"),
+    }
     minutes = (F.col("delay") / MINUTE_MICROS).alias("delay_minutes")
     return (
-        with_handle(named, star, "reply_sender_id", "reply_handle")
+        with_details(fastest, senders)
         .orderBy("delay", "reply_id")
         .select("reply_id", "parent_id", "chat_id", "parent_handle", "reply_handle", minutes)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tertulia.functions.logic import first_case
 from tertulia.functions.times import created_since
+from tertulia.operators.joins import with_details
 from tertulia.sources.star import Star
 
 
@@ -30,17 +31,19 @@ def with_reaction_count(messages: DataFrame, star: Star) -> DataFrame:
     return messages.join(counts, "message_id", "left")
 
 
-def with_handle(rows: DataFrame, star: Star, user_column: str, name: str) -> DataFrame:
-    handles = star.users().select(F.col("user_id").alias(user_column), F.col("handle").alias(name))
-    return rows.join(handles, user_column, "left")
+def handles(star: Star, id_name: str, handle_name: str) -> DataFrame:
+    return star.users().select("user_id", "handle").toDF(id_name, handle_name)
 
 
-def described(picked: DataFrame, star: Star, preview_length: int) -> DataFrame:
+def described(ranking: DataFrame, star: Star, preview_length: int) -> DataFrame:
     """Add ``chat_title``, ``sender_handle`` and a ``preview`` to the messages of a ranking."""
-    titles = star.chats().select("chat_id", F.col("title").alias("chat_title"))
-    previewed = star.with_body(picked).withColumn("preview", F.substring("body", 1, preview_length))
-    titled = previewed.join(titles, "chat_id", "left")
-    return with_handle(titled, star, "sender_id", "sender_handle")
+    preview = F.substring("body", 1, preview_length).alias("preview")
+    details = {
+        "message_id": star.bodies().select("message_id", preview),
+        "chat_id": star.chats().select("chat_id", F.col("title").alias("chat_title")),
+        "sender_id": handles(star, "sender_id", "sender_handle"),
+    }
+    return with_details(ranking, details)
 
 
 def histogram(

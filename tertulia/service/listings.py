@@ -106,7 +106,7 @@ def page_envelopes(star: Star, listing: Listing, page_size: int | None = None) -
 def recent_messages(star: Star, limit: int = 100) -> DataFrame:
     """Each chat's latest messages, numbered oldest first as a reader sees them."""
     newest_first = [F.desc("created_at"), F.desc("message_id")]
-    latest = first_per_group(star.messages(), ["chat_id"], newest_first, limit, "message_id")
+    latest = first_per_group(star.messages(), ["chat_id"], newest_first, limit)
     item_no = F.max("position").over(Window.partitionBy("chat_id")) - F.col("position") + 1
     return latest.select(
         "message_id", "chat_id", item_no.alias("item_no"), "sender_id", "body", "created_at"
@@ -124,11 +124,14 @@ def chat_cursors(actions: DataFrame) -> DataFrame:
 
 def messages_after_cursor(star: Star, cursors: DataFrame, limit: int = 5000) -> DataFrame:
     """The next messages by id after each chat's ``last_id``."""
-    unseen = lookup(star.messages(), cursors, "chat_id", "inner").where(
-        F.col("message_id") > F.col("last_id")
+    unseen = (
+        lookup(star.scan(tables.FACT_MESSAGES), cursors, "chat_id", "inner")
+        .where(F.col("message_id") > F.col("last_id"))
+        .select("message_id", "chat_id", "last_id", "sender_id", "created_at")
+        .distinct()
     )
     return (
-        first_per_group(unseen, ["chat_id"], ["message_id"], limit, "message_id")
+        first_per_group(unseen, ["chat_id"], ["message_id"], limit)
         .withColumnRenamed("position", "item_no")
         .select("message_id", "chat_id", "last_id", "item_no", "sender_id", "created_at")
     )

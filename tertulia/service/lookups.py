@@ -70,7 +70,7 @@ def chat_display_names(star: Star) -> DataFrame:
     chats, members = star.chats(), star.members()
     direct = lookup(members, chats.where(F.col("type") == "dm").select("chat_id"), "chat_id", "semi")
     newest_first = [F.desc("joined_at"), F.desc("user_id")]
-    newest_two = first_per_group(direct, ["chat_id"], newest_first, 2, "user_id")
+    newest_two = first_per_group(direct, ["chat_id"], newest_first, 2)
 
     def of_member(position: int, column: str) -> Column:
         return F.max(F.when(F.col("position") == position, F.col(column)))

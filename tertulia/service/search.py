@@ -17,7 +17,7 @@ def _answers(needles: DataFrame, users: DataFrame) -> DataFrame:
     texts = users.select(recency, F.explode("names").alias("text"))
     matches = checkpoint(substring_matches(texts, needles, "match"))
     newest = (
-        first_per_group(matches, ["needle"], [F.desc("match")], 2, "match")
+        first_per_group(matches, ["needle"], [F.desc("match")], 2)
         .groupBy("needle")
         .agg(F.sort_array(F.collect_list("match"), asc=False)["user_id"].alias("newest"))
     )

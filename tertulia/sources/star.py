@@ -91,10 +91,9 @@ class Star:
         """The booking events that count: a load would reject one without a type."""
         return self.rows(FACT_BOOKING_EVENTS, F.col("event_type") != "")
 
-    def with_body(self, picked: DataFrame) -> DataFrame:
-        """Add ``body`` to a few messages picked from narrow rows, so only their texts move."""
-        texts = self._texts(FACT_MESSAGES).select("message_id", "body")
-        return picked.join(texts, "message_id").dropDuplicates(["message_id"])
+    def bodies(self) -> DataFrame:
+        """``message_id`` and ``body`` straight from the scan, so possibly with copies."""
+        return self._texts(FACT_MESSAGES).select("message_id", "body")
 
     def narrowed(self, scan: Scan) -> "Star":
         """The star of ``scan``, which gives a subset of this star's rows."""

@@ -75,8 +75,8 @@ class Warehouse:
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The stored rows whose key is in ``keys``.
 
-        Files are sorted by key, so the range of ``keys`` skips most of a large table. If rows
-        cannot change their day, only the days of ``keys`` are read at all.
+        Only the days that hold them are read. If rows cannot change their day, those are the days
+        of ``keys``. Else they are found from the key columns, skipping files by their key range.
         """
         return self._matching(table, self.read(table), keys)
 
@@ -156,12 +156,15 @@ class Warehouse:
         return stored.isEmpty() if self.exists(table) else table.name not in self._starts_as
 
     def _matching(self, table: Table, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        if table.day and self.exists(table):
-            bounded = [table.key[0]] if table.day_can_change else [table.key[0], table.day]
-            ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in bounded)).first()
-            for name, (low, high) in zip(bounded, ranges, strict=True):
-                stored = stored.where(F.col(name).between(low, high))
-        return stored.join(keys.select(*table.key), list(table.key), "semi")
+        def matches(rows: DataFrame) -> DataFrame:
+            return rows.join(keys.select(*table.key), list(table.key), "semi")
+
+        if table.day is None or not self.exists(table):
+            return matches(stored)
+        leading = F.col(table.key[0])
+        in_range = stored.where(leading.between(*keys.agg(F.min(leading), F.max(leading)).first()))
+        days = days_of(table, matches(in_range) if table.day_can_change else keys)
+        return matches(in_range.where(on_days(table, days)))
 
     def _append(self, table: Table, rows: DataFrame) -> None:
         if self.exists(table):

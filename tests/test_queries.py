@@ -1,5 +1,7 @@
 """Every named query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tertulia.catalog import named_queries
@@ -9,11 +11,27 @@ QUERIES = named_queries()
 STATED = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(spark, request):
+    """Runs the selected queries on one snapshot, several at once, as each leaves most cores idle."""
+    folder = request.getfixturevalue(f"{request.param}_folder")
+    selected = {item.name for item in request.session.items}
+
+    def compare(query):
+        assert_matches_sql(query(spark, folder), expected_sql(query), folder)
+
+    pool = ThreadPoolExecutor(4)
+    yield {
+        name: pool.submit(compare, QUERIES[name])
+        for name in STATED
+        if f"test_query_matches_its_sql[{request.param}-{name}]" in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("snapshot", ["sample", "awkward", "empty"])
-def test_query_matches_its_sql(spark, request, snapshot, name):
-    folder = request.getfixturevalue(f"{snapshot}_folder")
-    assert_matches_sql(QUERIES[name](spark, folder), expected_sql(QUERIES[name]), folder)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_only_queries_with_tests_of_their_own_lack_sql():
