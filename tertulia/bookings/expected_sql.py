@@ -46,6 +46,11 @@ SELECT message_id, chat_id, user_id, booking_type, 'PENDING' AS status, if(
 FROM found WHERE booking_type IS NOT NULL AND user_id IS NOT NULL
 """
 
+BOOK_DETAILED_REQUESTS = f"""{UNBOOKED}
+SELECT message_id, booking_id, u.chat_id, u.user_id, booking_type, booking_date, status
+FROM unbooked u JOIN ({EXTRACT_BOOKING_DETAILS}) USING (message_id)
+"""
+
 BOOKING_FUNNEL = f"""{TABLES},
 staged AS (
     SELECT date_trunc('week', m.created_at)::DATE AS week_start, type AS chat_type,

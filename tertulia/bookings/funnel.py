@@ -18,7 +18,7 @@ def booking_funnel(star: Star) -> DataFrame:
     messages = (
         star.scan(FACT_MESSAGES)
         .select("message_id", "chat_id", "created_day", wants_booking.alias("intent"))
-        .distinct()
+        .dropDuplicates(["message_id"])
     )
     outcomes = (
         star.bookings()

@@ -21,7 +21,7 @@ THRESHOLD = 0.5
 
 _REGULARIZATION = 0.01
 _L1_SHARE = 0.2
-_MAX_ITERATIONS = 20
+_MAX_ITERATIONS = 10
 
 
 def labelled(messages: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -45,8 +45,8 @@ def train(examples: DataFrame) -> PipelineModel:
 
     with persisted(featurized(examples)) as training:
         if training.select("label").distinct().count() < 2:
-            both = F.explode(F.lit([False, True])).alias("booked")
-            training = featurized(examples.sparkSession.range(1).select(F.lit("").alias("body"), both))
+            one_of_each = examples.sparkSession.range(2).select(F.lit(""), F.col("id") == 1)
+            training = featurized(one_of_each.toDF("body", "booked"))
         return PipelineModel([words, hashes, regression.fit(training)])
 
 

@@ -24,6 +24,14 @@ def book_from_messages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def book_detailed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Open a booking, for the date and time asked, for unbooked rooms, tables and tours."""
+    star = Snapshot(spark, folder).star()
+    requests = rules.detailed_requests(star.scan(FACT_MESSAGES), SNAPSHOT_TIME)
+    known = star.rows(FACT_BOOKINGS)
+    return open_bookings(requests, known, Warehouse.scratch(spark), SNAPSHOT_TIME)
+
+
 def extract_booking_details(spark: SparkSession, folder: str) -> DataFrame:
     """The type, date and time that each message about a room, table or tour asks for."""
     messages = Snapshot(spark, folder).star().scan(FACT_MESSAGES)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tertulia.functions.logic import first_case
-from tertulia.functions.text import mentions
+from tertulia.functions.text import contains_any, mentions
 from tertulia.functions.times import MINUTE_MICROS, parse_time, utc_day, utc_midnight
 from tertulia.model.service import PENDING
 
@@ -42,17 +42,19 @@ def shows_intent() -> Column:
 
 
 def _first_type(precedence: Sequence[str], otherwise: str | None = None) -> Column:
-    cases = ((mentions("body", TYPE_KEYWORDS[name]), name) for name in precedence)
+    cases = ((contains_any("lowered", TYPE_KEYWORDS[name]), name) for name in precedence)
     return first_case(cases, otherwise)
 
 
 def _tomorrow(now: datetime) -> Column:
-    return F.when(mentions("body", TOMORROW_KEYWORDS), F.lit(now + timedelta(days=1)))
+    return F.when(contains_any("lowered", TOMORROW_KEYWORDS), F.lit(now + timedelta(days=1)))
 
 
 def _requests(messages: DataFrame, booking_type: Column, booking_date: Column) -> DataFrame:
+    """One request per message. The two expressions can use the body in lower case, ``lowered``."""
     return (
         messages.where(F.col("sender_id").isNotNull())
+        .withColumn("lowered", F.lower("body"))
         .select(
             "message_id",
             "chat_id",
@@ -61,7 +63,7 @@ def _requests(messages: DataFrame, booking_type: Column, booking_date: Column) -
             F.lit(PENDING).alias("status"),
             booking_date.cast("timestamp").alias("booking_date"),
         )
-        .distinct()
+        .dropDuplicates(["message_id"])
     )
 
 

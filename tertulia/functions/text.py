@@ -26,13 +26,14 @@ def or_default(text: ColumnOrName, default: str) -> Column:
     return F.when(text != "", text).otherwise(default)
 
 
+def contains_any(text: ColumnOrName, needles: Iterable[str]) -> Column:
+    return any_of(as_column(text).contains(needle) for needle in needles)
+
+
 def mentions(text: ColumnOrName, needles: Iterable[str]) -> Column:
     """Whether lower-cased ``text`` has any of ``needles`` as a substring."""
-    # Passing the text through a one-element array lower-cases it once, not once per needle.
-    return F.exists(
-        F.array(F.lower(text)),
-        lambda lowered: any_of(lowered.contains(needle) for needle in needles),
-    )
+    # In a filter, Spark would lower-case the text once per needle; through an array it is once.
+    return F.exists(F.array(F.lower(text)), lambda lowered: contains_any(lowered, needles))
 
 
 def sorted_entries(pairs: ColumnOrName) -> Column:

@@ -59,13 +59,13 @@ def _greatest_per_time(samples: DataFrame) -> DataFrame:
 
 
 def store_samples(samples: DataFrame, warehouse: Warehouse, table: Table = STORED_SAMPLES) -> None:
-    """Merge the finite samples into ``table``; of two for one series and time, the greater stays."""
+    """Merge the finite samples into ``table``, keeping the greatest per series and time."""
     keyed = samples.where(is_finite()).withColumn("label_set", sorted_entries("labels"))
     warehouse.fold(table, keyed, _greatest_per_time)
 
 
 def read_samples(warehouse: Warehouse, table: Table = STORED_SAMPLES) -> DataFrame:
-    """The stored samples with their ``labels`` as a map, which is what the series functions take."""
+    """The stored samples with their ``labels`` as a map, as the series functions take them."""
     stored = warehouse.read(table)
     return stored.withColumn("labels", F.map_from_entries("label_set")).drop("label_set")
 

@@ -68,7 +68,8 @@ def unpacked(lines: DataFrame) -> DataFrame:
 
 def structure_app_logs(logs: DataFrame) -> DataFrame:
     """The API's ``time - logger - level - message`` lines as columns; other lines are left out."""
-    lines = with_json_object(logs.where(F.col("service") == API), "outer", "line", {"log": "string"})
+    from_api = logs.where(F.col("service") == API)
+    lines = with_json_object(from_api, "outer", "line", {"log": "string"})
     text = F.regexp_replace(F.coalesce("outer.log", "line"), r"\n\z", "")
     time, logger, level, message = (F.get("pieces", index) for index in range(4))
     iso_time = F.when(time.rlike(_LOGGED_AT), F.translate(time, ",", "."))

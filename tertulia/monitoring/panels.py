@@ -27,7 +27,7 @@ Reader = Callable[[DataFrame, Grid], DataFrame]
 
 @dataclass(frozen=True)
 class Panel:
-    """The series of ``metric`` that meet ``where``: each alone, or added up by the labels ``by``."""
+    """The series of ``metric`` that meet ``where``: each alone, or summed by the labels ``by``."""
 
     name: str
     metric: str

@@ -82,7 +82,7 @@ def _points(per_step: DataFrame, grid: Grid, *values: ColumnOrName) -> DataFrame
 
 
 def latest_values(samples: DataFrame, grid: Grid = EVERY_MINUTE) -> DataFrame:
-    """Read gauges: each series' latest ``value`` in every window, and when it was ``sampled_at``."""
+    """Read gauges: each series' latest ``value`` in every window, and its ``sampled_at``."""
     # Of the samples that lie in the same windows only the latest can win, so it alone fans out.
     contenders = (
         _on_grid(samples, grid)

@@ -24,7 +24,7 @@ def _hop(walkers: DataFrame, pointers: DataFrame) -> DataFrame:
 
 
 def find_roots(links: DataFrame) -> DataFrame:
-    """The ``root`` and ``depth`` of each ``node`` of ``links``, which gives each its one ``parent``.
+    """The ``root`` and ``depth`` of each ``node`` in ``links``, which name its one ``parent``.
 
     A root is a parent that has no link of its own. Nodes that lie on or lead into a cycle have no
     row. Pointer jumping needs a number of passes that is logarithmic in the longest chain, and only

@@ -11,8 +11,6 @@ from enum import IntEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tertulia.operators.joins import lookup
-
 
 class Origin(IntEnum):
     """The bits flipped for each kind of cause, so that two kinds never yield the same id."""
@@ -24,16 +22,19 @@ class Origin(IntEnum):
 def with_new_id(
     rows: DataFrame, name: str, origin: Origin, origin_id: str, *, stored: DataFrame, witness: str
 ) -> DataFrame:
-    """Add the id column ``name``, derived from ``origin_id``; null where that is null.
+    """Add the id column ``name``, derived from ``origin_id``, by which ``rows`` are unique.
 
     A row of ``stored`` with that id and the same ``witness`` column is this very row, from an
     earlier run. With another ``witness`` the id belongs to someone else, and the job fails rather
     than lose either row.
     """
-    numbered = rows.withColumn(name, F.col(origin_id).bitwiseXOR(origin.value))
-    holders = stored.select(name, F.struct(witness).alias("_holder"))
+    new_id = F.col(origin_id).bitwiseXOR(origin.value)
+    # Flipping the stored ids back lets the join use the key by which ``rows`` are already spread.
+    holders = stored.select(
+        F.col(name).bitwiseXOR(origin.value).alias(origin_id), F.struct(witness).alias("_holder")
+    )
     holder = F.col("_holder")
     taken = holder.isNotNull() & ~holder[witness].eqNullSafe(F.col(witness))
-    failure = F.raise_error(F.format_string(f"new {name} %d is already in use", name))
-    checked = F.when(taken, failure).otherwise(F.col(name))
-    return lookup(numbered, holders, name).withColumn(name, checked).drop("_holder")
+    failure = F.raise_error(F.format_string(f"new {name} %d is already in use", new_id))
+    checked = F.when(taken, failure).otherwise(new_id)
+    return rows.join(holders, origin_id, "left").withColumn(name, checked).drop("_holder")

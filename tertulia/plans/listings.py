@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tertulia.model.entities import CHATS, ENTITIES, MEMBERS, MESSAGES, REACTIONS, Entity
 from tertulia.model.table import Table
-from tertulia.operators.joins import lookup, with_match_flag
+from tertulia.operators.joins import lookup, union_all, with_match_flag
 from tertulia.operators.versions import first_versions
 from tertulia.plans.cleaning import with_parsed_times
 from tertulia.runtime import checkpoint, in_parallel
@@ -29,7 +29,8 @@ def listed_table(entity: Entity) -> Table:
 
 def reached_table(entity: Entity) -> Table:
     """Where ``read_child_listings`` delivers an entity's items."""
-    return _item_table("reached", entity, {"listed_chat_id": "bigint"})
+    parents = {"listed_chat_id": "bigint", "listed_message_id": "bigint"}
+    return _item_table("reached", entity, parents)
 
 
 def _fetches(pages: DataFrame) -> DataFrame:
@@ -100,11 +101,35 @@ def read_paged_listings(pages: DataFrame, output: Warehouse) -> DataFrame:
     )
 
 
+def _reach_counts(
+    chats: DataFrame, members: DataFrame, messages: DataFrame, reactions: DataFrame
+) -> DataFrame:
+    per_message = reactions.groupBy(F.col("listed_message_id").alias("id")).agg(
+        F.count("*").alias("reaction_items")
+    )
+    listed = messages.groupBy("listed_chat_id", "id").agg(F.count("*").alias("message_items"))
+    terms = [
+        chats,
+        members.select("listed_chat_id", F.lit(1).alias("member_items")),
+        lookup(listed, per_message, "id").withColumn(
+            "distinct_messages", F.col("id").isNotNull().cast("int")
+        ),
+    ]
+    counts = ("member_items", "message_items", "distinct_messages", "reaction_items")
+    return (
+        union_all(terms)
+        .groupBy(F.col("listed_chat_id").alias("chat_id"))
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .fillna(0)
+    )
+
+
 def read_child_listings(pages: DataFrame, output: Warehouse) -> DataFrame:
     """Follow extracted chats to their members and messages, and those to their reactions.
 
     What is reached goes, unvalidated, to typed tables in which ``listed_chat_id`` is the chat that
-    led there. Returns the number of items reached from each chat.
+    led there. Returns the number of items reached from each chat. The reactions of a message that
+    several chats list count for each, but are delivered once, with the chat that listed it first.
     """
     chat_ids = page_items(pages, CHATS).where(F.col("id") != 0)
     chats = checkpoint(chat_ids.select(F.col("id").alias("listed_chat_id")).distinct())
@@ -121,16 +146,9 @@ def read_child_listings(pages: DataFrame, output: Warehouse) -> DataFrame:
         lambda: deliver(MEMBERS, under_chats(MEMBERS)),
         lambda: deliver(MESSAGES, under_chats(MESSAGES)),
     )
-    parents = messages.select(F.col("id").alias("listed_message_id"), "listed_chat_id").distinct()
+    homes = messages.groupBy(F.col("id").alias("listed_message_id")).agg(
+        F.min_by("listed_chat_id", "fetch_id").alias("listed_chat_id")
+    )
     reaction_items = page_items(pages, REACTIONS).drop("listed_chat_id")
-    reactions = deliver(REACTIONS, lookup(reaction_items, parents, "listed_message_id", "inner"))
-
-    for counts in (
-        members.groupBy("listed_chat_id").agg(F.count("*").alias("member_items")),
-        messages.groupBy("listed_chat_id").agg(
-            F.count("*").alias("message_items"), F.count_distinct("id").alias("distinct_messages")
-        ),
-        reactions.groupBy("listed_chat_id").agg(F.count("*").alias("reaction_items")),
-    ):
-        chats = chats.join(counts, "listed_chat_id", "left")
-    return chats.fillna(0).withColumnRenamed("listed_chat_id", "chat_id")
+    reactions = deliver(REACTIONS, lookup(reaction_items, homes, "listed_message_id", "inner"))
+    return _reach_counts(chats, members, messages, reactions)

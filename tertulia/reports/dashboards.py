@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from tertulia.model.table import Table
 from tertulia.operators.joins import union_all
-from tertulia.reports import activity, bookings, chats, messages, overview, reactions, replies, users
+from tertulia.reports import (
+    activity,
+    bookings,
+    chats,
+    messages,
+    overview,
+    reactions,
+    replies,
+    users,
+)
 from tertulia.runtime import in_parallel
 from tertulia.sources.star import Star
 from tertulia.sources.warehouse import Warehouse
@@ -111,11 +120,11 @@ def _write_report(star: Star, output: Warehouse, name: str, report: Report) -> D
 def refresh_dashboards(star: Star, output: Warehouse, as_of: date) -> DataFrame:
     """Write each report to its own Parquet folder in ``output``, and return their manifest.
 
-    The tables are read once and shared, so all figures describe the same state. The manifest is
+    All reports read the same files, so their figures describe the same state. The manifest is
     emptied first and filled last: while it has rows, the folders belong to one finished refresh.
     """
     output.overwrite(MANIFEST, MANIFEST.empty(output.spark))
-    with star.cached() as shared:
+    with star.shared() as shared:
         writes = [
             partial(_write_report, shared, output, name, report)
             for name, report in reports_as_of(as_of).items()

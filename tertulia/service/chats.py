@@ -19,11 +19,12 @@ def decide_chats(actions: DataFrame, users: DataFrame) -> DataFrame:
     requests = requests_of(actions, "create_chat", props=("type", "title"))
     listed = requests.select("action_id", F.explode("members").alias("user_id"))
     with_strangers = lookup(listed, users.select("user_id"), "user_id", "anti").select("action_id")
+    has_repeat = F.array_size(F.array_distinct("members")) < F.array_size("members")
     outcome = (
         F.when(F.col("type").isNull() | ~F.col("type").isin(*CHAT_TYPES), "bad_type")
         .when(F.length("title") > MAX_LENGTHS["title"], "title_too_long")
         .when(F.col("has_stranger"), "unknown_member")
-        .when(F.array_size(F.array_distinct("members")) < F.array_size("members"), "repeated_member")
+        .when(has_repeat, "repeated_member")
         .otherwise(CREATED)
     )
     return with_match_flag(requests, "has_stranger", with_strangers.distinct(), "action_id").select(

@@ -120,7 +120,8 @@ u AS (SELECT id FROM app_users SEMI JOIN actions ON kind = 'delete_user' AND use
 c AS (SELECT id FROM chats SEMI JOIN actions ON kind = 'delete_chat' AND chat_id = id),
 m AS (
     SELECT id FROM messages
-    WHERE chat_id IN (FROM c) OR id IN (SELECT message_id FROM actions WHERE kind = 'delete_message')
+    WHERE chat_id IN (FROM c)
+        OR id IN (SELECT message_id FROM actions WHERE kind = 'delete_message')
 ),
 b AS (SELECT id FROM bookings WHERE chat_id IN (FROM c) OR user_id IN (FROM u))
 {_DELETE_EFFECTS}
@@ -244,7 +245,8 @@ LEFT JOIN ({_paged("all_events", "event_id", "NULL", "event_id", 250)}) ON true
 RECENT_MESSAGES = f"""{TABLES},
 latest AS (
     FROM fact_messages
-    QUALIFY row_number() OVER (PARTITION BY chat_id ORDER BY created_at DESC, message_id DESC) <= 100
+    WINDOW newest_first AS (PARTITION BY chat_id ORDER BY created_at DESC, message_id DESC)
+    QUALIFY row_number() OVER newest_first <= 100
 )
 SELECT message_id, chat_id,
     (row_number() OVER (PARTITION BY chat_id ORDER BY created_at, message_id))::INT AS item_no,

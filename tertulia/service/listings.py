@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tertulia.model import star as tables
 from tertulia.model.service import MAX_BOOKING_PAGE_SIZE, MAX_PAGE_SIZE
 from tertulia.model.table import Table
-from tertulia.operators.joins import lookup
+from tertulia.operators.joins import lookup, union_all
 from tertulia.operators.ordered import first_per_group
 from tertulia.operators.paging import check_page_size, with_page
 from tertulia.sources.star import Star
@@ -85,22 +85,20 @@ def page_envelopes(star: Star, listing: Listing, page_size: int | None = None) -
     An empty list still answers with a first page.
     """
     (item_id,) = listing.table.key
-    pages = (
-        paged_items(star, listing, page_size=page_size)
+    items = paged_items(star, listing, page_size=page_size)
+    lists = star.rows(listing.parent) if listing.parent else items.sparkSession.range(1)
+    first_pages = lists.select(*listing.parent_key, F.lit(1).alias("page"))
+    return (
+        union_all([items, first_pages])
         .groupBy(*listing.parent_key, "page")
         .agg(
-            F.count("*").cast("int").alias("item_count"),
+            F.count(item_id).cast("int").alias("item_count"),
             F.min_by(item_id, "item_no").alias(f"first_{item_id}"),
             F.max_by(item_id, "item_no").alias(f"last_{item_id}"),
-            F.max("total").alias("total"),
-            F.max("total_pages").alias("total_pages"),
+            F.coalesce(F.max("total"), F.lit(0)).alias("total"),
+            F.coalesce(F.max("total_pages"), F.lit(listing.min_pages)).alias("total_pages"),
         )
     )
-    lists = star.rows(listing.parent) if listing.parent else pages.sparkSession.range(1)
-    first_pages = lists.select(*listing.parent_key, F.lit(1).cast("bigint").alias("page"))
-    return first_pages.join(pages, [*listing.parent_key, "page"], "full").fillna(
-        {"item_count": 0, "total": 0, "total_pages": listing.min_pages}
-    )
 
 
 def recent_messages(star: Star, limit: int = 100) -> DataFrame:

@@ -68,7 +68,8 @@ def chat_display_names(star: Star) -> DataFrame:
     for everyone but that member, who sees the second newest, so members are never paired up.
     """
     chats, members = star.chats(), star.members()
-    direct = lookup(members, chats.where(F.col("type") == "dm").select("chat_id"), "chat_id", "semi")
+    direct_chats = chats.where(F.col("type") == "dm").select("chat_id")
+    direct = lookup(members, direct_chats, "chat_id", "semi")
     newest_first = [F.desc("joined_at"), F.desc("user_id")]
     newest_two = first_per_group(direct, ["chat_id"], newest_first, 2)
 

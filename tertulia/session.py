@@ -26,6 +26,7 @@ SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Listing a local disk directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.ui.showConsoleProgress": "false",

@@ -1,8 +1,8 @@
 """Read access to the star schema, wherever its rows come from."""
 
 from collections.abc import Callable, Collection, Iterator
-from contextlib import ExitStack, contextmanager
-from functools import cache
+from contextlib import contextmanager
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from tertulia.model.star import (
 )
 from tertulia.model.table import Table
 from tertulia.operators.joins import lookup
-from tertulia.runtime import in_parallel, persisted
+from tertulia.runtime import in_parallel, scratch_folder
+from tertulia.sources.files import Files
 
 Scan = Callable[[Table], DataFrame]
 
@@ -100,15 +101,26 @@ class Star:
         return Star(scan, self._repeated, self._texts)
 
     @contextmanager
-    def cached(self) -> Iterator["Star"]:
-        """This star with all but the message bodies read once and cached, for many reports."""
-        with ExitStack() as stack:
-            tables = {
-                table: stack.enter_context(persisted(self.rows(table).drop("body")))
-                for table in STAR_TABLES
-            }
-            in_parallel(self.users().sparkSession, *(rows.count for rows in tables.values()))
+    def shared(self) -> Iterator["Star"]:
+        """This star made ready for many reports, for the length of a block.
+
+        All tables are listed now. Those with copies are deduplicated once, into scratch files that
+        leave out the message bodies; the others are best read where they are.
+        """
+        tables = {table: self.rows(table) for table in STAR_TABLES}
+        spark = tables[DIM_USERS].sparkSession
+        folder = scratch_folder(spark, "star")
+
+        def deduplicate(table: Table) -> None:
+            rows, path = tables[table].drop("body"), f"{folder}/{table.name}"
+            rows.write.parquet(path)
+            tables[table] = spark.read.schema(rows.schema).parquet(path)
+
+        try:
+            in_parallel(spark, *(partial(deduplicate, table) for table in self._repeated))
             yield Star(tables.__getitem__, texts=self._texts)
+        finally:
+            Files(spark, folder).remove(folder)
 
     def register_views(self) -> None:
         """Make the tables available to ``spark.sql`` under their warehouse names."""

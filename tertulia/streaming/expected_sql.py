@@ -106,7 +106,8 @@ layers AS (
 )
 SELECT log_id, job, service, regexp_replace(container, '^/', '') AS container, ts,
     wrapper ->> '$.stream' AS stream, if(job = 'api', attrs ->> '$.level', NULL) AS level,
-    if(job = 'api', attrs ->> '$.tag', NULL) AS tag, coalesce(attrs ->> '$.message', line) AS message
+    if(job = 'api', attrs ->> '$.tag', NULL) AS tag,
+    coalesce(attrs ->> '$.message', line) AS message
 FROM layers WHERE job IS NOT NULL
 """
 

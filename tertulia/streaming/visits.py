@@ -18,7 +18,13 @@ MAX_PAUSE = timedelta(minutes=30)
 
 SEEN_ACTIONS = Table(
     "visit_actions",
-    {"action_id": "bigint", "user_id": "bigint", "kind": "string", "ts": "timestamp", "day": "date"},
+    {
+        "action_id": "bigint",
+        "user_id": "bigint",
+        "kind": "string",
+        "ts": "timestamp",
+        "day": "date",
+    },
     key=("action_id",),
     day="day",
     day_can_change=False,

@@ -72,7 +72,7 @@ _PHRASES = [
     "9:15",
     "٩:١٥",
     'say "hi"\\ /\n\tnow\x01',
-    "👨‍👩‍👧" * 10,
+    "👨\u200d👩\u200d👧" * 10,
     "z" * 500,
 ]
 

@@ -31,7 +31,11 @@ from tests.helpers import at, frame, rows_of, stopping_before, write_snapshot
 TABLES = {
     service.APP_USERS: [(2, "ana", "Ana", EPOCH), (3, "leo", "Leo", EPOCH)],
     service.CHATS: [(1, "dm", None, EPOCH), (2, "group", "Equipo", EPOCH)],
-    service.CHAT_MEMBERS: [(1, 2, "member", EPOCH), (1, 3, "member", EPOCH), (2, 2, "admin", EPOCH)],
+    service.CHAT_MEMBERS: [
+        (1, 2, "member", EPOCH),
+        (1, 3, "member", EPOCH),
+        (2, 2, "admin", EPOCH),
+    ],
     service.MESSAGES: [
         (10, 1, 3, "hola", EPOCH, None, None),
         (11, 2, 2, "sala", EPOCH, None, None),
@@ -83,7 +87,8 @@ def reactions(tables):
 
 def test_a_handle_is_registered_once_and_a_known_user_never_changes(actions, tables):
     names = [("ana", "Other"), ("eva", None), ("eva", "Eva"), ("eva", "Later")]
-    logins = actions(*({"kind": "login", "props": {"handle": h, "display_name": n}} for h, n in names))
+    forms = [{"handle": handle, "display_name": name} for handle, name in names]
+    logins = actions(*({"kind": "login", "props": form} for form in forms))
     for batch in ("first", "first", "again"):
         register_users(logins, tables, batch)
     users = tables.read(DIM_USERS)

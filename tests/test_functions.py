@@ -51,19 +51,19 @@ def test_ratio_takes_halves_away_from_zero(spark):
 
 def test_integer_division_is_exact(spark):
     values = [-7, 0, 7, 2**62 + 1]
-    assert applied(spark, "bigint", values, lambda v: floor_div(v, 3)) == {v: v // 3 for v in values}
-    assert applied(spark, "bigint", values, lambda v: ceil_div(v, 3)) == {
-        v: -(-v // 3) for v in values
-    }
+    floors = applied(spark, "bigint", values, lambda value: floor_div(value, 3))
+    ceilings = applied(spark, "bigint", values, lambda value: ceil_div(value, 3))
+    assert floors == {value: value // 3 for value in values}
+    assert ceilings == {value: -(-value // 3) for value in values}
 
 
 def test_trimmed_takes_all_unicode_white_space(spark):
-    expected = {"\t ana b　\n": "ana b", "​ana": "​ana", "  ": ""}
+    expected = {"\t\u00a0ana b\u3000\n": "ana b", "\u200bana": "\u200bana", " \u2003": ""}
     assert applied(spark, "string", expected, trimmed) == expected
 
 
 def test_mentions_ignores_case_but_not_accents(spark):
-    expected = {"MAÑANA": True, "manana": False, "mañana": False, "pasadomañana": True}
+    expected = {"MAÑANA": True, "manana": False, "man\u0303ana": False, "pasadomañana": True}
     assert applied(spark, "string", expected, lambda text: mentions(text, ["mañana"])) == expected
 
 

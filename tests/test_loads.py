@@ -95,7 +95,8 @@ def test_a_message_keeps_its_first_sender_and_takes_its_last_body(spark, warehou
         message(2, body="❤️", created_at="junk"),
         message(3, created_at=""),
     ]
-    load_entity(frame(spark, API_PAGES, [page(1, "messages", items)]), warehouse, MESSAGES, LOAD_TIME)
+    pages = frame(spark, API_PAGES, [page(1, "messages", items)])
+    load_entity(pages, warehouse, MESSAGES, LOAD_TIME)
 
     shown = ("message_id", "sender_id", "message_length", "created_day", "edited_at")
     assert rows_of(warehouse.read(FACT_MESSAGES), *shown) == [

@@ -5,8 +5,9 @@ from datetime import timedelta
 import pytest
 
 from tertulia.clock import SNAPSHOT_TIME
-from tertulia.model.service import METRIC_SAMPLES
+from tertulia.model.service import CONTAINER_LOGS, METRIC_SAMPLES
 from tertulia.monitoring.ingest import ingest_metrics, read_samples
+from tertulia.monitoring.logs import select_logs
 from tertulia.monitoring.series import (
     Grid,
     histogram_quantiles,
@@ -42,7 +43,8 @@ def test_a_young_counter_is_not_extrapolated_below_zero(spark):
 
 def test_a_gauge_lasts_five_minutes_and_the_greater_of_a_tie_counts(spark):
     samples = series(spark, [(0, 1.0), (0, 2.0), (1, float("nan"))])
-    assert rows_of(latest_values(samples), "t", "value") == [(second(60 * n), 2.0) for n in range(5)]
+    expected = [(second(60 * minute), 2.0) for minute in range(5)]
+    assert rows_of(latest_values(samples), "t", "value") == expected
 
 
 @pytest.mark.parametrize("read", [rates, latest_values])
@@ -87,3 +89,10 @@ def test_ingest_merges_with_stored_samples_and_drops_the_expired(spark, warehous
             (second(0), 5.0, "application"),
             (second(1), 6.0, "application"),
         ]
+
+
+@pytest.mark.parametrize("limit", [1, 7, 40])
+def test_a_smaller_log_limit_gives_the_top_of_the_larger(spark, awkward_folder, limit):
+    logs = Snapshot(spark, awkward_folder).read(CONTAINER_LOGS)
+    top = select_logs(logs).where(f"line_no <= {limit}")
+    assert rows_of(select_logs(logs, limit=limit)) == rows_of(top)

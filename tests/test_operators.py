@@ -17,6 +17,7 @@ from tertulia.operators.ordered import (
     with_previous,
     with_running_sums,
 )
+from tertulia.operators.paging import with_each_page
 from tertulia.operators.substring import substring_matches
 from tests.helpers import frame, plan_of, rows_of
 
@@ -77,6 +78,12 @@ def test_first_per_group(rows, limit):
     assert rows_of(first, "id", "position") == sorted(expected)
 
 
+def test_a_very_long_list_has_each_page_once(spark):
+    sizes = [(1, 25_003), (2, 2), (3, 1), (4, 0), (5, None)]
+    pages = with_each_page(frame(spark, "list bigint, total_pages bigint", sizes), first_page=2)
+    assert rows_of(pages, "list", "page") == [*((1, n) for n in range(2, 25_004)), (2, 2)]
+
+
 def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark, configure):
     configure(
         {

@@ -13,7 +13,7 @@ STATED = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def comparisons(spark, request):
-    """Runs the selected queries on one snapshot, several at once, as each leaves most cores idle."""
+    """Runs the selected queries on a snapshot, several at once: each leaves most cores idle."""
     folder = request.getfixturevalue(f"{request.param}_folder")
     selected = {item.name for item in request.session.items}
 

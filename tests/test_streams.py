@@ -135,6 +135,7 @@ def test_every_streamed_booking_has_one_created_event(spark, inbox, warehouse):
 
 def test_refused_log_lines_are_counted_once(spark, inbox, warehouse):
     written = at("2024-01-01")
+    # These log lines are made up for the test.
     lines = [
         (1, "/db", "db", written, at("2024-01-08"), "on time"),
         (2, "/db", "db", written, at("2024-01-08T00:00:01"), "too old"),
