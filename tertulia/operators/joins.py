@@ -47,8 +47,8 @@ def with_details(ranking: DataFrame, details: Mapping[str, DataFrame]) -> DataFr
     ranking = checkpoint(ranking)
     ids = ranking.agg(*map(F.collect_set, details)).first()
     for (key, table), wanted in zip(details.items(), ids, strict=True):
-        ranking = ranking.join(table.where(F.col(key).isin(wanted)), key, "left")
-    return ranking.distinct()
+        ranking = ranking.join(table.where(F.col(key).isin(wanted)).distinct(), key, "left")
+    return ranking
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -33,7 +33,7 @@ from tertulia.plans import (
     reloads,
 )
 from tertulia.plans.incremental import INCREMENTAL_ENTITIES
-from tertulia.plans.watermarks import FROM_WATERMARKS, WATERMARKS
+from tertulia.plans.watermarks import FROM_WATERMARKS, WATERMARKS, snapshot_watermarks
 from tertulia.runtime import persisted
 from tertulia.sources.database import Database
 from tertulia.sources.snapshot import Snapshot
@@ -115,11 +115,7 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     star = snapshot.star()
     tables = {entity.table: star.full_rows(entity.table) for entity in INCREMENTAL_ENTITIES}
-    tables[WATERMARKS] = spark.range(1).select(
-        F.explode(F.lit([USERS.name, CHATS.name, MEMBERS.name, MESSAGES.name])).alias("key"),
-        F.lit(SNAPSHOT_TIME).alias("value"),
-        F.lit(SNAPSHOT_TIME).alias("updated_at"),
-    )
+    tables[WATERMARKS] = snapshot_watermarks(spark, SNAPSHOT_TIME)
     return incremental.incremental_load(
         snapshot.read(API_PAGES), Warehouse.scratch(spark, tables), LOAD_TIME, FROM_WATERMARKS
     )

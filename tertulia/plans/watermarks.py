@@ -3,10 +3,11 @@
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tertulia.clock import EPOCH, parse_utc
+from tertulia.model.entities import CHATS, MEMBERS, MESSAGES, USERS
 from tertulia.model.table import Table
 from tertulia.sources.warehouse import Warehouse
 
@@ -19,6 +20,13 @@ WATERMARKS = Table(
 FROM_WATERMARKS = "watermark:auto"
 
 
+def snapshot_watermarks(spark: SparkSession, taken_at: datetime) -> DataFrame:
+    """The watermarks of a warehouse that starts from a snapshot. Reactions start without one."""
+    names = [entity.name for entity in (USERS, CHATS, MEMBERS, MESSAGES)]
+    marks = spark.range(1).select(F.explode(F.lit(names)), F.lit(taken_at), F.lit(taken_at))
+    return marks.toDF(*WATERMARKS.columns)
+
+
 def resolve_cutoffs(
     warehouse: Warehouse, names: Iterable[str], since: str | None
 ) -> dict[str, datetime]:

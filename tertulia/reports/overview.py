@@ -24,8 +24,9 @@ def overview_totals(star: Star) -> DataFrame:
 def quality_cards(star: Star) -> DataFrame:
     """Messages without a sender, empty chats, inactive users, and rows whose parent is unknown."""
     messages, reactions = star.messages(), star.reactions()
-    per_chat = messages.groupBy("chat_id").count()
-    per_sender = messages.groupBy(F.col("sender_id").alias("user_id")).count()
+    posts = messages.groupBy("chat_id", F.col("sender_id").alias("user_id")).count()
+    per_chat = posts.groupBy("chat_id").agg(F.sum("count").alias("count"))
+    per_sender = posts.groupBy("user_id").agg(F.sum("count").alias("count"))
     per_message = reactions.groupBy("message_id").count()
     reactors = reactions.select("user_id").distinct()
 

@@ -73,7 +73,7 @@ class Warehouse:
         return table.empty(self.spark)
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key is in ``keys``.
+        """The stored rows whose key is among the distinct ``keys``.
 
         Only the days that hold them are read. If rows cannot change their day, those are the days
         of ``keys``. Else they are found from the key columns, skipping files by their key range.
