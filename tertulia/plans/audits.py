@@ -13,7 +13,7 @@ from tertulia.model.service import CHAT_TYPES, MAX_LENGTHS
 from tertulia.model.table import Table
 from tertulia.plans.cleaning import first_missing_field, is_missing
 from tertulia.runtime import checkpoint, persisted
-from tertulia.sources.pages import page_items, unnest, with_envelope
+from tertulia.sources.pages import is_item, page_items, unnest, with_envelope
 from tertulia.sources.warehouse import Warehouse
 
 FLAGGED_ITEMS = Table(
@@ -43,7 +43,7 @@ def _by_entity(rule: Callable[[Entity], Column]) -> Column:
 
 def normalize_timestamps(pages: DataFrame, run_time: datetime) -> DataFrame:
     """Each item's own time as text and as a UTC instant; ``run_time`` if missing or unreadable."""
-    items = unnest(with_envelope(pages, {"created_at": "string", MEMBERS.time: "string"}))
+    rows = unnest(with_envelope(pages, {"created_at": "string", MEMBERS.time: "string"}))
     is_member = F.col("entity") == MEMBERS.name
     raw_time = F.when(is_member, F.col(MEMBERS.time)).otherwise(F.col("created_at"))
     outcome = (
@@ -52,7 +52,8 @@ def normalize_timestamps(pages: DataFrame, run_time: datetime) -> DataFrame:
         .otherwise("parsed")
     )
     return (
-        items.select("fetch_id", "item_no", raw_time.alias("raw_time"))
+        rows.where(is_item())
+        .select("fetch_id", "item_no", raw_time.alias("raw_time"))
         .withColumn("parsed", parse_time("raw_time"))
         .withColumns({"outcome": outcome, "ts": F.coalesce("parsed", F.lit(run_time))})
         .withColumns({"created_day": utc_day("ts"), "created_hour": utc_hour("ts")})

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tertulia.functions.json_text import json_object
 from tertulia.functions.logic import first_case
 from tertulia.functions.text import or_default, trimmed
-from tertulia.functions.times import parse_time, utc_day
+from tertulia.functions.times import parse_time
 from tertulia.model.entities import Entity
 from tertulia.model.table import Table
 from tertulia.operators.joins import union_all
 from tertulia.operators.versions import final_versions
-from tertulia.sources.pages import arrival, page_items
+from tertulia.sources.pages import arrival, fetch_day, page_items
 from tertulia.sources.warehouse import Warehouse
 
 REJECTED_ITEMS = Table(
@@ -95,7 +95,7 @@ def set_aside(warehouse: Warehouse, judged: Mapping[Entity, DataFrame]) -> None:
             "entity",
             "reason",
             json_object(*entity.item_fields).alias("item"),
-            utc_day("fetched_at").alias("fetched_day"),
+            fetch_day().alias("fetched_day"),
         )
         for entity, items in judged.items()
     )

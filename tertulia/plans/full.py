@@ -1,13 +1,12 @@
 """The full load: all seven entities from fetched pages, with validation and foreign key checks."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tertulia.functions.times import utc_day
 from tertulia.model.entities import (
     BOOKING_EVENTS,
     BOOKINGS,
@@ -21,11 +20,11 @@ from tertulia.model.entities import (
 from tertulia.model.star import FACT_MESSAGES, STAR_TABLES
 from tertulia.model.table import Table
 from tertulia.operators.joins import union_all
-from tertulia.plans.cleaning import accepted, judged_items, merge_items, set_aside, table_sizes
+from tertulia.plans.cleaning import accepted, merge_items, set_aside, table_sizes, with_reason
 from tertulia.plans.integrity import with_links
 from tertulia.plans.watermarks import WATERMARKS
 from tertulia.runtime import checkpoint, in_parallel
-from tertulia.sources.pages import with_envelope
+from tertulia.sources.pages import fetch_day, is_item, items_and_failures
 from tertulia.sources.star import with_message_chat
 from tertulia.sources.warehouse import Warehouse
 
@@ -35,10 +34,10 @@ FAILED_FETCHES = Table(
         "fetch_id": "bigint",
         "listing_id": "bigint",
         "entity": "string",
-        "chat_id": "bigint",
-        "message_id": "bigint",
+        "listed_chat_id": "bigint",
+        "listed_message_id": "bigint",
         "page": "int",
-        "status": "int",
+        "http_status": "int",
         "fetched_day": "date",
     },
     key=("fetch_id",),
@@ -63,14 +62,9 @@ FULL_LOAD_SUMMARY = Table(
 _WAVES = ((USERS, CHATS), (MEMBERS, MESSAGES), (REACTIONS, BOOKINGS), (BOOKING_EVENTS,))
 
 
-def failed_fetches(pages: DataFrame) -> DataFrame:
-    """The fetches that gave no usable page: no answer, an error, or a cut-off body."""
-    unusable = with_envelope(pages).where(F.col("items").isNull())
-    return FAILED_FETCHES.project(unusable.withColumn("fetched_day", utc_day("fetched_at")))
-
-
 def _judged_with_parents(pages: DataFrame, entity: Entity, warehouse: Warehouse) -> DataFrame:
-    items = with_links(judged_items(pages, entity), entity.table, warehouse.read)
+    fetched = with_reason(items_and_failures(pages, entity), entity)
+    items = with_links(fetched, entity.table, warehouse.read)
     first_broken = F.get(F.filter("links", lambda link: link["broken"]), 0)
     unknown = F.concat(F.lit("unknown_"), first_broken["column"])
     return items.withColumns(
@@ -79,7 +73,7 @@ def _judged_with_parents(pages: DataFrame, entity: Entity, warehouse: Warehouse)
 
 
 def _load(pages: DataFrame, warehouse: Warehouse, entity: Entity, run_time: datetime) -> DataFrame:
-    """Merge an entity whose parents are loaded, and return all its items with their verdicts."""
+    """Merge an entity whose parents are loaded; return its judged items and failed fetches."""
     judged = checkpoint(_judged_with_parents(pages, entity, warehouse))
     items = accepted(judged)
     if entity is REACTIONS:
@@ -88,6 +82,14 @@ def _load(pages: DataFrame, warehouse: Warehouse, entity: Entity, run_time: date
     return judged
 
 
+def _record_failures(warehouse: Warehouse, fetched: Iterable[DataFrame]) -> None:
+    failures = union_all(
+        FAILED_FETCHES.project(rows.where(~is_item()).withColumn("fetched_day", fetch_day()))
+        for rows in fetched
+    )
+    warehouse.insert_new(FAILED_FETCHES, failures)
+
+
 def _summary(warehouse: Warehouse, judged: Mapping[Entity, DataFrame]) -> DataFrame:
     rejected = F.col("reason").isNotNull()
     counts = (
@@ -112,14 +114,15 @@ def full_load(pages: DataFrame, warehouse: Warehouse, run_time: datetime) -> Dat
     ``stored``, which is the size of the table afterwards.
     """
     warehouse.create(*STAR_TABLES, WATERMARKS)
-    judged: dict[Entity, DataFrame] = {}
+    fetched: dict[Entity, DataFrame] = {}
     for wave in _WAVES:
         loads = [partial(_load, pages, warehouse, entity, run_time) for entity in wave]
-        judged.update(zip(wave, in_parallel(warehouse.spark, *loads), strict=True))
+        fetched.update(zip(wave, in_parallel(warehouse.spark, *loads), strict=True))
+    judged = {entity: rows.where(is_item()) for entity, rows in fetched.items()}
     in_parallel(
         warehouse.spark,
         lambda: set_aside(warehouse, judged),
-        lambda: warehouse.insert_new(FAILED_FETCHES, failed_fetches(pages)),
+        lambda: _record_failures(warehouse, fetched.values()),
         lambda: warehouse.overwrite(FULL_LOAD_SUMMARY, _summary(warehouse, judged)),
     )
     return warehouse.read(FULL_LOAD_SUMMARY)

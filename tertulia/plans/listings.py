@@ -81,7 +81,7 @@ def read_paged_listings(pages: DataFrame, output: Warehouse) -> DataFrame:
 
     def deliver(entity: Entity) -> None:
         used = read.where(F.col("entity") == entity.name).select("fetch_id", "listing_complete")
-        items = lookup(page_items(pages, entity), used, "fetch_id", "inner")
+        items = page_items(pages.join(used, "fetch_id"), entity)
         output.overwrite(listed_table(entity), with_parsed_times(items, entity))
 
     in_parallel(output.spark, *(partial(deliver, entity) for entity in ENTITIES))

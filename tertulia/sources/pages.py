@@ -10,11 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tertulia.functions.json_text import with_json_object
+from tertulia.functions.times import utc_day
 from tertulia.model.entities import Entity
 from tertulia.model.table import ddl
 
 _ID_ONLY = {"id": "bigint"}
 
+# Beside an item's fields, these columns of its page need other names.
+_PAGE_COLUMN_NAMES = {
+    "chat_id": "listed_chat_id",
+    "message_id": "listed_message_id",
+    "status": "http_status",
+}
+
 
 def with_envelope(pages: DataFrame, item_fields: Mapping[str, str] = _ID_ONLY) -> DataFrame:
     """Add ``items`` and ``total_pages``. ``items`` is null if the fetch gave no usable page."""
@@ -37,28 +45,40 @@ def with_envelope(pages: DataFrame, item_fields: Mapping[str, str] = _ID_ONLY) -
 
 
 def unnest(envelopes: DataFrame) -> DataFrame:
-    """One row per item: where it was found, its ``item_no`` from 1, and its own fields."""
-    origin = ["entity", "fetch_id", "listing_id", "fetched_at"]
-    return envelopes.select(*origin, "chat_id", "message_id", F.posexplode("items")).select(
-        *origin,
-        F.col("chat_id").alias("listed_chat_id"),
-        F.col("message_id").alias("listed_message_id"),
-        (F.col("pos") + 1).alias("item_no"),
-        "col.*",
+    """One row per item: its page's columns, its ``item_no`` from 1, and its own fields.
+
+    A fetch that gave no usable page keeps one row, which ``is_item`` tells from the others.
+    """
+    items = F.col("items")
+    fetches = envelopes.drop("body", "total_pages").withColumnsRenamed(_PAGE_COLUMN_NAMES)
+    origin = [name for name in fetches.columns if name != "items"]
+    return (
+        fetches.where(~F.array_size(items).eqNullSafe(0))
+        .select(*origin, F.posexplode_outer(items))
+        .select(*origin, (F.col("pos") + 1).alias("item_no"), "col.*")
     )
 
 
-def fields_of(*entities: Entity) -> dict[str, str]:
-    """The item fields of any of ``entities``, so that one pass can read them all."""
-    return {name: kind for entity in entities for name, kind in entity.item_fields.items()}
+def is_item() -> Column:
+    return F.col("item_no").isNotNull()
 
 
-def page_items(pages: DataFrame, *entities: Entity) -> DataFrame:
-    """The items on the usable pages of ``entities``, as ``unnest`` lays them out."""
+def items_and_failures(pages: DataFrame, *entities: Entity) -> DataFrame:
+    """The pages of ``entities``, read in one pass and laid out by ``unnest``."""
+    fields = {name: kind for entity in entities for name, kind in entity.item_fields.items()}
     wanted = pages.where(F.col("entity").isin([entity.name for entity in entities]))
-    return unnest(with_envelope(wanted, fields_of(*entities)))
+    return unnest(with_envelope(wanted, fields))
+
+
+def page_items(pages: DataFrame, *entities: Entity) -> DataFrame:
+    """The items on the usable pages of ``entities``."""
+    return items_and_failures(pages, *entities).where(is_item())
 
 
 def arrival() -> Column:
     """The order in which items were extracted."""
     return F.struct("fetch_id", "item_no")
+
+
+def fetch_day() -> Column:
+    return utc_day("fetched_at")

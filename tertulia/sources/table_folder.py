@@ -48,15 +48,23 @@ class TableFolder:
         self._table = table
         self._path = f"{location}/{table.name}"
         self._staging = f"{location}/_staging/{table.name}"
+        self._overwrite_mark = f"{self._staging}.overwriting"
 
     def is_written(self) -> bool:
-        return self._files.exists(f"{self._path}/_SUCCESS")
+        return self._files.exists(self._path) and not self._files.exists(self._overwrite_mark)
+
+    def is_being_written(self) -> bool:
+        """Whether an overwrite or a replacement of days has begun and not ended."""
+        return self._files.exists(self._overwrite_mark) or bool(self._unfinished())
 
     def read(self) -> DataFrame:
         return self._read(self._path)
 
     def overwrite(self, rows: DataFrame) -> None:
+        """Write the whole table. If this stops halfway, the table counts as never written."""
+        self._files.write_text(self._overwrite_mark)
         self._writer(rows, "overwrite").option("partitionOverwriteMode", "static").save(self._path)
+        self._files.remove(self._overwrite_mark)
 
     def append(self, rows: DataFrame) -> None:
         # Under the default attempt id, the commit would also adopt the task files of a killed run.
@@ -74,7 +82,14 @@ class TableFolder:
         self._files.remove(f"{staged}/{_READY}")
         self._files.remove(staged)
 
-    def unfinished(self) -> list[str]:
+    def finish(self) -> None:
+        """Apply what a stopped run staged. Its folder is marked as done and left in place."""
+        for staged in self._unfinished():
+            days = json.loads(self._files.read_text(f"{staged}/{_DAYS}"))
+            self._apply(staged, [day and date.fromisoformat(day) for day in days])
+            self._files.write_text(f"{staged}/{_APPLIED}")
+
+    def _unfinished(self) -> list[str]:
         """The folders that were staged completely, but not applied to the end."""
         exists = self._files.exists
         return [
@@ -83,13 +98,6 @@ class TableFolder:
             if exists(f"{staged}/{_READY}") and not exists(f"{staged}/{_APPLIED}")
         ]
 
-    def finish(self) -> None:
-        """Apply what a stopped run staged. Its folder is marked as done and left in place."""
-        for staged in self.unfinished():
-            days = json.loads(self._files.read_text(f"{staged}/{_DAYS}"))
-            self._apply(staged, [day and date.fromisoformat(day) for day in days])
-            self._files.write_text(f"{staged}/{_APPLIED}")
-
     def _read(self, path: str) -> DataFrame:
         rows = self._spark.read.schema(self._table.schema).parquet(path)
         return rows.select(*self._table.columns)

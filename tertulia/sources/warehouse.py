@@ -143,8 +143,8 @@ class Warehouse:
         folder = TableFolder(self.spark, self._files, self.location, table)
         if not self._read_only:
             folder.finish()
-        elif folder.unfinished():
-            raise UnfinishedWrite(f"{table.name} in {self.location} is being rewritten")
+        elif folder.is_being_written():
+            raise UnfinishedWrite(f"{table.name} in {self.location} is being written")
         return folder
 
     def _writable(self, table: Table) -> TableFolder:

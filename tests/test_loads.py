@@ -78,7 +78,7 @@ def test_full_load_can_be_stopped_and_repeated(pages, warehouse):
     assert warehouse.exists(WATERMARKS)
     assert rows_of(warehouse.read(DIM_USERS)) == [(2, "ana", "", at(FEB_1))]
     assert rows_of(warehouse.read(FACT_REACTIONS), "emoji", "chat_id") == [("👍", 1)]
-    assert rows_of(warehouse.read(FAILED_FETCHES), "fetch_id", "status") == [(4, 502)]
+    assert rows_of(warehouse.read(FAILED_FETCHES), "fetch_id", "http_status") == [(4, 502)]
     assert rows_of(warehouse.read(REJECTED_ITEMS), "fetch_id", "item_no", "reason") == [
         (1, 2, "missing_id"),
         (3, 2, "unknown_user_id"),

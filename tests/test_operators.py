@@ -74,7 +74,7 @@ def test_previous_values_cross_slices(rows):
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_first_per_group(rows, limit):
     expected = [(row[1], i) for group in GROUPS for i, row in enumerate(group[:limit], 1)]
-    first = first_per_group(rows, ["grp"], ["id"], limit, "id")
+    first = first_per_group(rows, ["grp"], ["id"], limit)
     assert rows_of(first, "id", "position") == sorted(expected)
 
 

@@ -11,14 +11,19 @@ from tertulia.sources.snapshot import Snapshot
 from tertulia.sources.warehouse import Warehouse
 from tertulia.streaming import queries
 from tertulia.streaming.connections import (
-    CONNECTION_COUNTERS,
     CONNECTIONS,
     OPEN_CONNECTIONS,
     sessions_of,
+    stored_sessions,
+    track_connections,
 )
 from tertulia.streaming.deliveries import DELIVERIES, DELIVERY_COUNTS, fan_out
 from tertulia.streaming.errors import ERROR_RATES
-from tertulia.streaming.expected_sql import ACTIVE_CONNECTIONS, SINGLE_DELIVERIES
+from tertulia.streaming.expected_sql import (
+    ACTIVE_CONNECTIONS,
+    CONNECTION_SESSIONS,
+    SINGLE_DELIVERIES,
+)
 from tertulia.streaming.logs import LOG_LINES, refused_line_counts
 from tertulia.streaming.messages import MESSAGE_FRAMES
 from tertulia.streaming.visits import VISITS
@@ -60,8 +65,10 @@ class Inbox:
     def add(self, table, rows):
         folder = Path(self.folder) / f"{table.name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        number = len(list(folder.iterdir()))
-        pq.write_table(arrow_table(table.columns, rows), folder / f"{number}.parquet")
+        name = f"{len(list(folder.iterdir()))}.parquet"
+        # Spark ignores names with an underscore, so a running stream never sees half a file.
+        pq.write_table(arrow_table(table.columns, rows), folder / f"_{name}")
+        (folder / f"_{name}").rename(folder / name)
 
 
 @pytest.fixture
@@ -98,6 +105,24 @@ def test_split_stopped_and_replayed(
     assert_matches_sql(query(spark, inbox.folder), expected_sql(query), awkward_folder)
 
 
+def test_a_running_stream_takes_new_files_batch_by_batch(spark, awkward_folder, inbox, warehouse):
+    events = TABLES[service.SOCKET_EVENTS]
+    inbox.add(service.SOCKET_EVENTS, events[0::3])
+    inbox.add(service.SOCKET_EVENTS, events[1::3])
+    file_by_file = Snapshot(spark, inbox.folder, max_bytes_per_batch=1)
+    running = track_connections(
+        file_by_file.stream(service.SOCKET_EVENTS), warehouse, every="1 second"
+    )
+    try:
+        running.processAllAvailable()
+        inbox.add(service.SOCKET_EVENTS, events[2::3])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert sum(progress.numInputRows > 0 for progress in running.recentProgress) == 3
+    assert_matches_sql(stored_sessions(warehouse), CONNECTION_SESSIONS, awkward_folder)
+
+
 def test_a_tally_that_is_added_later_counts_the_earlier_rows(
     spark, awkward_folder, inbox, warehouse
 ):
@@ -108,7 +133,6 @@ def test_a_tally_that_is_added_later_counts_the_earlier_rows(
     inbox.add(service.SOCKET_EVENTS, events[400:])
     counts = queries.active_connections(spark, inbox.folder)
     assert_matches_sql(counts, ACTIVE_CONNECTIONS, awkward_folder)
-    assert not warehouse.exists(CONNECTION_COUNTERS)
 
 
 def test_a_late_action_joins_two_visits_across_midnight(spark, inbox):

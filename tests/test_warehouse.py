@@ -1,15 +1,18 @@
 import shutil
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tertulia.model.table import Table
+from tertulia.sources.files import Files
 from tertulia.sources.table_folder import TableFolder
 from tertulia.sources.warehouse import UnfinishedWrite, Warehouse
-from tests.helpers import Stopped, frame, rows_of
+from tests.helpers import Stopped, arrow_table, frame, rows_of
 
 COLUMNS = {"id": "bigint", "owner": "string", "text": "string", "day": "date"}
 NOTES = Table("notes", COLUMNS, key=("id",), day="day", fixed=("owner",))
@@ -84,6 +87,24 @@ def test_a_write_that_stops_after_losing_files_is_finished_later(
     assert rows_of(reader.read(table)) == MERGED[:1]
 
 
+def test_a_first_write_that_fails_leaves_the_starting_rows(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), {NOTES: frame(spark, NOTES, STORED)})
+    with mock.patch.object(Files, "remove", side_effect=Stopped), pytest.raises(Stopped):
+        warehouse.upsert(NOTES, frame(spark, NOTES, BATCH))
+    assert rows_of(warehouse.read(NOTES)) == STORED
+    with pytest.raises(UnfinishedWrite):
+        Warehouse(spark, str(tmp_path), read_only=True).read(NOTES)
+    warehouse.upsert(NOTES, frame(spark, NOTES, BATCH))
+    assert rows_of(warehouse.read(NOTES)) == MERGED
+
+
+def test_a_table_that_another_tool_wrote_is_merged_into(spark, tmp_path):
+    pq.write_to_dataset(arrow_table(COLUMNS, STORED), tmp_path / "notes", partition_cols=["day"])
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.upsert(NOTES, frame(spark, NOTES, BATCH))
+    assert rows_of(warehouse.read(NOTES)) == MERGED
+
+
 def test_insert_new_ignores_stored_keys_and_the_leftovers_of_a_killed_run(spark, warehouse):
     warehouse.overwrite(NOTES, frame(spark, NOTES, STORED))
     table = Path(warehouse.location) / "notes"
