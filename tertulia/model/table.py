@@ -1,9 +1,10 @@
 """The declaration of a table. No job infers a schema."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -44,3 +45,8 @@ class Table:
         """No rows, in a form that lets the optimizer drop joins and unions with it."""
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
         return spark.range(1).selectExpr(*nulls).limit(0)
+
+    def literal(self, spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+        """A few ``rows`` as constants of the plan, which needs no Python on the executors."""
+        structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+        return self.project(spark.range(1).select(F.inline(structs)).toDF(*self.columns))

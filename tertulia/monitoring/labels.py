@@ -1,8 +1,11 @@
 """Selecting and naming series by their ``labels`` map, in which a null value is no label."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tertulia.functions.logic import any_of
 from tertulia.functions.text import entries_text, sorted_entries
 
 
@@ -10,6 +13,17 @@ def is_metric(*names: str) -> Column:
     return F.col("metric").isin(*names)
 
 
+def any_series(selectors: Iterable[tuple[str, Column | None]]) -> Column:
+    """The series of any of the metrics, each of which may come with a condition on its labels."""
+    metrics, conditions = zip(*selectors, strict=True)
+    matches = (
+        is_metric(metric) if condition is None else is_metric(metric) & condition
+        for metric, condition in zip(metrics, conditions, strict=True)
+    )
+    # The plain list of metrics is redundant, but it is the part that the scan can use.
+    return is_metric(*metrics) & any_of(matches)
+
+
 def label(name: str) -> Column:
     """The value of a label; empty if the series doesn't have it."""
     return F.coalesce(F.col("labels")[name], F.lit(""))

@@ -11,8 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tertulia.functions.logic import any_of
-from tertulia.monitoring.labels import is_chat_route, is_metric, is_server_error, label, label_text
+from tertulia.monitoring.labels import any_series, is_chat_route, is_server_error, label, label_text
 from tertulia.monitoring.series import (
     EVERY_MINUTE,
     Grid,
@@ -34,8 +33,8 @@ class Panel:
     by: Sequence[str] | None = None
     where: Callable[[], Column] | None = None
 
-    def selects(self) -> Column:
-        return is_metric(self.metric) & self.where() if self.where else is_metric(self.metric)
+    def selector(self) -> tuple[str, Column | None]:
+        return self.metric, self.where() if self.where else None
 
     def legend(self) -> Column:
         if self.by is None:
@@ -83,14 +82,14 @@ LATENCY_PANELS = (
 
 
 def _selected(samples: DataFrame, panels: Sequence[Panel]) -> DataFrame:
-    return samples.where(any_of(panel.selects() for panel in panels))
+    return samples.where(any_series(panel.selector() for panel in panels))
 
 
 def _per_panel(points: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     """Each point once for every panel that shows it, with the ``panel`` and its ``legend``."""
     lines = [
         F.when(
-            panel.selects(),
+            any_series([panel.selector()]),
             F.struct(F.lit(panel.name).alias("panel"), panel.legend().alias("legend")),
         )
         for panel in panels

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tertulia.monitoring.labels import (
+    any_series,
     is_chat_route,
     is_metric,
     is_server_error,
@@ -144,10 +145,14 @@ def memory_percent(samples: DataFrame, grid: Grid = EVERY_MINUTE) -> DataFrame:
 
 def database_gauges(samples: DataFrame, grid: Grid = EVERY_MINUTE) -> DataFrame:
     """Connections, size, active queries, dead rows and replication lag, series by series."""
-    watched = (
-        (is_metric(DATABASE_CONNECTIONS, "pg_database_size_bytes") & is_user_database())
-        | (is_metric("pg_stat_activity_count") & (label("state") == "active"))
-        | is_metric("pg_stat_user_tables_n_dead_tup", "pg_replication_lag")
+    watched = any_series(
+        [
+            (DATABASE_CONNECTIONS, is_user_database()),
+            ("pg_database_size_bytes", is_user_database()),
+            ("pg_stat_activity_count", label("state") == "active"),
+            ("pg_stat_user_tables_n_dead_tup", None),
+            ("pg_replication_lag", None),
+        ]
     )
     return latest_values(samples.where(watched), grid).select(
         "metric", "instance", label_text(), "t", "value", "sampled_at"
@@ -157,7 +162,13 @@ def database_gauges(samples: DataFrame, grid: Grid = EVERY_MINUTE) -> DataFrame:
 def gauge_totals(samples: DataFrame, grid: Grid = EVERY_MINUTE) -> DataFrame:
     """Requests in flight, open sockets per chat, and database connections with their colour."""
     is_connections = is_metric(DATABASE_CONNECTIONS)
-    watched = is_metric(REQUESTS_IN_FLIGHT, OPEN_SOCKETS) | (is_connections & is_user_database())
+    watched = any_series(
+        [
+            (REQUESTS_IN_FLIGHT, None),
+            (OPEN_SOCKETS, None),
+            (DATABASE_CONNECTIONS, is_user_database()),
+        ]
+    )
     chat = F.when(is_metric(OPEN_SOCKETS), label("chat_id")).otherwise("")
     status = F.when(is_connections, threshold_status("total", "green", CONNECTION_STEPS))
     return (

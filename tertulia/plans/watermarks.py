@@ -22,9 +22,8 @@ FROM_WATERMARKS = "watermark:auto"
 
 def snapshot_watermarks(spark: SparkSession, taken_at: datetime) -> DataFrame:
     """The watermarks of a warehouse that starts from a snapshot. Reactions start without one."""
-    names = [entity.name for entity in (USERS, CHATS, MEMBERS, MESSAGES)]
-    marks = spark.range(1).select(F.explode(F.lit(names)), F.lit(taken_at), F.lit(taken_at))
-    return marks.toDF(*WATERMARKS.columns)
+    marks = [(entity.name, taken_at, taken_at) for entity in (USERS, CHATS, MEMBERS, MESSAGES)]
+    return WATERMARKS.literal(spark, marks)
 
 
 def resolve_cutoffs(

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tertulia.functions.numbers import percent
 from tertulia.model.service import CANCELLED, CONFIRMED, PENDING
-from tertulia.operators.ordered import grand_total
-from tertulia.reports.shared import in_last_days
+from tertulia.reports.shared import in_last_days, row_count
 from tertulia.sources.star import Star
 
 NO_TYPE_LABEL = "Sin tipo"
@@ -22,9 +21,14 @@ def _counts(*statuses: str) -> list[Column]:
 
 def bookings_by_status(star: Star) -> DataFrame:
     """Bookings per status, with shares."""
-    counts = star.bookings().groupBy("status").agg(*_counts())
-    share = percent("booking_count", grand_total(counts, "booking_count"))
-    return counts.withColumn("pct", share).orderBy(F.desc("booking_count"), "status")
+    return (
+        star.bookings()
+        .groupBy("status")
+        .agg(*_counts())
+        .withColumn("total", row_count(star.bookings()))
+        .select("status", "booking_count", percent("booking_count", "total").alias("pct"))
+        .orderBy(F.desc("booking_count"), "status")
+    )
 
 
 def bookings_by_type(star: Star) -> DataFrame:

@@ -100,10 +100,11 @@ def chat_type_comparison(star: Star) -> DataFrame:
     return (
         traffic.join(members, "type", "left")
         .fillna({"member_count": 0})
+        .withColumn("all_chats", row_count(types))
         .select(
             "type",
             "chat_count",
-            percent("chat_count", row_count(types)).alias("chat_pct"),
+            percent("chat_count", "all_chats").alias("chat_pct"),
             "message_count",
             "member_count",
             ratio("message_count", "chats_with_messages").alias("avg_messages"),

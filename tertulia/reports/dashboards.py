@@ -1,14 +1,13 @@
 """The eleven dashboards, and the job that refreshes all their reports together."""
 
+import inspect
 from collections.abc import Callable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tertulia.model.table import Table
-from tertulia.operators.joins import union_all
 from tertulia.reports import (
     activity,
     bookings,
@@ -23,7 +22,7 @@ from tertulia.runtime import in_parallel
 from tertulia.sources.star import Star
 from tertulia.sources.warehouse import Warehouse
 
-Report = Callable[[Star], DataFrame]
+Report = Callable[..., DataFrame]
 
 MANIFEST = Table(
     "manifest",
@@ -33,88 +32,54 @@ MANIFEST = Table(
 
 # The reports on each dashboard. One that serves two dashboards is computed once.
 DASHBOARDS = {
-    "overview": ("overview_totals",),
-    "activity": ("daily_messages_and_reactions", "messages_per_hour", "user_growth"),
-    "users": ("top_users", "user_message_buckets", "new_users_per_month"),
-    "chats": ("top_chats", "chat_type_comparison", "chat_size_buckets"),
-    "messages": ("message_stats", "message_length_buckets", "longest_messages"),
+    "overview": (overview.overview_totals,),
+    "activity": (
+        activity.daily_messages_and_reactions,
+        activity.messages_per_hour,
+        users.user_growth,
+    ),
+    "users": (users.top_users, users.user_message_buckets, users.new_users_per_month),
+    "chats": (chats.top_chats, chats.chat_type_comparison, chats.chat_size_buckets),
+    "messages": (
+        messages.message_stats,
+        messages.message_length_buckets,
+        messages.longest_messages,
+    ),
     "reactions": (
-        "top_emojis",
-        "emoji_share_with_other",
-        "most_reacted_messages",
-        "message_stats",
-        "reactions_per_day",
+        reactions.top_emojis,
+        reactions.emoji_share_with_other,
+        reactions.most_reacted_messages,
+        messages.message_stats,
+        reactions.reactions_per_day,
     ),
     "bookings": (
-        "bookings_by_status",
-        "bookings_by_type",
-        "bookings_per_day",
-        "top_booking_users",
-        "booking_events_by_type",
+        bookings.bookings_by_status,
+        bookings.bookings_by_type,
+        bookings.bookings_per_day,
+        bookings.top_booking_users,
+        bookings.booking_events_by_type,
     ),
-    "engagement": ("chat_participation", "engagement_score"),
-    "trends": ("weekly_comparison", "weekday_activity", "chat_type_comparison", "period_change"),
-    "quality": ("quality_cards",),
-    "advanced": ("fastest_replies", "avg_reply_time", "recently_active_chats"),
+    "engagement": (chats.chat_participation, users.engagement_score),
+    "trends": (
+        activity.weekly_comparison,
+        activity.weekday_activity,
+        chats.chat_type_comparison,
+        activity.period_change,
+    ),
+    "quality": (overview.quality_cards,),
+    "advanced": (replies.fastest_replies, replies.avg_reply_time, chats.recently_active_chats),
 }
 
-_ALL_TIME_REPORTS = (
-    overview.overview_totals,
-    overview.quality_cards,
-    activity.period_change,
-    users.top_users,
-    users.user_message_buckets,
-    users.engagement_score,
-    chats.top_chats,
-    chats.chat_type_comparison,
-    chats.chat_size_buckets,
-    chats.chat_participation,
-    messages.message_stats,
-    messages.message_length_buckets,
-    messages.longest_messages,
-    replies.fastest_replies,
-    replies.avg_reply_time,
-    reactions.top_emojis,
-    reactions.emoji_share_with_other,
-    reactions.most_reacted_messages,
-    bookings.bookings_by_status,
-    bookings.bookings_by_type,
-    bookings.top_booking_users,
-    bookings.booking_events_by_type,
-)
-
-_LOOK_BACK_REPORTS = (
-    activity.daily_messages_and_reactions,
-    activity.messages_per_hour,
-    activity.weekday_activity,
-    activity.weekly_comparison,
-    users.user_growth,
-    users.new_users_per_month,
-    chats.recently_active_chats,
-    reactions.reactions_per_day,
-    bookings.bookings_per_day,
-)
-
-
-def reports_as_of(as_of: date) -> dict[str, Report]:
-    """Every dashboard report by name, with its look-back fixed on ``as_of``."""
-    return {
-        **{report.__name__: report for report in _ALL_TIME_REPORTS},
-        **{report.__name__: partial(report, as_of=as_of) for report in _LOOK_BACK_REPORTS},
-    }
+REPORTS = tuple(dict.fromkeys(report for reports in DASHBOARDS.values() for report in reports))
 
 
-def _write_report(star: Star, output: Warehouse, name: str, report: Report) -> DataFrame:
-    """Overwrite the report's folder and return its rows for the manifest."""
-    rows = report(star)
-    path = f"{output.location}/{name}"
+def _write_report(star: Star, output: Warehouse, report: Report, as_of: date) -> int:
+    """Overwrite the report's folder and return its number of rows."""
+    looks_back = "as_of" in inspect.signature(report).parameters
+    rows = report(star, as_of) if looks_back else report(star)
+    path = f"{output.location}/{report.__name__}"
     rows.write.mode("overwrite").parquet(path)
-    shown_on = [dashboard for dashboard, names in DASHBOARDS.items() if name in names]
-    return output.spark.range(1).select(
-        F.explode(F.lit(shown_on)).alias("dashboard"),
-        F.lit(name).alias("report"),
-        F.lit(output.spark.read.schema(rows.schema).parquet(path).count()).alias("row_count"),
-    )
+    return output.spark.read.schema(rows.schema).parquet(path).count()
 
 
 def refresh_dashboards(star: Star, output: Warehouse, as_of: date) -> DataFrame:
@@ -125,10 +90,12 @@ def refresh_dashboards(star: Star, output: Warehouse, as_of: date) -> DataFrame:
     """
     output.overwrite(MANIFEST, MANIFEST.empty(output.spark))
     with star.shared() as shared:
-        writes = [
-            partial(_write_report, shared, output, name, report)
-            for name, report in reports_as_of(as_of).items()
-        ]
-        entries = in_parallel(output.spark, *writes)
-    output.overwrite(MANIFEST, union_all(entries).withColumn("as_of", F.lit(as_of)))
+        writes = [partial(_write_report, shared, output, report, as_of) for report in REPORTS]
+        sizes = dict(zip(REPORTS, in_parallel(output.spark, *writes), strict=True))
+    entries = [
+        (dashboard, report.__name__, as_of, sizes[report])
+        for dashboard, reports in DASHBOARDS.items()
+        for report in reports
+    ]
+    output.overwrite(MANIFEST, MANIFEST.literal(output.spark, entries))
     return output.read(MANIFEST)

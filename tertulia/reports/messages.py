@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tertulia.functions.numbers import percent, ratio
-from tertulia.operators.ordered import grand_total
-from tertulia.reports.shared import described, histogram, sum_or_zero, with_reaction_count
+from tertulia.reports.shared import (
+    described,
+    histogram,
+    sum_or_zero,
+    with_reaction_count,
+    with_share,
+)
 from tertulia.sources.star import Star
 
 _LENGTH_BUCKETS = (50, 100, 200, 500)
@@ -35,7 +40,7 @@ def message_length_buckets(star: Star) -> DataFrame:
     """Messages by their length in code points, with each bucket's share."""
     length = F.col("message_length")
     counts = histogram(star.messages(), length, _LENGTH_BUCKETS, "caracteres", "message_count")
-    return counts.withColumn("pct", percent("message_count", grand_total(counts, "message_count")))
+    return with_share(counts, "message_count").orderBy("bucket_no")
 
 
 def longest_messages(star: Star, limit: int = 20) -> DataFrame:

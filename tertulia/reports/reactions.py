@@ -5,9 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tertulia.functions.numbers import percent
-from tertulia.operators.ordered import grand_total
-from tertulia.reports.shared import described, in_last_days
+from tertulia.reports.shared import described, in_last_days, with_share
 from tertulia.sources.star import Star
 
 OTHER_SLICE = "Otros"
@@ -35,13 +33,12 @@ def pie_slices(rows: DataFrame, category: str, slices: int = 8) -> DataFrame:
     rank = F.row_number().over(Window.orderBy(*order))
     largest = counts.orderBy(*order).limit(slices).select("label", rank.alias("slice_no"))
     label = F.when(F.col("slice_no").isNull(), OTHER_SLICE).otherwise(F.col("label"))
-    return (
+    sliced = (
         counts.join(largest, "label", "left")
         .groupBy(F.coalesce("slice_no", F.lit(slices + 1)).alias("slice_no"), label.alias("label"))
         .agg(F.sum("uses").alias("uses"))
-        .withColumn("pct", percent("uses", grand_total(counts, "uses")))
-        .orderBy("slice_no")
     )
+    return with_share(sliced, "uses").orderBy("slice_no")
 
 
 def emoji_share_with_other(star: Star, slices: int = 8) -> DataFrame:

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tertulia.functions.logic import first_case
+from tertulia.functions.numbers import percent
 from tertulia.functions.times import created_since
 from tertulia.operators.joins import with_details
 from tertulia.sources.star import Star
@@ -25,6 +26,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def with_share(counts: DataFrame, column: str) -> DataFrame:
+    """Add ``pct``, each row's percentage of the sum of ``column``, to a chart's few rows."""
+    return counts.withColumn("pct", percent(column, F.sum(column).over(Window.partitionBy())))
+
+
 def with_reaction_count(messages: DataFrame, star: Star) -> DataFrame:
     """Add each message's ``reaction_count``, which is null if it has no reaction."""
     counts = star.reactions().groupBy("message_id").agg(F.count("*").alias("reaction_count"))

@@ -1,8 +1,8 @@
 """A folder of Parquet tables with keyed writes that are safe to repeat after a stop.
 
 Tables are plain Parquet, partitioned by day, so any engine can read them. A write is a join of the
-new rows with the stored ones, and rewrites only the days that it touches. Each table takes one
-writer at a time.
+new rows with the stored ones, and rewrites only the days in which a stored row changes. Each table
+takes one writer at a time.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tertulia.model.table import Table
 from tertulia.operators.versions import keeping_fixed
-from tertulia.runtime import in_parallel, persisted, scratch_folder
+from tertulia.runtime import checkpoint, in_parallel, persisted, scratch_folder
 from tertulia.sources.files import Files
 from tertulia.sources.table_folder import TableFolder, days_of, on_days
 
@@ -24,6 +24,11 @@ class UnfinishedWrite(RuntimeError):
     """A table is in the middle of a write, so reading it could give partial results."""
 
 
+def _swapped(table: Table, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    kept = stored.join(keys.select(*table.key), list(table.key), "anti")
+    return table.project(rows).unionByName(kept)
+
+
 class Warehouse:
     """The tables under ``location``.
 
@@ -119,14 +124,14 @@ class Warehouse:
             self._append(table, rows)
             return
         touched = self._matching(table, stored, keys).unionByName(table.project(rows))
-        self._rewrite(table, stored, drop=keys, add=rows, touched=touched)
+        self._swap(table, stored, keys, rows, touched)
 
     def delete_where(self, table: Table, condition: Column) -> None:
         """Take out the rows that meet ``condition``."""
         stored = self.read(table)
         if not self._is_blank(table, stored):
             doomed = stored.where(condition)
-            self._rewrite(table, stored, drop=doomed, add=table.empty(self.spark), touched=doomed)
+            self._swap(table, stored, doomed, table.empty(self.spark), touched=doomed)
 
     def record_once(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` to the folder ``name`` unless a run already did; return what it holds.
@@ -181,19 +186,31 @@ class Warehouse:
             return
         with persisted(table.project(rows)) as batch:
             old = self._matching(table, stored, batch)
-            touched = old.unionByName(batch)
-            self._rewrite(table, stored, drop=batch, add=combine(old, batch), touched=touched)
-
-    def _rewrite(
-        self, table: Table, stored: DataFrame, drop: DataFrame, add: DataFrame, touched: DataFrame
+            new = table.project(combine(old, batch))
+            if self.exists(table):
+                self._store_changes(table, stored, old, checkpoint(new.subtract(old)))
+            else:
+                self.overwrite(table, _swapped(table, stored, batch, new))
+
+    def _store_changes(
+        self, table: Table, stored: DataFrame, old: DataFrame, changed: DataFrame
     ) -> None:
-        """Rewrite the days of ``touched``, without the keys of ``drop`` and with ``add``."""
-
-        def changed(rows: DataFrame) -> DataFrame:
-            kept = rows.join(drop.select(*table.key), list(table.key), "anti")
-            return table.project(add).unionByName(kept)
-
+        """Rewrite the days that an updated row leaves or enters. Other days only get new files."""
+        key, folder = list(table.key), self._writable(table)
+        updates = old.join(changed, key, "semi").unionByName(changed.join(old, key, "semi"))
+        if days := days_of(table, updates):
+            rewritten = on_days(table, days)
+            folder.replace_days(_swapped(table, stored, changed, changed).where(rewritten), days)
+            changed = changed.where(~rewritten.eqNullSafe(True))
+        if not changed.isEmpty():
+            folder.append(changed)
+
+    def _swap(
+        self, table: Table, stored: DataFrame, keys: DataFrame, rows: DataFrame, touched: DataFrame
+    ) -> None:
+        """Rewrite the days of ``touched``, without ``keys`` and with ``rows``."""
+        result = _swapped(table, stored, keys, rows)
         if not self.exists(table):
-            self.overwrite(table, changed(stored))
+            self.overwrite(table, result)
         elif days := days_of(table, touched):
-            self._writable(table).replace_days(changed(stored.where(on_days(table, days))), days)
+            self._writable(table).replace_days(result.where(on_days(table, days)), days)

@@ -70,6 +70,8 @@ def fold_and_tally(
         after = checkpoint(table.project(reduce(before.unionByName(after))))
     changes = _weighted(after, 1).unionByName(_weighted(before, -1))
     for tally in tallies:
-        uncounted = before.limit(0) if warehouse.exists(tally.table) else warehouse.read(table)
-        tally.add(warehouse, changes.unionByName(_weighted(uncounted, 1)), batch_id)
+        if warehouse.exists(tally.table):
+            tally.add(warehouse, changes, batch_id)
+        else:
+            tally.add(warehouse, changes.unionByName(_weighted(warehouse.read(table), 1)), batch_id)
     warehouse.replace(table, before, after)

@@ -170,7 +170,8 @@ class _Maker(Random):
             row = {"id": row_id}
             for name, kind in entity.source.columns.items():
                 if name != "id":
-                    row[name] = self.maybe(self.value(name, kind), 0.9 + (name in entity.not_null))
+                    chance = 1.0 if name in entity.not_null else 0.9
+                    row[name] = self.maybe(self.value(name, kind), chance)
             rows[tuple(row[name] for name in entity.source.key)] = row
         return list(rows.values())
 

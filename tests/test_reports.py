@@ -7,7 +7,7 @@ from tertulia.clock import REPORT_DAY
 from tertulia.model.star import FACT_MESSAGES, FACT_REACTIONS, STAR_TABLES
 from tertulia.reports import expected_sql, queries
 from tertulia.reports.activity import messages_per_hour
-from tertulia.reports.dashboards import DASHBOARDS, refresh_dashboards, reports_as_of
+from tertulia.reports.dashboards import DASHBOARDS, REPORTS, refresh_dashboards
 from tertulia.reports.scope import Scope
 from tertulia.sources.snapshot import Snapshot
 from tertulia.sources.star import Star
@@ -51,11 +51,11 @@ def test_a_refresh_writes_every_report_as_its_sql_states_it(
     spark, awkward_folder, stored_star, warehouse
 ):
     manifest = refresh_dashboards(stored_star, warehouse, REPORT_DAY)
-    listed = [(dashboard, name) for dashboard, names in DASHBOARDS.items() for name in names]
+    listed = [(board, report.__name__) for board, shown in DASHBOARDS.items() for report in shown]
     assert len(DASHBOARDS) == 11
     assert rows_of(manifest, "dashboard", "report") == sorted(listed)
     sizes = dict(rows_of(manifest, "report", "row_count"))
-    for name in reports_as_of(REPORT_DAY):
+    for name in (report.__name__ for report in REPORTS):
         written = spark.read.parquet(f"{warehouse.location}/{name}")
         assert_matches_sql(written, getattr(expected_sql, name.upper()), awkward_folder)
         assert sizes[name] == written.count()

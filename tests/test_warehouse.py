@@ -47,13 +47,30 @@ def test_first_write_stores_the_starting_rows_too(spark, tmp_path, table):
 
 
 @both_layouts
-def test_an_empty_batch_touches_no_file(spark, warehouse, table):
+def test_a_batch_that_changes_nothing_touches_no_file(spark, warehouse, table):
     warehouse.overwrite(table, frame(spark, table, STORED))
     before = files_of(warehouse, "**")
     warehouse.upsert(table, table.empty(spark))
+    warehouse.upsert(table, frame(spark, table, STORED))
     assert files_of(warehouse, "**") == before
 
 
+@both_layouts
+def test_new_keys_only_add_files(spark, warehouse, table):
+    warehouse.overwrite(table, frame(spark, table, STORED))
+    before, added = files_of(warehouse, "**"), [(5, "leo", "e", TUE), (6, "leo", "f", None)]
+    warehouse.upsert(table, frame(spark, table, [STORED[1], *added]))
+    assert files_of(warehouse, "**") > before
+    assert rows_of(warehouse.read(table)) == STORED + added
+
+
+def test_new_keys_land_beside_an_update_of_another_day(spark, warehouse):
+    warehouse.overwrite(NOTES, frame(spark, NOTES, STORED))
+    update, added = (1, "ana", "A", MON), [(5, "leo", "e", TUE), (6, "leo", "f", None)]
+    warehouse.upsert(NOTES, frame(spark, NOTES, [update, *added]))
+    assert rows_of(warehouse.read(NOTES)) == [update, *STORED[1:], *added]
+
+
 def test_a_moved_row_leaves_its_old_day_and_other_days_stay_untouched(spark, warehouse):
     warehouse.overwrite(NOTES, frame(spark, NOTES, STORED))
     tuesday = files_of(warehouse, f"notes/day={TUE}")
