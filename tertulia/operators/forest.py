@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tertulia.operators.joins import lookup, union_all
-from tertulia.runtime import checkpoint
+from tertulia.runtime import written
 
-# The hops of one pass share a single shuffle of all pointers, and multiply the reach by four.
-_HOPS_PER_PASS = 3
+# The hops of one pass share a single shuffle of the pointers, and multiply the reach by this much.
+_HOPS_PER_PASS = 4
 
 
-def _hop(walkers: DataFrame, pointers: DataFrame) -> DataFrame:
-    """Move each walker on to where its ancestor points. An ancestor without a pointer is a root."""
+def _hop(walkers: DataFrame, pointers: DataFrame, *, only_home: bool) -> DataFrame:
+    """Move each walker on to where its ancestor points; with ``only_home``, only to a root.
+
+    An ancestor without a pointer is a root.
+    """
     onward = pointers.select(
         F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "at_root").alias("onward")
     )
+    step = F.when(F.col("onward.at_root"), F.col("onward")) if only_home else F.col("onward")
     return lookup(walkers, onward, "ancestor").select(
         "node",
-        F.coalesce("onward.ancestor", "ancestor").alias("ancestor"),
-        (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
+        F.coalesce(step["ancestor"], "ancestor").alias("ancestor"),
+        (F.col("depth") + F.coalesce(step["depth"], F.lit(0))).alias("depth"),
         F.coalesce("onward.at_root", F.lit(True)).alias("at_root"),
     )
 
@@ -27,24 +31,26 @@ def find_roots(links: DataFrame) -> DataFrame:
     """The ``root`` and ``depth`` of each ``node`` in ``links``, which name its one ``parent``.
 
     A root is a parent that has no link of its own. Nodes that lie on or lead into a cycle have no
-    row. Pointer jumping needs a number of passes that is logarithmic in the longest chain, and only
-    nodes still under way are rewritten. Every pass brings home at least the shallowest of those
-    that lead to a root, so a pass without arrivals leaves nothing but cycles.
+    row.
+
+    Pointer jumping takes a number of passes that is logarithmic in the longest chain. A pass ends
+    with a hop that only leads home, so whoever is still under way points at another walker of that
+    pass, and the next one needs nothing older. Every pass brings home at least the shallowest node
+    that leads to a root, so a pass without arrivals leaves nothing but cycles.
     """
-    walkers = links.select(
+    pointers = links.select(
         "node",
         F.col("parent").alias("ancestor"),
         F.lit(1).cast("bigint").alias("depth"),
         F.lit(False).alias("at_root"),
     )
-    arrived: list[DataFrame] = []
+    arrived = []
     while True:
-        pointers = union_all([walkers, *arrived])
-        for _ in range(_HOPS_PER_PASS):
-            walkers = _hop(walkers, pointers)
-        moved = checkpoint(walkers)
-        arrived.append(moved.where("at_root"))
-        walkers = moved.where(~F.col("at_root"))
-        total, arrivals = moved.agg(F.count("*"), F.count_if("at_root")).first()
+        walkers = pointers.where(~F.col("at_root"))
+        for hop in range(1, _HOPS_PER_PASS + 1):
+            walkers = _hop(walkers, pointers, only_home=hop == _HOPS_PER_PASS)
+        pointers = written(walkers)
+        arrived.append(pointers.where("at_root"))
+        total, arrivals = pointers.agg(F.count("*"), F.count_if("at_root")).first()
         if arrivals in (0, total):
             return union_all(arrived).select("node", F.col("ancestor").alias("root"), "depth")

@@ -18,10 +18,10 @@ def substring_matches(texts: DataFrame, needles: DataFrame, owner: str) -> DataF
     needles match nothing.
     """
     needles = needles.select("needle").where(F.col("needle") != "").distinct()
-    lengths = needles.select(
-        F.substring("needle", 1, _ANCHOR_LENGTH).alias("anchor"), F.length("needle").alias("length")
-    ).distinct()
-    longest = lengths.agg(F.max("length")).scalar()
+    lengths = needles.groupBy(F.substring("needle", 1, _ANCHOR_LENGTH).alias("anchor")).agg(
+        F.collect_set(F.length("needle")).alias("lengths")
+    )
+    longest = needles.agg(F.max(F.length("needle"))).scalar()
 
     anchors = [F.substring("rest", 1, size + 1) for size in range(_ANCHOR_LENGTH)]
     # A text turns into about a hundred rows, so input splits would be far too coarse.
@@ -32,6 +32,11 @@ def substring_matches(texts: DataFrame, needles: DataFrame, owner: str) -> DataF
         .select(owner, F.substring("text", F.col("start"), longest).alias("rest"))
         .withColumn("anchor", F.explode(F.array_distinct(F.array(*anchors))))
     )
-    cuts = lookup(positions, lengths, "anchor", "inner").where(F.length("rest") >= F.col("length"))
-    candidates = cuts.select(F.left("rest", "length").alias("needle"), owner)
+    fitting = F.filter("lengths", lambda length: length <= F.length("rest"))
+    # Spark underrates the size of exploded rows. An outer join keeps it from broadcasting them.
+    candidates = (
+        lookup(positions, lengths, "anchor")
+        .withColumn("length", F.explode(fitting))
+        .select(F.left("rest", "length").alias("needle"), owner)
+    )
     return lookup(candidates, needles, "needle", "semi").distinct()

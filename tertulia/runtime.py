@@ -58,6 +58,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new folder, by default in the shared one, and read them from there.
+
+    A checkpoint inherits the size that Spark guessed for its plan, and joins are planned on that
+    guess. Files have their true size, so use this where the guess is far off.
+    """
+    path = path or scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost parts are recomputed from their lineage."""

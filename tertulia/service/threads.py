@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tertulia.operators.forest import find_roots
 from tertulia.operators.joins import lookup
-from tertulia.runtime import checkpoint
+from tertulia.runtime import written
 from tertulia.sources.star import Star
 
 
@@ -19,7 +19,7 @@ def reply_threads(star: Star) -> DataFrame:
     replies = star.messages(F.col("reply_to_id").isNotNull()).select(
         F.col("message_id").alias("node"), F.col("reply_to_id").alias("parent")
     )
-    links = checkpoint(lookup(replies, ids.withColumnRenamed("node", "parent"), "parent", "semi"))
+    links = written(lookup(replies, ids.withColumnRenamed("node", "parent"), "parent", "semi"))
     followed = find_roots(links)
     sizes = followed.groupBy("root").agg(F.count("*").alias("replies"))
 

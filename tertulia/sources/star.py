@@ -20,7 +20,7 @@ from tertulia.model.star import (
 )
 from tertulia.model.table import Table
 from tertulia.operators.joins import lookup
-from tertulia.runtime import in_parallel, scratch_folder
+from tertulia.runtime import in_parallel, scratch_folder, written
 from tertulia.sources.files import Files
 
 Scan = Callable[[Table], DataFrame]
@@ -112,9 +112,7 @@ class Star:
         folder = scratch_folder(spark, "star")
 
         def deduplicate(table: Table) -> None:
-            rows, path = tables[table].drop("body"), f"{folder}/{table.name}"
-            rows.write.parquet(path)
-            tables[table] = spark.read.schema(rows.schema).parquet(path)
+            tables[table] = written(tables[table].drop("body"), f"{folder}/{table.name}")
 
         try:
             in_parallel(spark, *(partial(deduplicate, table) for table in self._repeated))

@@ -114,6 +114,19 @@ def test_roots_of_a_long_chain_beside_cycles(spark):
     assert rows_of(found) == [(n, 0, n) for n in range(1, 700)]
 
 
+def test_roots_in_a_random_forest_equal_walking_up(spark):
+    random = Random(3)
+    parents = {n: n - random.choice([1, 1, 1, 2, 9]) for n in range(900) if random.random() < 0.99}
+
+    def walked(node, depth=0):
+        while node in parents:
+            node, depth = parents[node], depth + 1
+        return node, depth
+
+    found = find_roots(frame(spark, "node bigint, parent bigint", parents.items()))
+    assert rows_of(found) == [(node, *walked(node)) for node in parents]
+
+
 def test_substring_matches_equal_trying_every_pair(spark):
     random = Random(1)
 
