@@ -8,16 +8,14 @@ from tertulia.runtime import written
 
 # The hops of one pass share a single shuffle of the pointers, and multiply the reach by this much.
 _HOPS_PER_PASS = 4
+_POINTER = ("ancestor", "depth", "at_root")
 
 
-def _hop(walkers: DataFrame, pointers: DataFrame, *, only_home: bool) -> DataFrame:
+def _hop(walkers: DataFrame, onward: DataFrame, *, only_home: bool) -> DataFrame:
     """Move each walker on to where its ancestor points; with ``only_home``, only to a root.
 
-    An ancestor without a pointer is a root.
+    An ancestor without an ``onward`` pointer is a root.
     """
-    onward = pointers.select(
-        F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "at_root").alias("onward")
-    )
     step = F.when(F.col("onward.at_root"), F.col("onward")) if only_home else F.col("onward")
     return lookup(walkers, onward, "ancestor").select(
         "node",
@@ -47,8 +45,9 @@ def find_roots(links: DataFrame) -> DataFrame:
     arrived = []
     while True:
         walkers = pointers.where(~F.col("at_root"))
+        onward = pointers.select("node", F.struct(*_POINTER)).toDF("ancestor", "onward")
         for hop in range(1, _HOPS_PER_PASS + 1):
-            walkers = _hop(walkers, pointers, only_home=hop == _HOPS_PER_PASS)
+            walkers = _hop(walkers, onward, only_home=hop == _HOPS_PER_PASS)
         pointers = written(walkers)
         arrived.append(pointers.where("at_root"))
         total, arrivals = pointers.agg(F.count("*"), F.count_if("at_root")).first()
