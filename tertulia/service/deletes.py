@@ -64,6 +64,7 @@ def _affected_rows(rows: DataFrame, table: Table, doomed: DataFrame) -> DataFram
     """The rows that are ``deleted`` or lose a link, the latter with that link already null."""
     links = [link for link in _LINKS if link.child is table]
     if table in _PARENTS:
+        # The cascades that reach a parent table are already part of its doomed ids.
         own_id = ForeignKey(table, table.key[0], table)
         links = [own_id, *(link for link in links if not link.cascades)]
     hit = {}

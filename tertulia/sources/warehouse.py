@@ -123,15 +123,15 @@ class Warehouse:
         if self._is_blank(table, stored):
             self._append(table, rows)
             return
+        result = _swapped(table, stored, keys, rows)
         touched = self._matching(table, stored, keys).unionByName(table.project(rows))
-        self._swap(table, stored, keys, rows, touched)
+        self._rewrite(table, result, touched)
 
     def delete_where(self, table: Table, condition: Column) -> None:
         """Take out the rows that meet ``condition``."""
         stored = self.read(table)
         if not self._is_blank(table, stored):
-            doomed = stored.where(condition)
-            self._swap(table, stored, doomed, table.empty(self.spark), touched=doomed)
+            self._rewrite(table, stored.where(~condition.eqNullSafe(True)), stored.where(condition))
 
     def record_once(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` to the folder ``name`` unless a run already did; return what it holds.
@@ -205,11 +205,8 @@ class Warehouse:
         if not changed.isEmpty():
             folder.append(changed)
 
-    def _swap(
-        self, table: Table, stored: DataFrame, keys: DataFrame, rows: DataFrame, touched: DataFrame
-    ) -> None:
-        """Rewrite the days of ``touched``, without ``keys`` and with ``rows``."""
-        result = _swapped(table, stored, keys, rows)
+    def _rewrite(self, table: Table, result: DataFrame, touched: DataFrame) -> None:
+        """Make the table equal to ``result``, which differs from it on the days of ``touched``."""
         if not self.exists(table):
             self.overwrite(table, result)
         elif days := days_of(table, touched):

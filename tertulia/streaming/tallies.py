@@ -47,6 +47,15 @@ def _weighted(rows: DataFrame, weight: int) -> DataFrame:
     return rows.withColumn("weight", F.lit(weight))
 
 
+def _changes(warehouse: Warehouse, table: Table, rows: DataFrame, reduce: Reducer) -> DataFrame:
+    """The versions that come and go if ``rows``, which are unique by key, are folded in."""
+    if warehouse.is_blank(table):
+        return _weighted(rows, 1)
+    before = warehouse.matching(table, rows)
+    after = table.project(reduce(before.unionByName(rows)))
+    return checkpoint(_weighted(after, 1).unionByName(_weighted(before, -1)))
+
+
 def fold_and_tally(
     warehouse: Warehouse,
     table: Table,
@@ -57,21 +66,15 @@ def fold_and_tally(
 ) -> None:
     """Fold a batch into ``table``, as ``Warehouse.fold`` does, and bring ``tallies`` along.
 
-    The totals are written first. A replay before the table was written finds the same changes, and
-    the totals know them by the batch id; a replay after that finds no changes at all. A tally that
-    is new starts from the rows stored so far. From then on, only this stream may write the table.
+    The totals are written first. A replay finds only those changes that the table still lacks, and
+    the totals know by the batch id that they have them already. A tally that is new starts from the
+    rows stored so far. From then on, only this stream may write the table.
     """
-    if not tallies:
-        warehouse.fold(table, rows, reduce)
-        return
-    before, after = table.empty(warehouse.spark), checkpoint(table.project(reduce(rows)))
-    if not warehouse.is_blank(table):
-        before = checkpoint(warehouse.matching(table, after))
-        after = checkpoint(table.project(reduce(before.unionByName(after))))
-    changes = _weighted(after, 1).unionByName(_weighted(before, -1))
-    for tally in tallies:
-        if warehouse.exists(tally.table):
-            tally.add(warehouse, changes, batch_id)
-        else:
-            tally.add(warehouse, changes.unionByName(_weighted(warehouse.read(table), 1)), batch_id)
-    warehouse.replace(table, before, after)
+    if tallies:
+        rows = checkpoint(table.project(reduce(rows)))
+        changes = _changes(warehouse, table, rows, reduce)
+        for tally in tallies:
+            is_new = not warehouse.exists(tally.table)
+            backlog = warehouse.read(table) if is_new else table.empty(warehouse.spark)
+            tally.add(warehouse, changes.unionByName(_weighted(backlog, 1)), batch_id)
+    warehouse.fold(table, rows, reduce)

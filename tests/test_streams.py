@@ -1,13 +1,16 @@
 """The streams give the same result however their input is split, and wherever they are stopped."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tertulia.model import service
 from tertulia.model.star import FACT_BOOKING_EVENTS, FACT_BOOKINGS, FACT_MESSAGES
 from tertulia.sources.snapshot import Snapshot
+from tertulia.sources.table_folder import TableFolder
 from tertulia.sources.warehouse import Warehouse
 from tertulia.streaming import queries
 from tertulia.streaming.connections import (
@@ -30,10 +33,12 @@ from tertulia.streaming.visits import VISITS
 from tests.awkward import awkward_tables
 from tests.helpers import (
     SNAPSHOT_TABLES,
+    Stopped,
     arrow_table,
     assert_matches_sql,
     at,
     expected_sql,
+    page,
     rows_of,
     stopping_before,
 )
@@ -105,6 +110,23 @@ def test_split_stopped_and_replayed(
     assert_matches_sql(query(spark, inbox.folder), expected_sql(query), awkward_folder)
 
 
+def test_totals_survive_a_stop_between_the_updates_and_the_new_rows(spark, inbox, monkeypatch):
+    def message(message_id, day):
+        return {"id": message_id, "chat_id": 1, "body": "made up", "created_at": f"2024-02-0{day}"}
+
+    def stop(*_):
+        raise Stopped
+
+    inbox.add(service.API_PAGES, [page(1, "messages", [message(1, 1)])])
+    queries.stream_message_load(spark, inbox.folder)
+    inbox.add(service.API_PAGES, [page(2, "messages", [message(1, 2), message(2, 3)])])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(TableFolder, "append", stop)
+        queries.stream_message_load(spark, inbox.folder)
+    totals = queries.stream_message_load(spark, inbox.folder)
+    assert rows_of(totals) == [(date(2024, 2, 2), 1, 0, 7), (date(2024, 2, 3), 1, 0, 7)]
+
+
 def test_a_running_stream_takes_new_files_batch_by_batch(spark, awkward_folder, inbox, warehouse):
     events = TABLES[service.SOCKET_EVENTS]
     inbox.add(service.SOCKET_EVENTS, events[0::3])
