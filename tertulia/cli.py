@@ -7,7 +7,7 @@ from datetime import date
 
 from tertulia.catalog import named_queries
 from tertulia.clock import parse_utc, utc_now
-from tertulia.commands import BOOKING_RULES, COMMANDS
+from tertulia.commands import BOOKING_RULES, COMMANDS, SIGNALS
 from tertulia.session import build_session
 from tertulia.streaming.jobs import STREAMS
 
@@ -39,6 +39,8 @@ def _options() -> dict[str, dict]:
         "batch": {"help": "name of this batch of requests; use it again to finish a stopped run"},
         "rule": {"choices": BOOKING_RULES},
         "confirm": {"action": "store_true", "help": "have the bot confirm in the chat"},
+        "signal": {"choices": SIGNALS},
+        "hours": {"type": float},
         "job": {"choices": STREAMS},
         "every": {"help": "interval such as '5 minutes'; by default stop when caught up"},
     }

@@ -1,7 +1,7 @@
 """The jobs as they are run from the command line. A function's parameters are its options."""
 
 import inspect
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from tertulia.model.service import (
     USER_ACTIONS,
 )
 from tertulia.model.star import FACT_BOOKINGS, FACT_MESSAGES
-from tertulia.monitoring import ingest
+from tertulia.monitoring import ingest, panels, signals
+from tertulia.monitoring.series import Grid
 from tertulia.plans import database_sync, full, incremental, plain, reloads
 from tertulia.reports.dashboards import refresh_dashboards
 from tertulia.reports.scope import Scope
@@ -36,6 +37,27 @@ BOOKING_RULES = {
     "all": rules.classified_requests,
 }
 
+SIGNALS = {
+    signal.__name__: signal
+    for signal in (
+        signals.counter_rates,
+        signals.request_rates,
+        signals.server_error_rate,
+        signals.chat_error_percent,
+        signals.latency_quantiles,
+        signals.transaction_rate,
+        signals.cache_hit_ratio,
+        signals.cpu_percent,
+        signals.memory_percent,
+        signals.database_gauges,
+        signals.gauge_totals,
+        signals.series_summary,
+        panels.rate_panels,
+        panels.gauge_panels,
+        panels.latency_panels,
+    )
+}
+
 
 def _service(spark: SparkSession, source: str) -> Snapshot | Database:
     return Database(spark, source) if source.startswith("jdbc:") else Snapshot(spark, source)
@@ -185,6 +207,14 @@ def ingest_metrics(spark: SparkSession, snapshot: str, warehouse: str, run_time:
     ingest.ingest_metrics(samples, Warehouse(spark, warehouse), run_time)
 
 
+def monitor(
+    spark: SparkSession, signal: str, warehouse: str, run_time: datetime, hours: float = 1.0
+) -> DataFrame:
+    """Evaluate a signal over the stored samples, for each minute of the last hours."""
+    samples = ingest.read_samples(Warehouse(spark, warehouse, read_only=True))
+    return SIGNALS[signal](samples, Grid(start=run_time - timedelta(hours=hours), end=run_time))
+
+
 def stream(
     spark: SparkSession, job: str, snapshot: str, warehouse: str, every: str | None = None
 ) -> None:
@@ -207,5 +237,6 @@ COMMANDS = (
     dashboards,
     sync_database,
     ingest_metrics,
+    monitor,
     stream,
 )

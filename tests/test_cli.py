@@ -1,10 +1,13 @@
 """A day in the life of a warehouse, through the command line. All chat content is made up."""
 
+from functools import partial
+
 import pytest
 
 from tertulia import cli
 from tertulia.clock import LOAD_TIME
 from tertulia.model import service
+from tertulia.sources import rest
 from tests.helpers import page, rows_of, write_snapshot
 
 MESSAGE = {"id": 1, "chat_id": 1, "sender_id": 2, "body": "hola", "created_at": "2024-02-01"}
@@ -19,8 +22,12 @@ TABLES = {
 }
 
 
-def test_load_change_book_and_ask(spark, tmp_path, monkeypatch):
+@pytest.fixture(autouse=True)
+def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
+
+
+def test_load_change_book_and_ask(spark, tmp_path):
     snapshot = ["--snapshot", write_snapshot(tmp_path / "snapshot", TABLES)]
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]
     now = ["--run-time", "2024-02-04"]
@@ -39,6 +46,24 @@ def test_load_change_book_and_ask(spark, tmp_path, monkeypatch):
     assert spark.read.parquet(str(tmp_path / "warehouse" / "visits")).count() == 1
 
 
+def test_store_samples_and_monitor_them(spark, tmp_path):
+    samples = [("pg_replication_lag", "postgres-db", "db", {}, LOAD_TIME, 3.0)]
+    snapshot = write_snapshot(tmp_path / "snapshot", {service.METRIC_SAMPLES: samples})
+    common = ["--warehouse", str(tmp_path / "warehouse"), "--run-time", "2024-02-04T00:01"]
+    output = str(tmp_path / "lag")
+    cli.main(["ingest-metrics", "--snapshot", snapshot, *common])
+    cli.main(["monitor", "--signal", "database_gauges", *common, "--output", output])
+    assert rows_of(spark.read.parquet(output), "value") == [(3.0,), (3.0,)]
+
+
+def test_each_extraction_continues_the_fetch_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rest, "Api", partial(rest.Api, get=lambda _: (200, '{"items":[]}')))
+    for _ in range(2):
+        cli.main(["extract", "--api", "http://chat.invalid", "--snapshot", str(tmp_path)])
+    pages = spark.read.parquet(str(tmp_path / "api_pages.parquet"))
+    assert rows_of(pages, "fetch_id", "listing_id") == [(n, n) for n in range(1, 9)]
+
+
 @pytest.mark.parametrize("arguments", [[], ["full-load"], ["query", "--name=x", "--snapshot=y"]])
 def test_incomplete_commands_are_refused(arguments):
     with pytest.raises(SystemExit):
