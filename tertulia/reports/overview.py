@@ -1,10 +1,13 @@
 """One-row cards: headline counts and data quality."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tertulia.functions.numbers import percent, ratio
+from tertulia.model.star import FACT_MESSAGES
+from tertulia.operators.joins import union_all
 from tertulia.reports.shared import row_count, sum_or_zero
+from tertulia.runtime import checkpoint
 from tertulia.sources.star import Star
 
 
@@ -21,29 +24,46 @@ def overview_totals(star: Star) -> DataFrame:
     )
 
 
+def _coverage(parents: DataFrame, counts: DataFrame, key: str) -> Column:
+    """A struct of the ``unused`` parents, and the ``orphans`` in ``counts`` of children per key."""
+    is_parent, children = F.col("is_parent"), F.col("children")
+    per_key = (
+        union_all([parents.select(key, F.lit(True).alias("is_parent")), counts.dropna(subset=key)])
+        .groupBy(key)
+        .agg(F.bool_or(is_parent).alias("is_parent"), F.sum("count").alias("children"))
+    )
+    return per_key.agg(
+        F.struct(
+            F.count_if(children.isNull()).alias("unused"),
+            sum_or_zero(F.when(is_parent.isNull(), children)).alias("orphans"),
+        )
+    ).scalar()
+
+
 def quality_cards(star: Star) -> DataFrame:
     """Messages without a sender, empty chats, inactive users, and rows whose parent is unknown."""
     messages, reactions = star.messages(), star.reactions()
-    posts = messages.groupBy("chat_id", F.col("sender_id").alias("user_id")).count()
-    per_chat = posts.groupBy("chat_id").agg(F.sum("count").alias("count"))
-    per_sender = posts.groupBy("user_id").agg(F.sum("count").alias("count"))
-    per_message = reactions.groupBy("message_id").count()
-    reactors = reactions.select("user_id").distinct()
-
-    empty_chats = star.chats().join(per_chat, "chat_id", "anti")
-    inactive = star.users().join(per_sender, "user_id", "anti").join(reactors, "user_id", "anti")
-    orphans = {
-        "orphan_chat_messages": per_chat.join(star.chats(), "chat_id", "anti"),
-        "orphan_sender_messages": per_sender.dropna().join(star.users(), "user_id", "anti"),
-        "orphan_reactions": per_message.join(messages, "message_id", "anti"),
+    posts = checkpoint(messages.groupBy("chat_id", F.col("sender_id").alias("user_id")).count())
+    # Reacting makes a user active, but adds nothing to the count of orphaned messages.
+    activity = union_all([posts, reactions.select("user_id", F.lit(0).alias("count")).distinct()])
+    coverage = {
+        "chats": _coverage(star.chats(), posts, "chat_id"),
+        "users": _coverage(star.users(), activity, "user_id"),
+        "messages": _coverage(
+            star.scan(FACT_MESSAGES), reactions.groupBy("message_id").count(), "message_id"
+        ),
     }
     no_sender = sum_or_zero(F.when(F.col("user_id").isNull(), F.col("count")))
-    return per_sender.agg(
-        no_sender.alias("no_sender"), percent(no_sender, F.sum("count")).alias("no_sender_pct")
-    ).withColumns(
-        {
-            "empty_chats": row_count(empty_chats),
-            "inactive_users": row_count(inactive),
-            **{name: rows.agg(sum_or_zero("count")).scalar() for name, rows in orphans.items()},
-        }
+    return (
+        posts.agg(no_sender.alias("no_sender"), F.sum("count").alias("total"))
+        .withColumns(coverage)
+        .select(
+            "no_sender",
+            percent("no_sender", "total").alias("no_sender_pct"),
+            F.col("chats.unused").alias("empty_chats"),
+            F.col("users.unused").alias("inactive_users"),
+            F.col("chats.orphans").alias("orphan_chat_messages"),
+            F.col("users.orphans").alias("orphan_sender_messages"),
+            F.col("messages.orphans").alias("orphan_reactions"),
+        )
     )

@@ -21,7 +21,7 @@ def lines(plan_text, heading):
 
 
 @pytest.mark.parametrize(
-    "name", ["engagement_score", "top_chats", "quality_cards", "avg_reply_time", "period_change"]
+    "name", ["engagement_score", "top_chats", "overview_totals", "avg_reply_time", "period_change"]
 )
 def test_counting_reads_no_bodies_and_forces_no_broadcast(plan, name):
     text = plan(name)
