@@ -8,7 +8,6 @@ from tertulia.functions.numbers import percent
 from tertulia.functions.times import week_start
 from tertulia.model.service import BOT_USER_ID, CONFIRMED
 from tertulia.model.star import FACT_MESSAGES
-from tertulia.operators.joins import lookup
 from tertulia.sources.star import Star
 
 
@@ -27,15 +26,19 @@ def booking_funnel(star: Star) -> DataFrame:
     )
     types = star.chats().select("chat_id", F.col("type").alias("chat_type"))
     intent, is_confirmed = F.col("intent"), F.col("is_confirmed")
+    stages = {
+        "message_count": F.count("*"),
+        "with_intent": F.count_if(intent),
+        "booked": F.count_if(intent & is_confirmed.isNotNull()),
+        "confirmed": F.count_if(intent & is_confirmed),
+    }
     return (
-        lookup(messages.join(outcomes, "message_id", "left"), types, "chat_id", "inner")
-        .groupBy(week_start("created_day").alias("week_start"), "chat_type")
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count_if(intent).alias("with_intent"),
-            F.count_if(intent & is_confirmed.isNotNull()).alias("booked"),
-            F.count_if(intent & is_confirmed).alias("confirmed"),
-        )
+        messages.join(outcomes, "message_id", "left")
+        .groupBy("chat_id", week_start("created_day").alias("week_start"))
+        .agg(*(count.alias(name) for name, count in stages.items()))
+        .join(types, "chat_id")
+        .groupBy("week_start", "chat_type")
+        .agg(*(F.sum(name).alias(name) for name in stages))
         .withColumn("booked_pct", percent("booked", "with_intent"))
         .orderBy("week_start", "chat_type")
     )
