@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tertulia.catalog import named_queries
+from tertulia.sources.warehouse import Warehouse
 from tests.helpers import assert_matches_sql, expected_sql
 
 QUERIES = named_queries()
@@ -34,6 +35,22 @@ def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
+@pytest.mark.parametrize(
+    "name", ["load_messages", "load_bookings", "incremental_load", "delete_cascade"]
+)
+def test_changing_written_tables_gives_the_same_result(spark, awkward_folder, monkeypatch, name):
+    new_warehouse = Warehouse.scratch
+
+    def already_written(session, starts_as):
+        warehouse = new_warehouse(session, starts_as)
+        warehouse.create(*starts_as)
+        return warehouse
+
+    monkeypatch.setattr(Warehouse, "scratch", already_written)
+    query = QUERIES[name]
+    assert_matches_sql(query(spark, awkward_folder), expected_sql(query), awkward_folder)
+
+
 def test_only_queries_with_tests_of_their_own_lack_sql():
     assert set(QUERIES) - set(STATED) == {
         "approx_active_users",
