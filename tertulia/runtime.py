@@ -35,6 +35,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``64m`` in bytes; 0 if it is switched off by a negative value."""
+    value = spark.conf.get(name)
+    sizes = spark._jvm.org.apache.spark.network.util.JavaUtils
+    return 0 if value.startswith("-") else sizes.byteStringAsBytes(value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
