@@ -83,9 +83,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def as_text(spans: Column) -> Column:
-        return F.array_join(
-            F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ","
-        )
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(F.array_distinct(texts), ",")
 
     def span(finding: Column, order: Column, kind: Column) -> Column:
         start, end = finding["start"].alias("start"), finding["end"].alias("end")
@@ -93,7 +92,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     plain = F.filter("findings", lambda finding: finding["kind"].isin(*_ALWAYS_REPORTED))
     live = F.filter("findings", lambda finding: finding["verdict"] == "live")
-    spans = F.array_union(
+    spans = F.concat(
         F.transform(plain, lambda finding, number: span(finding, number, finding["kind"])),
         F.transform(live, lambda finding: span(finding, F.size("findings"), F.lit("live"))),
     )
