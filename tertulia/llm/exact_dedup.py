@@ -28,6 +28,8 @@ from tertulia.sources.files import Files
 
 # Bounds the directory at a million slots. A bucket at this depth gets more owners instead.
 MAX_DEPTH = 20
+# Each bucket costs a task, a folder and a file, which a smaller one would not be worth.
+MIN_BUCKET_BYTES = 8 << 20
 
 _ROW_OVERHEAD_BYTES = 100
 _PAGE_COLUMNS = (
@@ -89,7 +91,8 @@ class HashIndex:
     directory last. One that is cut short leaves the index as it was. It takes one writer at a time.
 
     Args:
-        bucket_bytes: A bucket's capacity; by default the session's advisory size for a task.
+        bucket_bytes: A bucket's capacity; by default the session's advisory size for a task, but no
+            less than ``MIN_BUCKET_BYTES``. It should be over a millionth of the corpus.
         key_of: The 64-bit hash of a normalised text. It must stay the same for one folder.
     """
 
@@ -102,9 +105,8 @@ class HashIndex:
     ):
         self._spark, self._folder, self._key_of = spark, folder, key_of
         self._files = Files(spark, folder)
-        self._capacity = bucket_bytes or size_setting(
-            spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-        )
+        task_bytes = size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        self._capacity = bucket_bytes or max(task_bytes, MIN_BUCKET_BYTES)
         self._load()
 
     def insert(self, docs: DataFrame) -> DataFrame:
