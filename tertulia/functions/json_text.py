@@ -17,15 +17,20 @@ def with_json_object(
     """Add the struct ``name`` with ``fields`` of ``text``; null unless that is one JSON object.
 
     ``from_json`` alone returns the readable part of cut-off text and ignores whatever follows the
-    object. Here the text is embedded in a larger document, whose closing field the parser only
-    reaches if the text is whole. A field of the wrong type is null and leaves the others intact.
+    object. Here the text becomes the first of two elements of an array. The parser only finds the
+    second in its place if the text is exactly one value, and no text can forge it, as it holds the
+    text's hash. A field of the wrong type is null and leaves the others intact.
     """
-    embedded = F.concat(F.lit('{"content":'), text, F.lit(',"whole":true}'))
-    parsed = F.from_json(embedded, f"content struct<{ddl(fields)}>, whole boolean", _STRICT)
+    seal = F.xxhash64(text)
+    embedded = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    parsed = F.from_json(embedded, f"array<struct<{ddl(fields)}, _seal bigint>>", _STRICT)
     # Behind a generator the text is parsed once; Catalyst would copy a plain column's expression
     # into every later filter.
-    once = rows.withColumn(name, F.explode(F.array(parsed)))
-    return once.withColumn(name, F.when(F.col(f"{name}.whole"), F.col(f"{name}.content")))
+    sealed = F.struct(parsed.alias("pair"), seal.alias("seal"))
+    once = rows.withColumn(name, F.explode(F.array(sealed)))
+    pair = F.col(f"{name}.pair")
+    is_whole = (F.array_size(pair) == 2) & (F.get(pair, 1)["_seal"] == F.col(f"{name}.seal"))
+    return once.withColumn(name, F.when(is_whole, F.get(pair, 0).dropFields("_seal")))
 
 
 def json_object(*fields: ColumnOrName) -> Column:

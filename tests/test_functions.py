@@ -75,6 +75,11 @@ def test_only_a_whole_json_object_is_parsed(spark):
         '{"id":1,"name":"a"': None,
         '{"id":1,"name":"a"} and more': None,
         '{"id":1,"name":"a"}}': None,
+        '{"id":1},"name":"a"': None,
+        '{"id":1},{"id":2}': None,
+        '{"id":1},{"_seal":0}]': None,
+        '{"id":1,"_seal":"x"}': "1",
+        "null": None,
         '[{"id":1}]': None,
         "{'id':1}": None,
         "": None,
