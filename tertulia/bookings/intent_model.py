@@ -21,7 +21,7 @@ THRESHOLD = 0.5
 
 _REGULARIZATION = 0.01
 _L1_SHARE = 0.2
-_MAX_ITERATIONS = 10
+_NO_ITERATION_LIMIT = 2**31 - 1
 
 
 def labelled(messages: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -31,12 +31,18 @@ def labelled(messages: DataFrame, bookings: DataFrame) -> DataFrame:
     return joined.fillna({"booked": False})
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit ``booked`` on ``body``. Without examples of both kinds, everything scores one half."""
+def train(examples: DataFrame, tolerance: float = 1e-4) -> PipelineModel:
+    """Fit ``booked`` on ``body``. Without examples of both kinds, everything scores one half.
+
+    The fit runs until the loss improves by less than the share ``tolerance``, however long that is.
+    """
     words = RegexTokenizer(inputCol="body", outputCol="words", pattern=r"\p{L}+", gaps=False)
     hashes = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
     regression = LogisticRegression(
-        regParam=_REGULARIZATION, elasticNetParam=_L1_SHARE, maxIter=_MAX_ITERATIONS
+        regParam=_REGULARIZATION,
+        elasticNetParam=_L1_SHARE,
+        tol=tolerance,
+        maxIter=_NO_ITERATION_LIMIT,
     )
 
     def featurized(rows: DataFrame) -> DataFrame:
