@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from tertulia.model.table import Table
+from tertulia.model.table import ARRIVALS, Table
 
 _CREATED = {"created_at": "timestamp", "created_day": "date", "created_hour": "smallint"}
 
@@ -10,18 +10,24 @@ DIM_USERS = Table(
     "dim_users",
     {"user_id": "bigint", "handle": "string", "display_name": "string", "created_at": "timestamp"},
     key=("user_id",),
+    bucket_by="user_id",
+    provenance=ARRIVALS,
 )
 
 DIM_CHATS = Table(
     "dim_chats",
     {"chat_id": "bigint", "type": "string", "title": "string", "created_at": "timestamp"},
     key=("chat_id",),
+    bucket_by="chat_id",
+    provenance=ARRIVALS,
 )
 
 BRIDGE_CHAT_MEMBERS = Table(
     "bridge_chat_members",
     {"chat_id": "bigint", "user_id": "bigint", "role": "string", "joined_at": "timestamp"},
     key=("chat_id", "user_id"),
+    bucket_by="user_id",
+    provenance=ARRIVALS,
 )
 
 FACT_MESSAGES = Table(
@@ -39,6 +45,9 @@ FACT_MESSAGES = Table(
     key=("message_id",),
     day="created_day",
     fixed=("chat_id", "sender_id"),
+    bucket_by="message_id",
+    # A message can also come in a socket frame, which is known by its event.
+    provenance={**ARRIVALS, "event_id": "bigint"},
 )
 
 FACT_REACTIONS = Table(
@@ -52,6 +61,8 @@ FACT_REACTIONS = Table(
     },
     key=("message_id", "user_id", "emoji"),
     day="created_day",
+    bucket_by="message_id",
+    provenance=ARRIVALS,
 )
 
 FACT_BOOKINGS = Table(
@@ -69,6 +80,8 @@ FACT_BOOKINGS = Table(
     key=("booking_id",),
     day="created_day",
     fixed=("chat_id", "user_id", "message_id"),
+    bucket_by="booking_id",
+    provenance=ARRIVALS,
 )
 
 FACT_BOOKING_EVENTS = Table(
@@ -76,6 +89,8 @@ FACT_BOOKING_EVENTS = Table(
     {"event_id": "bigint", "booking_id": "bigint", "event_type": "string", **_CREATED},
     key=("event_id",),
     day="created_day",
+    bucket_by="event_id",
+    provenance=ARRIVALS,
 )
 
 # Parents come before their children.

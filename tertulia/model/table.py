@@ -1,11 +1,23 @@
 """The declaration of a table. No job infers a schema."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tertulia.functions.numbers import floor_div
+
+# Runs of consecutive ids are dealt to the buckets in turn. Ids come from sequences, so a small day
+# or table has one bucket, and a large one has many.
+BUCKET = "key_bucket"
+IDS_PER_RUN = 1 << 20
+MAX_BUCKETS = 1024
+
+# The fetch and place of the earliest and the latest page item that a row was merged from.
+FIRST_ITEM, LAST_ITEM = "first_item", "last_item"
+ARRIVALS = dict.fromkeys((FIRST_ITEM, LAST_ITEM), "struct<fetch_id: bigint, item_no: int>")
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Field list that Spark accepts both as a schema and inside ``struct<...>``."""
@@ -23,6 +35,10 @@ class Table:
         day: Date column by which the files are partitioned, if any.
         day_can_change: Whether two versions of a row can lie under different days.
         fixed: Columns that an upsert sets once and never updates.
+        bucket_by: Id column of the key by which a day, or the whole table, is partitioned further.
+            An update rewrites only its own bucket.
+        provenance: Further columns that say where a row came from, ``ARRIVALS`` among them. Every
+            writer preserves them, and only readers of ``traced`` see them.
     """
 
     name: str
@@ -31,15 +47,41 @@ class Table:
     day: str | None = None
     day_can_change: bool = True
     fixed: tuple[str, ...] = ()
+    bucket_by: str | None = None
+    provenance: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def schema(self) -> str:
         return ddl(self.columns)
 
+    @property
+    def traced(self) -> "Table":
+        """The same table with its provenance among its columns, as its files have it."""
+        return replace(self, columns={**self.columns, **self.provenance})
+
+    @property
+    def set_once(self) -> list[str]:
+        """The columns that a row's first version decides."""
+        names = {*self.fixed, *self.provenance} - {LAST_ITEM}
+        return [name for name in self.columns if name in names]
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return [name for name in (self.day, self.bucket_by and BUCKET) if name]
+
     def project(self, rows: DataFrame) -> DataFrame:
-        """Exactly this table's columns, in its order and with its types."""
-        casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
-        return rows.selectExpr(*casts)
+        """Exactly this table's columns, in its order and types. Unknown provenance is null."""
+        unknown = self.provenance.keys() - set(rows.columns) if self.provenance else ()
+        values = {name: "NULL" if name in unknown else f"`{name}`" for name in self.columns}
+        return rows.selectExpr(
+            *(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        )
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        if not self.bucket_by:
+            return rows
+        run = floor_div(F.zeroifnull(F.col(self.bucket_by).try_cast("bigint")), IDS_PER_RUN)
+        return rows.withColumn(BUCKET, F.pmod(run, MAX_BUCKETS).cast("int"))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop joins and unions with it."""

@@ -5,7 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tertulia.model.table import Table
+from tertulia.model.table import FIRST_ITEM, LAST_ITEM, Table
+
+
+def _first_and_last(rows: DataFrame, table: Table, first: Column, last: Column) -> DataFrame:
+    updated = [name for name in table.columns if name not in (*table.key, *table.set_once)]
+    picks = {"_last": F.max_by(F.struct(*updated), last)}
+    if table.set_once:
+        picks["_first"] = F.min_by(F.struct(*table.set_once), first)
+    picked = rows.groupBy(*table.key).agg(*(pick.alias(name) for name, pick in picks.items()))
+    return table.project(picked.select(*table.key, *(f"{name}.*" for name in picks)))
 
 
 def final_versions(rows: DataFrame, table: Table, order: Column) -> DataFrame:
@@ -14,12 +23,16 @@ def final_versions(rows: DataFrame, table: Table, order: Column) -> DataFrame:
     The first version gives the table's fixed columns and the last one all others, nulls included.
     Being an aggregate, this shrinks a key with very many versions before the shuffle.
     """
-    updated = [name for name in table.columns if name not in table.key + table.fixed]
-    picks = {"_last": F.max_by(F.struct(*updated), order)}
-    if table.fixed:
-        picks["_first"] = F.min_by(F.struct(*table.fixed), order)
-    picked = rows.groupBy(*table.key).agg(*(pick.alias(name) for name, pick in picks.items()))
-    return table.project(picked.select(*table.key, *(f"{name}.*" for name in picks)))
+    return _first_and_last(rows, table, order, order)
+
+
+def merged_by_arrival(rows: DataFrame, table: Table) -> DataFrame:
+    """``final_versions`` in the order of the rows' own arrivals, which the result carries on.
+
+    It is the same however the versions are grouped and repeated. One without arrival is the oldest.
+    """
+    table = table.traced
+    return _first_and_last(table.project(rows), table, F.struct(FIRST_ITEM), F.struct(LAST_ITEM))
 
 
 def first_versions(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
@@ -29,14 +42,25 @@ def first_versions(rows: DataFrame, key: Sequence[str], order: Column) -> DataFr
     return first.select(*key, "_first.*")
 
 
-def keeping_fixed(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """``rows``, with the table's fixed columns taken from ``stored`` wherever that has the key."""
-    if not table.fixed:
+def over_stored(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """What upserting ``rows`` makes of their keys, given the ``stored`` rows of a traced table.
+
+    A row counts as newer than its stored version, unless their arrivals show that it is not.
+    """
+    if not table.set_once:
         return rows
-    kept = stored.select(*table.key, F.struct(*table.fixed).alias("_stored"))
-    chosen = F.coalesce("_stored", F.struct(*table.fixed))
-    return (
-        rows.join(kept, list(table.key), "left")
-        .withColumns({name: chosen[name] for name in table.fixed})
-        .drop("_stored")
-    )
+    old = F.col("_stored")
+    came_first, came_last = old.isNotNull(), F.lit(False)
+    if table.provenance:
+        came_first &= ~(F.col(FIRST_ITEM) < old[FIRST_ITEM]).eqNullSafe(True)
+        came_last = F.col(LAST_ITEM) < old[LAST_ITEM]
+    keeps = {
+        name: came_first if name in table.set_once else came_last
+        for name in table.columns
+        if name not in table.key
+    }
+    if table.provenance:
+        keeps[LAST_ITEM] |= F.col(LAST_ITEM).isNull()
+    chosen = {name: F.when(keep, old[name]).otherwise(F.col(name)) for name, keep in keeps.items()}
+    versions = stored.select(*table.key, F.struct(*keeps).alias("_stored"))
+    return rows.join(versions, list(table.key), "left").withColumns(chosen).drop("_stored")

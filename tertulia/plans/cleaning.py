@@ -13,8 +13,8 @@ from tertulia.functions.times import parse_time
 from tertulia.model.entities import Entity
 from tertulia.model.table import Table
 from tertulia.operators.joins import union_all
-from tertulia.operators.versions import final_versions
-from tertulia.sources.pages import arrival, fetch_day, page_items
+from tertulia.operators.versions import merged_by_arrival
+from tertulia.sources.pages import fetch_day, page_items, with_arrival
 from tertulia.sources.warehouse import Warehouse
 
 REJECTED_ITEMS = Table(
@@ -80,9 +80,11 @@ def cleaned(items: DataFrame, entity: Entity, run_time: datetime | Column) -> Da
     return entity.to_star(typed.withColumn(entity.time, F.coalesce(entity.time, F.lit(run_time))))
 
 
-def merge_items(warehouse: Warehouse, entity: Entity, items: DataFrame, run_time: datetime) -> None:
+def merge_items(
+    warehouse: Warehouse, entity: Entity, items: DataFrame, run_time: datetime | Column
+) -> None:
     """Clean valid ``items`` and upsert them, with the effect of doing so in order of arrival."""
-    rows = final_versions(cleaned(items, entity, run_time), entity.table, arrival())
+    rows = merged_by_arrival(with_arrival(cleaned(items, entity, run_time)), entity.table)
     warehouse.upsert(entity.table, rows)
 
 
@@ -102,6 +104,21 @@ def set_aside(warehouse: Warehouse, judged: Mapping[Entity, DataFrame]) -> None:
     warehouse.insert_new(REJECTED_ITEMS, rejects)
 
 
+def rejections(warehouse: Warehouse) -> DataFrame:
+    """The items set aside, as ``invalid`` or ``orphan``, with the field at fault as ``reason``."""
+    field = F.split("reason", "_", 2)[1]
+    is_orphan = F.col("reason").startswith("unknown_")
+    value = F.from_json("item", "map<string, string>")[field]
+    return warehouse.read(REJECTED_ITEMS).select(
+        "fetch_id",
+        "item_no",
+        "entity",
+        F.when(is_orphan, "orphan").otherwise("invalid").alias("outcome"),
+        field.alias("reason"),
+        F.when(is_orphan, value.cast("bigint")).alias("missing_parent"),
+    )
+
+
 def table_sizes(warehouse: Warehouse, entities: Iterable[Entity], name: str) -> DataFrame:
     """Each ``entity`` with the number of rows in its table, as the column ``name``."""
     return union_all(

@@ -13,11 +13,11 @@ from tertulia.model.entities import CHATS, MEMBERS, MESSAGES, USERS, Entity
 from tertulia.model.star import FACT_MESSAGES, STAR_TABLES
 from tertulia.model.table import Table
 from tertulia.operators.joins import lookup, union_all
-from tertulia.operators.versions import final_versions, first_versions
+from tertulia.operators.versions import first_versions, merged_by_arrival
 from tertulia.plans.cleaning import with_parsed_times
 from tertulia.plans.watermarks import WATERMARKS
 from tertulia.runtime import in_parallel, persisted
-from tertulia.sources.pages import arrival, page_items
+from tertulia.sources.pages import arrival, page_items, with_arrival
 from tertulia.sources.star import Star
 from tertulia.sources.warehouse import Warehouse
 
@@ -95,6 +95,6 @@ def replace_messages_strict(pages: DataFrame, warehouse: Warehouse) -> None:
         rows = MESSAGES.to_star(with_parsed_times(whole, MESSAGES))
         in_parallel(
             warehouse.spark,
-            lambda: warehouse.upsert(table, final_versions(rows, table, arrival())),
+            lambda: warehouse.upsert(table, merged_by_arrival(with_arrival(rows), table)),
             lambda: warehouse.insert_new(REFUSED_LISTINGS, refused),
         )

@@ -13,6 +13,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
 
+    def has_partitions(self, folder: str) -> bool:
+        entries = self._store.listStatus(self._path(folder))
+        return any("=" in entry.getPath().getName() for entry in entries)
+
     def children(self, folder: str) -> list[str]:
         """The paths directly under ``folder``; none if it doesn't exist."""
         if not self.exists(folder):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tertulia.functions.json_text import with_json_object
 from tertulia.functions.times import utc_day
 from tertulia.model.entities import Entity
-from tertulia.model.table import ddl
+from tertulia.model.table import ARRIVALS, ddl
 
 _ID_ONLY = {"id": "bigint"}
 
@@ -63,11 +63,14 @@ def is_item() -> Column:
     return F.col("item_no").isNotNull()
 
 
+def item_fields(*entities: Entity) -> dict[str, str]:
+    return {name: kind for entity in entities for name, kind in entity.item_fields.items()}
+
+
 def items_and_failures(pages: DataFrame, *entities: Entity) -> DataFrame:
     """The pages of ``entities``, read in one pass and laid out by ``unnest``."""
-    fields = {name: kind for entity in entities for name, kind in entity.item_fields.items()}
     wanted = pages.where(F.col("entity").isin([entity.name for entity in entities]))
-    return unnest(with_envelope(wanted, fields))
+    return unnest(with_envelope(wanted, item_fields(*entities)))
 
 
 def page_items(pages: DataFrame, *entities: Entity) -> DataFrame:
@@ -80,5 +83,10 @@ def arrival() -> Column:
     return F.struct("fetch_id", "item_no")
 
 
+def with_arrival(items: DataFrame) -> DataFrame:
+    """Give each item itself as its provenance, from which merges tell older versions from newer."""
+    return items.withColumns(dict.fromkeys(ARRIVALS, arrival()))
+
+
 def fetch_day() -> Column:
     return utc_day("fetched_at")

@@ -1,42 +1,45 @@
 """One table's Parquet folder, and the three ways in which it is written.
 
-Overwriting and appending are Spark's own. Replacing some days takes one step more: the new rows are
-computed from the old ones, and an overwrite that stops halfway would lose both. They are therefore
+Overwriting and appending are Spark's own. Replacing partitions takes one step more: the new rows
+are computed from the old ones, and an overwrite that stops halfway would lose both. So they are
 written to a staging folder first, from which the overwrite can simply be done again.
 """
 
 import json
 import secrets
 from collections.abc import Sequence
-from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tertulia.model.table import Table
+from tertulia.model.table import BUCKET, Table, ddl
 from tertulia.sources.files import Files
 
-Days = Sequence[date | None]
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# What a staging folder holds: the rows, the days that they replace, and two marks of progress.
-_ROWS, _DAYS, _READY, _APPLIED = "rows", "days.json", "ready", "applied"
+# What a staging folder holds: the rows, the partitions that they replace, and marks of progress.
+_ROWS, _PARTITIONS, _READY, _APPLIED = "rows", "partitions.json", "ready", "applied"
+
+
+def _partition(table: Table) -> Column:
+    """A row's partition, named by its folder below the table's; empty if the table has none."""
+    levels = [
+        F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
+        for name in table.partition_columns
+    ]
+    return F.concat_ws("/", *levels)
 
 
-def days_of(table: Table, rows: DataFrame) -> Days:
-    """The partitions that ``rows`` fall in: a list no longer than the calendar."""
-    if table.day is None:
-        return [] if rows.isEmpty() else [None]
-    return [day for (day,) in rows.select(table.day).distinct().collect()]
+def partitions_of(table: Table, rows: DataFrame) -> list[str]:
+    """The partitions that ``rows`` fall in: no more than the calendar's days times the buckets."""
+    named = table.with_bucket(rows).select(_partition(table))
+    return [partition for (partition,) in named.distinct().collect()]
 
 
-def on_days(table: Table, days: Days) -> Column:
-    if table.day is None:
-        return F.lit(True)
-    listed = F.col(table.day).isin([day for day in days if day is not None])
-    return (listed | F.col(table.day).isNull()) if None in days else listed
+def in_partitions(table: Table, partitions: Sequence[str]) -> Column:
+    """A condition on rows that have their bucket. On a table's ``scan``, it skips other folders."""
+    return _partition(table).isin(list(partitions))
 
 
 class TableFolder:
@@ -45,7 +48,7 @@ class TableFolder:
     def __init__(self, spark: SparkSession, files: Files, location: str, table: Table):
         self._spark = spark
         self._files = files
-        self._table = table
+        self._table = table.traced
         self._path = f"{location}/{table.name}"
         self._staging = f"{location}/_staging/{table.name}"
         self._overwrite_mark = f"{self._staging}.overwriting"
@@ -54,11 +57,13 @@ class TableFolder:
         return self._files.exists(self._path) and not self._files.exists(self._overwrite_mark)
 
     def is_being_written(self) -> bool:
-        """Whether an overwrite or a replacement of days has begun and not ended."""
+        """Whether an overwrite or a replacement of partitions has begun and not ended."""
         return self._files.exists(self._overwrite_mark) or bool(self._unfinished())
 
-    def read(self) -> DataFrame:
-        return self._read(self._path)
+    def scan(self) -> DataFrame:
+        """The table's rows, with their bucket if it has buckets."""
+        columns = {**self._table.columns, **({BUCKET: "int"} if self._table.bucket_by else {})}
+        return self._spark.read.schema(ddl(columns)).parquet(self._path).select(*columns)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Write the whole table. If this stops halfway, the table counts as never written."""
@@ -71,13 +76,13 @@ class TableFolder:
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         self._writer(rows, "append").options(**attempt).save(self._path)
 
-    def replace_days(self, rows: DataFrame, days: Days) -> None:
-        """Make ``rows``, which may read this table, the whole content of ``days``."""
+    def replace(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+        """Make ``rows``, which may read this table, the whole content of ``partitions``."""
         staged = f"{self._staging}/{uuid4().hex}"
-        rows.write.parquet(f"{staged}/{_ROWS}")
-        self._files.write_text(f"{staged}/{_DAYS}", json.dumps(list(days), default=date.isoformat))
+        self._table.project(rows).write.parquet(f"{staged}/{_ROWS}")
+        self._files.write_text(f"{staged}/{_PARTITIONS}", json.dumps(list(partitions)))
         self._files.write_text(f"{staged}/{_READY}")
-        self._apply(staged, days)
+        self._apply(staged, partitions)
         # The mark goes first, so that a half-removed folder is never taken for unfinished work.
         self._files.remove(f"{staged}/{_READY}")
         self._files.remove(staged)
@@ -85,8 +90,7 @@ class TableFolder:
     def finish(self) -> None:
         """Apply what a stopped run staged. Its folder is marked as done and left in place."""
         for staged in self._unfinished():
-            days = json.loads(self._files.read_text(f"{staged}/{_DAYS}"))
-            self._apply(staged, [day and date.fromisoformat(day) for day in days])
+            self._apply(staged, json.loads(self._files.read_text(f"{staged}/{_PARTITIONS}")))
             self._files.write_text(f"{staged}/{_APPLIED}")
 
     def _unfinished(self) -> list[str]:
@@ -98,24 +102,21 @@ class TableFolder:
             if exists(f"{staged}/{_READY}") and not exists(f"{staged}/{_APPLIED}")
         ]
 
-    def _read(self, path: str) -> DataFrame:
-        rows = self._spark.read.schema(self._table.schema).parquet(path)
-        return rows.select(*self._table.columns)
-
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        days = [self._table.day] if self._table.day else []
+        table, levels = self._table, self._table.partition_columns
         # Rebalancing gives files of a good size: it splits a heavy day and combines light ones.
-        arranged = self._table.project(rows).hint("rebalance", *days)
-        if self._table.key:
-            arranged = arranged.sortWithinPartitions(*days, *self._table.key)
-        return arranged.write.format("parquet").partitionBy(*days).mode(mode)
-
-    def _apply(self, staged: str, days: Days) -> None:
-        table, rows = self._table, self._read(f"{staged}/{_ROWS}")
+        arranged = table.with_bucket(table.project(rows)).hint("rebalance", *levels)
+        if table.key:
+            arranged = arranged.sortWithinPartitions(*levels, *table.key)
+        return arranged.write.format("parquet").partitionBy(*levels).mode(mode)
+
+    def _apply(self, staged: str, partitions: Sequence[str]) -> None:
+        table = self._table
+        rows = self._spark.read.schema(table.schema).parquet(f"{staged}/{_ROWS}")
         self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").save(self._path)
-        if table.day is None:
+        if not table.partition_columns:
             return
-        # A dynamic overwrite passes over the days for which it has no rows.
-        for day in set(days) - set(days_of(table, rows)):
-            partition = f"{self._path}/{table.day}={day or _NULL_PARTITION}"
-            table.empty(self._spark).drop(table.day).write.mode("overwrite").parquet(partition)
+        # A dynamic overwrite passes over the partitions for which it has no rows.
+        nothing = table.empty(self._spark).drop(*table.partition_columns)
+        for partition in set(partitions) - set(partitions_of(table, rows)):
+            nothing.write.mode("overwrite").parquet(f"{self._path}/{partition}")

@@ -1,21 +1,22 @@
 """A folder of Parquet tables with keyed writes that are safe to repeat after a stop.
 
-Tables are plain Parquet, partitioned by day, so any engine can read them. A write is a join of the
-new rows with the stored ones, and rewrites only the days in which a stored row changes. Each table
-takes one writer at a time.
+Tables are plain Parquet, partitioned by day and by id bucket, so any engine can read them. A write
+is a join of the new rows with the stored ones, and rewrites only the partitions in which a stored
+row changes. Each table takes one writer at a time.
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tertulia.model.table import Table
-from tertulia.operators.versions import keeping_fixed
-from tertulia.runtime import checkpoint, in_parallel, persisted, scratch_folder
+from tertulia.model.table import BUCKET, Table
+from tertulia.operators.versions import over_stored
+from tertulia.runtime import in_parallel, persisted, scratch_folder, written
 from tertulia.sources.files import Files
-from tertulia.sources.table_folder import TableFolder, days_of, on_days
+from tertulia.sources.table_folder import TableFolder, in_partitions, partitions_of
 
 Reducer = Callable[[DataFrame], DataFrame]
 
@@ -26,7 +27,7 @@ class UnfinishedWrite(RuntimeError):
 
 def _swapped(table: Table, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
     kept = stored.join(keys.select(*table.key), list(table.key), "anti")
-    return table.project(rows).unionByName(kept)
+    return table.with_bucket(table.project(rows)).unionByName(kept)
 
 
 class Warehouse:
@@ -70,20 +71,15 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. The result must be used up before the table is rewritten."""
-        folder = self._folder(table)
-        if folder.is_written():
-            return folder.read()
-        if table.name in self._starts_as:
-            return table.project(self._starts_as[table.name])
-        return table.empty(self.spark)
+        return self._scan(table).select(*table.columns)
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The stored rows whose key is among the distinct ``keys``.
 
-        Only the days that hold them are read. If rows cannot change their day, those are the days
-        of ``keys``. Else they are found from the key columns, skipping files by their key range.
+        Only the partitions that hold them are read. If rows cannot change their day, those follow
+        from ``keys``. Else they are found from the key columns in the buckets of ``keys``.
         """
-        return self._matching(table, self.read(table), keys)
+        return self._matching(table, self._scan(table), keys)
 
     def create(self, *tables: Table) -> None:
         """Write those of ``tables`` that don't exist yet, with their starting rows or empty."""
@@ -97,7 +93,7 @@ class Warehouse:
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:
         """Add those of ``rows``, which are unique by key, whose key is not stored yet."""
-        stored = self.read(table)
+        table, stored = table.traced, self._scan(table)
         if self._is_blank(table, stored):
             self._append(table, rows)
             return
@@ -106,8 +102,12 @@ class Warehouse:
             self._append(table, batch.join(known, list(table.key), "anti"))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Store ``rows``, which are unique by key. Stored keys keep the table's fixed columns."""
-        self._merge(table, rows, lambda stored, batch: keeping_fixed(batch, stored, table))
+        """Store ``rows``, which are unique by key. Stored keys keep the table's fixed columns.
+
+        A row from a page never replaces one from a later page.
+        """
+        table = table.traced
+        self._merge(table, rows, lambda stored, batch: over_stored(batch, stored, table))
 
     def fold(self, table: Table, rows: DataFrame, reduce: Reducer) -> None:
         """Store what ``reduce`` makes of ``rows`` and the stored rows with the same keys.
@@ -115,21 +115,23 @@ class Warehouse:
         ``reduce`` turns any number of versions into one row per key. If it gives the same result
         in any order and with any repeats, as a minimum does, then so does a series of folds.
         """
+        table = table.traced
         self._merge(table, reduce(rows), lambda stored, batch: reduce(stored.unionByName(batch)))
 
     def replace(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Take the stored rows with ``keys`` out and put ``rows`` in, as one step."""
-        stored = self.read(table)
+        table, stored = table.traced, self._scan(table)
         if self._is_blank(table, stored):
             self._append(table, rows)
             return
-        result = _swapped(table, stored, keys, rows)
-        touched = self._matching(table, stored, keys).unionByName(table.project(rows))
-        self._rewrite(table, result, touched)
+        old, new = self._matching(table, stored, keys), table.project(rows)
+        if self.exists(table):
+            new = over_stored(new, old, replace(table, fixed=()))
+        self._rewrite(table, _swapped(table, stored, keys, new), old.unionByName(new))
 
     def delete_where(self, table: Table, condition: Column) -> None:
         """Take out the rows that meet ``condition``."""
-        stored = self.read(table)
+        stored = self._scan(table)
         if not self._is_blank(table, stored):
             self._rewrite(table, stored.where(~condition.eqNullSafe(True)), stored.where(condition))
 
@@ -157,19 +159,34 @@ class Warehouse:
             raise PermissionError(f"{self.location} was opened read-only")
         return self._folder(table)
 
+    def _scan(self, table: Table) -> DataFrame:
+        """The table's rows as its files have them: with their provenance and their bucket."""
+        folder, table = self._folder(table), table.traced
+        if folder.is_written():
+            return folder.scan()
+        if table.name in self._starts_as:
+            return table.with_bucket(table.project(self._starts_as[table.name]))
+        return table.with_bucket(table.empty(self.spark))
+
     def _is_blank(self, table: Table, stored: DataFrame) -> bool:
-        return stored.isEmpty() if self.exists(table) else table.name not in self._starts_as
+        if not self.exists(table):
+            return table.name not in self._starts_as
+        return not self._files.has_partitions(f"{self.location}/{table.name}") and stored.isEmpty()
 
     def _matching(self, table: Table, stored: DataFrame, keys: DataFrame) -> DataFrame:
         def matches(rows: DataFrame) -> DataFrame:
-            return rows.join(keys.select(*table.key), list(table.key), "semi")
+            return table.project(rows.join(keys.select(*table.key), list(table.key), "semi"))
 
-        if table.day is None or not self.exists(table):
+        if not table.partition_columns or not self.exists(table):
             return matches(stored)
-        leading = F.col(table.key[0])
-        in_range = stored.where(leading.between(*keys.agg(F.min(leading), F.max(leading)).first()))
-        days = days_of(table, matches(in_range) if table.day_can_change else keys)
-        return matches(in_range.where(on_days(table, days)))
+        leading, bucket = F.col(table.key[0]), F.col(BUCKET) if table.bucket_by else F.lit(0)
+        reach = table.with_bucket(keys).agg(F.min(leading), F.max(leading), F.collect_set(bucket))
+        lowest, highest, buckets = reach.first()
+        near = stored.where(leading.between(lowest, highest) & bucket.isin(buckets))
+        if table.day is None:
+            return matches(near)
+        partitions = partitions_of(table, matches(near) if table.day_can_change else keys)
+        return matches(near.where(in_partitions(table, partitions)))
 
     def _append(self, table: Table, rows: DataFrame) -> None:
         if self.exists(table):
@@ -180,34 +197,36 @@ class Warehouse:
     def _merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        stored = self.read(table)
+        stored = self._scan(table)
         if self._is_blank(table, stored):
             self._append(table, rows)
             return
         with persisted(table.project(rows)) as batch:
             old = self._matching(table, stored, batch)
-            new = table.project(combine(old, batch))
             if self.exists(table):
-                self._store_changes(table, stored, old, checkpoint(new.subtract(old)))
+                with persisted(old):
+                    changed = table.project(combine(old, batch)).subtract(old)
+                    self._store_changes(table, stored, old, written(changed))
             else:
-                self.overwrite(table, _swapped(table, stored, batch, new))
+                self.overwrite(table, _swapped(table, stored, batch, combine(old, batch)))
 
     def _store_changes(
         self, table: Table, stored: DataFrame, old: DataFrame, changed: DataFrame
     ) -> None:
-        """Rewrite the days that an updated row leaves or enters. Other days only get new files."""
+        """Rewrite the partitions that an updated row leaves or enters. Others only gain files."""
         key, folder = list(table.key), self._writable(table)
         updates = old.join(changed, key, "semi").unionByName(changed.join(old, key, "semi"))
-        if days := days_of(table, updates):
-            rewritten = on_days(table, days)
-            folder.replace_days(_swapped(table, stored, changed, changed).where(rewritten), days)
-            changed = changed.where(~rewritten.eqNullSafe(True))
+        if partitions := partitions_of(table, updates):
+            rewritten = in_partitions(table, partitions)
+            folder.replace(_swapped(table, stored, changed, changed).where(rewritten), partitions)
+            changed = table.with_bucket(changed).where(~rewritten)
         if not changed.isEmpty():
             folder.append(changed)
 
     def _rewrite(self, table: Table, result: DataFrame, touched: DataFrame) -> None:
-        """Make the table equal to ``result``, which differs from it on the days of ``touched``."""
+        """Make the table equal to ``result``, which differs in the partitions of ``touched``."""
         if not self.exists(table):
             self.overwrite(table, result)
-        elif days := days_of(table, touched):
-            self._writable(table).replace_days(result.where(on_days(table, days)), days)
+        elif partitions := partitions_of(table, touched):
+            rewritten = in_partitions(table, partitions)
+            self._writable(table).replace(result.where(rewritten), partitions)

@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tertulia.model.table import Table
+from tertulia.model.table import IDS_PER_RUN, Table
 from tertulia.sources.files import Files
 from tertulia.sources.table_folder import TableFolder
 from tertulia.sources.warehouse import UnfinishedWrite, Warehouse
@@ -17,6 +18,7 @@ from tests.helpers import Stopped, arrow_table, frame, rows_of
 COLUMNS = {"id": "bigint", "owner": "string", "text": "string", "day": "date"}
 NOTES = Table("notes", COLUMNS, key=("id",), day="day", fixed=("owner",))
 FLAT_NOTES = Table("flat_notes", COLUMNS, key=("id",), fixed=("owner",))
+BUCKETED_NOTES = replace(NOTES, name="bucketed_notes", bucket_by="id")
 
 MON, TUE, WED = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3)
 STORED = [(1, "ana", "a", MON), (2, None, "b", TUE), (3, "eva", "c", TUE), (4, "eva", "d", None)]
@@ -71,6 +73,20 @@ def test_new_keys_land_beside_an_update_of_another_day(spark, warehouse):
     assert rows_of(warehouse.read(NOTES)) == [update, *STORED[1:], *added]
 
 
+@pytest.mark.parametrize("table", [BUCKETED_NOTES, replace(BUCKETED_NOTES, day=None)])
+def test_one_edit_leaves_the_other_buckets_of_its_day_untouched(spark, warehouse, table):
+    stored = [(run * IDS_PER_RUN + n, "ana", "a", MON) for run in (-1, 0, 1, 2) for n in (0, 1)]
+    warehouse.overwrite(table, frame(spark, table, stored))
+    before = files_of(warehouse, "**")
+    stored[4] = (IDS_PER_RUN, "ana", "edited", MON)
+    warehouse.upsert(table, frame(spark, table, stored[4:5]))
+    assert {file.parent.name for file in before ^ files_of(warehouse, "**")} == {"key_bucket=1"}
+    assert rows_of(warehouse.read(table)) == stored
+
+    warehouse.delete_where(table, F.col("id") < 0)
+    assert rows_of(warehouse.read(table)) == stored[2:]
+
+
 def test_a_moved_row_leaves_its_old_day_and_other_days_stay_untouched(spark, warehouse):
     warehouse.overwrite(NOTES, frame(spark, NOTES, STORED))
     tuesday = files_of(warehouse, f"notes/day={TUE}")
