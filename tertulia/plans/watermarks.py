@@ -17,9 +17,16 @@ WATERMARKS = Table(
     key=("key",),
 )
 
+# The last fetch that a load from the watermarks has read, and how many there were up to it.
+LOADED_FETCHES = Table("etl_loaded_fetches", {"last_fetch_id": "bigint", "fetches": "bigint"})
+
 FROM_WATERMARKS = "watermark:auto"
 
 
+def follows_watermarks(since: str | None) -> bool:
+    return (since or "").strip().lower() == FROM_WATERMARKS
+
+
 def snapshot_watermarks(spark: SparkSession, taken_at: datetime) -> DataFrame:
     """The watermarks of a warehouse that starts from a snapshot. Reactions start without one."""
     marks = [(entity.name, taken_at, taken_at) for entity in (USERS, CHATS, MEMBERS, MESSAGES)]
@@ -34,12 +41,11 @@ def resolve_cutoffs(
     ``since`` is ``watermark:auto``, in any case, for the stored watermarks, or an ISO 8601 time for
     all entities. Whatever is absent or unreadable means 1970, so that nothing is skipped.
     """
-    since = (since or "").strip()
-    if since.lower() == FROM_WATERMARKS:
+    if follows_watermarks(since):
         stored = dict(warehouse.read(WATERMARKS).select("key", F.unix_micros("value")).collect())
         return {name: EPOCH + timedelta(microseconds=stored.get(name) or 0) for name in names}
     try:
-        return dict.fromkeys(names, parse_utc(since))
+        return dict.fromkeys(names, parse_utc((since or "").strip()))
     except ValueError:
         return dict.fromkeys(names, EPOCH)
 
@@ -52,3 +58,17 @@ def advance_watermarks(warehouse: Warehouse, reached: DataFrame, run_time: datet
         return marks.groupBy("key").agg(latest).select("key", "latest.*")
 
     warehouse.fold(WATERMARKS, reached.withColumn("updated_at", F.lit(run_time)), furthest)
+
+
+def unloaded_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The pages after the last one loaded; all, if any has since turned up before that one."""
+    if not warehouse.exists(LOADED_FETCHES):
+        return pages
+    last_id, n_loaded = warehouse.read(LOADED_FETCHES).first()
+    is_loaded = F.col("fetch_id") <= last_id
+    return pages.where(~is_loaded) if 0 < n_loaded == pages.where(is_loaded).count() else pages
+
+
+def mark_loaded(pages: DataFrame, warehouse: Warehouse) -> None:
+    reached = pages.agg(F.max("fetch_id"), F.count("*"))
+    warehouse.overwrite(LOADED_FETCHES, reached.toDF(*LOADED_FETCHES.columns))

@@ -37,8 +37,10 @@ class Snapshot:
         # The file source insists on a folder unless it is given a pattern.
         return reader.schema(table.schema).parquet(f"{self.folder}/{{{table.name}.parquet}}")
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        table.project(rows).write.mode("append").parquet(self._path(table))
+    def append(self, table: Table, rows: DataFrame, *order: str) -> None:
+        """Add files that each hold a range of ``order``, so that filters on it can skip them."""
+        arranged = table.project(rows).orderBy(*order, *table.key)
+        arranged.write.mode("append").parquet(self._path(table))
 
     def star(self) -> Star:
         """The database tables seen as the star schema.
