@@ -1,6 +1,7 @@
 """Opening bookings for requests: the booking, its first event, and the bot's confirmation."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 from tertulia.model.entities import BOOKINGS, MESSAGES
 from tertulia.model.service import BOT_USER_ID
 from tertulia.model.star import FACT_BOOKING_EVENTS, FACT_BOOKINGS, FACT_MESSAGES
+from tertulia.model.table import Table
 from tertulia.operators.ids import Origin, with_new_id
-from tertulia.runtime import checkpoint, in_parallel
+from tertulia.operators.joins import union_all, within_range_of
+from tertulia.runtime import in_parallel, written
+from tertulia.sources.star import Scan, Star
 from tertulia.sources.warehouse import Warehouse
 
 # What the bot says in the chat, leading space included.
@@ -26,55 +30,71 @@ BOOKING_COLUMNS = (
 )
 
 
-def new_bookings(requests: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The requests for messages that none of ``bookings`` names, each with a new ``booking_id``.
+def _with_id(rows: DataFrame, table: Table, known: Scan, *witness: str) -> DataFrame:
+    """Give ``rows`` of ``table`` their ids, which follow from the booked message in ``cause``."""
+    (name,) = table.key
+    return with_new_id(rows, name, Origin.MESSAGE, "cause", stored=known(table), witness=witness)
+
+
+def new_bookings(requests: DataFrame, known: Scan) -> DataFrame:
+    """The requests for messages that no ``known`` booking names, each with a new ``booking_id``.
 
     The bot's messages are passed over: its confirmation holds a keyword, and would book itself.
+    Bookings are first narrowed to the requested messages, so a small batch shuffles none.
     """
-    booked = bookings.select("message_id").distinct()
-    unbooked = requests.where(F.col("user_id") != BOT_USER_ID).join(booked, "message_id", "anti")
-    return with_new_id(
-        unbooked, "booking_id", Origin.MESSAGE, "message_id", stored=bookings, witness="message_id"
-    ).select(*BOOKING_COLUMNS)
-
-
-def _confirmations(bookings: DataFrame) -> DataFrame:
-    return MESSAGES.to_star(
-        bookings.select(
-            F.col("booking_id").alias("id"),
-            "chat_id",
-            F.lit(BOT_USER_ID).alias("sender_id"),
-            F.col("confirmation").alias("body"),
-            "created_at",
-            F.lit(None).alias("edited_at"),
-            F.lit(None).alias("reply_to_id"),
-        )
+    requests = written(requests.where(F.col("user_id") != BOT_USER_ID))
+    nearby = within_range_of(known(FACT_BOOKINGS), requests, "message_id").select("message_id")
+    booked = nearby.join(requests, "message_id", "semi")
+    unbooked = requests.join(booked, "message_id", "anti").withColumn("cause", F.col("message_id"))
+    return _with_id(written(unbooked), FACT_BOOKINGS, known, "message_id").select(*BOOKING_COLUMNS)
+
+
+def _store_events(bookings: DataFrame, known: Scan, warehouse: Warehouse) -> None:
+    events = bookings.withColumn("event_type", F.lit("created"))
+    numbered = _with_id(events, FACT_BOOKING_EVENTS, known, "booking_id", "event_type")
+    warehouse.insert_new(FACT_BOOKING_EVENTS, numbered)
+
+
+def _store_confirmations(bookings: DataFrame, known: Scan, warehouse: Warehouse) -> None:
+    answers = bookings.select(
+        "cause",
+        "chat_id",
+        F.lit(BOT_USER_ID).cast("bigint").alias("sender_id"),
+        F.col("confirmation").alias("body"),
+        "created_at",
+        F.lit(None).alias("edited_at"),
+        F.lit(None).alias("reply_to_id"),
     )
+    numbered = _with_id(MESSAGES.to_star(answers), FACT_MESSAGES, known, "sender_id", "body")
+    warehouse.insert_new(FACT_MESSAGES, numbered)
 
 
 def open_bookings(
     requests: DataFrame,
-    known_bookings: DataFrame,
     warehouse: Warehouse,
     now: datetime,
     *,
+    service: Star | None = None,
     confirm: bool = False,
 ) -> DataFrame:
     """Store a booking and a ``created`` event for each new request; return the new bookings.
 
-    With ``confirm``, the bot also answers in the chat. The event and the answer take the booking's
-    id, which follows from the message's, so no run can store any of the three twice. The booking is
-    written last, because its presence is what makes the next run pass over the message.
+    With ``confirm``, the bot also answers in the chat. Each of the three gets an id that is unused
+    in its table, both in the warehouse and in the ``service``. The ids follow from the message's,
+    so no run stores anything twice. The booking is written last, because its presence is what makes
+    the next run pass over the message.
     """
-    opened = checkpoint(new_bookings(requests, known_bookings))
+
+    def known(table: Table) -> DataFrame:
+        return union_all([warehouse.read(table), *([service.scan(table)] if service else [])])
+
+    opened = new_bookings(requests, known)
     if confirm:
         opened = opened.withColumn("confirmation", F.format_string(CONFIRMATION, "booking_id"))
-    rows = BOOKINGS.to_star(opened.withColumn("created_at", F.lit(now)))
-    events = rows.withColumns({"event_id": F.col("booking_id"), "event_type": F.lit("created")})
+    rows = opened.withColumns({"created_at": F.lit(now), "cause": F.col("message_id")})
+    rows = BOOKINGS.to_star(rows)
 
-    writes = [lambda: warehouse.insert_new(FACT_BOOKING_EVENTS, events)]
-    if confirm:
-        writes.append(lambda: warehouse.insert_new(FACT_MESSAGES, _confirmations(rows)))
-    in_parallel(warehouse.spark, *writes)
+    steps = (_store_events, _store_confirmations) if confirm else (_store_events,)
+    in_parallel(warehouse.spark, *(partial(step, rows, known, warehouse) for step in steps))
     warehouse.insert_new(FACT_BOOKINGS, rows)
     return opened

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tertulia.bookings import funnel, intent_model, rules
 from tertulia.bookings.opening import open_bookings
 from tertulia.clock import SNAPSHOT_TIME
-from tertulia.model.star import FACT_BOOKINGS, FACT_MESSAGES
+from tertulia.model.star import FACT_MESSAGES
 from tertulia.runtime import scratch_folder
 from tertulia.sources.snapshot import Snapshot
 from tertulia.sources.warehouse import Warehouse
@@ -20,7 +20,7 @@ def book_from_messages(spark: SparkSession, folder: str) -> DataFrame:
     star = Snapshot(spark, folder).star()
     requests = rules.classified_requests(star.scan(FACT_MESSAGES), SNAPSHOT_TIME)
     return open_bookings(
-        requests, star.rows(FACT_BOOKINGS), Warehouse.scratch(spark), SNAPSHOT_TIME, confirm=True
+        requests, Warehouse.scratch(spark), SNAPSHOT_TIME, service=star, confirm=True
     )
 
 
@@ -28,8 +28,7 @@ def book_detailed_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Open a booking, for the date and time asked, for unbooked rooms, tables and tours."""
     star = Snapshot(spark, folder).star()
     requests = rules.detailed_requests(star.scan(FACT_MESSAGES), SNAPSHOT_TIME)
-    known = star.rows(FACT_BOOKINGS)
-    return open_bookings(requests, known, Warehouse.scratch(spark), SNAPSHOT_TIME)
+    return open_bookings(requests, Warehouse.scratch(spark), SNAPSHOT_TIME, service=star)
 
 
 def extract_booking_details(spark: SparkSession, folder: str) -> DataFrame:

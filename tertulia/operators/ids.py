@@ -3,14 +3,22 @@
 The service's database hands out ids from sequences. A job cannot: its tasks run in parallel, and a
 repeated run must arrive at the same ids. A new row therefore takes the id of the row that caused
 it, with a few high bits flipped. That is one-to-one over all 64-bit values, lands far from where
-sequences count, and keeps ordinary ids under 2**53, which JSON clients read exactly.
+sequences count, and keeps ordinary ids under 2**53, which JSON clients read exactly. Should the
+id be taken all the same, the row draws spare ids from a hash of its cause until one is free.
 """
 
+from collections.abc import Sequence
 from enum import IntEnum
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tertulia.operators.joins import within_range_of
+from tertulia.runtime import checkpoint
+
+_FIRST_SPARE_ID, _SPARE_IDS = 7 << 50, 1 << 50
+
 
 class Origin(IntEnum):
     """The bits flipped for each kind of cause, so that two kinds never yield the same id."""
@@ -20,21 +28,43 @@ class Origin(IntEnum):
 
 
 def with_new_id(
-    rows: DataFrame, name: str, origin: Origin, origin_id: str, *, stored: DataFrame, witness: str
+    rows: DataFrame,
+    name: str,
+    origin: Origin,
+    origin_id: str,
+    *,
+    stored: DataFrame,
+    witness: Sequence[str],
 ) -> DataFrame:
     """Add the id column ``name``, derived from ``origin_id``, by which ``rows`` are unique.
 
-    A row of ``stored`` with that id and the same ``witness`` column is this very row, from an
-    earlier run. With another ``witness`` the id belongs to someone else, and the job fails rather
-    than lose either row.
+    No id belongs to another row, of ``rows`` or of ``stored``. A stored row with the id and the
+    same ``witness`` columns is this very row from an earlier run, so a rerun gives the same ids.
+    ``rows`` are read several times.
     """
-    new_id = F.col(origin_id).bitwiseXOR(origin.value)
-    # Flipping the stored ids back lets the join use the key by which ``rows`` are already spread.
-    holders = stored.select(
-        F.col(name).bitwiseXOR(origin.value).alias(origin_id), F.struct(witness).alias("_holder")
+    evidence = F.struct(*witness)
+
+    def in_use(claims: DataFrame) -> DataFrame:
+        holders = within_range_of(stored, claims, name).select(name, evidence.alias("_holder"))
+        by_others = claims.join(holders, name).where(F.col("_holder") != F.col("_claimant"))
+        return by_others.select(*claims.columns).distinct()
+
+    rows = rows.withColumn(name, F.col(origin_id).bitwiseXOR(origin.value))
+    first_choices = rows.select(origin_id, name, evidence.alias("_claimant"))
+    waiting = checkpoint(in_use(first_choices))
+    moved = waiting.select(origin_id, name).limit(0)
+    for attempt in count():
+        if waiting.isEmpty():
+            break
+        draw = F.xxhash64(origin_id, F.lit(origin.value), F.lit(attempt))
+        claims = waiting.withColumn(name, F.pmod(draw, F.lit(_SPARE_IDS)) + _FIRST_SPARE_ID)
+        free = claims.join(in_use(claims), origin_id, "anti")
+        free = free.join(first_choices, name, "anti").join(moved, name, "anti")
+        granted = free.groupBy(name).agg(F.min(origin_id).alias(origin_id))
+        moved = checkpoint(moved.unionByName(granted))
+        waiting = checkpoint(waiting.join(moved, origin_id, "anti"))
+    return (
+        rows.join(moved.withColumnRenamed(name, "_spare"), origin_id, "left")
+        .withColumn(name, F.coalesce("_spare", name))
+        .drop("_spare")
     )
-    holder = F.col("_holder")
-    taken = holder.isNotNull() & ~holder[witness].eqNullSafe(F.col(witness))
-    failure = F.raise_error(F.format_string(f"new {name} %d is already in use", new_id))
-    checked = F.when(taken, failure).otherwise(new_id)
-    return rows.join(holders, origin_id, "left").withColumn(name, checked).drop("_holder")

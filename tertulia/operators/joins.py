@@ -38,6 +38,11 @@ def with_match_flag(
     return lookup(rows, flags, keys).withColumn(name, F.col(name).isNotNull())
 
 
+def within_range_of(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``rows`` narrowed to the span of ``column`` in ``keys``, by which a scan can skip files."""
+    return rows.where(F.col(column).between(*keys.agg(F.min(column), F.max(column)).first()))
+
+
 def with_details(ranking: DataFrame, details: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join a top-k ``ranking`` with large tables, given by the id column to join each on.
 

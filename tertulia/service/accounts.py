@@ -57,8 +57,9 @@ def register_users(actions: DataFrame, warehouse: Warehouse, batch: str) -> Data
     users = warehouse.read(DIM_USERS)
     decisions = recorded(warehouse, batch, "logins", decide_logins(actions, users))
     created = decisions.where(F.col("outcome") == "created").withColumn("created_at", F.col("ts"))
+    witness = ("handle", "created_at")
     new_users = with_new_id(
-        created, "user_id", Origin.REQUEST, "action_id", stored=users, witness="created_at"
+        created, "user_id", Origin.REQUEST, "action_id", stored=users, witness=witness
     )
     in_parallel(
         warehouse.spark,

@@ -50,7 +50,7 @@ def create_chats(actions: DataFrame, warehouse: Warehouse, batch: str) -> DataFr
         Origin.REQUEST,
         "action_id",
         stored=warehouse.read(DIM_CHATS),
-        witness="created_at",
+        witness=("type", "title", "created_at"),
     )
     members = (
         with_member(chats)

@@ -57,7 +57,7 @@ def append_messages(actions: DataFrame, warehouse: Warehouse, batch: str) -> Dat
         Origin.REQUEST,
         "action_id",
         stored=star.messages(),
-        witness="created_at",
+        witness=("chat_id", "created_at"),
     )
     in_parallel(
         warehouse.spark,

@@ -10,6 +10,7 @@ from tertulia.bookings.opening import open_bookings
 from tertulia.bookings.rules import keyword_requests
 from tertulia.clock import utc_now
 from tertulia.model.entities import MESSAGES
+from tertulia.sources.star import Star
 from tertulia.sources.warehouse import Warehouse
 from tertulia.streaming.runner import start_stream
 
@@ -17,19 +18,20 @@ from tertulia.streaming.runner import start_stream
 def book_on_keywords(
     messages: DataFrame,
     warehouse: Warehouse,
-    known_bookings: Callable[[], DataFrame],
+    read_service: Callable[[], Star],
     *,
     every: str | None = None,
     run_time: datetime | None = None,
 ) -> StreamingQuery:
     """Open a pending booking for each message with a keyword that isn't booked elsewhere.
 
-    Every batch calls ``known_bookings`` for the bookings made by others. A message that comes
+    Every batch calls ``read_service`` for the bookings made by others. A message that comes
     again, in any batch, leads to the same booking id and is not stored twice.
     """
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        open_bookings(keyword_requests(batch), known_bookings(), warehouse, run_time or utc_now())
+        now = run_time or utc_now()
+        open_bookings(keyword_requests(batch), warehouse, now, service=read_service())
 
     rows = MESSAGES.to_star(messages)
     return start_stream(rows, warehouse, "book_on_keywords", write_batch, every)

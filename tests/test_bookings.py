@@ -8,8 +8,9 @@ from tertulia.clock import SNAPSHOT_TIME
 from tertulia.model import service
 from tertulia.model.entities import MESSAGES
 from tertulia.model.star import FACT_BOOKING_EVENTS, FACT_BOOKINGS, FACT_MESSAGES
+from tertulia.operators.ids import Origin
 from tertulia.sources.snapshot import Snapshot
-from tests.helpers import at, frame, rows_of, write_snapshot
+from tests.helpers import at, frame, rows_of, stopping_before, write_snapshot
 
 CUTOFF = at("2024-01-10")
 
@@ -50,8 +51,7 @@ def test_a_rerun_books_neither_a_message_again_nor_a_confirmation(spark, warehou
 
     def book():
         requests = rules.classified_requests(warehouse.read(FACT_MESSAGES), SNAPSHOT_TIME)
-        known = warehouse.read(FACT_BOOKINGS)
-        return open_bookings(requests, known, warehouse, SNAPSHOT_TIME, confirm=True)
+        return open_bookings(requests, warehouse, SNAPSHOT_TIME, confirm=True)
 
     ids = [booking_id for (booking_id,) in rows_of(book(), "booking_id")]
     assert book().isEmpty()
@@ -62,6 +62,32 @@ def test_a_rerun_books_neither_a_message_again_nor_a_confirmation(spark, warehou
     ]
 
 
+def test_bookings_events_and_confirmations_get_past_ids_that_are_taken(spark, warehouse):
+    taken, made = 1 ^ Origin.MESSAGE, {"created_at": CUTOFF, "created_day": CUTOFF.date()}
+    planted = {
+        FACT_MESSAGES: {"message_id": taken, "sender_id": 5, "body": "hola"},
+        FACT_BOOKINGS: {"booking_id": taken, "message_id": 99},
+        FACT_BOOKING_EVENTS: {"event_id": taken, "booking_id": taken, "event_type": "created"},
+    }
+    for table, row in planted.items():
+        warehouse.overwrite(table, frame(spark, table, [row | made]))
+    requests = rules.keyword_requests(messages(spark, ["reserva"]))
+
+    with stopping_before(FACT_BOOKINGS):
+        open_bookings(requests, warehouse, SNAPSHOT_TIME, confirm=True)
+    opened = open_bookings(requests, warehouse, SNAPSHOT_TIME, confirm=True)
+
+    ((new_id,),) = rows_of(opened, "booking_id")
+    bookings, events = warehouse.read(FACT_BOOKINGS), warehouse.read(FACT_BOOKING_EVENTS)
+    assert rows_of(bookings, "message_id", "booking_id") == [(1, new_id), (99, taken)]
+    assert rows_of(events, "booking_id") == [(taken,), (new_id,)]
+    assert rows_of(warehouse.read(FACT_MESSAGES), "sender_id", "body") == [
+        (1, f" Booking #{new_id} creado exitosamente."),
+        (5, "hola"),
+    ]
+    assert all(len(set(rows_of(warehouse.read(table), *table.key))) == 2 for table in planted)
+
+
 def test_the_model_ranks_held_out_messages_well_and_can_be_loaded(spark, sample_folder, tmp_path):
     star, path = Snapshot(spark, sample_folder).star(), str(tmp_path / "model")
     scored = intent_model.train_and_score(star, CUTOFF, path)

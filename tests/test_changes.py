@@ -17,6 +17,7 @@ from tertulia.model.star import (
     FACT_REACTIONS,
     STAR_TABLES,
 )
+from tertulia.operators.ids import Origin
 from tertulia.service.accounts import register_users
 from tertulia.service.actions import REFUSED_REQUESTS
 from tertulia.service.chats import create_chats
@@ -101,6 +102,24 @@ def test_a_handle_is_registered_once_and_a_known_user_never_changes(actions, tab
     assert refused(tables) == [(2, "rejected")]
 
 
+def test_new_rows_get_past_ids_that_are_taken_and_a_rerun_agrees(spark, actions, tables):
+    requests = actions(
+        {"kind": "login", "props": {"handle": "eva", "display_name": "Eva"}},
+        {"kind": "create_chat", "members": [2], "props": {"type": "group"}},
+        {"kind": "send_message", "user_id": 2, "chat_id": 1, "props": {"body": "hola"}},
+    )
+    jobs = {DIM_USERS: register_users, DIM_CHATS: create_chats, FACT_MESSAGES: append_messages}
+    for action_id, (table, job) in enumerate(jobs.items(), 1):
+        stranger = {table.key[0]: action_id ^ Origin.REQUEST, "created_at": EPOCH}
+        tables.insert_new(table, frame(spark, table, [stranger]))
+        before = dict(rows_of(tables.read(table), *table.key, "created_at"))
+        for _ in range(2):
+            job(requests, tables, "first")
+        after = rows_of(tables.read(table), *table.key, "created_at")
+        assert len(after) == len(before) + 1
+        assert [time for key, time in after if key not in before] == [minute(action_id)]
+
+
 def test_a_stopped_chat_creation_is_finished(actions, tables):
     requests = actions(
         {"kind": "create_chat", "members": [2, 3], "props": {"type": "group", "title": "Nuevo"}},
