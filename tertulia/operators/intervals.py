@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tertulia.functions.logic import any_of
 from tertulia.functions.numbers import floor_div
 from tertulia.operators.joins import lookup, union_all
 from tertulia.operators.ordered import with_running_sums
@@ -29,22 +30,34 @@ def _edges(intervals: DataFrame) -> DataFrame:
     return intervals.where(non_empty).select("*", F.inline(F.array(*edges)))
 
 
-def covering_weights(
-    points: DataFrame, intervals: DataFrame, group: str, point_id: str, weights: Sequence[str]
-) -> DataFrame:
-    """Give each point, for each column in ``weights``, its sum over the covering intervals."""
-    steps = (
+def net_steps(intervals: DataFrame, group: str, weights: Sequence[str]) -> DataFrame:
+    """The moments ``at`` which the sum of ``weights`` over a group's intervals changes, and how."""
+    return (
         _edges(intervals)
         .where(F.col("at").isNotNull())
         .groupBy(group, "at")
         .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in weights))
+        .where(any_of(F.col(name) != 0 for name in weights))
     )
+
+
+def weights_at(
+    points: DataFrame, steps: DataFrame, group: str, point_id: str, weights: Sequence[str]
+) -> DataFrame:
+    """Give each point the sum of each of ``weights`` over its group's ``steps`` so far."""
     timeline = union_all([points, steps]).fillna(0, list(weights))
     # Steps have no point id, so they come before the points of the same instant.
     summed = with_running_sums(timeline, [group], ["at", F.asc_nulls_first(point_id)], weights)
     return summed.where(F.col(point_id).isNotNull())
 
 
+def covering_weights(
+    points: DataFrame, intervals: DataFrame, group: str, point_id: str, weights: Sequence[str]
+) -> DataFrame:
+    """Give each point, for each column in ``weights``, its sum over the covering intervals."""
+    return weights_at(points, net_steps(intervals, group, weights), group, point_id, weights)
+
+
 def covering_pairs(
     points: DataFrame, intervals: DataFrame, group: str, point_id: str, interval_id: str
 ) -> DataFrame:

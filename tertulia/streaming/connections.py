@@ -4,24 +4,24 @@ A connection opens at its earliest ``connected`` event and closes, once, at its
 or failed send. Both are minimums, so events can be folded in in any order and any number of times.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tertulia.functions.times import SECOND_MICROS, micros_between, utc_day
 from tertulia.model.table import Table
-from tertulia.operators.joins import union_all
+from tertulia.operators.intervals import covering_weights
+from tertulia.operators.joins import lookup, union_all
+from tertulia.service.actions import requests_of
 from tertulia.service.lookups import is_anonymous
 from tertulia.sources.warehouse import Warehouse
-from tertulia.streaming.deliveries import weighted_deliveries
 from tertulia.streaming.runner import start_stream
 from tertulia.streaming.tallies import Tally, fold_and_tally, totals_table
 
 CONNECTED, DISCONNECTED, SEND_FAILED = "connected", "disconnected", "send_failed"
 
-# A connection whose closing came first has a row too, with a null opening.
+# A connection whose closing came first has a row too, with a null opening. Partitioned by the day
+# of closing, the connections that are still open lie together, and old days are left in peace.
 CONNECTIONS = Table(
     "connections",
     {
@@ -32,23 +32,21 @@ CONNECTIONS = Table(
         "opening_event_id": "bigint",
         "closed_at": "timestamp",
         "closing_kind": "string",
-        "first_seen_day": "date",
+        "closed_day": "date",
     },
     key=("connection_id",),
-    day="first_seen_day",
+    day="closed_day",
+    bucket_by="connection_id",
 )
 
 OPEN_CONNECTIONS = totals_table(
     "open_connections", {"scope": "string", "scope_id": "bigint"}, ["opened", "open_connections"]
 )
-CONNECTION_COUNTERS = totals_table(
-    "connection_counters", {"counter": "string", "label": "string"}, ["total"]
-)
 
 _OPENING = ("opened_at", "opening_event_id", "chat_id", "user_id")
 
 
-def _sightings(socket_events: DataFrame) -> DataFrame:
+def sightings_in(socket_events: DataFrame) -> DataFrame:
     """Each opening or closing event as a connection of which only that end is known."""
     opens = F.col("kind") == CONNECTED
     return socket_events.where(F.col("kind").isin(CONNECTED, DISCONNECTED, SEND_FAILED)).select(
@@ -62,7 +60,8 @@ def _sightings(socket_events: DataFrame) -> DataFrame:
     )
 
 
-def _earliest_ends(sightings: DataFrame) -> DataFrame:
+def earliest_ends(sightings: DataFrame) -> DataFrame:
+    """One row of ``CONNECTIONS`` for each connection that was sighted."""
     # A failed send is what causes a disconnect of the same instant, so it wins the tie.
     closing = F.struct("closed_at", F.col("closing_kind") != SEND_FAILED, "closing_kind")
     return (
@@ -72,7 +71,7 @@ def _earliest_ends(sightings: DataFrame) -> DataFrame:
             F.min(F.when(F.col("closed_at").isNotNull(), closing)).alias("closing"),
         )
         .select("connection_id", "opening.*", "closing.closed_at", "closing.closing_kind")
-        .withColumn("first_seen_day", utc_day(F.least("opened_at", "closed_at")))
+        .withColumn("closed_day", utc_day("closed_at"))
     )
 
 
@@ -92,9 +91,41 @@ def _sessions(connections: DataFrame) -> DataFrame:
     )
 
 
-def sessions_of(socket_events: DataFrame) -> DataFrame:
-    """One row per opened connection in a batch of events."""
-    return _sessions(_earliest_ends(_sightings(socket_events)))
+def open_intervals(connections: DataFrame) -> DataFrame:
+    """The opened connections as intervals from ``start`` to ``end``."""
+    return _opened(connections).withColumnsRenamed({"opened_at": "start", "closed_at": "end"})
+
+
+def listening_to(messages: DataFrame, connections: DataFrame) -> DataFrame:
+    """The stored ``connections`` to the chats of ``messages`` that reach into their time span."""
+    time = F.unix_micros("created_at")
+    first, last = (
+        F.timestamp_micros(F.lit(end).cast("bigint"))
+        for end in messages.agg(F.min(time), F.max(time)).first()
+    )
+    still_open = F.col("closed_day").isNull() | (F.col("closed_day") >= utc_day(first))
+    in_span = connections.where(still_open & (F.col("opened_at") <= last))
+    return lookup(in_span, messages.select("chat_id").distinct(), "chat_id", "semi")
+
+
+def requested_chat_connections(actions: DataFrame, socket_events: DataFrame) -> DataFrame:
+    """For each open-chat request, the connections open on that chat at that moment; else 0."""
+    requests = requests_of(actions, "open_chat").withColumnRenamed("ts", "at")
+    requests = requests.select("action_id", "chat_id", "at")
+    sessions = open_intervals(earliest_ends(sightings_in(socket_events)))
+    counted = covering_weights(
+        requests.where(F.col("chat_id").isNotNull()),
+        sessions.withColumn("open_connections", F.lit(1)),
+        "chat_id",
+        "action_id",
+        ["open_connections"],
+    )
+    return union_all([counted, requests.where(F.col("chat_id").isNull())]).select(
+        "action_id",
+        "chat_id",
+        F.col("at").alias("ts"),
+        F.zeroifnull("open_connections").alias("open_connections"),
+    )
 
 
 def _open_connection_terms(changes: DataFrame) -> DataFrame:
@@ -111,45 +142,20 @@ def _open_connection_terms(changes: DataFrame) -> DataFrame:
     )
 
 
-def _counter_terms(messages: DataFrame, changes: DataFrame) -> DataFrame:
-    opened = _opened(changes)
-    parts = (
-        ("connections", F.lit(CONNECTED), opened),
-        ("connections", F.lit(DISCONNECTED), opened.where(F.col("closed_at").isNotNull())),
-        ("deliveries", F.col("chat_id"), weighted_deliveries(messages, opened, "weight")),
-    )
-    return union_all(
-        rows.select(
-            F.lit(counter).alias("counter"),
-            label.cast("string").alias("label"),
-            F.col("weight").alias("total"),
-        )
-        for counter, label, rows in parts
-    )
-
-
 def open_connection_tally() -> Tally:
     """Keeps the open connections per chat and per user; anonymous ones only count for the chat."""
     return Tally(OPEN_CONNECTIONS, _open_connection_terms)
 
 
-def counter_tally(messages: DataFrame) -> Tally:
-    """Keeps the connections opened and closed, and each chat's deliveries of ``messages``.
-
-    A session that changes takes back its earlier deliveries, so ``messages`` must stay the same.
-    """
-    return Tally(CONNECTION_COUNTERS, partial(_counter_terms, messages))
-
-
 def track_connections(
     socket_events: DataFrame, warehouse: Warehouse, *tallies: Tally, every: str | None = None
 ) -> StreamingQuery:
     """Keep the connection table, and the ``tallies`` over it, current as events arrive."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fold_and_tally(warehouse, CONNECTIONS, batch, _earliest_ends, tallies, batch_id)
+        fold_and_tally(warehouse, CONNECTIONS, batch, earliest_ends, tallies, batch_id)
 
-    sightings = _sightings(socket_events)
+    sightings = sightings_in(socket_events)
     return start_stream(sightings, warehouse, "track_connections", write_batch, every)
 
 
@@ -162,9 +168,3 @@ def open_connections(warehouse: Warehouse) -> DataFrame:
     """The current number of open connections of each chat and user that ever had one."""
     counts = warehouse.read(OPEN_CONNECTIONS).where(F.col("opened") > 0)
     return counts.select("scope", "scope_id", "open_connections")
-
-
-def connection_counters(warehouse: Warehouse) -> DataFrame:
-    """The current totals that are above zero."""
-    totals = warehouse.read(CONNECTION_COUNTERS).where(F.col("total") > 0)
-    return totals.select("counter", "label", "total")

@@ -1,19 +1,27 @@
 """Fan-out: a message goes once to each connection that is open on its chat when it is created."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tertulia.functions.logic import all_of
 from tertulia.functions.times import utc_day
 from tertulia.model.entities import MESSAGES
 from tertulia.model.table import Table
-from tertulia.operators.intervals import covering_pairs, covering_weights
+from tertulia.operators.intervals import covering_pairs, net_steps, weights_at
 from tertulia.operators.joins import lookup
-from tertulia.runtime import checkpoint
+from tertulia.runtime import checkpoint, persisted
 from tertulia.service.lookups import is_anonymous
 from tertulia.sources.warehouse import Warehouse
+from tertulia.streaming.connections import (
+    CONNECTIONS,
+    listening_to,
+    open_intervals,
+    track_connections,
+)
 from tertulia.streaming.runner import start_stream
 
 DELIVERY_COUNTS = Table(
@@ -32,74 +40,100 @@ DELIVERY_COUNTS = Table(
 
 DELIVERIES = Table(
     "deliveries",
-    {"message_id": "bigint", "connection_id": "bigint", "chat_id": "bigint", "created_day": "date"},
+    {
+        "message_id": "bigint",
+        "connection_id": "bigint",
+        "chat_id": "bigint",
+        "user_id": "bigint",
+        "created_at": "timestamp",
+        "created_day": "date",
+    },
     key=("message_id", "connection_id"),
     day="created_day",
     day_can_change=False,
 )
 
+_NEVER = datetime.max.replace(tzinfo=UTC)
 
-def _intervals(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumnsRenamed({"opened_at": "start", "closed_at": "end"})
 
+def message_times(messages: DataFrame) -> DataFrame:
+    """All that deliveries need of the service's messages."""
+    return MESSAGES.to_star(messages).select("message_id", "chat_id", "created_at", "created_day")
 
-def _points(messages: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each message once, leaving out those from before anyone listened to their chat."""
-    listened = sessions.groupBy("chat_id").agg(F.min("opened_at").alias("listened_from"))
-    # The overall bound reaches the scan, where it skips the files of older messages.
-    recent = messages.where(F.col("created_at") >= sessions.agg(F.min("opened_at")).scalar())
+
+def _points(messages: DataFrame, steps: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Each message once, leaving out those from before and after its chat's ``steps`` count."""
+    cancel_out = all_of(F.sum(name) == 0 for name in weights)
+    spans = steps.groupBy("chat_id").agg(
+        F.min("at").alias("first"), F.when(cancel_out, F.max("at")).otherwise(_NEVER).alias("last")
+    )
+    # The overall span reaches the scan, where it skips the files of all other messages.
+    bounds = spans.agg(F.unix_micros(F.min("first")), F.unix_micros(F.max("last"))).first()
+    first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds)
+    time, day = F.col("created_at"), F.col("created_day")
+    near = messages.where(time.between(first, last) & day.between(utc_day(first), utc_day(last)))
     return (
-        lookup(recent, listened, "chat_id", "inner")
-        .where(F.col("created_at") >= F.col("listened_from"))
-        .select("chat_id", "message_id", F.col("created_at").alias("at"))
+        lookup(near, spans, "chat_id", "inner")
+        .where(time.between(F.col("first"), F.col("last")))
+        .select("chat_id", "message_id", time.alias("at"))
         .distinct()
     )
 
 
-def weighted_deliveries(messages: DataFrame, sessions: DataFrame, *weights: str) -> DataFrame:
-    """Per message, the sum of each column in ``weights`` over the sessions that receive it."""
-    points = _points(messages, sessions)
-    return covering_weights(points, _intervals(sessions), "chat_id", "message_id", weights)
+def weighted_deliveries(messages: DataFrame, connections: DataFrame, *weights: str) -> DataFrame:
+    """Per message, the sum of each column in ``weights`` over the connections that receive it.
 
+    Messages whose sums are 0 may be left out. Where an old version of a connection, weighted -1,
+    cancels a new one, no message is even read.
+    """
+    steps = checkpoint(net_steps(open_intervals(connections), "chat_id", weights))
+    return weights_at(_points(messages, steps, weights), steps, "chat_id", "message_id", weights)
 
-def delivery_counts(messages: DataFrame, sessions: DataFrame) -> DataFrame:
+
+def delivery_counts(messages: DataFrame, connections: DataFrame) -> DataFrame:
     """How many connections each delivered message reaches, counted without listing them."""
     weights = {"deliveries": F.lit(1), "anonymous_deliveries": is_anonymous().cast("int")}
     return DELIVERY_COUNTS.project(
-        weighted_deliveries(messages, sessions.withColumns(weights), *weights)
+        weighted_deliveries(messages, connections.withColumns(weights), *weights)
         .where(F.col("deliveries") > 0)
         .withColumn("created_day", utc_day("at"))
     )
 
 
-def single_deliveries(messages: DataFrame, sessions: DataFrame) -> DataFrame:
+def single_deliveries(messages: DataFrame, connections: DataFrame) -> DataFrame:
     """One row per message and connection that receives it."""
-    pairs = covering_pairs(
-        _points(messages, sessions), _intervals(sessions), "chat_id", "message_id", "connection_id"
+    sessions = open_intervals(connections).withColumns(
+        {"receiver": F.struct("connection_id", "user_id"), "one": F.lit(1)}
     )
-    return DELIVERIES.project(pairs.withColumn("created_day", utc_day("at")))
+    points = _points(messages, net_steps(sessions, "chat_id", ["one"]), ["one"])
+    pairs = covering_pairs(points, sessions, "chat_id", "message_id", "receiver")
+    times = {"created_at": F.col("at"), "created_day": utc_day("at")}
+    return DELIVERIES.project(pairs.select("*", "receiver.*").withColumns(times))
 
 
 def fan_out(
     messages: DataFrame,
+    socket_events: DataFrame,
     warehouse: Warehouse,
-    read_sessions: Callable[[], DataFrame],
     *,
     every: str | None = None,
     list_deliveries: bool = False,
 ) -> StreamingQuery:
-    """Count the deliveries of each streamed message.
+    """Count the deliveries of each streamed message, given all ``socket_events`` so far.
 
-    Every batch calls ``read_sessions``, whose result must have caught up with the batch's messages.
-    With ``list_deliveries``, the single deliveries are written as well. In a large chat they far
+    The job keeps a connection table of its own. Each batch first folds the new events of that
+    stream into it, and then reads only the connections of its own chats and time span. With
+    ``list_deliveries``, the single deliveries are written as well. In a large chat they far
     outnumber the messages.
     """
+    state = Warehouse(warehouse.spark, f"{warehouse.location}/_fan_out")
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        sessions = checkpoint(read_sessions())
-        warehouse.insert_new(DELIVERY_COUNTS, delivery_counts(batch, sessions))
-        if list_deliveries:
-            warehouse.insert_new(DELIVERIES, single_deliveries(batch, sessions))
-
-    times = MESSAGES.to_star(messages).select("message_id", "chat_id", "created_at")
-    return start_stream(times, warehouse, "fan_out", write_batch, every)
+        track_connections(socket_events, state).awaitTermination()
+        with persisted(batch):
+            connections = listening_to(batch, state.read(CONNECTIONS))
+            warehouse.insert_new(DELIVERY_COUNTS, delivery_counts(batch, connections))
+            if list_deliveries:
+                warehouse.insert_new(DELIVERIES, single_deliveries(batch, connections))
+
+    return start_stream(message_times(messages), warehouse, "fan_out", write_batch, every)

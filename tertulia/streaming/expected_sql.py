@@ -90,7 +90,21 @@ FROM delivered GROUP BY message_id, chat_id
 """
 
 SINGLE_DELIVERIES = f"""{_SESSIONS}
-SELECT message_id, connection_id, chat_id, created_at::DATE AS created_day FROM delivered
+SELECT message_id, connection_id, chat_id, user_id, created_at FROM delivered
+"""
+
+LIVE_DELIVERY_COUNTERS = f"""{_SESSIONS}
+SELECT chat_id, count(*) AS message_count,
+    (SELECT count(*) FROM delivered WHERE chat_id = m.chat_id) AS deliveries
+FROM fact_messages m GROUP BY chat_id
+"""
+
+REQUESTED_CHAT_CONNECTIONS = f"""{_SESSIONS}
+SELECT action_id, chat_id, ts, (
+    SELECT count(*) FROM sessions
+    WHERE chat_id = a.chat_id AND opened_at <= a.ts AND (closed_at IS NULL OR closed_at > a.ts)
+) AS open_connections
+FROM actions a WHERE kind = 'open_chat'
 """
 
 LOG_INGEST = f"""{TABLES},

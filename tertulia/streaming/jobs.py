@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tertulia.model.service import (
@@ -13,11 +12,19 @@ from tertulia.model.service import (
     SOCKET_EVENTS,
     USER_ACTIONS,
 )
-from tertulia.model.star import FACT_BOOKINGS
 from tertulia.model.table import Table
 from tertulia.sources.snapshot import Snapshot
 from tertulia.sources.warehouse import Warehouse
-from tertulia.streaming import bookings, connections, deliveries, errors, logs, messages, visits
+from tertulia.streaming import (
+    bookings,
+    connections,
+    counters,
+    deliveries,
+    errors,
+    logs,
+    messages,
+    visits,
+)
 
 Start = Callable[[Snapshot, Warehouse, str | None], StreamingQuery]
 
@@ -26,11 +33,15 @@ def _over(feed: Table, job: Callable[..., StreamingQuery]) -> Start:
     return lambda snapshot, warehouse, every: job(snapshot.stream(feed), warehouse, every=every)
 
 
-def _book(snapshot: Snapshot, warehouse: Warehouse, every: str | None) -> StreamingQuery:
-    def known() -> DataFrame:
-        return snapshot.star().rows(FACT_BOOKINGS)
+def _over_messages_and_sockets(job: Callable[..., StreamingQuery]) -> Start:
+    return lambda snapshot, warehouse, every: job(
+        snapshot.stream(MESSAGES), snapshot.stream(SOCKET_EVENTS), warehouse, every=every
+    )
 
-    return bookings.book_on_keywords(snapshot.stream(MESSAGES), warehouse, known, every=every)
+
+def _book(snapshot: Snapshot, warehouse: Warehouse, every: str | None) -> StreamingQuery:
+    arriving = snapshot.stream(MESSAGES)
+    return bookings.book_on_keywords(arriving, warehouse, snapshot.star, every=every)
 
 
 def _connect(snapshot: Snapshot, warehouse: Warehouse, every: str | None) -> StreamingQuery:
@@ -38,20 +49,14 @@ def _connect(snapshot: Snapshot, warehouse: Warehouse, every: str | None) -> Str
     return connections.track_connections(events, warehouse, tally, every=every)
 
 
-def _fan_out(snapshot: Snapshot, warehouse: Warehouse, every: str | None) -> StreamingQuery:
-    def sessions() -> DataFrame:
-        return connections.sessions_of(snapshot.read(SOCKET_EVENTS))
-
-    return deliveries.fan_out(snapshot.stream(MESSAGES), warehouse, sessions, every=every)
-
-
 STREAMS: dict[str, Start] = {
     "publish-messages": _over(MESSAGES, messages.publish_messages),
     "ingest-frames": _over(SOCKET_EVENTS, messages.ingest_frames),
     "load-message-pages": _over(API_PAGES, messages.load_message_pages),
     "book-on-keywords": _book,
     "track-connections": _connect,
-    "fan-out": _fan_out,
+    "fan-out": _over_messages_and_sockets(deliveries.fan_out),
+    "count-deliveries": _over_messages_and_sockets(counters.count_deliveries),
     "ingest-logs": _over(CONTAINER_LOGS, logs.ingest_logs),
     "watch-error-rate": _over(METRIC_SAMPLES, errors.watch_error_rate),
     "track-visits": _over(USER_ACTIONS, visits.track_visits),

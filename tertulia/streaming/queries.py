@@ -4,8 +4,6 @@ Each reads its input as a stream into a new warehouse in the cluster's shared fo
 the stream has caught up, and returns what it then holds.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tertulia.bookings.opening import BOOKING_COLUMNS
@@ -21,7 +19,16 @@ from tertulia.model.service import (
 from tertulia.model.star import FACT_BOOKINGS, FACT_MESSAGES
 from tertulia.sources.snapshot import Snapshot
 from tertulia.sources.warehouse import Warehouse
-from tertulia.streaming import bookings, connections, deliveries, errors, logs, messages, visits
+from tertulia.streaming import (
+    bookings,
+    connections,
+    counters,
+    deliveries,
+    errors,
+    logs,
+    messages,
+    visits,
+)
 
 
 def publish_message_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +43,7 @@ def live_message_ingest(spark: SparkSession, folder: str) -> DataFrame:
     snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
     events = snapshot.stream(SOCKET_EVENTS)
     messages.ingest_frames(events, warehouse, run_time=LOAD_TIME).awaitTermination()
-    return warehouse.read(messages.PUSHED_MESSAGES).select(
+    return warehouse.read(FACT_MESSAGES.traced).select(
         "message_id",
         "event_id",
         "chat_id",
@@ -60,9 +67,8 @@ def stream_message_load(spark: SparkSession, folder: str) -> DataFrame:
 def stream_keyword_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """The pending bookings opened for unbooked messages with a booking keyword."""
     snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
-    known = partial(snapshot.star().rows, FACT_BOOKINGS)
     bookings.book_on_keywords(
-        snapshot.stream(MESSAGES), warehouse, known, run_time=SNAPSHOT_TIME
+        snapshot.stream(MESSAGES), warehouse, snapshot.star, run_time=SNAPSHOT_TIME
     ).awaitTermination()
     return warehouse.read(FACT_BOOKINGS).select(*BOOKING_COLUMNS)
 
@@ -82,23 +88,48 @@ def active_connections(spark: SparkSession, folder: str) -> DataFrame:
     return connections.open_connections(warehouse)
 
 
+def requested_chat_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """How many connections were open on the chat of each open-chat request, at its time."""
+    read = Snapshot(spark, folder).read
+    return connections.requested_chat_connections(read(USER_ACTIONS), read(SOCKET_EVENTS))
+
+
+def _counted(spark: SparkSession, folder: str) -> Warehouse:
+    feeds = map(Snapshot(spark, folder).stream, (MESSAGES, SOCKET_EVENTS))
+    warehouse = Warehouse.scratch(spark)
+    counters.count_deliveries(*feeds, warehouse).awaitTermination()
+    return warehouse
+
+
 def connection_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of connections by status, and of message deliveries by chat."""
-    snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
-    events = snapshot.stream(SOCKET_EVENTS)
-    tally = connections.counter_tally(snapshot.star().scan(FACT_MESSAGES))
-    connections.track_connections(events, warehouse, tally).awaitTermination()
-    return connections.connection_counters(warehouse)
+    return counters.connection_counters(_counted(spark, folder))
+
+
+def live_delivery_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each chat's messages and deliveries, from both feeds read as streams."""
+    return counters.delivery_counters(_counted(spark, folder))
+
+
+def _fanned_out(spark: SparkSession, folder: str, *, list_deliveries: bool) -> Warehouse:
+    feeds = map(Snapshot(spark, folder).stream, (MESSAGES, SOCKET_EVENTS))
+    warehouse = Warehouse.scratch(spark)
+    deliveries.fan_out(*feeds, warehouse, list_deliveries=list_deliveries).awaitTermination()
+    return warehouse
 
 
 def message_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     """How many open connections each message is delivered to."""
-    snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
-    sessions = partial(connections.sessions_of, snapshot.read(SOCKET_EVENTS))
-    deliveries.fan_out(snapshot.stream(MESSAGES), warehouse, sessions).awaitTermination()
+    warehouse = _fanned_out(spark, folder, list_deliveries=False)
     return warehouse.read(deliveries.DELIVERY_COUNTS).drop("created_day")
 
 
+def single_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each message and each connection that is open on its chat at that moment."""
+    warehouse = _fanned_out(spark, folder, list_deliveries=True)
+    return warehouse.read(deliveries.DELIVERIES).drop("created_day")
+
+
 def log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The container log lines that were routed, unpacked and not refused as too old."""
     snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)

@@ -14,9 +14,9 @@ _LAST_BATCH = "last_batch_id"
 
 
 def totals_table(name: str, key: Mapping[str, str], measures: Sequence[str]) -> Table:
-    """A table of counts. Each row remembers the last batch that was added to it."""
+    """A table of counts, bucketed by the id that ends its key. Rows know their last batch."""
     columns = {**key, **dict.fromkeys([*measures, _LAST_BATCH], "bigint")}
-    return Table(name, columns, key=tuple(key))
+    return Table(name, columns, key=tuple(key), bucket_by=list(key)[-1])
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,8 @@ def _changes(warehouse: Warehouse, table: Table, rows: DataFrame, reduce: Reduce
         return _weighted(rows, 1)
     before = warehouse.matching(table, rows)
     after = table.project(reduce(before.unionByName(rows)))
-    return checkpoint(_weighted(after, 1).unionByName(_weighted(before, -1)))
+    versions = _weighted(after, 1).unionByName(_weighted(before, -1)).groupBy(*table.columns)
+    return checkpoint(versions.agg(F.sum("weight").alias("weight")).where("weight != 0"))
 
 
 def fold_and_tally(

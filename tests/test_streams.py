@@ -1,5 +1,6 @@
 """The streams give the same result however their input is split, and wherever they are stopped."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -7,8 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tertulia.clock import LOAD_TIME
 from tertulia.model import service
+from tertulia.model.entities import MESSAGES
 from tertulia.model.star import FACT_BOOKING_EVENTS, FACT_BOOKINGS, FACT_MESSAGES
+from tertulia.plans.entity_load import load_entity
 from tertulia.sources.snapshot import Snapshot
 from tertulia.sources.table_folder import TableFolder
 from tertulia.sources.warehouse import Warehouse
@@ -16,17 +20,13 @@ from tertulia.streaming import queries
 from tertulia.streaming.connections import (
     CONNECTIONS,
     OPEN_CONNECTIONS,
-    sessions_of,
     stored_sessions,
     track_connections,
 )
-from tertulia.streaming.deliveries import DELIVERIES, DELIVERY_COUNTS, fan_out
+from tertulia.streaming.counters import COUNTED_CONNECTIONS, COUNTED_MESSAGES
+from tertulia.streaming.deliveries import DELIVERIES, DELIVERY_COUNTS
 from tertulia.streaming.errors import ERROR_RATES
-from tertulia.streaming.expected_sql import (
-    ACTIVE_CONNECTIONS,
-    CONNECTION_SESSIONS,
-    SINGLE_DELIVERIES,
-)
+from tertulia.streaming.expected_sql import ACTIVE_CONNECTIONS, CONNECTION_SESSIONS
 from tertulia.streaming.logs import LOG_LINES, refused_line_counts
 from tertulia.streaming.messages import MESSAGE_FRAMES
 from tertulia.streaming.visits import VISITS
@@ -38,6 +38,7 @@ from tests.helpers import (
     assert_matches_sql,
     at,
     expected_sql,
+    frame,
     page,
     rows_of,
     stopping_before,
@@ -53,8 +54,9 @@ STREAMS = [
     (queries.stream_keyword_bookings, service.MESSAGES, FACT_BOOKINGS),
     (queries.connection_sessions, service.SOCKET_EVENTS, CONNECTIONS),
     (queries.active_connections, service.SOCKET_EVENTS, CONNECTIONS),
-    (queries.connection_counters, service.SOCKET_EVENTS, CONNECTIONS),
+    (queries.connection_counters, service.SOCKET_EVENTS, COUNTED_CONNECTIONS),
     (queries.message_fan_out, service.MESSAGES, DELIVERY_COUNTS),
+    (queries.single_deliveries, service.MESSAGES, DELIVERIES),
     (queries.log_ingest, service.CONTAINER_LOGS, LOG_LINES),
     (queries.stream_error_rate, service.METRIC_SAMPLES, ERROR_RATES),
     (queries.stream_visit_sessions, service.USER_ACTIONS, VISITS),
@@ -193,9 +195,80 @@ def test_refused_log_lines_are_counted_once(spark, inbox, warehouse):
     assert rows_of(refused_line_counts(warehouse)) == [("postgres", "db", 1)]
 
 
-def test_single_deliveries_on_request(spark, awkward_folder, warehouse):
-    snapshot = Snapshot(spark, awkward_folder)
-    sessions = sessions_of(snapshot.read(service.SOCKET_EVENTS))
-    messages = snapshot.stream(service.MESSAGES)
-    fan_out(messages, warehouse, lambda: sessions, list_deliveries=True).awaitTermination()
-    assert_matches_sql(warehouse.read(DELIVERIES), SINGLE_DELIVERIES, awkward_folder)
+def test_a_log_that_goes_on_after_its_object_has_no_fields(spark, inbox):
+    # This log line is corrupted on purpose.
+    line = json.dumps({"log": '{"attrs":{"level":"INFO","message":"hola"}},"x":1'})
+    inbox.add(service.CONTAINER_LOGS, [(1, "/api", "api", LOAD_TIME, LOAD_TIME, line)])
+    assert rows_of(queries.log_ingest(spark, inbox.folder), "level", "message") == [(None, line)]
+
+
+def test_streams_and_batch_loads_share_the_message_facts(spark, inbox, warehouse):
+    def message(message_id, body):
+        return {"id": message_id, "chat_id": 1, "body": body, "created_at": "2024-02-01"}
+
+    inbox.add(service.API_PAGES, [page(10, "messages", [message(1, "newest"), message(2, "b")])])
+    queries.stream_message_load(spark, inbox.folder)
+
+    edits = [page(11, "messages", [message(2, "edited"), message(3, "new")])]
+    load_entity(frame(spark, service.API_PAGES, edits), warehouse, MESSAGES, LOAD_TIME)
+    pushes = [json.dumps({"type": "new_message", "message": message(n, "sent")}) for n in (1, 4)]
+    frames = [(n, 1, 1, 2, "frame", LOAD_TIME, push) for n, push in enumerate(pushes)]
+    inbox.add(service.SOCKET_EVENTS, frames)
+    queries.live_message_ingest(spark, inbox.folder)
+
+    inbox.add(service.API_PAGES, [page(5, "messages", [message(1, "old"), message(2, "old")])])
+    totals = queries.stream_message_load(spark, inbox.folder)
+    bodies = dict(rows_of(warehouse.read(FACT_MESSAGES), "message_id", "body"))
+    assert bodies == {1: "newest", 2: "edited", 3: "new", 4: "sent"}
+    assert rows_of(totals) == [(date(2024, 2, 1), 4, 0, 19)]
+
+
+def sent(message_id, time, chat_id=1):
+    return {"id": message_id, "chat_id": chat_id, "body": "made up", "created_at": at(time)}
+
+
+def socket_event(event_id, connection_id, kind, time):
+    return (event_id, connection_id, 1, connection_id, kind, at(time), None)
+
+
+def test_delivery_counters_follow_both_feeds_through_a_stop(spark, inbox, warehouse):
+    def counters():
+        return rows_of(queries.live_delivery_counters(spark, inbox.folder))
+
+    inbox.add(service.MESSAGES, [sent(1, "2024-02-01T10:00"), sent(2, "2024-02-01", chat_id=2)])
+    inbox.add(service.SOCKET_EVENTS, [])
+    assert counters() == [(1, 1, 0), (2, 1, 0)]
+
+    openings = [socket_event(n, n, "connected", "2024-02-01T10:00") for n in (1, 2)]
+    inbox.add(service.SOCKET_EVENTS, openings)
+    inbox.add(service.MESSAGES, [sent(1, "2024-02-01T10:00"), sent(3, "2024-02-02")])
+    with stopping_before(COUNTED_MESSAGES):
+        counters()
+    assert counters() == [(1, 2, 4), (2, 1, 0)]
+
+    spoil(Path(warehouse.location).glob("counted_messages/created_day=2024-02-01/*.parquet"))
+    inbox.add(service.SOCKET_EVENTS, [socket_event(3, 2, "send_failed", "2024-02-02")])
+    assert counters() == [(1, 2, 3), (2, 1, 0)]
+
+
+def spoil(files):
+    """Make files unreadable on purpose, to show that a later batch does not read them."""
+    assert [file.write_bytes(b"no longer Parquet") for file in files]
+
+
+def test_a_later_fan_out_reads_neither_old_events_nor_old_connections(spark, inbox, warehouse):
+    events = [
+        socket_event(1, 1, "connected", "2024-02-01T09:00"),
+        socket_event(2, 1, "disconnected", "2024-02-01T11:00"),
+        socket_event(3, 2, "connected", "2024-02-01T10:30"),
+    ]
+    inbox.add(service.SOCKET_EVENTS, events)
+    inbox.add(service.MESSAGES, [sent(1, "2024-02-01T10:00")])
+    queries.single_deliveries(spark, inbox.folder)
+
+    spoil(Path(inbox.folder).glob("*/*.parquet"))
+    spoil(Path(warehouse.location).glob("**/closed_day=2024-02-01/*/*.parquet"))
+    inbox.add(service.SOCKET_EVENTS, [socket_event(4, 2**30 - 1, "connected", "2024-02-03")])
+    inbox.add(service.MESSAGES, [sent(2, "2024-02-03")])
+    delivered = queries.single_deliveries(spark, inbox.folder)
+    assert rows_of(delivered, "message_id", "user_id") == [(1, 1), (2, 2), (2, 2**30 - 1)]
