@@ -10,12 +10,12 @@ one summary row per shuffle partition, however many rows it holds.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tertulia.functions.logic import ColumnOrName
-from tertulia.runtime import checkpoint
+from tertulia.runtime import checkpoint, written
 
 _SLICE = "_slice"
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -41,22 +41,24 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrNa
 
     The columns in ``by`` must not be null. If there are none, all rows form one group.
     """
-    sliced = _sliced(rows, by, order)
+    # Rows are counted off where the range shuffle has sorted them, so they need no second sort.
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    marks = {_SLICE: F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    counted = checkpoint(in_order.withColumns(marks))
     slices = _across_slices(by)
     whole_group = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
-        sliced.groupBy(*by, _SLICE)
-        .agg(F.count("*").alias("_rows"))
+        counted.groupBy(*by, _SLICE)
+        .agg(F.count("*").alias("_rows"), F.max("position").alias("_last"))
         .select(
             *by,
             _SLICE,
-            (F.sum("_rows").over(slices) - F.col("_rows")).alias("_offset"),
+            (F.sum("_rows").over(slices) - F.col("_last")).alias("_offset"),
             F.sum("_rows").over(whole_group).alias("total"),
         )
     )
     return (
-        sliced.withColumn("position", F.row_number().over(_within_slice(by, order)))
-        .join(offsets, [*by, _SLICE])
+        counted.join(written(offsets), [*by, _SLICE], "left")
         .withColumn("position", F.col("_offset") + F.col("position"))
         .drop(_SLICE, "_offset")
     )
@@ -124,6 +126,25 @@ def first_per_group(
     return numbered.where(position <= limit).withColumn("position", position.cast("int"))
 
 
+def cutoffs(rows: DataFrame, by: Sequence[str], band: Column, item: str, limit: int) -> DataFrame:
+    """Per group, a ``last_band`` up to which it has ``limit`` distinct items, or else all of them.
+
+    ``band`` is a coarse form of the order. No row beyond the cutoff can be among the first
+    ``limit``, so only the others need sorting. Items are counted by a short hash, which bounds the
+    shuffle of a crowded band and can only put the cutoff later, never too early.
+    """
+    at_least = F.count_distinct(F.pmod(F.xxhash64(item), F.lit(4 * limit)))
+    before = F.sum("items").over(Window.partitionBy(*by).orderBy("band")) - F.col("items")
+    return (
+        rows.groupBy(*by, band.alias("band"))
+        .agg(at_least.alias("items"))
+        .withColumn("before", before)
+        .where(F.col("before") < limit)
+        .groupBy(*by)
+        .agg(F.max("band").alias("last_band"))
+    )
+
+
 def most_frequent(rows: DataFrame, column: str) -> int | None:
     """The id that occurs most often in ``column``, the lowest if several do; null without rows."""
     top = rows.groupBy(column).count().orderBy(F.desc("count"), column).first()

@@ -1,42 +1,51 @@
 """Finding many needles in many texts with equi-joins."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tertulia.operators.joins import lookup
-from tertulia.runtime import shuffle_partitions
+from tertulia.runtime import shuffle_partitions, written
 
 _ANCHOR_LENGTH = 3
 
 
-def substring_matches(texts: DataFrame, needles: DataFrame, owner: str) -> DataFrame:
-    """The distinct pairs of ``needle`` and ``owner`` where one of the owner's ``text`` holds it.
+def _suffixes(text: Column, longest: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    return F.transform(starts, lambda start: F.substring(text, start, longest))
 
-    No needle is ever compared with a text. Each position of a text looks up the lengths of the
-    needles that start like it, cuts out substrings of just those lengths, and joins them with the
-    needles. The work per text depends on its length alone, however many needles there are. Empty
-    needles match nothing.
+
+def substring_matches(owners: DataFrame, needles: DataFrame, owner: str) -> DataFrame:
+    """Each pair of ``needle`` and ``owner`` where one of the owner's ``texts`` holds it, once.
+
+    No needle is ever compared with a text. Each suffix of a text looks up the lengths of the
+    needles that start like it, cuts out prefixes of just those lengths, and joins them with the
+    needles. The work per text depends on its length alone, however many needles there are. An
+    owner's suffixes are sorted, so a repeat shows in the suffix before, and is dropped without a
+    shuffle. ``owners`` has one row for each. Empty needles match nothing.
     """
-    needles = needles.select("needle").where(F.col("needle") != "").distinct()
+    needles = written(needles.select("needle").where(F.col("needle") != "").distinct())
     lengths = needles.groupBy(F.substring("needle", 1, _ANCHOR_LENGTH).alias("anchor")).agg(
         F.collect_set(F.length("needle")).alias("lengths")
     )
-    longest = needles.agg(F.max(F.length("needle"))).scalar()
+    longest = F.lit(needles.agg(F.max(F.length("needle"))).first()[0] or 0)
 
+    of_texts = F.flatten(F.transform("texts", lambda text: _suffixes(text, longest)))
+    neighbours = F.arrays_zip("rest", F.array_prepend("rest", "").alias("before"))
     anchors = [F.substring("rest", 1, size + 1) for size in range(_ANCHOR_LENGTH)]
     # A text turns into about a hundred rows, so input splits would be far too coarse.
     positions = (
-        texts.where(F.col("text") != "")
-        .repartition(shuffle_partitions(texts.sparkSession), owner)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"))))
-        .select(owner, F.substring("text", F.col("start"), longest).alias("rest"))
+        owners.repartition(shuffle_partitions(owners.sparkSession), owner)
+        .select(owner, F.sort_array(F.array_compact(of_texts)).alias("rest"))
+        .select(owner, F.inline(neighbours))
+        .where(F.col("rest") != F.col("before"))
         .withColumn("anchor", F.explode(F.array_distinct(F.array(*anchors))))
     )
     fitting = F.filter("lengths", lambda length: length <= F.length("rest"))
     # Spark underrates the size of exploded rows. An outer join keeps it from broadcasting them.
     candidates = (
-        lookup(positions, lengths, "anchor")
+        lookup(positions, written(lengths), "anchor")
         .withColumn("length", F.explode(fitting))
-        .select(F.left("rest", "length").alias("needle"), owner)
+        .withColumn("needle", F.left("rest", "length"))
+        .where(~F.col("before").startswith(F.col("needle")))
     )
-    return lookup(candidates, needles, "needle", "semi").distinct()
+    return lookup(candidates.select("needle", owner), needles, "needle", "semi")

@@ -11,8 +11,8 @@ from tertulia.model.table import Table
 from tertulia.operators.joins import lookup, union_all, with_match_flag
 from tertulia.operators.versions import first_versions
 from tertulia.plans.cleaning import with_parsed_times
-from tertulia.runtime import checkpoint, in_parallel
-from tertulia.sources.pages import page_items, with_envelope
+from tertulia.runtime import checkpoint, in_parallel, written
+from tertulia.sources.pages import item_fields, page_items, unnest, with_envelope
 from tertulia.sources.warehouse import Warehouse
 
 
@@ -33,11 +33,11 @@ def reached_table(entity: Entity) -> Table:
     return _item_table("reached", entity, parents)
 
 
-def _fetches(pages: DataFrame) -> DataFrame:
+def _fetches(envelopes: DataFrame) -> DataFrame:
     """The fetches without their bodies. ``item_count`` is null for one that gave no page."""
     item_count = F.array_size("items")
     is_last = (item_count == 0) | (F.col("page") >= F.coalesce("total_pages", F.lit(1)))
-    return with_envelope(pages).select(
+    return envelopes.select(
         "listing_id",
         "page",
         "fetch_id",
@@ -70,21 +70,7 @@ def _pages_read(fetches: DataFrame) -> DataFrame:
     return lookup(answers, walks, "listing_id", "inner").where(F.col("page") <= F.col("last_page"))
 
 
-def read_paged_listings(pages: DataFrame, output: Warehouse) -> DataFrame:
-    """Walk every listing to its end, through retries, and return one row per listing.
-
-    A page's answer is its first usable fetch. The items read go to one typed table per entity, each
-    row flagged with ``listing_complete``, so that a list with a lost page cannot pass for whole.
-    """
-    fetches = checkpoint(_fetches(pages))
-    read = checkpoint(_pages_read(fetches))
-
-    def deliver(entity: Entity) -> None:
-        used = read.where(F.col("entity") == entity.name).select("fetch_id", "listing_complete")
-        items = page_items(pages.join(used, "fetch_id"), entity)
-        output.overwrite(listed_table(entity), with_parsed_times(items, entity))
-
-    in_parallel(output.spark, *(partial(deliver, entity) for entity in ENTITIES))
+def _outcomes(fetches: DataFrame, read: DataFrame) -> DataFrame:
     listings = fetches.groupBy("listing_id").agg(
         F.min_by("entity", "fetch_id").alias("entity"),
         F.count_if(F.col("item_count").isNull()).alias("failed_fetches"),
@@ -101,6 +87,39 @@ def read_paged_listings(pages: DataFrame, output: Warehouse) -> DataFrame:
     )
 
 
+def listing_outcomes(pages: DataFrame) -> DataFrame:
+    """One row per listing: how far a walk from its first page gets, and whether that is its end."""
+    fetches = written(_fetches(with_envelope(pages)))
+    return _outcomes(fetches, _pages_read(fetches))
+
+
+def read_paged_listings(pages: DataFrame, output: Warehouse) -> DataFrame:
+    """Walk every listing to its end, through retries, and return its ``listing_outcomes``.
+
+    A page's answer is its first usable fetch. The items read go to one typed table per entity, each
+    row flagged with ``listing_complete``, so that a list with a lost page cannot pass for whole.
+    Bodies are parsed once, and meet only the few fetches that are unused or of an incomplete list.
+    """
+    envelopes = written(with_envelope(pages, item_fields(*ENTITIES)).drop("body"))
+    fetches = written(_fetches(envelopes))
+    read = written(_pages_read(fetches))
+    irregular = written(
+        fetches.where(F.col("item_count") > 0)
+        .join(read.select("fetch_id", "listing_complete"), "fetch_id", "left")
+        .where(~F.col("listing_complete").eqNullSafe(True))
+        .select("fetch_id", F.col("listing_complete").isNull().alias("unused"))
+    )
+
+    def deliver(entity: Entity) -> None:
+        usable = envelopes.where((F.col("entity") == entity.name) & F.col("items").isNotNull())
+        used = usable.join(irregular, "fetch_id", "left").where(~F.col("unused").eqNullSafe(True))
+        items = unnest(used.withColumn("listing_complete", F.col("unused").isNull()))
+        output.overwrite(listed_table(entity), with_parsed_times(items, entity))
+
+    in_parallel(output.spark, *(partial(deliver, entity) for entity in ENTITIES))
+    return _outcomes(fetches, read)
+
+
 def _reach_counts(
     chats: DataFrame, members: DataFrame, messages: DataFrame, reactions: DataFrame
 ) -> DataFrame:

@@ -10,11 +10,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tertulia.functions.numbers import ceil_div
+from tertulia.functions.numbers import ceil_div, floor_div
+from tertulia.functions.times import HOUR_MICROS
 from tertulia.model.entities import MESSAGES, REACTIONS
 from tertulia.model.service import MAX_PAGE_SIZE
 from tertulia.model.star import FACT_MESSAGES, FACT_REACTIONS
 from tertulia.operators.joins import lookup
+from tertulia.operators.ordered import cutoffs
 from tertulia.operators.paging import check_page_size, with_page
 from tertulia.operators.versions import final_versions
 from tertulia.plans.cleaning import accepted, with_clean_text, with_reason
@@ -81,6 +83,11 @@ def backfill_chat_pages(
     if not 1 <= first_page <= last_page:
         raise ValueError(f"pages {first_page} to {last_page} are no range")
     in_chat = messages.where(F.col("chat_id") == chat_id)
+    # Counts per hour tell how far back the pages reach, so the older messages are never sorted.
+    hours_back = -floor_div(F.unix_micros("created_at"), HOUR_MICROS)
+    (last_band,) = cutoffs(in_chat, [], hours_back, "id", last_page * page_size).first()
+    oldest = F.timestamp_micros(F.lit(-(last_band or 0) * HOUR_MICROS))
+    in_chat = in_chat.where(F.col("created_at") >= oldest)
     times = in_chat.select("id", "created_at").distinct()
     wanted = (
         with_page(times, [], [F.desc("created_at"), F.desc("id")], page_size)

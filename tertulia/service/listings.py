@@ -9,10 +9,14 @@ from tertulia.model import star as tables
 from tertulia.model.service import MAX_BOOKING_PAGE_SIZE, MAX_PAGE_SIZE
 from tertulia.model.table import Table
 from tertulia.operators.joins import lookup, union_all
-from tertulia.operators.ordered import first_per_group
+from tertulia.operators.ordered import cutoffs, first_per_group
 from tertulia.operators.paging import check_page_size, with_page
+from tertulia.runtime import written
 from tertulia.sources.star import Star
 
+# How finely the distance from a cursor is graded; a band is about 4% wider than the one before.
+_BANDS_PER_DOUBLING = 16
+
 
 @dataclass(frozen=True)
 class Listing:
@@ -103,8 +107,14 @@ def page_envelopes(star: Star, listing: Listing, page_size: int | None = None) -
 
 def recent_messages(star: Star, limit: int = 100) -> DataFrame:
     """Each chat's latest messages, numbered oldest first as a reader sees them."""
-    newest_first = [F.desc("created_at"), F.desc("message_id")]
-    latest = first_per_group(star.messages(), ["chat_id"], newest_first, limit)
+    newest_first = Window.partitionBy("chat_id").orderBy(F.desc("created_at"), F.desc("message_id"))
+    # Copies share a dense rank, so each task trims its chats before copies have to be dropped.
+    latest = (
+        star.scan(tables.FACT_MESSAGES)
+        .withColumn("position", F.dense_rank().over(newest_first))
+        .where(F.col("position") <= limit)
+        .dropDuplicates(["chat_id", "message_id"])
+    )
     item_no = F.max("position").over(Window.partitionBy("chat_id")) - F.col("position") + 1
     return latest.select(
         "message_id", "chat_id", item_no.alias("item_no"), "sender_id", "body", "created_at"
@@ -121,10 +131,22 @@ def chat_cursors(actions: DataFrame) -> DataFrame:
 
 
 def messages_after_cursor(star: Star, cursors: DataFrame, limit: int = 5000) -> DataFrame:
-    """The next messages by id after each chat's ``last_id``."""
+    """The next messages by id after each chat's ``last_id``.
+
+    Counts per band of ids first tell how far each chat's batch can reach, so of a long backlog only
+    the start is sorted.
+    """
+    distance = F.col("message_id").cast("decimal(20, 0)") - F.col("last_id")
+    band = F.floor(F.log2(distance) * _BANDS_PER_DOUBLING)
+
+    def after(marks: DataFrame) -> DataFrame:
+        listed = lookup(star.scan(tables.FACT_MESSAGES), written(marks), "chat_id", "inner")
+        return listed.where(F.col("message_id") > F.col("last_id"))
+
+    reach = cutoffs(after(cursors), ["chat_id", "last_id"], band, "message_id", limit)
     unseen = (
-        lookup(star.scan(tables.FACT_MESSAGES), cursors, "chat_id", "inner")
-        .where(F.col("message_id") > F.col("last_id"))
+        after(reach)
+        .where(band <= F.col("last_band"))
         .select("message_id", "chat_id", "last_id", "sender_id", "created_at")
         .distinct()
     )

@@ -7,39 +7,60 @@ from tertulia.functions.text import trimmed
 from tertulia.operators.joins import lookup
 from tertulia.operators.ordered import first_per_group
 from tertulia.operators.substring import substring_matches
-from tertulia.runtime import checkpoint
+from tertulia.runtime import written
 from tertulia.service.actions import requests_of
 
 
-def _answers(needles: DataFrame, users: DataFrame) -> DataFrame:
-    """Per needle, its number of matches and the two newest: the searcher may be one of them."""
-    recency = F.struct("created_at", "user_id").alias("match")
-    texts = users.select(recency, F.explode("names").alias("text"))
-    matches = checkpoint(substring_matches(texts, needles, "match"))
+def _answers(searches: DataFrame, users: DataFrame) -> DataFrame:
+    """Per needle, its number of matches and the ``newest`` two that some searcher may be shown.
+
+    Matches are never stored or shuffled. They are added up as they are found: in one group per
+    needle, and one more for each user who searched for a part of their own name.
+    """
+    own = searches.where("finds_self").groupBy("user_id").agg(F.collect_set("needle").alias("own"))
+    owners = users.join(own, "user_id", "left").select(
+        F.struct("created_at", "user_id", "own").alias("user"), "texts"
+    )
+    searcher = F.when(F.array_contains("user.own", F.col("needle")), F.col("user.user_id"))
+    recency = F.struct("user.created_at", "user.user_id")
+    groups = written(
+        substring_matches(owners, searches, "user")
+        .groupBy("needle", searcher.alias("searcher"))
+        .agg(F.count("*").alias("matches"), F.max(recency).alias("match"))
+    )
     newest = (
-        first_per_group(matches, ["needle"], [F.desc("match")], 2)
+        first_per_group(groups, ["needle"], [F.desc("match")], 2)
         .groupBy("needle")
         .agg(F.sort_array(F.collect_list("match"), asc=False)["user_id"].alias("newest"))
     )
-    return matches.groupBy("needle").agg(F.count("*").alias("matches")).join(newest, "needle")
+    return groups.groupBy("needle").agg(F.sum("matches").alias("matches")).join(newest, "needle")
 
 
 def search_users(actions: DataFrame, users: DataFrame) -> DataFrame:
     """Answer every search with the number of other users found and the newest of them.
 
     Each distinct query is answered once, for all who asked it. A searcher who matches their own
-    query is then taken out of that answer.
+    query is then taken out of that answer. A query that ``is_blank`` finds nobody.
     """
     needle = F.when(trimmed("query") != "", F.lower("query"))
-    searches = requests_of(actions, "search", props=("query",)).withColumn("needle", needle)
-    named = users.withColumn("names", F.array(F.lower("handle"), F.lower("display_name")))
-    answered = lookup(searches, _answers(searches, named), "needle")
+    requests = requests_of(actions, "search", props=("query",)).select(
+        "action_id", "user_id", "ts", "query", needle.alias("needle")
+    )
+    named = users.withColumn("texts", F.array(F.lower("handle"), F.lower("display_name")))
+    finds_self = F.exists("texts", lambda name: name.contains(F.col("needle"))).eqNullSafe(True)
+    searches = written(
+        lookup(requests, named.select("user_id", "texts"), "user_id")
+        .withColumn("finds_self", finds_self)
+        .drop("texts")
+    )
 
-    finds_self = F.exists("names", lambda name: name.contains(F.col("needle"))).eqNullSafe(True)
     others = F.filter("newest", lambda user_id: ~user_id.eqNullSafe(F.col("user_id")))
-    return lookup(answered, named.select("user_id", "names"), "user_id").select(
+    return lookup(searches, _answers(searches, named), "needle").select(
         "action_id",
+        "user_id",
+        "ts",
         "query",
-        (F.coalesce("matches", F.lit(0)) - finds_self.cast("int")).alias("results_count"),
+        F.col("needle").isNull().alias("is_blank"),
+        (F.zeroifnull("matches") - F.col("finds_self").cast("int")).alias("results_count"),
         F.get(others, 0).alias("first_user_id"),
     )

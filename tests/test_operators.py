@@ -4,7 +4,6 @@ from itertools import accumulate, groupby
 from random import Random
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tertulia.operators.forest import find_roots
@@ -12,6 +11,7 @@ from tertulia.operators.ids import Origin, with_new_id
 from tertulia.operators.intervals import covering_pairs, covering_weights
 from tertulia.operators.joins import lookup
 from tertulia.operators.ordered import (
+    cutoffs,
     first_per_group,
     with_position,
     with_previous,
@@ -78,6 +78,14 @@ def test_first_per_group(rows, limit):
     assert rows_of(first, "id", "position") == sorted(expected)
 
 
+def test_cutoffs_lie_soon_after_the_first_distinct_rows(rows):
+    copied = rows.unionByName(rows).unionByName(rows)
+    last_bands = dict(rows_of(cutoffs(copied, ["grp"], F.floor(F.col("id") / 10), "id", 100)))
+    for group in GROUPS:
+        kept = [row for row in group if row[1] // 10 <= last_bands[row[0]]]
+        assert min(len(group), 100) <= len(kept) < 140
+
+
 def test_a_very_long_list_has_each_page_once(spark):
     sizes = [(1, 25_003), (2, 2), (3, 1), (4, 0), (5, None)]
     pages = with_each_page(frame(spark, "list bigint, total_pages bigint", sizes), first_page=2)
@@ -134,8 +142,9 @@ def test_substring_matches_equal_trying_every_pair(spark):
         return "".join(random.choices("ab👍%", k=random.randint(0, longest)))
 
     texts, needles = [(n // 2, word(9)) for n in range(200)], [(word(6),) for _ in range(150)]
+    by_owner = frame(spark, "owner bigint, text string", texts).groupBy("owner")
     matches = substring_matches(
-        frame(spark, "owner bigint, text string", texts),
+        by_owner.agg(F.collect_list("text").alias("texts")),
         frame(spark, "needle string", [*needles, (None,)]),
         "owner",
     )
@@ -173,11 +182,17 @@ def test_interval_matches_equal_trying_every_pair(spark):
 def test_new_ids_are_distinct_repeatable_and_never_someone_elses(spark):
     causes = frame(spark, "cause bigint", [(-(2**63),), (-1,), (0,), (1,), (2**63 - 1,)])
 
-    def numbered(stored):
-        return with_new_id(causes, "id", Origin.REQUEST, "cause", stored=stored, witness="cause")
+    def numbered(*stored):
+        known = frame(spark, "cause bigint, id bigint", stored)
+        new = with_new_id(causes, "id", Origin.REQUEST, "cause", stored=known, witness=["cause"])
+        return dict(rows_of(new, "cause", "id"))
+
+    first = numbered((9, 1))
+    assert len(set(first.values())) == 5
+    assert numbered(*first.items()) == first
 
-    first = rows_of(numbered(frame(spark, "cause bigint, id bigint", [(9, 1)])))
-    assert len({new_id for _, new_id in first}) == 5
-    assert rows_of(numbered(frame(spark, "cause bigint, id bigint", first))) == first
-    with pytest.raises(SparkRuntimeException, match="already in use"):
-        numbered(frame(spark, "cause bigint, id bigint", [(9, first[0][1])])).collect()
+    second = numbered((9, first[0]))
+    strangers = (9, first[0]), (8, second[0])
+    third = numbered(*strangers)
+    assert len({first[0], second[0], third[0]}) == 3
+    assert third == first | {0: third[0]} == numbered(*strangers, *third.items())

@@ -1,11 +1,19 @@
 """The shape of the plans: what is read, what reaches the scan, and what is shuffled."""
 
 import re
+from datetime import timedelta
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tertulia.catalog import named_queries
-from tests.helpers import plan_of
+from tertulia.clock import SNAPSHOT_TIME
+from tertulia.model import service
+from tertulia.plans import reloads
+from tertulia.service import listings
+from tertulia.sources.snapshot import Snapshot
+from tests.helpers import frame, plan_of, rows_of, write_snapshot
 
 QUERIES = named_queries()
 
@@ -52,5 +60,63 @@ def test_number_of_shuffles(plan, name, shuffles):
     assert len(lines(plan(name), r"\(\d+\) Exchange")) == shuffles
 
 
-def test_a_chats_messages_are_trimmed_before_they_meet(plan):
-    assert ", 100, Partial" in plan("recent_messages")
+def test_a_chats_messages_are_trimmed_before_their_only_shuffle(plan):
+    text = plan("recent_messages")
+    assert ", 100, Partial" in text
+    assert len(lines(text, r"\(\d+\) Exchange")) == 1
+
+
+@pytest.fixture
+def plans_of_writes(spark, sample_folder, monkeypatch):
+    """The plans of everything that a query writes on its way."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments):
+            plans.append(plan_of(writer._df))
+            write(writer, *arguments)
+
+        return record
+
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return lambda name: QUERIES[name](spark, sample_folder) and plans
+
+
+def test_search_adds_up_its_matches_where_it_finds_them(plans_of_writes):
+    (matching,) = [plan for plan in plans_of_writes("search_users") if "arrays_zip" in plan]
+    shuffled_by = re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\w+", "", matching))
+    assert [keys.split(",")[0] for keys in shuffled_by] == ["user_id", "user", "needle"]
+    assert "partial_count(1), partial_max(" in matching
+
+
+def test_listing_bodies_are_parsed_once_and_never_shuffled(plans_of_writes):
+    (parsing,) = [plan for plan in plans_of_writes("read_paged_listings") if "api_pages" in plan]
+    assert "Exchange" not in parsing
+
+
+@pytest.fixture(scope="module")
+def long_chat(spark, tmp_path_factory):
+    """One made-up chat of 20,000 messages, each copied twice."""
+    times = {n: SNAPSHOT_TIME + timedelta(minutes=n) for n in range(1, 20_001)}
+    sent = [(n, 1, 2, "hola", time, None, None) for n, time in times.items()]
+    folder = write_snapshot(tmp_path_factory.mktemp("long-chat"), {service.MESSAGES: sent * 2})
+    return Snapshot(spark, folder)
+
+
+def test_only_the_start_of_a_backlog_is_sorted(spark, long_chat):
+    cursors = frame(spark, "chat_id bigint, last_id bigint", [(1, 100)])
+    with mock.patch.object(listings, "first_per_group", wraps=listings.first_per_group) as sort:
+        batch = listings.messages_after_cursor(long_chat.star(), cursors, limit=1500)
+    assert rows_of(batch, "message_id", "item_no") == [(100 + n, n) for n in range(1, 1501)]
+    assert sort.call_args.args[0].count() < 1700
+
+
+def test_a_backfill_sorts_only_the_newest_messages(long_chat, warehouse):
+    source = long_chat.read(service.MESSAGES), long_chat.read(service.REACTIONS)
+    with mock.patch.object(reloads, "with_page", wraps=reloads.with_page) as sort:
+        loaded = reloads.backfill_chat_pages(
+            *source, warehouse, chat_id=1, first_page=2, last_page=4, page_size=50
+        )
+    assert rows_of(loaded, "message_id") == [(n,) for n in range(19_801, 19_951)]
+    assert sort.call_args.args[0].count() < 300
