@@ -20,8 +20,8 @@ def test_the_shared_folder_is_the_one_that_the_cluster_names():
 def test_a_cluster_never_falls_back_on_this_machine(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session(master))
-    with pytest.raises(RuntimeError, match="embedded"):
-        Database.configured(session(master))
+    with pytest.raises(RuntimeError, match="embedded"), Database.embedded(session(master)):
+        pass
 
 
 def test_a_local_session_gets_a_folder_of_its_own():
