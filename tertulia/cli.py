@@ -21,6 +21,9 @@ def _options() -> dict[str, dict]:
         "statement": {"help": "SQL over dim_users, fact_messages and the other tables"},
         "snapshot": {"help": "folder with the service's tables and feeds"},
         "source": {"help": "snapshot folder, or JDBC URL of the service's database"},
+        "origin": {"help": "warehouse folder, or JDBC URL of the service's database"},
+        "plan": {"help": "Parquet table with the chat_id and page of each page to fetch"},
+        "cutoff": {"type": parse_utc, "help": "ISO 8601 time from which changes are asked for"},
         "warehouse": {"help": "folder of the warehouse"},
         "reports": {"help": "folder for the reports"},
         "api": {"help": "base URL of the service"},

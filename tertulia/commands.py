@@ -17,15 +17,18 @@ from tertulia.model.service import (
     REACTIONS,
     USER_ACTIONS,
 )
-from tertulia.model.star import FACT_BOOKINGS, FACT_MESSAGES
+from tertulia.model.star import FACT_MESSAGES
 from tertulia.monitoring import ingest, panels, signals
 from tertulia.monitoring.series import Grid
-from tertulia.plans import database_sync, full, incremental, plain, reloads
+from tertulia.plans import database_sync, full, incremental, listings, plain, reloads, targeted
+from tertulia.plans.reconcile import reconcile as reconcile_star
 from tertulia.reports.dashboards import refresh_dashboards
 from tertulia.reports.scope import Scope
+from tertulia.runtime import written
 from tertulia.service import accounts, chats, deletes, messages, reactions
 from tertulia.sources import rest
 from tertulia.sources.database import Database
+from tertulia.sources.recorded import RecordedService
 from tertulia.sources.snapshot import Snapshot
 from tertulia.sources.star import Star
 from tertulia.sources.warehouse import Warehouse
@@ -42,6 +45,7 @@ SIGNALS = {
     for signal in (
         signals.counter_rates,
         signals.request_rates,
+        signals.service_traffic,
         signals.server_error_rate,
         signals.chat_error_percent,
         signals.latency_quantiles,
@@ -71,6 +75,13 @@ def _id_table(spark: SparkSession, name: str, ids: list[int] | None) -> DataFram
     return spark.range(1).select(F.explode(F.lit(ids)).alias(name)) if ids else None
 
 
+def _next_fetch_id(snapshot: Snapshot) -> int:
+    if not snapshot.has(API_PAGES):
+        return 1
+    last_id = F.greatest(F.max("fetch_id"), F.max("listing_id"), F.lit(0))
+    return snapshot.read(API_PAGES).agg(last_id).first()[0] + 1
+
+
 def queries(spark: SparkSession) -> DataFrame:
     """List the named queries."""
     described = [(name, inspect.getdoc(function)) for name, function in named_queries().items()]
@@ -95,13 +106,31 @@ def extract(
     page_size: int = MAX_PAGE_SIZE,
     connections: int = rest.Api.connections,
 ) -> DataFrame:
-    """Fetch all of the service's lists and add the pages to a snapshot."""
+    """Add all of the service's lists to a snapshot, and show those that stayed incomplete."""
     target = Snapshot(spark, snapshot)
-    earlier = target.read(API_PAGES) if target.has(API_PAGES) else API_PAGES.empty(spark)
-    (last_id,) = earlier.agg(F.greatest(F.max("fetch_id"), F.max("listing_id"), F.lit(0))).first()
-    pages = rest.extract(spark, rest.Api(api, page_size, connections), last_id + 1)
-    target.append(API_PAGES, pages)
-    return pages.groupBy("entity", "status").count()
+    pages = rest.extract(spark, rest.Api(api, page_size, connections), _next_fetch_id(target))
+    target.append(API_PAGES, pages, "entity")
+    return listings.listing_outcomes(pages).where(~F.col("complete"))
+
+
+def load_pages(
+    spark: SparkSession,
+    api: str,
+    plan: str,
+    snapshot: str,
+    warehouse: str,
+    run_time: datetime,
+    cutoff: datetime | None = None,
+    page_size: int = MAX_PAGE_SIZE,
+    connections: int = rest.Api.connections,
+) -> DataFrame:
+    """Fetch only the planned message pages, add them to a snapshot, and merge their messages."""
+    archive, wanted = Snapshot(spark, snapshot), spark.read.parquet(plan)
+    service = rest.LiveService(rest.Api(api, connections=connections), _next_fetch_id(archive))
+    pages = written(service.message_pages(wanted, page_size, cutoff))
+    archive.append(API_PAGES, pages)
+    source, target = RecordedService(pages), Warehouse(spark, warehouse)
+    return targeted.load_planned_pages(source, wanted, target, run_time)
 
 
 def full_load(spark: SparkSession, snapshot: str, warehouse: str, run_time: datetime) -> DataFrame:
@@ -177,7 +206,7 @@ def book(
     """Open bookings for the warehouse's unbooked messages that a rule picks."""
     target = Warehouse(spark, warehouse)
     requests = BOOKING_RULES[rule](target.read(FACT_MESSAGES), run_time)
-    return open_bookings(requests, target.read(FACT_BOOKINGS), target, run_time, confirm=confirm)
+    return open_bookings(requests, target, run_time, confirm=confirm)
 
 
 def dashboards(
@@ -196,9 +225,17 @@ def dashboards(
     return refresh_dashboards(star, Warehouse(spark, reports), run_time.date())
 
 
-def sync_database(spark: SparkSession, warehouse: str, url: str) -> DataFrame:
-    """Upsert the warehouse's star schema into the reporting database."""
-    return database_sync.sync_database(_stored_star(spark, warehouse), Database(spark, url))
+def reconcile(spark: SparkSession, snapshot: str, warehouse: str, reports: str) -> DataFrame:
+    """Compare the warehouse with the snapshot's pages, and list the keys that don't match."""
+    pages = Snapshot(spark, snapshot).read(API_PAGES)
+    return reconcile_star(pages, _stored_star(spark, warehouse), Warehouse(spark, reports))
+
+
+def sync_database(spark: SparkSession, origin: str, url: str) -> DataFrame:
+    """Upsert what has changed, in a warehouse or the service's database, into the reporting one."""
+    if origin.startswith("jdbc:"):
+        return database_sync.sync_from_service(Database(spark, origin), Database(spark, url))
+    return database_sync.sync_database(_stored_star(spark, origin), Database(spark, url))
 
 
 def ingest_metrics(spark: SparkSession, snapshot: str, warehouse: str, run_time: datetime) -> None:
@@ -227,6 +264,7 @@ COMMANDS = (
     query,
     sql,
     extract,
+    load_pages,
     full_load,
     incremental_load,
     basic_load,
@@ -235,6 +273,7 @@ COMMANDS = (
     apply_requests,
     book,
     dashboards,
+    reconcile,
     sync_database,
     ingest_metrics,
     monitor,

@@ -1,5 +1,7 @@
 """What the load and audit queries return, stated in DuckDB's SQL."""
 
+from collections.abc import Callable
+
 from tertulia.model.expected_sql import (
     DAY_AND_HOUR,
     LOAD_TIME,
@@ -150,7 +152,7 @@ _ITEM_KEY = """CASE entity
     WHEN 'reactions' THEN concat_ws(' ', message_id, user_id, emoji)
     ELSE id::VARCHAR END"""
 
-FULL_LOAD = f"""{VALID_ITEMS},
+_PARENTS = f"""{VALID_ITEMS},
 u AS (FROM valid WHERE entity = 'users'),
 c AS (FROM valid WHERE entity = 'chats'),
 of_users AS (FROM valid WHERE user_id IN (SELECT id FROM u)),
@@ -161,7 +163,34 @@ m AS (
 b AS (
     FROM of_users WHERE entity = 'bookings' AND chat_id IN (SELECT id FROM c)
         AND (message_id IS NULL OR message_id IN (SELECT id FROM m))
-),
+)"""
+
+REJECTED_ITEMS = f"""{_PARENTS},
+checked AS (
+    SELECT *, CASE
+        WHEN missing IS NOT NULL THEN NULL
+        WHEN entity IN ('members', 'messages', 'bookings') AND chat_id NOT IN (SELECT id FROM c)
+            THEN ('chat_id', chat_id)
+        WHEN entity = 'messages' AND sender_id IS NOT NULL AND sender_id NOT IN (SELECT id FROM u)
+            THEN ('sender_id', sender_id)
+        WHEN entity = 'reactions' AND message_id NOT IN (SELECT id FROM m)
+            THEN ('message_id', message_id)
+        WHEN entity IN ('members', 'reactions', 'bookings') AND user_id NOT IN (SELECT id FROM u)
+            THEN ('user_id', user_id)
+        WHEN entity = 'bookings' AND message_id IS NOT NULL AND message_id NOT IN (SELECT id FROM m)
+            THEN ('message_id', message_id)
+        WHEN entity = 'booking_events' AND booking_id NOT IN (SELECT id FROM b)
+            THEN ('booking_id', booking_id)
+    END AS broken
+    FROM judged SEMI JOIN entities USING (entity)
+)
+SELECT fetch_id, item_no::INT AS item_no, entity,
+    if(missing IS NULL, 'orphan', 'invalid') AS outcome, coalesce(missing, broken[1]) AS reason,
+    broken[2] AS missing_parent
+FROM checked WHERE reason IS NOT NULL
+"""
+
+FULL_LOAD = f"""{_PARENTS},
 loaded AS (
     FROM u UNION ALL FROM c UNION ALL FROM m UNION ALL FROM b
     UNION ALL FROM of_users WHERE entity = 'members' AND chat_id IN (SELECT id FROM c)
@@ -252,16 +281,77 @@ SELECT 'fact_messages', (SELECT count(*) FROM messages SEMI JOIN dim_chats USING
 FROM fact_messages SEMI JOIN dim_chats USING (chat_id)
 """
 
-SYNC_WAREHOUSE_DATABASE = f"""{TABLES}
-SELECT table_name, size AS submitted, size AS stored FROM (
-    SELECT 'dim_users' AS table_name, count(*) AS size FROM dim_users
-    UNION ALL SELECT 'dim_chats', count(*) FROM dim_chats
-    UNION ALL SELECT 'bridge_chat_members', count(*) FROM memberships
-    UNION ALL SELECT 'fact_messages', count(*) FROM fact_messages
-    UNION ALL SELECT 'fact_reactions', count(*) FROM fact_reactions
-    UNION ALL SELECT 'fact_bookings', count(*) FROM all_bookings
-    UNION ALL SELECT 'fact_booking_events', count(*) FROM all_events
+
+def _reconciled(entity: str, table: str, key: str, columns: str) -> str:
+    def extracted(name: str) -> str:
+        if name in ("handle", "display_name", "emoji"):
+            return trimmed(name)
+        return parsed(name) if name.endswith(("_at", "_date")) else name
+
+    def stored(name: str) -> str:
+        return f"{name} AT TIME ZONE 'UTC'" if name.endswith(("_at", "_date")) else name
+
+    def as_row(value_of: Callable[[str], str], names: str) -> str:
+        return f"row({', '.join(map(value_of, names.split()))})"
+
+    has_key = " AND ".join(
+        f"{extracted(name)} <> ''" if name == "emoji" else f"{name} <> 0" for name in key.split()
+    )
+    return f"""
+    SELECT '{entity}' AS entity, count(*) FILTER (held IS NULL) AS only_source,
+        count(*) FILTER (item IS NULL) AS only_stored,
+        count(held) FILTER (item IS NOT NULL AND item IS DISTINCT FROM held) AS differing,
+        count(*) FILTER (item IS NOT DISTINCT FROM held) AS matching
+    FROM (
+        SELECT DISTINCT ON (key) {as_row(extracted, key)} AS key,
+            {as_row(extracted, columns)} AS item
+        FROM items WHERE entity = '{entity}' AND {has_key} ORDER BY key, fetch_id DESC, item_no DESC
+    ) FULL JOIN (
+        SELECT DISTINCT {as_row(stored, key)} AS key, {as_row(stored, columns)} AS held FROM {table}
+    ) USING (key)"""
+
+
+RECONCILE_WAREHOUSE = TABLES + " UNION ALL ".join(
+    _reconciled(*entity)
+    for entity in (
+        ("users", "app_users", "id", "handle display_name created_at"),
+        ("chats", "chats", "id", "type title created_at"),
+        ("members", "chat_members", "chat_id user_id", "role joined_at"),
+        ("messages", "messages", "id", "chat_id sender_id body created_at edited_at reply_to_id"),
+        ("reactions", "reactions", "message_id user_id emoji", "created_at"),
+        (
+            "bookings",
+            "bookings",
+            "id",
+            "chat_id user_id message_id booking_type booking_date status created_at",
+        ),
+        ("booking_events", "booking_events", "id", "booking_id event_type created_at"),
+    )
+)
+
+LOAD_PLANNED_PAGES = f"""{VALID_ITEMS},
+planned AS (
+    SELECT chat_id, unnest(range(1, (count(*) + 49) // 50 + 1))::INT AS page
+    FROM fact_messages SEMI JOIN dim_chats USING (chat_id)
+    WHERE greatest(created_at, edited_at) >= '2024-01-21' GROUP BY chat_id
+),
+tries AS (
+    SELECT *, row_number() OVER (PARTITION BY chat_id, page ORDER BY fetch_id) AS attempt
+    FROM envelopes WHERE entity = 'messages' QUALIFY attempt <= 5
+),
+answers AS (
+    SELECT DISTINCT ON (chat_id, page) * FROM tries WHERE elements IS NOT NULL
+    ORDER BY chat_id, page, fetch_id
 )
+SELECT chat_id, page, coalesce(
+        attempt, (SELECT count(*) FROM tries WHERE chat_id = p.chat_id AND page = p.page)
+    )::INT AS attempts,
+    fetch_id, coalesce(len(elements), 0) AS item_count,
+    (SELECT count(*) FROM valid WHERE fetch_id = answers.fetch_id) AS submitted,
+    count(fetch_id) OVER chat = count(*) OVER chat
+        AND coalesce(max((content ->> 'total_pages')::BIGINT) OVER chat, 0) <= count(*) OVER chat
+        AS chat_complete
+FROM planned p LEFT JOIN answers USING (chat_id, page) WINDOW chat AS (PARTITION BY chat_id)
 """
 
 PLAN_MESSAGE_PAGES = f"""{TABLES},

@@ -11,6 +11,7 @@ from tertulia.model.entities import (
     BOOKING_EVENTS,
     BOOKINGS,
     CHATS,
+    ENTITY_OF_TABLE,
     MEMBERS,
     MESSAGES,
     REACTIONS,
@@ -25,7 +26,7 @@ from tertulia.plans.integrity import with_links
 from tertulia.plans.watermarks import WATERMARKS
 from tertulia.runtime import checkpoint, in_parallel
 from tertulia.sources.pages import fetch_day, is_item, items_and_failures
-from tertulia.sources.star import with_message_chat
+from tertulia.sources.star import Scan, with_message_chat
 from tertulia.sources.warehouse import Warehouse
 
 FAILED_FETCHES = Table(
@@ -62,9 +63,9 @@ FULL_LOAD_SUMMARY = Table(
 _WAVES = ((USERS, CHATS), (MEMBERS, MESSAGES), (REACTIONS, BOOKINGS), (BOOKING_EVENTS,))
 
 
-def _judged_with_parents(pages: DataFrame, entity: Entity, warehouse: Warehouse) -> DataFrame:
+def _judged_with_parents(pages: DataFrame, entity: Entity, read_parent: Scan) -> DataFrame:
     fetched = with_reason(items_and_failures(pages, entity), entity)
-    items = with_links(fetched, entity.table, warehouse.read)
+    items = with_links(fetched, entity.table, read_parent)
     first_broken = F.get(F.filter("links", lambda link: link["broken"]), 0)
     unknown = F.concat(F.lit("unknown_"), first_broken["column"])
     return items.withColumns(
@@ -74,7 +75,7 @@ def _judged_with_parents(pages: DataFrame, entity: Entity, warehouse: Warehouse)
 
 def _load(pages: DataFrame, warehouse: Warehouse, entity: Entity, run_time: datetime) -> DataFrame:
     """Merge an entity whose parents are loaded; return its judged items and failed fetches."""
-    judged = checkpoint(_judged_with_parents(pages, entity, warehouse))
+    judged = checkpoint(_judged_with_parents(pages, entity, warehouse.read))
     items = accepted(judged)
     if entity is REACTIONS:
         items = with_message_chat(items, warehouse.read(FACT_MESSAGES))
@@ -126,3 +127,20 @@ def full_load(pages: DataFrame, warehouse: Warehouse, run_time: datetime) -> Dat
         lambda: warehouse.overwrite(FULL_LOAD_SUMMARY, _summary(warehouse, judged)),
     )
     return warehouse.read(FULL_LOAD_SUMMARY)
+
+
+def screen_items(pages: DataFrame, output: Warehouse) -> None:
+    """Set aside in ``output`` what a full load into an empty warehouse would, and load nothing."""
+    judged: dict[Entity, DataFrame] = {}
+
+    def accepted_keys(table: Table) -> DataFrame:
+        entity = ENTITY_OF_TABLE[table]
+        return accepted(judged[entity]).select(*entity.source.key).toDF(*table.key).distinct()
+
+    def judge(entity: Entity) -> DataFrame:
+        return checkpoint(_judged_with_parents(pages, entity, accepted_keys).where(is_item()))
+
+    for wave in _WAVES:
+        verdicts = in_parallel(output.spark, *(partial(judge, entity) for entity in wave))
+        judged.update(zip(wave, verdicts, strict=True))
+    set_aside(output, judged)

@@ -4,6 +4,8 @@ Each runs its job against a new warehouse in the cluster's shared folder and ret
 table or the job's summary.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,19 +25,21 @@ from tertulia.model.star import FACT_MESSAGES, FACT_REACTIONS
 from tertulia.operators.ordered import most_frequent
 from tertulia.plans import (
     audits,
-    database_sync,
+    cleaning,
     entity_load,
     full,
     incremental,
     integrity,
     listings,
     plain,
+    reconcile,
     reloads,
+    targeted,
 )
 from tertulia.plans.incremental import INCREMENTAL_ENTITIES
 from tertulia.plans.watermarks import FROM_WATERMARKS, WATERMARKS, snapshot_watermarks
 from tertulia.runtime import persisted
-from tertulia.sources.database import Database
+from tertulia.sources.recorded import RecordedService
 from tertulia.sources.snapshot import Snapshot
 from tertulia.sources.star import with_message_chat
 from tertulia.sources.warehouse import Warehouse
@@ -151,9 +155,30 @@ def basic_load(spark: SparkSession, folder: str) -> DataFrame:
     return plain.basic_load(Snapshot(spark, folder).star(), Warehouse.scratch(spark))
 
 
-def sync_warehouse_database(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the star schema into the reporting database and count what it then holds."""
-    return database_sync.sync_database(Snapshot(spark, folder).star(), Database.configured(spark))
+def rejected_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The items that a full load sets aside, each with the field at fault."""
+    warehouse = Warehouse.scratch(spark)
+    full.screen_items(Snapshot(spark, folder).read(API_PAGES), warehouse)
+    return cleaning.rejections(warehouse)
+
+
+def reconcile_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the keys that only the pages have, only the tables have, or both have differently."""
+    snapshot = Snapshot(spark, folder)
+    return reconcile.reconcile(snapshot.read(API_PAGES), snapshot.star(), Warehouse.scratch(spark))
+
+
+def load_planned_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch and merge just the pages, of 50, with the messages of the last ten days."""
+    snapshot, cutoff, page_size = Snapshot(spark, folder), SNAPSHOT_TIME - timedelta(days=10), 50
+    return targeted.load_planned_pages(
+        RecordedService(snapshot.read(API_PAGES)),
+        incremental.plan_message_pages(snapshot.star(), cutoff, page_size),
+        snapshot.scratch_warehouse(FACT_MESSAGES),
+        LOAD_TIME,
+        page_size=page_size,
+        cutoff=cutoff,
+    )
 
 
 def plan_message_pages(spark: SparkSession, folder: str) -> DataFrame:

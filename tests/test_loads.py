@@ -16,9 +16,9 @@ from tertulia.model.star import (
     STAR_TABLES,
 )
 from tertulia.plans.audits import FLAGGED_ITEMS, validation_report
-from tertulia.plans.cleaning import REJECTED_ITEMS
+from tertulia.plans.cleaning import REJECTED_ITEMS, rejections
 from tertulia.plans.entity_load import load_entity
-from tertulia.plans.full import FAILED_FETCHES, full_load
+from tertulia.plans.full import FAILED_FETCHES, full_load, screen_items
 from tertulia.plans.incremental import incremental_load
 from tertulia.plans.integrity import BROKEN_ROWS, check_foreign_keys
 from tertulia.plans.listings import (
@@ -28,9 +28,12 @@ from tertulia.plans.listings import (
     read_paged_listings,
 )
 from tertulia.plans.plain import REFUSED_LISTINGS, basic_load, replace_messages_strict
+from tertulia.plans.reconcile import MISMATCHES, reconcile
 from tertulia.plans.reloads import backfill_chat_pages, reload_chats
 from tertulia.plans.watermarks import WATERMARKS, resolve_cutoffs
 from tertulia.sources.snapshot import Snapshot
+from tertulia.sources.star import Star
+from tertulia.sources.warehouse import Warehouse
 from tests.helpers import at, frame, page, rows_of, stopping_before, write_snapshot
 
 JAN_1, FEB_1, FEB_2 = "2024-01-01", "2024-02-01", "2024-02-02"
@@ -126,6 +129,24 @@ def test_watermarks_move_only_after_the_data_and_never_back(spark, pages, wareho
     ]
 
 
+def test_a_later_run_skips_loaded_pages_and_never_undoes_a_correction(spark, warehouse):
+    def load(since, *rows):
+        summary = incremental_load(frame(spark, API_PAGES, rows), warehouse, LOAD_TIME, since)
+        bodies = dict(rows_of(warehouse.read(FACT_MESSAGES), "message_id", "body"))
+        return dict(rows_of(summary, "entity", "submitted"))["messages"], bodies
+
+    stale = page(2, "messages", [message(1, body="stale", created_at="2030-01-01")])
+    corrected = page(3, "messages", [message(1, body="corrected")])
+    late = page(1, "messages", [message(2, created_at="2024-02-05")])
+    assert load("watermark:auto", stale, corrected) == (2, {1: "corrected"})
+    assert load("watermark:auto", stale, corrected) == (0, {1: "corrected"})
+    assert load("watermark:auto", stale, corrected, late) == (2, {1: "corrected", 2: "hola"})
+
+    damaged = frame(spark, service.MESSAGES, [stored_message(1, body="damaged")])
+    warehouse.upsert(FACT_MESSAGES, MESSAGES.to_star(damaged))
+    assert load(JAN_1, stale, corrected) == (2, {1: "corrected", 2: "hola"})
+
+
 @pytest.mark.parametrize(
     ("since", "cutoff"),
     [
@@ -199,6 +220,13 @@ def test_items_of_a_list_with_a_lost_page_are_flagged(spark, warehouse):
     ]
 
 
+def test_a_body_that_goes_on_after_its_object_is_a_failed_fetch(spark, warehouse):
+    # This body is corrupted on purpose.
+    broken = page(1, "users", None, body='{"items":[{"id":5}]},"total_pages":3')
+    listings = read_paged_listings(frame(spark, API_PAGES, [broken]), warehouse)
+    assert rows_of(listings) == [(1, "users", 0, 0, False, 1)]
+
+
 def test_reached_messages_carry_the_chat_that_listed_them(pages, warehouse):
     read_child_listings(pages, warehouse)
     reached = warehouse.read(reached_table(MESSAGES))
@@ -211,3 +239,32 @@ def test_validation_lists_what_it_flags(pages, warehouse):
         (1, 2, "users", "rejected", "id"),
         (2, 1, "chats", "warned", "type"),
     ]
+
+
+def test_screening_sets_aside_what_a_full_load_would_and_loads_nothing(pages, warehouse):
+    screen_items(pages, warehouse)
+    assert rows_of(rejections(warehouse)) == [
+        (1, 2, "users", "invalid", "id", None),
+        (3, 2, "members", "orphan", "user_id", 9),
+        (5, 2, "messages", "orphan", "chat_id", 9),
+        (6, 2, "reactions", "orphan", "message_id", 11),
+    ]
+    assert not any(map(warehouse.exists, STAR_TABLES))
+
+
+def test_reconciling_lists_each_key_that_does_not_match(spark, warehouse, tmp_path):
+    store_messages(warehouse, *map(stored_message, (1, 2, 3)))
+    same = {"body": "old", "created_at": "2024-01-01T02:00:00+02:00"}
+    items = [message(1), message(1, **same), message(2, sender_id=None, **same), message(4)]
+    pages = frame(spark, API_PAGES, [page(1, "messages", [*items, message(0)])])
+    stored = Star(Warehouse(spark, warehouse.location, read_only=True).read)
+    output = Warehouse(spark, str(tmp_path / "findings"))
+
+    counts = rows_of(reconcile(pages, stored, output))
+    assert len(counts) == 7
+    assert [row for row in counts if any(row[1:])] == [("messages", 1, 1, 1, 1)]
+    assert rows_of(output.read(MISMATCHES).drop("entity")) == [
+        ('{"message_id":2}', "differing", ["sender_id"]),
+        ('{"message_id":3}', "only_stored", None),
+        ('{"message_id":4}', "only_source", None),
+    ]
