@@ -5,6 +5,9 @@ from tertulia.model.expected_sql import SNAPSHOT_TIME, TABLES, parsed
 _USER_DATABASE = "NOT regexp_matches(coalesce(labels['datname'], ''), '^(template|postgres$)')"
 _CHAT_ROUTE = "labels['handler'] LIKE '/chats%'"
 SERVER_ERROR = "labels['status'] LIKE '5__'"
+_ROUTE = "coalesce(labels['endpoint'], labels['handler'])"
+_STATUS = "coalesce(labels['status_code'], labels['status'])"
+_ANY_CHAT_ROUTE = f"{_ROUTE} LIKE '/chats%'"
 
 
 def _text_of(labels: str, keep: str = "true") -> str:
@@ -78,6 +81,17 @@ SELECT t, coalesce(labels['method'], '') AS method, coalesce(labels['handler'],
 FROM rates WHERE metric = 'http_requests_total' GROUP BY ALL
 """
 
+SERVICE_TRAFFIC = f"""{SERIES.replace("isfinite(value)", "isfinite(value) AND job = 'api'")},
+requests AS (FROM rates WHERE metric = 'http_requests_total')
+SELECT 'requests' AS panel, '' AS method, '' AS route, t, sum(rate) AS rate FROM requests GROUP BY t
+UNION ALL
+SELECT 'errors', '', '', t, sum(rate) FROM requests
+WHERE {_STATUS} LIKE '5__' GROUP BY t
+UNION ALL
+SELECT 'routes', coalesce(labels['method'], ''), coalesce({_ROUTE}, ''), t, sum(rate)
+FROM requests GROUP BY ALL
+"""
+
 CHAT_ERROR_PERCENT = f"""{SERIES}
 SELECT t, sum(rate) AS total_rate, coalesce(sum(rate) FILTER ({SERVER_ERROR}), 0) AS error_rate,
     100 * error_rate / nullif(total_rate, 0) AS error_pct
@@ -195,10 +209,10 @@ _REPORTS = ("rates", "metabase_queries_total", _OWN_LINE)
 RATE_PANELS = f"{SERIES}, bursts AS ({_rates(60)})" + " UNION ALL ".join(
     [
         _panel("requests", *_REQUESTS),
-        _panel("requests_by_status", *_REQUESTS, "labels['status']"),
-        _panel("server_errors", *_REQUESTS, where=SERVER_ERROR),
-        _panel("chat_requests", *_REQUESTS, where=_CHAT_ROUTE),
-        _panel("chat_requests_by_route", *_REQUESTS, "labels['handler']", _CHAT_ROUTE),
+        _panel("requests_by_status", *_REQUESTS, _STATUS),
+        _panel("server_errors", *_REQUESTS, where=f"{_STATUS} LIKE '5__'"),
+        _panel("chat_requests", *_REQUESTS, where=_ANY_CHAT_ROUTE),
+        _panel("chat_requests_by_route", *_REQUESTS, _ROUTE, _ANY_CHAT_ROUTE),
         _panel("socket_connections_by_status", *_SOCKETS, "labels['status']"),
         _panel("socket_deliveries", *_DELIVERIES),
         _panel("socket_deliveries_by_chat", *_DELIVERIES, "labels['chat_id']"),

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tertulia.functions.logic import first_case
@@ -46,6 +46,11 @@ STORED_SAMPLES = Table(
 )
 
 
+def is_of_service(service: str) -> Column:
+    """The samples of the targets that are labelled as ``service``, whether stored yet or not."""
+    return F.col("job").isin([job for job, (name, *_) in TARGETS.items() if name == service])
+
+
 def _greatest_per_time(samples: DataFrame) -> DataFrame:
     targets = {
         name: first_case((F.col("job") == job, values[i]) for job, values in TARGETS.items())

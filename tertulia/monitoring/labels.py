@@ -1,6 +1,6 @@
 """Selecting and naming series by their ``labels`` map, in which a null value is no label."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from tertulia.functions.logic import any_of
 from tertulia.functions.text import entries_text, sorted_entries
 
+# Exporters disagree on what they call these labels. The first that a series has counts.
+ROUTE_LABELS = ("endpoint", "handler")
+STATUS_LABELS = ("status_code", "status")
+
+LabelName = str | Sequence[str]
+
 
 def is_metric(*names: str) -> Column:
     return F.col("metric").isin(*names)
@@ -24,12 +30,13 @@ def any_series(selectors: Iterable[tuple[str, Column | None]]) -> Column:
     return is_metric(*metrics) & any_of(matches)
 
 
-def label(name: str) -> Column:
-    """The value of a label; empty if the series doesn't have it."""
-    return F.coalesce(F.col("labels")[name], F.lit(""))
+def label(name: LabelName) -> Column:
+    """The value of a label, under its name or the first of several; empty if there is none."""
+    names = [name] if isinstance(name, str) else name
+    return F.coalesce(*(F.col("labels")[each] for each in names), F.lit(""))
 
 
-def label_matches(name: str, pattern: str) -> Column:
+def label_matches(name: LabelName, pattern: str) -> Column:
     """Whether the regular expression ``pattern`` matches the whole value of a label."""
     return label(name).rlike(rf"(?s)\A(?:{pattern})\z")
 
@@ -44,9 +51,9 @@ def is_user_database() -> Column:
     return ~label_matches("datname", "template.*|postgres")
 
 
-def is_server_error(status_label: str = "status") -> Column:
+def is_server_error(status_label: LabelName = "status") -> Column:
     return label_matches(status_label, "5..")
 
 
-def is_chat_route(route_label: str = "handler") -> Column:
+def is_chat_route(route_label: LabelName = "handler") -> Column:
     return label(route_label).startswith("/chats")

@@ -7,11 +7,21 @@ panels show it. The result has one row per ``panel``, line (``legend``) and time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tertulia.monitoring.labels import any_series, is_chat_route, is_server_error, label, label_text
+from tertulia.monitoring.labels import (
+    ROUTE_LABELS,
+    STATUS_LABELS,
+    LabelName,
+    any_series,
+    is_chat_route,
+    is_server_error,
+    label,
+    label_text,
+)
 from tertulia.monitoring.series import (
     EVERY_MINUTE,
     Grid,
@@ -30,7 +40,7 @@ class Panel:
 
     name: str
     metric: str
-    by: Sequence[str] | None = None
+    by: Sequence[LabelName] | None = None
     where: Callable[[], Column] | None = None
 
     def selector(self) -> tuple[str, Column | None]:
@@ -42,12 +52,15 @@ class Panel:
         return F.concat_ws(" ", *map(label, self.by)) if self.by else F.lit("")
 
 
+_is_error = partial(is_server_error, STATUS_LABELS)
+_is_chat = partial(is_chat_route, ROUTE_LABELS)
+
 RATE_PANELS = (
     Panel("requests", REQUESTS, by=()),
-    Panel("requests_by_status", REQUESTS, by=("status",)),
-    Panel("server_errors", REQUESTS, by=(), where=is_server_error),
-    Panel("chat_requests", REQUESTS, by=(), where=is_chat_route),
-    Panel("chat_requests_by_route", REQUESTS, by=("handler",), where=is_chat_route),
+    Panel("requests_by_status", REQUESTS, by=(STATUS_LABELS,)),
+    Panel("server_errors", REQUESTS, by=(), where=_is_error),
+    Panel("chat_requests", REQUESTS, by=(), where=_is_chat),
+    Panel("chat_requests_by_route", REQUESTS, by=(ROUTE_LABELS,), where=_is_chat),
     Panel("socket_connections_by_status", "websocket_connections_total", by=("status",)),
     Panel("socket_deliveries", "websocket_messages_sent_total", by=()),
     Panel("socket_deliveries_by_chat", "websocket_messages_sent_total", by=("chat_id",)),
@@ -76,7 +89,7 @@ GAUGE_PANELS = (
 
 LATENCY_PANELS = (
     Panel("request_latency", REQUEST_DURATIONS, by=()),
-    Panel("chat_request_latency", REQUEST_DURATIONS, by=(), where=is_chat_route),
+    Panel("chat_request_latency", REQUEST_DURATIONS, by=(), where=_is_chat),
     Panel("report_latency", "metabase_query_duration_seconds_bucket"),
 )
 

@@ -26,6 +26,11 @@ def request_rates(spark: SparkSession, folder: str) -> DataFrame:
     return signals.request_rates(Snapshot(spark, folder).read(METRIC_SAMPLES))
 
 
+def service_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """The API service's requests, errors and routes per second, under either naming of labels."""
+    return signals.service_traffic(Snapshot(spark, folder).read(METRIC_SAMPLES))
+
+
 def chat_error_percent(spark: SparkSession, folder: str) -> DataFrame:
     """The percentage of chat requests that end in a server error."""
     return signals.chat_error_percent(Snapshot(spark, folder).read(METRIC_SAMPLES))

@@ -8,7 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tertulia.monitoring.ingest import is_of_service
 from tertulia.monitoring.labels import (
+    ROUTE_LABELS,
+    STATUS_LABELS,
+    LabelName,
     any_series,
     is_chat_route,
     is_metric,
@@ -61,6 +65,32 @@ def request_rates(
     return sum_by(per_series, *by).withColumnRenamed("value", "rate")
 
 
+def service_traffic(
+    samples: DataFrame,
+    grid: Grid = EVERY_MINUTE,
+    service: str = "api",
+    route_label: LabelName = ROUTE_LABELS,
+    status_label: LabelName = STATUS_LABELS,
+) -> DataFrame:
+    """One service's ``requests``, ``errors`` and ``routes`` per second, from a single pass."""
+
+    def line(panel: str, method: Column, route: Column) -> Column:
+        return F.struct(F.lit(panel).alias("panel"), method.alias("method"), route.alias("route"))
+
+    blank = F.lit("")
+    lines = F.array(
+        line("requests", blank, blank),
+        F.when(is_server_error(status_label), line("errors", blank, blank)),
+        line("routes", label("method"), label(route_label)),
+    )
+    return (
+        rates(samples.where(is_metric(REQUESTS) & is_of_service(service)), grid)
+        .select("t", "value", F.inline(F.array_compact(lines)))
+        .groupBy("panel", "method", "route", "t")
+        .agg(F.sum("value").alias("rate"))
+    )
+
+
 def is_server_error_count(status_label: str = "status") -> Column:
     return is_metric(REQUESTS) & is_server_error(status_label)
 

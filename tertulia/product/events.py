@@ -1,5 +1,7 @@
 """The product event feed, assembled from the database tables, client actions and connections."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tertulia.model.star import FACT_BOOKINGS
 from tertulia.model.table import Table
 from tertulia.operators.joins import union_all, with_match_flag
 from tertulia.service.actions import requests_of
+from tertulia.service.search import search_users
 from tertulia.sources.star import Star
 
 PRODUCT_EVENTS = Table(
@@ -24,6 +27,9 @@ PRODUCT_EVENTS = Table(
     },
     day="day",
 )
+SEARCH_EVENTS = replace(
+    PRODUCT_EVENTS, name="search_events", columns={"action_id": "bigint", **PRODUCT_EVENTS.columns}
+)
 
 
 def _event(name: str, **properties: ColumnOrName) -> Column:
@@ -103,3 +109,10 @@ def product_events(star: Star, actions: DataFrame, socket_events: DataFrame) ->
         _socket_events(socket_events),
     ]
     return PRODUCT_EVENTS.project(union_all(feeds).withColumn("day", utc_day("ts")))
+
+
+def search_events(actions: DataFrame, users: DataFrame) -> DataFrame:
+    """An event with the number of results for each search that isn't blank, without its text."""
+    event = _event("User Search", query_length=F.length("query"), results_count="results_count")
+    answered = search_users(actions, users).where(~F.col("is_blank")).withColumn("what", event)
+    return SEARCH_EVENTS.project(answered.select("*", "what.*", utc_day("ts").alias("day")))

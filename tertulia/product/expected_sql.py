@@ -1,6 +1,7 @@
 """What the product analytics queries return, stated in DuckDB's SQL."""
 
-from tertulia.model.expected_sql import TABLES
+from tertulia.model.expected_sql import TABLES, trimmed
+from tertulia.service.expected_sql import SEARCH_USERS
 
 PRODUCT_EVENT_FEED = f"""{TABLES}
 SELECT 'Chat Created' AS event, NULL::BIGINT AS user_id, created_at AS ts,
@@ -52,3 +53,9 @@ SELECT user_id, property, last(value ORDER BY ts, action_id) AS property_value,
     count(*) AS times_set
 FROM settings WHERE value IS NOT NULL GROUP BY user_id, property
 """
+
+SEARCH_EVENTS = f"""{TABLES}
+SELECT action_id, 'User Search' AS event, user_id, ts, length(query)::INT AS query_length,
+    results_count
+FROM actions JOIN ({SEARCH_USERS}) USING (action_id) WHERE {trimmed("query")} <> ''
+"""

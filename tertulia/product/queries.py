@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tertulia.functions.text import entries_text
 from tertulia.model.service import SOCKET_EVENTS, USER_ACTIONS
 from tertulia.product import events, profiles
-from tertulia.product.events import PRODUCT_EVENTS
+from tertulia.product.events import PRODUCT_EVENTS, SEARCH_EVENTS
 from tertulia.sources.snapshot import Snapshot
 from tertulia.sources.warehouse import Warehouse
 
@@ -22,6 +22,21 @@ def product_event_feed(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(PRODUCT_EVENTS).select("event", "user_id", "ts", properties)
 
 
+def search_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Write an event per user search, and return it with its query length and result count."""
+    snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
+    searches = events.search_events(snapshot.read(USER_ACTIONS), snapshot.star().users())
+    warehouse.overwrite(SEARCH_EVENTS, searches)
+    return warehouse.read(SEARCH_EVENTS).select(
+        "action_id",
+        "event",
+        "user_id",
+        "ts",
+        F.col("properties.query_length").cast("int").alias("query_length"),
+        F.col("properties.results_count").cast("bigint").alias("results_count"),
+    )
+
+
 def user_properties(spark: SparkSession, folder: str) -> DataFrame:
     """Write a profile per user, and return the latest value of each property."""
     actions = Snapshot(spark, folder).read(USER_ACTIONS)

@@ -325,3 +325,20 @@ BOOKING_EVENTS_BY_TYPE = """
 SELECT event_type, count(*) AS event_count, count(DISTINCT booking_id) AS distinct_bookings
 FROM booking_events WHERE event_type <> '' GROUP BY event_type
 """
+
+SIGNUP_RETENTION = f"""{TABLES},
+cohorts AS (
+    SELECT user_id, date_trunc('week', created_at)::DATE AS cohort_week,
+        count(*) OVER (PARTITION BY cohort_week) AS cohort_size
+    FROM dim_users
+),
+activity AS (
+    SELECT sender_id AS user_id, created_at FROM fact_messages
+    UNION ALL SELECT user_id, created_at FROM fact_reactions
+)
+SELECT cohort_week, ((created_at::DATE - cohort_week) // 7)::INT AS week_no, cohort_size,
+    count(DISTINCT user_id) AS active_users,
+    {percent("active_users", "cohort_size")} AS retained_pct
+FROM cohorts JOIN activity USING (user_id) WHERE created_at >= cohort_week
+GROUP BY cohort_week, week_no, cohort_size
+"""

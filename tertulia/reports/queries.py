@@ -72,6 +72,11 @@ def new_users_per_month(spark: SparkSession, folder: str) -> DataFrame:
     return users.new_users_per_month(Snapshot(spark, folder).star(), REPORT_DAY)
 
 
+def signup_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each week's new users that is active in each week after."""
+    return users.signup_retention(Snapshot(spark, folder).star())
+
+
 def top_users(spark: SparkSession, folder: str) -> DataFrame:
     """The ten users who sent the most messages."""
     return users.top_users(Snapshot(spark, folder).star())

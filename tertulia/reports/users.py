@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tertulia.functions.times import utc_day, utc_midnight
+from tertulia.functions.numbers import percent
+from tertulia.functions.times import utc_day, utc_midnight, week_start
+from tertulia.model.star import FACT_MESSAGES, FACT_REACTIONS
 from tertulia.reports.shared import histogram
 from tertulia.sources.star import Star
 
@@ -45,6 +47,28 @@ def new_users_per_month(star: Star, as_of: date, months: int = 12) -> DataFrame:
     )
 
 
+def signup_retention(star: Star) -> DataFrame:
+    """For each week's new users, the share that sent or reacted in each week since.
+
+    Activity is reduced to one row per user and week before any join, which also drops copies.
+    """
+    week = week_start("created_day").alias("week")
+    sent = star.scan(FACT_MESSAGES).select(F.col("sender_id").alias("user_id"), week)
+    active = sent.unionByName(star.scan(FACT_REACTIONS).select("user_id", week)).distinct()
+    cohorts = star.users().select("user_id", week_start(utc_day("created_at")).alias("cohort_week"))
+    sizes = cohorts.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
+    return (
+        active.join(cohorts, "user_id")
+        .withColumn("week_no", (F.datediff("week", "cohort_week") / 7).cast("int"))
+        .where(F.col("week_no") >= 0)
+        .groupBy("cohort_week", "week_no")
+        .agg(F.count("*").alias("active_users"))
+        .join(sizes, "cohort_week")
+        .select("cohort_week", "week_no", "cohort_size", "active_users")
+        .withColumn("retained_pct", percent("active_users", "cohort_size"))
+    )
+
+
 def _user_activity(star: Star) -> DataFrame:
     sent = (
         star.messages()

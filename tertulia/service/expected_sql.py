@@ -169,6 +169,13 @@ SELECT message_id, emoji, count(*) AS reaction_count,
 FROM fact_reactions GROUP BY message_id, emoji
 """
 
+LOOKUP_HANDLES = f"""{TABLES}
+SELECT DISTINCT ON (action_id) action_id, props['handle'] AS handle, u.user_id IS NOT NULL AS found,
+    u.user_id, display_name, created_at
+FROM actions LEFT JOIN dim_users u ON u.handle = props['handle']
+WHERE kind = 'login' ORDER BY action_id, u.user_id
+"""
+
 SEARCH_USERS = f"""{TABLES},
 searches AS (
     SELECT action_id, user_id AS searcher, props['query'] AS query,

@@ -25,6 +25,19 @@ def users_by_handle(users: DataFrame) -> DataFrame:
     return first_versions(users, ["handle"], F.col("user_id"))
 
 
+def lookup_handles(actions: DataFrame, users: DataFrame) -> DataFrame:
+    """The user with the exact handle of each login request, and whether one was ``found``."""
+    logins = requests_of(actions, "login", props=("handle",)).select("action_id", "handle")
+    return lookup(logins, users_by_handle(users), "handle").select(
+        "action_id",
+        "handle",
+        F.col("user_id").isNotNull().alias("found"),
+        "user_id",
+        "display_name",
+        "created_at",
+    )
+
+
 def lookup_requests(actions: DataFrame, star: Star) -> DataFrame:
     """The chat and the user of each open-chat request, with flags for whether they were found."""
     chats = star.chats().select("chat_id", F.struct("type", "title").alias("chat"))

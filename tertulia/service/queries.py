@@ -90,6 +90,12 @@ def lookup_requests(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.lookup_requests(snapshot.read(USER_ACTIONS), snapshot.star())
 
 
+def lookup_handles(spark: SparkSession, folder: str) -> DataFrame:
+    """The user behind the exact handle of every login request, flagging those not found."""
+    snapshot = Snapshot(spark, folder)
+    return lookups.lookup_handles(snapshot.read(USER_ACTIONS), snapshot.star().users())
+
+
 def classify_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
     """Each socket connection as refused, or admitted as member, non-member or anonymous."""
     snapshot = Snapshot(spark, folder)
@@ -110,7 +116,8 @@ def reaction_tally(spark: SparkSession, folder: str) -> DataFrame:
 def search_users(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every user search against all users."""
     snapshot = Snapshot(spark, folder)
-    return search.search_users(snapshot.read(USER_ACTIONS), snapshot.star().users())
+    answers = search.search_users(snapshot.read(USER_ACTIONS), snapshot.star().users())
+    return answers.select("action_id", "query", "results_count", "first_user_id")
 
 
 def list_user_pages(spark: SparkSession, folder: str) -> DataFrame:
