@@ -1,3 +1,3 @@
 """Warehouse loads, reports, streams and monitoring for a chat service, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
