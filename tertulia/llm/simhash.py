@@ -5,6 +5,7 @@ fingerprint would still be quadratic, so the trees are sharded by the pigeonhole
 bits are cut into ``r + k`` blocks, fingerprints within ``r`` bits agree on ``k`` whole blocks. Each
 choice of blocks with its bits is a *cell* with a tree of its own, and a *shard* is a set of cells.
 A shard that is too large for one task is cut into parts, and each part probes the others' trees.
+A cell that a mass of near copies would spread over many parts is first divided by the same rule.
 """
 
 import math
@@ -14,7 +15,7 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -22,7 +23,7 @@ from tertulia.llm.bk_tree import BkForest
 from tertulia.llm.columns import repeat_documents, row_key
 from tertulia.llm.components import connected_components, unite
 from tertulia.llm.workers import as_bytes, prepare_workers, text_function
-from tertulia.operators.joins import lookup
+from tertulia.operators.joins import lookup, union_all
 from tertulia.runtime import shuffle_partitions, size_setting, written
 
 HASH_SEED = 42
@@ -30,6 +31,8 @@ HASH_SEED = 42
 _HASHES_AT_ONCE = (1 << 16) - 1
 _TYPICAL_CELL = 256
 _MAX_AGREEING_BLOCKS = 3
+_MAX_PARTS_PER_CELL = 4
+_MIN_BITS_PER_BLOCK = 3
 _BYTES_PER_NODE = 8 * len(BkForest._fields)
 
 
@@ -64,6 +67,45 @@ def _block_masks(n_fingerprints: int, radius: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _in_cells(members: DataFrame, masks: Column) -> DataFrame:
+    """Each ``fingerprint`` once per mask, in a ``cell`` for its old one and its masked bits."""
+    agreed = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    return members.withColumn("mask", F.explode(masks)).select(
+        "fingerprint", F.xxhash64("cell", "mask", agreed).alias("cell")
+    )
+
+
+def _dealt_bits(bits: Column, n_blocks: int) -> Column:
+    """``n_blocks`` masks, to which the set ``bits`` are dealt in turn."""
+    singles = F.array(*(F.shiftleft(F.lit(1).cast("bigint"), place) for place in range(64)))
+    set_bits = F.filter(singles, lambda bit: bits.bitwiseAND(bit) != 0)
+
+    def mask(block: Column) -> Column:
+        own = F.filter(set_bits, lambda _, turn: turn % n_blocks == block)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda so_far, bit: so_far.bitwiseOR(bit))
+
+    return F.transform(F.lit(list(range(n_blocks))), mask)
+
+
+def _uncrowded(members: DataFrame, shard: Column, radius: int, limit: int) -> DataFrame:
+    """``members``, with each cell of more than ``limit`` divided until none is left.
+
+    Close fingerprints agree on one of ``radius + 1`` blocks of the bits that vary in their cell, so
+    they still meet in a smaller one. A cell with too few such bits to be worth it stays whole.
+    """
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    divisible = F.bit_count("varying") >= _MIN_BITS_PER_BLOCK * (radius + 1)
+    too_large, settled = F.col("count") > limit, []
+    while not (large := written(members.groupBy(shard).count().where(too_large))).isEmpty():
+        suspects = lookup(members.select("*", shard), large.select("shard"), "shard", "semi")
+        cells = suspects.groupBy("cell").agg(F.count("*").alias("count"), varying)
+        masks = _dealt_bits(F.col("varying"), radius + 1).alias("masks")
+        crowded = written(cells.where(too_large & divisible).select("cell", masks))
+        settled.append(lookup(members, crowded, "cell", "anti"))
+        members = written(_in_cells(lookup(members, crowded, "cell", "inner"), F.col("masks")))
+    return union_all([*settled, members])
+
+
 def _plant(key: tuple, members: pa.Table) -> pa.Table:
     forest = BkForest.build(members["cell"].to_numpy(), members["fingerprint"].to_numpy())
     return pa.table({"shard": [key[0]], "part": [key[1]], "trees": [np.stack(forest).tobytes()]})
@@ -99,17 +141,19 @@ def near_links(fingerprints: DataFrame, radius: int, tree_size: int = 16384) ->
     prepare_workers(spark)
     n_fingerprints = fingerprints.count()
     masks = _block_masks(n_fingerprints, radius)
-    n_nodes = n_fingerprints * len(masks)
-    n_shards = math.ceil(2 * n_nodes / tree_size) or 1
 
-    fingerprint = F.col("fingerprint")
-    cells = [F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks]
-    members = fingerprints.select(fingerprint, F.explode(F.array(*cells)).alias("cell"))
-    members = members.withColumn("shard", F.pmod("cell", F.lit(n_shards)))
+    def shard_among(n_members: int) -> Column:
+        return F.pmod("cell", F.lit(math.ceil(2 * n_members / tree_size) or 1)).alias("shard")
+
+    members = _in_cells(fingerprints.withColumn("cell", F.lit(0)), F.lit(masks))
+    largest_cell = _MAX_PARTS_PER_CELL * tree_size
+    members = _uncrowded(members, shard_among(n_fingerprints * len(masks)), radius, largest_cell)
+    n_nodes = members.count()
+    members = members.select("*", shard_among(n_nodes))
     sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("parts"))
     trees = written(
         lookup(members, written(sizes.where(F.col("parts") > 1)), "shard")
-        .withColumn("part", F.zeroifnull(F.pmod(F.xxhash64(fingerprint), "parts")))
+        .withColumn("part", F.zeroifnull(F.pmod(F.xxhash64("fingerprint"), "parts")))
         .groupBy("shard", "part")
         .applyInArrow(_plant, "shard bigint, part bigint, trees binary")
     )

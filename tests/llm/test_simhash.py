@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tertulia.llm import bk_tree
+from tertulia.llm import bk_tree, simhash
 from tertulia.llm.bk_tree import BkForest
 from tertulia.llm.components import connected_components
 from tertulia.llm.queries import near_copies
@@ -95,6 +95,20 @@ def test_crowded_shards_are_cut_without_losing_a_link(spark, configure, broadcas
     assert rows_of(roots) == [(node, root) for node, root in expected if node != root]
 
 
+def test_a_mass_of_near_copies_is_divided_into_small_cells_without_losing_a_link(spark):
+    draw = random.Random(0)
+    flips = (draw.sample(range(24, 64), 5) for _ in range(2500))
+    values = np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64)
+    values = np.unique(values.view(np.int64))
+    prints = frame(spark, "fingerprint bigint", zip(values))
+    with mock.patch.object(simhash, "union_all", wraps=simhash.union_all) as levels:
+        roots = connected_components(near_links(prints, radius=2, tree_size=25))
+    cells = simhash.union_all(*levels.call_args.args).groupBy("cell").count()
+    assert max(rows_of(cells, "count")) <= (100,)
+    expected = zip(values.tolist(), values[components(values, 2)].tolist(), strict=True)
+    assert rows_of(roots) == [(node, root) for node, root in expected if node != root] != []
+
+
 def test_a_long_shuffled_chain_becomes_one_component(spark):
     nodes = random.Random(0).sample(range(300), 300)
     links = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:], strict=False)]
