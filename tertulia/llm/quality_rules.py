@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tertulia.functions.logic import ColumnOrName, any_of, as_column
 from tertulia.llm.arrays import SplitTexts
 from tertulia.llm.columns import or_empty
-from tertulia.llm.shrinkage import posterior_lower_bound, posterior_mean, with_posterior
+from tertulia.llm.shrinkage import posterior_mean, posterior_quantile, with_posterior
 from tertulia.llm.workers import text_function
 from tertulia.operators.joins import lookup
 from tertulia.runtime import written
@@ -21,11 +21,13 @@ SYMBOL = "[#*$%&|<>]"
 PHRASE_WORDS = 3
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+TRUSTED, ORDINARY, BLOCKED = "trusted", "ordinary", "blocked"
+
 
 class Rule(NamedTuple):
     """A document fails where ``condition``, SQL over ``MEASURES``, holds.
 
-    Every failure counts against the document's domain. A ``fatal`` one also drops the document.
+    Every failure counts against the document's domain. No domain's record excuses a ``fatal`` one.
     """
 
     name: str
@@ -78,18 +80,24 @@ def check_documents(
     )
 
 
-def judge_domains(checked: DataFrame, max_failure_rate: float, confidence: float) -> DataFrame:
-    """Each domain's shrunken share of documents that fail a rule, and whether that blocks it.
+def judge_domains(
+    checked: DataFrame, trusted_below: float, blocked_above: float, confidence: float
+) -> DataFrame:
+    """Each domain's shrunken share of documents that fail a rule, and its ``domain_verdict``.
 
-    The prior is fitted on all domains, so a domain needs more than a document or two to be blocked.
+    A domain is trusted or blocked if the share lies beyond that limit with this ``confidence``. The
+    prior is fitted on all domains, so it takes more than a document or two to be either.
     """
     tallies = checked.groupBy("domain").agg(
         F.count("*").alias("trials"), F.count_if(F.size("failed_rules") > 0).alias("failures")
     )
+    verdict = (
+        F.when(posterior_quantile(1 - confidence) > blocked_above, BLOCKED)
+        .when(posterior_quantile(confidence) < trusted_below, TRUSTED)
+        .otherwise(ORDINARY)
+    )
     return with_posterior(tallies, ["domain"]).select(
-        "domain",
-        posterior_mean().alias("domain_failure_rate"),
-        (posterior_lower_bound(confidence) > max_failure_rate).alias("domain_blocked"),
+        "domain", posterior_mean().alias("domain_failure_rate"), verdict.alias("domain_verdict")
     )
 
 
@@ -98,18 +106,25 @@ def apply_quality_rules(
     domain: ColumnOrName,
     rules: Sequence[Rule] = RULES,
     *,
-    max_failure_rate: float = 0.5,
+    trusted_below: float = 0.05,
+    blocked_above: float = 0.5,
     confidence: float = 0.95,
 ) -> DataFrame:
-    """``check_documents`` with the verdict on each row's domain, and whether the row is ``kept``.
+    """``check_documents`` joined with ``judge_domains``, and whether each row is ``kept``.
 
-    A row goes if it fails a fatal rule, or if its domain's failure rate exceeds
-    ``max_failure_rate`` with that ``confidence``. Whole texts are read once, and never shuffled.
+    A blocked domain keeps nothing, and an ordinary one what fails no rule. In a trusted one, an odd
+    document is likelier a table or code than junk, so only a fatal failure drops it. Whole texts
+    are read once, and never shuffled.
 
     Every row gives one and counts for its domain, also a repeated row or one without an id. A null
     or empty text measures 0 throughout. A null domain is the empty one. An empty table gives none.
     """
     checked = written(check_documents(docs, domain, rules))
-    domains = written(judge_domains(checked, max_failure_rate, confidence))
-    kept = ~F.col("fatal") & ~F.col("domain_blocked")
+    domains = written(judge_domains(checked, trusted_below, blocked_above, confidence))
+    verdict = F.col("domain_verdict")
+    kept = (
+        F.when(verdict == TRUSTED, ~F.col("fatal"))
+        .when(verdict == ORDINARY, F.size("failed_rules") == 0)
+        .otherwise(False)
+    )
     return lookup(checked, domains, "domain").withColumn("kept", kept)

@@ -136,7 +136,7 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join("failed_rules", ",").alias("failed_rules"),
         "domain",
         "domain_failure_rate",
-        "domain_blocked",
+        "domain_verdict",
     )
 
 

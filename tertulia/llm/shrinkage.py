@@ -87,8 +87,9 @@ def posterior_mean() -> Column:
     return F.col("alpha") / (F.col("alpha") + F.col("beta"))
 
 
-def posterior_lower_bound(confidence: float) -> Column:
-    """The rate that the true one exceeds with this ``confidence``, by the normal approximation."""
+def posterior_quantile(share: float) -> Column:
+    """The rate that the true one stays under with this probability, by the normal approximation."""
     mean = posterior_mean()
     deviation = F.sqrt(mean * (1 - mean) / (F.col("alpha") + F.col("beta") + 1))
-    return F.greatest(F.lit(0.0), mean - NormalDist().inv_cdf(confidence) * deviation)
+    bound = mean + NormalDist().inv_cdf(share) * deviation
+    return F.least(F.greatest(bound, F.lit(0.0)), F.lit(1.0))

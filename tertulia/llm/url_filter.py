@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tertulia.functions.logic import ColumnOrName, first_case
 from tertulia.llm.columns import ascii_lower, or_empty
-from tertulia.llm.shrinkage import posterior_lower_bound, posterior_mean, with_posterior
+from tertulia.llm.shrinkage import posterior_mean, posterior_quantile, with_posterior
 from tertulia.operators.joins import lookup
 from tertulia.runtime import written
 
@@ -78,7 +78,7 @@ def host_reputation(
     domain = F.call_function("substring_index", "site", F.lit("."), -suffix_labels - 1)
     posterior = with_posterior(sites.withColumn("domain", domain), ["suffix", "domain", "site"])
     return posterior.withColumns(
-        {"bad_rate": posterior_mean(), "bad_rate_bound": posterior_lower_bound(confidence)}
+        {"bad_rate": posterior_mean(), "bad_rate_bound": posterior_quantile(1 - confidence)}
     ).drop("alpha", "beta")
 
 
