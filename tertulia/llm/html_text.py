@@ -17,9 +17,10 @@ Densities = Mapping[Element, Density]
 
 
 def _core(elements: Sequence[Element], of: Densities) -> Element:
-    """The subtree with the greatest density sum, moved to the bounds of the text that it is of.
+    """The subtree with the greatest density sum, moved to the nearest container or article.
 
-    One long paragraph can outweigh its container, and a short article can be outweighed by its own.
+    A long paragraph can have a greater sum than the container that it is part of, and the element
+    around a very short article a greater one than the article.
     """
     best = max(elements, key=lambda element: of[element].child_sum)
     containers = [element for element in best.path() if element.tag in CONTAINERS]

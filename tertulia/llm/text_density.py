@@ -67,11 +67,21 @@ def _furniture_marks(element: Element) -> set[str]:
 
 
 def _wrappers(elements: Sequence[Element], of: dict[Element, Density]) -> set[Element]:
-    """Elements that hold the content whatever they are called, like a form around a whole page."""
+    """Elements that hold the content whatever they are called, like a form around a whole page.
+
+    They lie around the first title or content element, and hold a titled article or most text.
+    """
     most = of[elements[0]].chars / 2
-    firsts = {element.tag: element for element in reversed(elements)}
+    firsts, titled, articles = {}, set(), set()
+    for element in reversed(elements):
+        firsts[element.tag] = element
+        if element.tag == "h1" or element in titled:
+            titled.add(element.parent)
+        if element in articles or (element in titled and element.tag in _CONTENT_TAGS):
+            articles.update((element, element.parent))
     landmarks = [firsts[tag] for tag in (*_CONTENT_TAGS, "h1") if tag in firsts]
-    return {above for landmark in landmarks for above in landmark.path() if of[above].chars > most}
+    around = {above for landmark in landmarks for above in landmark.path()}
+    return {element for element in around if element in articles or of[element].chars > most}
 
 
 def measure_densities(elements: Sequence[Element]) -> dict[Element, Density]:

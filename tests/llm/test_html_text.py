@@ -69,6 +69,8 @@ def test_marked_furniture_goes_however_long_it_is():
 def test_a_wrapper_is_no_furniture_whatever_it_is_called():
     page = f"<form><div class='has-sidebar'><h1>Title</h1>{paragraphs(LINES)}</div></form>"
     assert main_text(page) == "\n".join(["Title", *LINES])
+    short = "<div class='has-ads'><article class='tag-menu'><h1>Soup</h1><p>Hot.</article></div>"
+    assert main_text(f"{short}<footer>{paragraphs(OTHER)}</footer>") == "Soup\nHot."
 
 
 @pytest.mark.parametrize(
