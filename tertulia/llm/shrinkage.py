@@ -88,8 +88,17 @@ def posterior_mean() -> Column:
 
 
 def posterior_quantile(share: float) -> Column:
-    """The rate that the true one stays under with this probability, by the normal approximation."""
-    mean = posterior_mean()
-    deviation = F.sqrt(mean * (1 - mean) / (F.col("alpha") + F.col("beta") + 1))
-    bound = mean + NormalDist().inv_cdf(share) * deviation
-    return F.least(F.greatest(bound, F.lit(0.0)), F.lit(1.0))
+    """The rate that the true one stays under with this probability.
+
+    Spark has no beta quantile. This is the normal one with the Cornish-Fisher term for skewness,
+    which is held within the range where that term is sound.
+    """
+    alpha, beta, mean = F.col("alpha"), F.col("beta"), posterior_mean()
+    deviation = F.sqrt(mean * (1 - mean) / (alpha + beta + 1))
+    skewness = _clipped(2 * (1 - 2 * mean) / (deviation * (alpha + beta + 2)), -2.0, 2.0)
+    normal = NormalDist().inv_cdf(share)
+    return _clipped(mean + deviation * (normal + skewness * (normal**2 - 1) / 6), 0.0, 1.0)
+
+
+def _clipped(value: Column, lowest: float, highest: float) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

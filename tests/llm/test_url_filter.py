@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 
 from tertulia.llm.queries import url_verdicts
-from tertulia.llm.shrinkage import DEFAULT_STRENGTH, MAX_STRENGTH, prior_strength, with_posterior
+from tertulia.llm.shrinkage import (
+    DEFAULT_STRENGTH,
+    MAX_STRENGTH,
+    posterior_quantile,
+    prior_strength,
+    with_posterior,
+)
 from tertulia.llm.url_filter import UrlRule, judge_urls
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import by_id, records, stored_rows, with_clashing_columns, write_corpus
@@ -70,6 +76,15 @@ def test_the_strength_where_groups_tell_nothing_or_are_all_alike(spark, tallies,
     assert prior_strength(frame(spark, TALLIES, tallies), []) == strength
 
 
+@pytest.mark.parametrize("share", [0.05, 0.95])
+def test_bounds_are_near_the_quantiles_of_the_beta_distribution(spark, share):
+    shapes = [(0.3, 22.0), (1.0, 9.0), (4.0, 16.0), (30.0, 2.0), (150.0, 850.0)]
+    posteriors = frame(spark, "alpha double, beta double", shapes)
+    for alpha, beta, bound in rows_of(posteriors.withColumn("bound", posterior_quantile(share))):
+        draws = np.random.default_rng(0).beta(alpha, beta, 200_000)
+        assert abs(bound - np.quantile(draws, share)) < draws.std() / 4
+
+
 def test_reputation_passes_from_suffix_to_domain_to_host(spark):
     pages = [
         *(row for n in range(30) for row in outcomes(f"h{n}.fine{n % 6}.org", n % 4, 20)),
@@ -91,10 +106,12 @@ def test_reputation_passes_from_suffix_to_domain_to_host(spark):
         "h1.fine1.org": "allow",
         "honest.farm.org": "allow",
         "new.farm.org": "block",
-        "new.unseen.co.uk": "block",
+        "new.unseen.co.uk": "allow",
         "new.unseen.org": "allow",
     }
     assert {host: judged[host]["verdict"] for host in expected} == expected
+    # An unseen domain takes its suffix's rate, but domains differ too much for that to block it.
+    assert judged["new.unseen.co.uk"]["bad_rate"] > 0.7 > 0.3 > judged["new.unseen.org"]["bad_rate"]
     assert judged["new.unseen.co.uk"]["domain"] == "unseen.co.uk"
 
 
