@@ -7,7 +7,7 @@ import pytest
 
 from tertulia.clock import EPOCH, LOAD_TIME
 from tertulia.model import service
-from tertulia.model.entities import MESSAGES
+from tertulia.model.entities import ENTITIES, MESSAGES, REACTIONS
 from tertulia.model.service import API_PAGES
 from tertulia.model.star import (
     DIM_USERS,
@@ -17,7 +17,7 @@ from tertulia.model.star import (
 )
 from tertulia.plans.audits import FLAGGED_ITEMS, validation_report
 from tertulia.plans.cleaning import REJECTED_ITEMS, rejections
-from tertulia.plans.entity_load import load_entity
+from tertulia.plans.entity_load import load_entity, load_reactions
 from tertulia.plans.full import FAILED_FETCHES, full_load, screen_items
 from tertulia.plans.incremental import incremental_load
 from tertulia.plans.integrity import BROKEN_ROWS, check_foreign_keys
@@ -90,6 +90,25 @@ def test_full_load_can_be_stopped_and_repeated(pages, warehouse):
     ]
 
 
+@pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
+def test_an_entity_load_sets_rejects_aside_and_survives_a_stop(spark, pages, warehouse, entity):
+    def load(fetched):
+        if entity is REACTIONS:
+            chats = frame(spark, "message_id bigint, chat_id bigint", [(10, 1), (11, 1)])
+            load_reactions(fetched, warehouse, chats, LOAD_TIME)
+        else:
+            load_entity(fetched, warehouse, entity, LOAD_TIME)
+        return rows_of(warehouse.read(entity.table))
+
+    with_blank_item = pages.unionByName(frame(spark, API_PAGES, [page(9, entity.name, [{}])]))
+    with stopping_before(REJECTED_ITEMS):
+        load(with_blank_item)
+    stored = rows_of(warehouse.read(entity.table))
+    assert stored == load(with_blank_item) == load(API_PAGES.empty(spark)) != []
+    rejects = rows_of(warehouse.read(REJECTED_ITEMS).where("fetch_id = 9"), "reason")
+    assert rejects == [(f"missing_{entity.required[0]}",)]
+
+
 def test_a_message_keeps_its_first_sender_and_takes_its_last_body(spark, warehouse):
     store_messages(warehouse, stored_message(1, edited_at=at(JAN_1)))
     items = [
