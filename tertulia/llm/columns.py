@@ -39,6 +39,13 @@ def repeat_documents(docs: DataFrame, key: Column, copies: DataFrame) -> DataFra
 
     ``copies`` has one row per key at most. Of rows that share a ``key``, one stands for all.
     """
-    distinct = docs.select(key, F.struct("*").alias("doc")).dropDuplicates(["row_key"])
-    wanted = distinct.join(copies.where(F.col("copies") > 0), "row_key")
-    return wanted.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    # Plain columns let the join reuse the shuffle that drops repeats; a struct would get its own.
+    flat = {"id": F.zeroifnull("row_key.doc_id"), "digest": F.xxhash64("row_key")}
+    keyed = docs.select(key, F.struct("*").alias("doc")).withColumns(flat)
+    wanted = copies.where(F.col("copies") > 0).withColumns(flat)
+    return (
+        keyed.dropDuplicates(list(flat))
+        .join(wanted, list(flat))
+        .select("doc", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("doc.*")
+    )

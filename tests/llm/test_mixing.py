@@ -1,11 +1,12 @@
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from tertulia.llm.mixing import Mixture, mix_sources, plan_mix, weights_by_name, weights_in_turn
 from tertulia.llm.queries import source_mix
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 from tests.llm.corpus import by_id, document, documents, records, stored_rows, words_in
 
 
@@ -75,3 +76,10 @@ def test_unruly_rows_are_repeated_whole_as_planned(unruly):
     mixed = records(mix_sources(unruly, mixture))
     assert Counter((row["doc_id"], len(words_in(row["text"]))) for row in mixed) == planned
     assert all(row in given for row in mixed)
+
+
+def test_texts_are_shuffled_once(spark, configure, odd_corpus):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    docs = spark.read.parquet(f"{odd_corpus}/documents.parquet")
+    plan = plan_of(mix_sources(docs, Mixture(weights_in_turn(1))))
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:text|doc|first)#", plan)) == 1
