@@ -11,11 +11,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tertulia.llm.arrays import as_lists, offsets_of
-from tertulia.llm.workers import as_bytes, text_chunks
+from tertulia.llm.workers import BATCH_BYTES, as_bytes, text_chunks
 
 MAX_REMEMBERED_WORDS = 1_000_000
 
-_BYTES_PER_LOOKUP = 8 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\0"
 _PROBE = " Two  words,\tit's\n\n 3.50 más \r\n"
@@ -46,7 +45,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for null."""
         encode = self._encode_by_word if self._word_by_word else self._encode_whole
-        return pa.concat_arrays(list(map(encode, text_chunks(texts, _BYTES_PER_LOOKUP))))
+        return pa.concat_arrays(list(map(encode, text_chunks(texts, BATCH_BYTES))))
 
     def _call(self, texts: Sequence[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

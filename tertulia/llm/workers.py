@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 import tertulia
 from tertulia.functions.logic import ColumnOrName
+from tertulia.llm.arrays import offsets_of
 from tertulia.runtime import scratch_folder
 from tertulia.sources.files import Files
 
 CHUNK_BYTES = 2 << 20
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -43,10 +44,12 @@ def prepare_workers(spark: SparkSession) -> None:
 def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, of at most ``max_bytes`` plus one text. Null is empty."""
     texts = texts.fill_null("")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
+    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // max_bytes)) + 1
     for start, stop in pairwise([0, *cuts, len(texts)]):
         yield texts[start:stop]
+    # Workers outlive their tasks, and Arrow would keep what it has freed from all other uses.
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(
