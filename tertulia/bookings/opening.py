@@ -80,13 +80,15 @@ def open_bookings(
     """Store a booking and a ``created`` event for each new request; return the new bookings.
 
     With ``confirm``, the bot also answers in the chat. Each of the three gets an id that is unused
-    in its table, both in the warehouse and in the ``service``. The ids follow from the message's,
-    so no run stores anything twice. The booking is written last, because its presence is what makes
-    the next run pass over the message.
+    in its warehouse table, and among the bookings or messages of the ``service``. The ids follow
+    from the message's, so no run stores anything twice. The booking is written last, because its
+    presence is what makes the next run pass over the message.
     """
 
     def known(table: Table) -> DataFrame:
-        return union_all([warehouse.read(table), *([service.scan(table)] if service else [])])
+        if service is None or table is FACT_BOOKING_EVENTS:
+            return warehouse.read(table)
+        return union_all([warehouse.read(table), service.scan(table)])
 
     opened = new_bookings(requests, known)
     if confirm:
