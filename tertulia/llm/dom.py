@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -64,6 +64,16 @@ class Element:
             element = element.parent
 
 
+def with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    """``elements`` and all that lie around them, each visited once however deep the page is."""
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()

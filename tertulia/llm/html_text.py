@@ -1,21 +1,47 @@
 """Extracting the main text of web pages by composite text density."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tertulia.llm.dom import BLOCKS, CONTAINERS, HEADINGS, TEXT_BLOCKS, Element, parse_page
+from tertulia.llm.dom import (
+    BLOCKS,
+    CONTAINERS,
+    HEADINGS,
+    TEXT_BLOCKS,
+    Element,
+    parse_page,
+    with_ancestors,
+)
+from tertulia.llm.furniture import is_main
 from tertulia.llm.text_density import Density, measure_densities
 from tertulia.llm.workers import as_bytes, text_function
 
 # A further region without a class of its own must reach this share of the best one's density sum.
 _CONTINUATION_SHARE = 0.25
 _BOXES = ("div", "section", "ul", "ol")
+_MIN_MENU_LINKS = 3
 
 Densities = Mapping[Element, Density]
 
 
+def _candidates(elements: Sequence[Element], of: Densities) -> list[Element]:
+    """Where the page says its content is: a titled article, else its main part, else anywhere."""
+    dense = [element for element in elements if of[element].value]
+
+    def around(tag: str) -> set[Element]:
+        return with_ancestors(element for element in dense if element.tag == tag)
+
+    articles = {element for element in around("h1") & around("p") if element.tag == "article"}
+    declared = articles or set(filter(is_main, dense)) or {elements[0]}
+    for element in elements:
+        if element.parent in declared:
+            declared.add(element)
+    return [element for element in elements if element in declared]
+
+
 def _core(elements: Sequence[Element], of: Densities) -> Element:
     """The subtree with the greatest density sum, moved to the nearest container or article.
 
@@ -43,32 +69,68 @@ def _continues(element: Element, core: Element, of: Densities) -> bool:
     return is_substantial and element.attribute("id") == core.attribute("id")
 
 
-def _title(core: Element, of: Densities) -> set[Element]:
-    """The headings beside and before a core that has no title of its own."""
+def _is_menu(density: Density) -> bool:
+    return density.link_tags >= _MIN_MENU_LINKS and 2 * density.link_chars > density.chars
+
+
+def _lead_in(earlier: Sequence[Element], of: Densities) -> Sequence[Element]:
+    """The ``earlier`` siblings from the last title on. A title above a menu is that of the site."""
+    for start, element in reversed(list(enumerate(earlier))):
+        if _is_menu(of[element]):
+            break
+        if any(part.tag == "h1" and of[part].value for part in (element, *element.elements())):
+            return earlier[start:]
+    return []
+
+
+def _companions(core: Element, of: Densities) -> set[Element]:
+    """What belongs to a core without a title of its own, however short.
+
+    These are the headings before it, and the lead-in. Where a box holds both the title and the
+    core, its closing paragraphs belong too.
+    """
     if not core.parent or core.tag == "article":
         return set()
     if any(child.tag == "h1" for child in core.elements()):
         return set()
     siblings = core.parent.elements()
-    earlier = siblings[: siblings.index(core)]
-    return {element for element in earlier if element.tag in HEADINGS and of[element].value}
+    earlier, later = siblings[: siblings.index(core)], siblings[siblings.index(core) + 1 :]
+    lead_in = _lead_in(earlier, of)
+    found = [*lead_in, *(element for element in earlier if element.tag in HEADINGS)]
+    if lead_in and core.parent.tag != "body":
+        found += [element for element in later if element.tag == "p" and not of[element].link_chars]
+    return {element for element in found if of[element].value}
 
 
-def _regions(core: Element, threshold: float, of: Densities) -> Iterator[Element]:
+def _regions(
+    core: Element, candidates: set[Element], threshold: float, of: Densities
+) -> Iterator[Element]:
     """The core and what continues it, in page order, searching only above the ``threshold``."""
     *_, body = path = list(core.path())
-    above_core, title, pending = set(path[1:]), _title(core, of), [body]
+    others, companions, pending = candidates.difference(path), _companions(core, of), [body]
     while pending:
         element = pending.pop()
-        if element is core or element in title:
+        if element is core or element in companions:
             yield element
         elif of[element].value >= threshold:
-            if element not in above_core and _continues(element, core, of):
+            if element in others and _continues(element, core, of):
                 yield element
             else:
                 pending.extend(reversed(element.elements()))
 
 
+def _bridged(regions: Sequence[Element], core: Element, of: Densities) -> Iterator[Element]:
+    """``regions``, and the subheadings and short paragraphs between those beside the core."""
+    siblings = core.parent.elements() if core.parent else []
+    place = {element: number for number, element in enumerate(siblings)}
+    yield regions[0]
+    for before, after in pairwise(regions):
+        if before in place and after in place:
+            gap = siblings[place[before] + 1 : place[after]]
+            yield from (each for each in gap if each.tag in TEXT_BLOCKS and of[each].value)
+        yield after
+
+
 def _is_clutter(element: Element, density: Density, threshold: float) -> bool:
     """Furniture within the article, or a box of links such as a share bar."""
     is_sparse_box = element.tag in _BOXES and density.value < threshold
@@ -96,15 +158,17 @@ def main_text(html: str) -> str:
     """The blocks of the page's article, one per line, with white space reduced to single spaces.
 
     The article is the subtree whose children's densities have the greatest sum; of equal ones, the
-    first. The lowest density on its path to the body is the threshold for all other parts.
+    first. It is sought within the part that the page declares as its content, if there is one. The
+    lowest density on its path to the body is the threshold for all other parts.
     """
     elements = parse_page(html)
     of = measure_densities(elements)
-    core = _core(elements, of)
+    candidates = _candidates(elements, of)
+    core = _core(candidates, of)
     threshold = min(of[element].value for element in core.path())
     if not threshold:
         return ""
-    regions = _regions(core, threshold, of)
+    regions = _bridged(list(_regions(core, set(candidates), threshold, of)), core, of)
     return "\n".join(text for region in regions for text in _blocks(region, threshold, of) if text)
 
 

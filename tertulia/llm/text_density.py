@@ -6,25 +6,11 @@ text, which takes its density to zero.
 """
 
 import math
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from tertulia.llm.dom import BLOCKS, HEADINGS, Element
-
-# Tags, ARIA roles, and words in a class or id by which pages mark what is not their content.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related share sidebar social sponsor sponsored subscribe".split()
-)
-
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_CONTENT_TAGS = ("main", "article")
+from tertulia.llm.dom import Element
+from tertulia.llm.furniture import content_wrappers, marked_furniture
 
 
 @dataclass(slots=True)
@@ -55,35 +41,6 @@ def _text_length(text: str) -> int:
     return len(" ".join(text.split()))
 
 
-def _furniture_marks(element: Element) -> set[str]:
-    marks = set(FURNITURE_TAGS & {element.tag})
-    if element.attributes:
-        marks |= FURNITURE_ROLES.intersection(element.attribute("role").split())
-        # A heading's id is its wording, and a span's class may be that of a comment in code.
-        if element.tag in BLOCKS and element.tag not in HEADINGS:
-            names = f"{element.attribute('class')} {element.attribute('id')}"
-            marks |= FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-    return marks
-
-
-def _wrappers(elements: Sequence[Element], of: dict[Element, Density]) -> set[Element]:
-    """Elements that hold the content whatever they are called, like a form around a whole page.
-
-    They lie around the first title or content element, and hold a titled article or most text.
-    """
-    most = of[elements[0]].chars / 2
-    firsts, titled, articles = {}, set(), set()
-    for element in reversed(elements):
-        firsts[element.tag] = element
-        if element.tag == "h1" or element in titled:
-            titled.add(element.parent)
-        if element in articles or (element in titled and element.tag in _CONTENT_TAGS):
-            articles.update((element, element.parent))
-    landmarks = [firsts[tag] for tag in (*_CONTENT_TAGS, "h1") if tag in firsts]
-    around = {above for landmark in landmarks for above in landmark.path()}
-    return {element for element in around if element in articles or of[element].chars > most}
-
-
 def measure_densities(elements: Sequence[Element]) -> dict[Element, Density]:
     """The density of each of a page's ``elements``, which are in page order."""
     of = {element: Density() for element in elements}
@@ -98,14 +55,12 @@ def measure_densities(elements: Sequence[Element]) -> dict[Element, Density]:
             of[element.parent].chars += of[element].chars
             of[element.parent].tags += of[element].tags + 1
 
-    wrappers, in_content, linked = _wrappers(elements, of), set(), set()
+    wrappers = content_wrappers(elements, {element: of[element].chars for element in elements})
+    furniture, linked = marked_furniture(elements) - wrappers, set()
     for element in inner:
-        marks = _furniture_marks(element)
-        if element.tag in _CONTENT_TAGS or element.parent in in_content:
-            in_content.add(element)
-            marks.discard("header")  # This one holds the article's title, not the site's.
-        of[element].is_furniture = bool(marks) and element not in wrappers
-        if of[element].is_furniture or "href" in element.attributes or element.parent in linked:
+        of[element].is_furniture = element in furniture
+        is_link = "href" in element.attributes and element not in wrappers
+        if is_link or element in furniture or element.parent in linked:
             linked.add(element)
     for element in reversed(inner):
         density = of[element]

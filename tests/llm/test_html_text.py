@@ -66,6 +66,46 @@ def test_marked_furniture_goes_however_long_it_is():
     assert main_text(page) == "Title\nShort.\nText."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main>{all}</main><div>{long}</div>",
+        "<div role='main'>{all}</div><div>{long}</div>",
+        "<article>{title}{rest}</article><div>{long}</div><article>{long}</article>",
+        "<article>{title}{rest}<section><article>{long}</article></section></article>",
+        "<div>{all}</div><div class='replies'>{long}</div>",
+        "<div>{all}</div><ol class='commentlist'><li>{long}</ol>",
+        "<div>{all}</div><div itemprop='comment'>{long}</div>",
+        "<div>{all}</div><section><h3>12 Comments</h3>{long}</section>",
+        "<div>{all}<div aria-hidden='true'>{long}</div><ins class='ads'>Buy now</ins></div>",
+    ],
+)
+def test_longer_comments_and_side_columns_do_not_displace_the_article(layout):
+    parts = {"all": paragraphs(LINES), "rest": paragraphs(LINES[1:]), "long": paragraphs(OTHER * 4)}
+    page = layout.format(title=f"<h1>{LINES[0]}</h1>", **parts)
+    assert main_text(unmarked(page)) == "\n".join(LINES)
+
+
+@pytest.mark.parametrize(
+    ("layout", "text"),
+    [
+        ("<main><h1>T</h1><div><p>Lead</div>{body}<p>End</main>", "T|Lead|{body}|End"),
+        ("<div><h1>T</h1><div>Lead</div><div class='ad'>Buy</div>{body}</div>", "T|Lead|{body}"),
+        ("<div><div class='entry-header'><h1>T</h1></div>{body}</div>", "T|{body}"),
+        ("<div>{body}<h2>2</h2><p>So.</p><div>Buy</div>{body}</div>", "{body}|2|So.|{body}"),
+        ("<div><div><h1>Site</h1></div>{menu}<div>Sale</div>{body}<p>Bye</div>", "{body}"),
+        ("<article><h1>T</h1>{body}<h2>Comments</h2><p>Use #</article>", "T|{body}|Comments|Use #"),
+        ("<div class='has-sidebar'>{body}<div class='sidebar'>More</div></div>", "{body}"),
+        ("<form>{menu}{body}</form>", "{body}"),
+        ("<form><p>Your name, please</form>", ""),
+        ("<a href='/'>Left open<div><h1>T</h1>{body}</div>", "T|{body}"),
+    ],
+)
+def test_no_part_of_the_article_is_lost(layout, text):
+    page = layout.format(body=f"<div class='x'>{paragraphs(LINES)}</div>", menu=f"<ul>{LINKS}</ul>")
+    assert main_text(page) == text.replace("|", "\n").format(body="\n".join(LINES))
+
+
 def test_a_wrapper_is_no_furniture_whatever_it_is_called():
     page = f"<form><div class='has-sidebar'><h1>Title</h1>{paragraphs(LINES)}</div></form>"
     assert main_text(page) == "\n".join(["Title", *LINES])
