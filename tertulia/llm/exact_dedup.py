@@ -176,11 +176,12 @@ class HashIndex:
     def _dealt_to_owners(self, rows: DataFrame, n_owners: Mapping[int, int]) -> DataFrame:
         counts = {bucket: n_owners.get(bucket, 1) for bucket in self.directory.slots}
         first_owner = dict(zip(counts, accumulate(counts.values(), initial=0), strict=False))
-        lane = F.pmod(F.hash("doc.doc_id"), "n_owners")
+        # The partition parts copies with equal or null ids. Unlike a row number, a retry keeps it.
+        lane = F.pmod(F.hash("doc.doc_id").cast("bigint") + F.spark_partition_id(), "n_owners")
         return (
             rows.withColumn("bucket", self.directory.look_up())
             .withColumn("n_owners", self.directory.look_up(counts.get))
-            .withColumn("owner", self.directory.look_up(first_owner.get) + lane)
+            .withColumn("owner", self.directory.look_up(first_owner.get) + lane.cast("int"))
             .repartitionById(sum(counts.values()), "owner")
         )
 

@@ -56,6 +56,16 @@ def test_a_hot_text_is_spread_over_owners_without_deepening_the_directory(spark,
     assert max(count for _, count in rows_of(per_owner)) < 80
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_copies_that_share_an_id_are_spread_over_owners_too(spark, tmp_path, doc_id):
+    rows = [document(doc_id, prose(0, 20))] * 300
+    index = HashIndex(spark, str(tmp_path), bucket_bytes=12_000)
+    assert Counter(rows_of(index.insert(documents(spark, rows, 6)))) == brute_force(rows)
+    (generation,) = tmp_path.iterdir()
+    per_owner = spark.read.parquet(str(generation / "pages")).groupBy("owner").count()
+    assert max(count for _, count in rows_of(per_owner)) < 80
+
+
 def test_inserts_grow_the_index_and_rewrite_only_the_buckets_they_touch(spark, tmp_path):
     def reopened() -> HashIndex:
         return HashIndex(spark, str(tmp_path), bucket_bytes=8_000)
