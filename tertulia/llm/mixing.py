@@ -3,17 +3,19 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tertulia.functions.logic import first_case
 from tertulia.llm.columns import repeat_documents, row_key, word_count
 from tertulia.operators.joins import lookup
-from tertulia.operators.ordered import with_running_sums
+from tertulia.operators.ordered import with_position, with_running_sums
 from tertulia.runtime import written
 
 # Expected copies are summed as whole numbers of this many parts, so that the sums are exact.
 _PARTS = 10**12
+# Weights are summed in this type, so that the order of the tasks cannot change a target.
+_EXACT_WEIGHT = "decimal(36, 18)"
 
 
 def weights_by_name(weights: Mapping[str | None, float], others: float = 0) -> Column:
@@ -23,7 +25,8 @@ def weights_by_name(weights: Mapping[str | None, float], others: float = 0) -> C
 
 def weights_in_turn(*weights: float) -> Column:
     """``weights`` dealt round and round to the sources, by code point and with null last."""
-    return F.get(F.array(*map(F.lit, weights)), F.col("source_number") % len(weights))
+    turn = F.col("source_number") % len(weights)
+    return F.get(F.array(*map(F.lit, weights)), turn.cast("int"))
 
 
 @dataclass(frozen=True)
@@ -44,32 +47,44 @@ class Mixture:
     seed: int = 0
 
 
+def _limit(mixture: Mixture) -> Column:
+    return F.col("source_size") * float(mixture.max_repeats)
+
+
+def _words_per_weight(sources: DataFrame, mixture: Mixture) -> float:
+    """What a unit of weight gets, once the excess of all sources at their limit is reshared.
+
+    Each round is one sum over the sources, and settles all that the last one put above their limit.
+    """
+    size, weight, level = F.col("source_size"), F.col("weight"), 0.0
+    while True:
+        is_full = _limit(mixture) <= weight * level
+        all_words, full_words, weight_left = sources.agg(
+            F.sum(size),
+            F.sum(F.when(is_full, size).otherwise(0)),
+            F.sum(F.when(~is_full, weight.cast(_EXACT_WEIGHT))).cast("double"),
+        ).first()
+        if not weight_left:
+            return level
+        words_left = all_words * mixture.total_ratio - full_words * mixture.max_repeats
+        if words_left / weight_left <= level:
+            return level
+        level = words_left / weight_left
+
+
 def source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """Each ``source`` with its ``source_number``, ``source_size`` and ``target``.
 
-    Sources reach their limit in the order of limit per weight. Capping the first ``i`` leaves a
-    certain number of words per unit of weight to the rest, and the highest such level is the one at
-    which resharing the excess ends.
+    No task gets all sources, so there may be as many as a crawl has hosts.
     """
-    in_order = Window.orderBy(F.asc_nulls_last("source"))
-    sources = (
-        sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_number", F.row_number().over(in_order) - 1)
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = written(
+        with_position(totals, [], [F.asc_nulls_last("source")])
+        .select("source", (F.col("position") - 1).alias("source_number"), "source_size")
         .withColumn("weight", F.greatest(mixture.weight.cast("double"), F.lit(0.0)))
     )
-    limit = F.col("source_size") * float(mixture.max_repeats)
-    filling = Window.orderBy(F.try_divide(limit, "weight").asc_nulls_last(), "source_number")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    budget = F.sum("source_size").over(everything) * float(mixture.total_ratio)
-    words_left = budget - F.zeroifnull(F.sum(limit).over(earlier))
-    weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
-    level = F.when(F.col("weight") > 0, words_left / weight_left).otherwise(0.0)
-    target = F.least(limit, F.col("weight") * F.max("level").over(everything))
-    return sources.withColumn("level", level).select(
-        "source", "source_number", "source_size", target.alias("target")
-    )
+    target = F.least(_limit(mixture), F.col("weight") * _words_per_weight(sources, mixture))
+    return sources.withColumn("target", target).drop("weight")
 
 
 def _document_key() -> Column:
@@ -91,7 +106,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     sizes = written(docs.select(_document_key(), "source", word_count("text").alias("size")))
     # Unlike null, a struct that holds null equals itself.
     named = F.struct("source").alias("name")
-    targets = written(source_targets(sizes, mixture).select("*", named).drop("source"))
+    targets = source_targets(sizes, mixture).select("*", named).drop("source")
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
     rows = (
         lookup(sizes.select("*", named), targets, "name")

@@ -4,9 +4,16 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tertulia.llm.mixing import Mixture, mix_sources, plan_mix, weights_by_name, weights_in_turn
+from tertulia.llm.mixing import (
+    Mixture,
+    mix_sources,
+    plan_mix,
+    source_targets,
+    weights_by_name,
+    weights_in_turn,
+)
 from tertulia.llm.queries import source_mix
-from tests.helpers import plan_of, rows_of
+from tests.helpers import frame, plan_of, rows_of
 from tests.llm.corpus import by_id, document, documents, records, stored_rows, words_in
 
 
@@ -39,6 +46,14 @@ def test_the_query_comes_within_one_document_of_each_target(spark, corpus):
         assert abs(sum(row["taken"] for row in rows) - target) < max(row["size"] for row in rows)
 
 
+def test_targets_are_reshared_among_thousands_of_sources(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = {None: 70, **{f"host{n}": 10**7 // n for n in range(1, 5000)}}
+    mixture = Mixture(weights_in_turn(5, 2, 1), total_ratio=1.5, max_repeats=2)
+    targets = source_targets(frame(spark, "source string, size bigint", sizes.items()), mixture)
+    assert dict(rows_of(targets, "source", "target")) == pytest.approx(reshared_targets(sizes))
+
+
 def test_copies_follow_the_running_sum_across_slices(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     docs = documents(spark, [document(n, "w " * n) for n in range(1, 301)])
