@@ -12,14 +12,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tertulia.functions.logic import first_case
 from tertulia.llm.arrays import expand_ranges, offsets_of
 from tertulia.llm.round_robin import DeficitRoundRobin
-from tertulia.llm.tokenizing import encoder_for
+from tertulia.llm.tokenizing import broadcast_tokenizer, encoder_for
 from tertulia.llm.workers import as_bytes, prepare_workers
 from tertulia.runtime import written
 
@@ -41,10 +41,10 @@ def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 
 def _tokenize(
-    batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int, seed: int
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
     """Encode one partition, a *block*, and line its documents up by source."""
-    encoder = encoder_for(tokenizer_path)
+    encoder = encoder_for(tokenizer.value)
     stored_type = np.min_scalar_type(max(encoder.vocabulary_size, end_id)).newbyteorder("<")
     block = TaskContext.get().partitionId()
     random = np.random.default_rng([seed, block])
@@ -157,7 +157,7 @@ def pack_pieces(
     ids differ in ``source`` or ``queue_start``. An empty table gives no pieces.
 
     Args:
-        tokenizer_path: A ``tokenizers`` file that every executor can open.
+        tokenizer_path: A ``tokenizers`` file, local or by URL. Executors need no access to it.
         end_id: The id that follows each document.
         window: The tokens in a sequence.
         weights: The target proportions; the others take over the share of a source that runs dry.
@@ -172,7 +172,8 @@ def pack_pieces(
         raise ValueError("The window, the packet, max_queues and all weights must be positive")
     prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), "text")
-    tokenize = partial(_tokenize, tokenizer_path=tokenizer_path, end_id=end_id, seed=seed)
+    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenize = partial(_tokenize, tokenizer=tokenizer, end_id=end_id, seed=seed)
     tokenized = written(texts.mapInArrow(tokenize, _TOKENIZED))
 
     blocks = written(tokenized.groupBy("source", "block").agg(F.sum("doc_tokens").alias("tokens")))

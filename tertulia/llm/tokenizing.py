@@ -4,16 +4,22 @@ import os
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tertulia.llm.arrays import as_lists, offsets_of
 from tertulia.llm.workers import BATCH_BYTES, as_bytes, text_chunks
+from tertulia.sources.files import Files
 
 MAX_REMEMBERED_WORDS = 1_000_000
+MAX_DEFINITION_CHARS = 128 << 20
 
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\0"
@@ -26,13 +32,13 @@ class TextEncoder:
 
     Most of a tokenizer's time goes into words that it has met before. If it drops white space, a
     text's ids are those of its words in turn, so each distinct word is encoded once and then
-    remembered. Any other tokenizer gets the whole texts.
+    remembered. Any other tokenizer gets the whole texts. ``definition`` is the text of its file.
     """
 
-    def __init__(self, path: str, max_words: int = MAX_REMEMBERED_WORDS):
+    def __init__(self, definition: str, max_words: int = MAX_REMEMBERED_WORDS):
         # Spark has already given the other cores to other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._max_words = max_words
@@ -82,7 +88,16 @@ class TextEncoder:
         return as_lists(ids[~separates], np.diff(ends, prepend=0))
 
 
+def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    """Send the executors the definition in a file on this machine, or at a URL that Spark reads."""
+    is_url = bool(urlsplit(path).scheme)
+    definition = Files(spark, path).read_text(path) if is_url else Path(path).read_text("utf-8")
+    if len(definition) > MAX_DEFINITION_CHARS:
+        raise ValueError(f"{path} is too large for a tokenizer that every executor holds")
+    return spark.sparkContext.broadcast(definition)
+
+
 @lru_cache(maxsize=1)
-def encoder_for(path: str) -> TextEncoder:
+def encoder_for(definition: str) -> TextEncoder:
     """One encoder per process, so that a worker's next task finds the words still there."""
-    return TextEncoder(path)
+    return TextEncoder(definition)

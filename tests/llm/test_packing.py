@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,7 @@ def grouped(pieces: list[dict], order: str, *key: str) -> dict[tuple, list[dict]
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_agrees_with_the_tokenizer_while_it_forgets_words(tokenizer_folder, name):
     path, rows = f"{tokenizer_folder}/{name}", odd_documents()
-    encoder = TextEncoder(path, max_words=50)
+    encoder = TextEncoder(Path(path).read_text("utf-8"), max_words=50)
     texts = pa.array([row["text"] for row in rows])
     encoded = [encoder.encode(texts[start : start + 4]) for start in range(0, len(rows), 4)]
     assert pa.concat_arrays(encoded).to_pylist() == plain_ids(path, rows)
@@ -157,3 +158,9 @@ def test_a_short_sequence_is_padded_unless_it_is_a_power_of_two(spark, vocabular
     (sequence,) = records(assemble_sequences(pieces, pad_id=7, window=16))
     ids = np.frombuffer(sequence["ids"], "<u4").tolist()
     assert ids[sequence["n_tokens"] - 1 :] == [END] + [7] * (length - sequence["n_tokens"])
+
+
+def test_the_tokenizer_may_be_named_by_url(spark, vocabulary):
+    rows = [document(1, "Más de dos palabras")]
+    (piece,) = records(pack_pieces(documents(spark, rows, 1), Path(vocabulary).as_uri(), END))
+    assert np.frombuffer(piece["ids"], "<u4").tolist() == [*plain_ids(vocabulary, rows)[0], END]
