@@ -18,6 +18,10 @@ PUBLIC_SUFFIXES = tuple(
     "ac.uk co.uk gov.uk org.uk com.au net.au org.au co.jp co.kr co.in co.nz co.za com.ar com.br "
     "com.cn com.mx com.tr blogspot.com github.io herokuapp.com netlify.app".split()
 )
+# Stands for the suffix of hosts that are IP addresses; each of those is a domain of its own.
+ADDRESS_SUFFIX = "[address]"
+
+_ADDRESS = r"^(\d{1,3}(\.\d{1,3}){3}|\[[0-9a-f:.]+\])\z"
 
 
 class UrlRule(NamedTuple):
@@ -76,7 +80,12 @@ def host_reputation(
     )
     suffix_labels = F.size(F.split("suffix", r"\."))
     domain = F.call_function("substring_index", "site", F.lit("."), -suffix_labels - 1)
-    posterior = with_posterior(sites.withColumn("domain", domain), ["suffix", "domain", "site"])
+    is_address = F.col("site").rlike(_ADDRESS)
+    parents = {
+        "domain": F.when(is_address, F.col("site")).otherwise(domain),
+        "suffix": F.when(is_address, ADDRESS_SUFFIX).otherwise(F.col("suffix")),
+    }
+    posterior = with_posterior(sites.withColumns(parents), ["suffix", "domain", "site"])
     return posterior.withColumns(
         {"bad_rate": posterior_mean(), "bad_rate_bound": posterior_quantile(1 - confidence)}
     ).drop("alpha", "beta")

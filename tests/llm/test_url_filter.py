@@ -115,6 +115,20 @@ def test_reputation_passes_from_suffix_to_domain_to_host(spark):
     assert judged["new.unseen.co.uk"]["domain"] == "unseen.co.uk"
 
 
+def test_addresses_that_end_alike_share_no_domain(spark):
+    pages = [
+        *(row for n in range(10) for row in outcomes(f"10.{n}.0.1", 20, 0)),
+        *(row for n in range(30) for row in outcomes(f"10.0.{n}.2", 0, 20)),
+        *outcomes("10.99.0.1:80", 0, 0, 1),
+        *outcomes("[2001:db8::1]:80", 0, 0, 1),
+    ]
+    unlabelled = judge_urls(frame(spark, PAGES, pages)).where("host LIKE '%:80'")
+    assert rows_of(unlabelled, "domain", "verdict") == [
+        ("10.99.0.1", "allow"),
+        ("[2001:db8::1]", "allow"),
+    ]
+
+
 def test_the_query_learns_from_the_labels_of_the_documents_shown(spark, tmp_path):
     pages = [(500 + n, f"http://h{n % 4}.site.org/de/{n}.html", None) for n in range(160)]
     labels = [(n, int(n % 4 > 0), 0) for n in range(100)]
