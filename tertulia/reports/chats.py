@@ -14,7 +14,7 @@ from tertulia.reports.shared import (
     sum_or_zero,
     with_reaction_count,
 )
-from tertulia.sources.star import Star
+from tertulia.sources.star import Star, summary
 
 _SIZE_BUCKETS = (50, 200, 500, 1000)
 
@@ -28,13 +28,19 @@ def _traffic(messages: DataFrame, **more: Column) -> DataFrame:
     )
 
 
+@summary
+def chat_traffic(star: Star) -> DataFrame:
+    """The messages, senders and messages reacted to of each chat that has any, over all time."""
+    messages = with_reaction_count(star.messages(), star)
+    return _traffic(messages, reacted_messages=F.count("reaction_count"))
+
+
 def top_chats(star: Star, limit: int = 10) -> DataFrame:
     """The chats with the most messages."""
-    messages = with_reaction_count(star.messages(), star)
     return (
         star.chats()
         .select("chat_id", "type", "title")
-        .join(_traffic(messages, reacted_messages=F.count("reaction_count")), "chat_id", "left")
+        .join(chat_traffic(star), "chat_id", "left")
         .fillna(0)
         .orderBy(F.desc("message_count"), "chat_id")
         .limit(limit)
@@ -54,7 +60,7 @@ def recently_active_chats(star: Star, as_of: date, days: int = 7, limit: int = 2
 
 def chat_size_buckets(star: Star) -> DataFrame:
     """Chats by the number of messages that they hold."""
-    chats = star.chats().join(_traffic(star.messages()), "chat_id", "left").fillna(0)
+    chats = star.chats().join(chat_traffic(star), "chat_id", "left").fillna(0)
     return histogram(chats, F.col("message_count"), _SIZE_BUCKETS, "mensajes", "chat_count")
 
 
@@ -64,7 +70,7 @@ def chat_participation(star: Star, limit: int = 20) -> DataFrame:
     return (
         star.chats()
         .join(members, "chat_id")
-        .join(_traffic(star.messages()), "chat_id", "left")
+        .join(chat_traffic(star), "chat_id", "left")
         .select("chat_id", "title", "type", "member_count", "senders", "message_count")
         .fillna(0)
         .withColumn("participation_pct", percent("senders", "member_count"))
@@ -87,7 +93,7 @@ def chat_type_comparison(star: Star) -> DataFrame:
         .agg(F.count_distinct("user_id").alias("member_count"))
     )
     traffic = (
-        types.join(_traffic(star.messages()), "chat_id", "left")
+        types.join(chat_traffic(star), "chat_id", "left")
         .groupBy("type")
         .agg(
             F.count("*").alias("chat_count"),

@@ -9,7 +9,7 @@ from tertulia.functions.numbers import WIDE_INTEGER, ratio
 from tertulia.functions.times import HOUR_MICROS, MINUTE_MICROS, micros, micros_between
 from tertulia.operators.joins import lookup, with_details
 from tertulia.reports.shared import handles
-from tertulia.sources.star import Star
+from tertulia.sources.star import Star, summary
 
 MAX_REPLY_DELAY = timedelta(days=7)
 
@@ -18,6 +18,7 @@ _PERCENTILES = {"p50_minutes": 0.5, "p95_minutes": 0.95, "p99_minutes": 0.99}
 _PERCENTILE_ACCURACY = 10_000
 
 
+@summary
 def reply_pairs(star: Star) -> DataFrame:
     """Each reply with its parent and the ``delay`` in microseconds, if that is under a week.
 

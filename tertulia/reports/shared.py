@@ -10,7 +10,7 @@ from tertulia.functions.logic import first_case
 from tertulia.functions.numbers import percent
 from tertulia.functions.times import created_since
 from tertulia.operators.joins import with_details
-from tertulia.sources.star import Star
+from tertulia.sources.star import Star, summary
 
 
 def in_last_days(as_of: date, days: int) -> Column:
@@ -31,10 +31,14 @@ def with_share(counts: DataFrame, column: str) -> DataFrame:
     return counts.withColumn("pct", percent(column, F.sum(column).over(Window.partitionBy())))
 
 
+@summary
+def reaction_counts(star: Star) -> DataFrame:
+    return star.reactions().groupBy("message_id").agg(F.count("*").alias("reaction_count"))
+
+
 def with_reaction_count(messages: DataFrame, star: Star) -> DataFrame:
     """Add each message's ``reaction_count``, which is null if it has no reaction."""
-    counts = star.reactions().groupBy("message_id").agg(F.count("*").alias("reaction_count"))
-    return messages.join(counts, "message_id", "left")
+    return messages.join(reaction_counts(star), "message_id", "left")
 
 
 def handles(star: Star, id_name: str, handle_name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tertulia.functions.numbers import percent
 from tertulia.functions.times import utc_day, utc_midnight, week_start
 from tertulia.model.star import FACT_MESSAGES, FACT_REACTIONS
 from tertulia.reports.shared import histogram
-from tertulia.sources.star import Star
+from tertulia.sources.star import Star, summary
 
 # Points per message sent, message reacted to, chat posted in and booking made.
 ENGAGEMENT_WEIGHTS = {
@@ -69,7 +69,9 @@ def signup_retention(star: Star) -> DataFrame:
     )
 
 
-def _user_activity(star: Star) -> DataFrame:
+@summary
+def user_activity(star: Star) -> DataFrame:
+    """Every user with their messages sent, chats posted in and messages reacted to."""
     sent = (
         star.messages()
         .groupBy(F.col("sender_id").alias("user_id"))
@@ -86,14 +88,13 @@ def _user_activity(star: Star) -> DataFrame:
 
 def top_users(star: Star, limit: int = 10) -> DataFrame:
     """The users who sent the most messages."""
-    return _user_activity(star).orderBy(F.desc("message_count"), "user_id").limit(limit)
+    return user_activity(star).orderBy(F.desc("message_count"), "user_id").limit(limit)
 
 
 def user_message_buckets(star: Star) -> DataFrame:
     """Users by the number of messages that they sent."""
-    sent = star.messages().groupBy(F.col("sender_id").alias("user_id")).count()
-    users = star.users().join(sent, "user_id", "left").fillna({"count": 0})
-    return histogram(users, F.col("count"), _MESSAGE_BUCKETS, "mensajes", "user_count")
+    sent = F.col("message_count")
+    return histogram(user_activity(star), sent, _MESSAGE_BUCKETS, "mensajes", "user_count")
 
 
 def engagement_score(star: Star, limit: int = 20) -> DataFrame:
@@ -101,7 +102,7 @@ def engagement_score(star: Star, limit: int = 20) -> DataFrame:
     booked = star.bookings().groupBy("user_id").agg(F.count("*").alias("booking_count"))
     score = sum(F.col(name) * weight for name, weight in ENGAGEMENT_WEIGHTS.items())
     return (
-        _user_activity(star)
+        user_activity(star)
         .where((F.col("message_count") > 0) | (F.col("reacted_messages") > 0))
         .join(booked, "user_id", "left")
         .fillna({"booking_count": 0})

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from functools import cache, partial
+from functools import cache, partial, wraps
+from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,15 @@ from tertulia.runtime import in_parallel, scratch_folder, written
 from tertulia.sources.files import Files
 
 Scan = Callable[[Table], DataFrame]
+Summary = Callable[["Star"], DataFrame]
+
+
+def summary(build: Summary) -> Summary:
+    """Marks rows that several reports start from, so that a ``shared`` star computes them once.
+
+    On any other star they stay part of the report's plan, which drops the joins it doesn't need.
+    """
+    return wraps(build)(lambda star: star.summarised(build))
 
 
 def with_message_chat(reactions: DataFrame, messages: DataFrame, how: str = "left") -> DataFrame:
@@ -96,6 +107,9 @@ class Star:
         """``message_id`` and ``body`` straight from the scan, so possibly with copies."""
         return self._texts(FACT_MESSAGES).select("message_id", "body")
 
+    def summarised(self, build: Summary) -> DataFrame:
+        return build(self)
+
     def narrowed(self, scan: Scan) -> "Star":
         """The star of ``scan``, which gives a subset of this star's rows."""
         return Star(scan, self._repeated, self._texts)
@@ -105,7 +119,8 @@ class Star:
         """This star made ready for many reports, for the length of a block.
 
         All tables are listed now. Those with copies are deduplicated once, into scratch files that
-        leave out the message bodies; the others are best read where they are.
+        leave out the message bodies; the others are best read where they are. Each ``summary`` is
+        written there too, by the first report that needs it.
         """
         tables = {table: self.rows(table) for table in STAR_TABLES}
         spark = tables[DIM_USERS].sparkSession
@@ -116,7 +131,7 @@ class Star:
 
         try:
             in_parallel(spark, *(partial(deduplicate, table) for table in self._repeated))
-            yield Star(tables.__getitem__, texts=self._texts)
+            yield _SharedStar(tables.__getitem__, self._texts, folder)
         finally:
             Files(spark, folder).remove(folder)
 
@@ -124,3 +139,20 @@ class Star:
         """Make the tables available to ``spark.sql`` under their warehouse names."""
         for table in STAR_TABLES:
             table.project(self.full_rows(table)).createOrReplaceTempView(table.name)
+
+
+class _SharedStar(Star):
+    """Keeps its summaries in ``folder``, for reports that run side by side."""
+
+    def __init__(self, scan: Scan, texts: Scan, folder: str):
+        super().__init__(scan, texts=texts)
+        self._folder = folder
+        self._turns: dict[Summary, Lock] = {}
+        self._summaries: dict[Summary, DataFrame] = {}
+
+    def summarised(self, build: Summary) -> DataFrame:
+        with self._turns.setdefault(build, Lock()):
+            if build not in self._summaries:
+                path = f"{self._folder}/{build.__name__}-{uuid4().hex}"
+                self._summaries[build] = written(build(self), path)
+        return self._summaries[build]

@@ -1,5 +1,6 @@
 import math
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -9,6 +10,7 @@ from tertulia.reports import expected_sql, queries
 from tertulia.reports.activity import messages_per_hour
 from tertulia.reports.dashboards import DASHBOARDS, REPORTS, refresh_dashboards
 from tertulia.reports.scope import Scope
+from tertulia.runtime import written
 from tertulia.sources.snapshot import Snapshot
 from tertulia.sources.star import Star
 from tests.helpers import assert_matches_sql, frame, plan_of, rows_of, run_sql
@@ -56,9 +58,24 @@ def test_a_refresh_writes_every_report_as_its_sql_states_it(
     assert rows_of(manifest, "dashboard", "report") == sorted(listed)
     sizes = dict(rows_of(manifest, "report", "row_count"))
     for name in (report.__name__ for report in REPORTS):
-        written = spark.read.parquet(f"{warehouse.location}/{name}")
-        assert_matches_sql(written, getattr(expected_sql, name.upper()), awkward_folder)
-        assert sizes[name] == written.count()
+        stored = spark.read.parquet(f"{warehouse.location}/{name}")
+        assert_matches_sql(stored, getattr(expected_sql, name.upper()), awkward_folder)
+        assert sizes[name] == stored.count()
+
+
+def test_a_refresh_computes_each_summary_once(stored_star, warehouse):
+    with mock.patch("tertulia.sources.star.written", wraps=written) as writes:
+        refresh_dashboards(stored_star, warehouse, REPORT_DAY)
+    names = [call.args[1].rpartition("/")[2].partition("-")[0] for call in writes.call_args_list]
+    assert sorted(names) == ["chat_traffic", "reaction_counts", "reply_pairs", "user_activity"]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["chat_size_buckets", "chat_participation", "chat_type_comparison", "user_message_buckets"],
+)
+def test_a_report_on_its_own_skips_the_unused_parts_of_a_summary(spark, awkward_folder, name):
+    assert "emoji" not in plan_of(getattr(queries, name)(spark, awkward_folder))
 
 
 def test_a_look_back_reads_only_its_days(stored_star):
