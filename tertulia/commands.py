@@ -124,13 +124,18 @@ def load_pages(
     page_size: int = MAX_PAGE_SIZE,
     connections: int = rest.Api.connections,
 ) -> DataFrame:
-    """Fetch only the planned message pages, add them to a snapshot, and merge their messages."""
-    archive, wanted = Snapshot(spark, snapshot), spark.read.parquet(plan)
-    service = rest.LiveService(rest.Api(api, connections=connections), _next_fetch_id(archive))
+    """Fetch the planned message pages and their reactions into a snapshot, and merge them."""
+    archive, target = Snapshot(spark, snapshot), Warehouse(spark, warehouse)
+    client, wanted = rest.Api(api, page_size, connections), spark.read.parquet(plan)
+    service = rest.LiveService(client, _next_fetch_id(archive))
     pages = written(service.message_pages(wanted, page_size, cutoff))
     archive.append(API_PAGES, pages)
-    source, target = RecordedService(pages), Warehouse(spark, warehouse)
-    return targeted.load_planned_pages(source, wanted, target, run_time)
+    outcomes = targeted.load_planned_pages(RecordedService(pages), wanted, target, run_time)
+
+    reaction_pages = written(rest.extract_reactions(client, pages, _next_fetch_id(archive)))
+    archive.append(API_PAGES, reaction_pages)
+    targeted.load_reaction_lists(reaction_pages, target, run_time)
+    return outcomes
 
 
 def full_load(spark: SparkSession, snapshot: str, warehouse: str, run_time: datetime) -> DataFrame:

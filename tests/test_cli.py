@@ -1,14 +1,18 @@
 """A day in the life of a warehouse, through the command line. All chat content is made up."""
 
+import json
 from functools import partial
+from urllib.parse import urlsplit
 
 import pytest
 
 from tertulia import cli
 from tertulia.clock import LOAD_TIME
 from tertulia.model import service
+from tertulia.model.star import FACT_REACTIONS
+from tertulia.plans.targeted import INCOMPLETE_REACTIONS
 from tertulia.sources import rest
-from tests.helpers import page, rows_of, write_snapshot
+from tests.helpers import frame, page, rows_of, write_snapshot
 
 MESSAGE = {"id": 1, "chat_id": 1, "sender_id": 2, "body": "hola", "created_at": "2024-02-01"}
 SEND = {"user_id": 2, "chat_id": 1, "props": {"body": "una mesa mañana a las 9:30"}}
@@ -64,6 +68,36 @@ def test_each_extraction_continues_the_fetch_ids(spark, tmp_path, monkeypatch):
     assert rows_of(pages, "fetch_id", "listing_id") == [(n, n) for n in range(1, 9)]
 
 
+def test_loading_pages_brings_their_reactions_and_notes_lists_that_failed(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    lists = {
+        "/chats/1/messages": [MESSAGE, {**MESSAGE, "id": 2}],
+        "/messages/1/reactions": [{"message_id": 1, "user_id": 2, "emoji": "👍"}],
+    }
+
+    def get(url):
+        items = lists.get(urlsplit(url).path)
+        return (503, None) if items is None else (200, json.dumps({"items": items}))
+
+    monkeypatch.setattr(rest, "Api", partial(rest.Api, get=get, attempts=1))
+    plan, snapshot = str(tmp_path / "plan"), str(tmp_path / "snapshot")
+    frame(spark, "chat_id bigint, page int", [(1, 1)]).write.parquet(plan)
+    command = ["load-pages", "--api", "http://chat.invalid", "--connections", "1", "--plan", plan]
+    command += ["--snapshot", snapshot, "--warehouse", warehouse.location]
+
+    cli.main(command)
+    assert rows_of(warehouse.read(FACT_REACTIONS), "message_id", "chat_id") == [(1, 1)]
+    assert rows_of(warehouse.read(INCOMPLETE_REACTIONS)) == [(2, 0)]
+
+    lists["/messages/2/reactions"] = [{"message_id": 2, "user_id": 2, "emoji": "🎉"}]
+    cli.main(command)
+    assert rows_of(warehouse.read(FACT_REACTIONS), "message_id", "chat_id") == [(1, 1), (2, 1)]
+    assert rows_of(warehouse.read(INCOMPLETE_REACTIONS)) == []
+    fetches = spark.read.parquet(f"{snapshot}/api_pages.parquet")
+    assert rows_of(fetches, "fetch_id") == [(n,) for n in range(1, 7)]
+
+
 @pytest.mark.parametrize("arguments", [[], ["full-load"], ["query", "--name=x", "--snapshot=y"]])
 def test_incomplete_commands_are_refused(arguments):
     with pytest.raises(SystemExit):
