@@ -4,23 +4,28 @@ Each source's documents form a queue of tokens. Deficit round-robin merges the q
 stream, which is cut into windows, so only the last window needs padding. Texts are tokenized once.
 A table of token counts per source and partition then tells each task where its documents stand in
 their queues, and the task cuts them on its own.
+
+The round-robin has two levels, so that any number of sources keep their shares. The largest or the
+named sources take their turns directly. All others take theirs within a *band* of the sources whose
+token counts lie between the same powers of two, and each band is a queue of the upper level.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tertulia.functions.logic import first_case
 from tertulia.llm.arrays import expand_ranges, offsets_of
-from tertulia.llm.round_robin import DeficitRoundRobin
+from tertulia.llm.round_robin import DeficitRoundRobin, band_turns
 from tertulia.llm.tokenizing import broadcast_tokenizer, encoder_for
 from tertulia.llm.workers import as_bytes, prepare_workers
+from tertulia.operators.ordered import with_running_sums
 from tertulia.runtime import written
 
 ID_TYPE = np.dtype("<u4")
@@ -32,6 +37,7 @@ _PIECES = (
     "doc_id bigint, source string, queue_start bigint, doc_tokens bigint, start bigint, "
     "length bigint, sequence_id bigint, offset bigint, ids binary"
 )
+_IN_BAND = ("size", "before", "total", "rounds")
 
 
 def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -82,11 +88,12 @@ def _split_at_multiples(
 
 
 def _cut(batch: pa.RecordBatch, schedule: DeficitRoundRobin) -> pa.RecordBatch:
-    """Cut documents wherever their queue's turn or a window ends."""
+    """Cut documents wherever the turn of their source or band, or a window, ends."""
     sizes = batch["doc_tokens"].to_numpy()
-    doc, token, length = _split_at_multiples(
-        batch["queue_start"].to_numpy(), sizes, schedule.packet
-    )
+    in_band = {name: batch[name].to_numpy() for name in _IN_BAND}
+    doc, token, length = band_turns(batch["queue_start"].to_numpy(), sizes, **in_band)
+    turn, token, length = _split_at_multiples(token, length, schedule.packet)
+    doc = doc[turn]
     queues, position = batch["queue"].to_numpy(), np.empty_like(token)
     for queue in np.unique(queues):
         in_queue = (queues == queue)[doc]
@@ -114,27 +121,53 @@ def _cut(batch: pa.RecordBatch, schedule: DeficitRoundRobin) -> pa.RecordBatch:
     )
 
 
-def _queue_number(
-    blocks: DataFrame, weights: Mapping[str | None, float] | None, max_queues: int
-) -> Column:
-    """The sources in ``weights``, or else the largest, have a queue each; the rest share one."""
-    if weights:
-        sources = list(weights)
-    else:
-        totals = blocks.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-        largest = totals.orderBy(F.desc("tokens"), "source").limit(max_queues - 1)
-        sources = [row.source for row in largest.collect()]
-    own = [(F.col("source").eqNullSafe(source), queue) for queue, source in enumerate(sources)]
-    return first_case(own, otherwise=len(sources))
+def _largest(sources: DataFrame, count: int) -> list[str | None]:
+    return [row.source for row in sources.orderBy(F.desc("size"), "source").limit(count).collect()]
+
+
+def _with_queue(sources: DataFrame, direct: Sequence[str | None]) -> DataFrame:
+    """Add the upper level's ``queue``: one per ``direct`` source, then one per power of two."""
+    own = [(F.col("source").eqNullSafe(source), queue) for queue, source in enumerate(direct)]
+    band = F.length(F.bin("size")) - 1
+    return sources.withColumn("queue", first_case(own, otherwise=len(direct) + band))
+
+
+def _queue_sizes(sources: DataFrame) -> list[int]:
+    tokens = dict(sources.groupBy("queue").agg(F.sum("size")).collect())
+    return [tokens.get(queue, 0) for queue in range(max(tokens, default=-1) + 1)]
+
 
+def _shares(sizes: Sequence[int], weights: Mapping[str | None, float] | None) -> list[float]:
+    """Each queue's weight, which must be positive even if the queue is empty."""
+    shares = [max(size, 1) for size in sizes]
+    if not weights:
+        return shares
+    per_token = min(weights.values()) / max(sum(sizes[len(weights) :]), 1)
+    bands = [share * per_token for share in shares[len(weights) :]]
+    return [*weights.values(), *bands][: len(sizes)]
 
-def _schedule(
-    blocks: DataFrame, weights: Mapping[str | None, float] | None, window: int, packet: int
-) -> DeficitRoundRobin:
-    tokens = dict(blocks.groupBy("queue").agg(F.sum("tokens")).collect())
-    sizes = [tokens.get(queue, 0) for queue in range(max(tokens, default=-1) + 1)]
-    shares = [*weights.values(), min(weights.values())] if weights else sizes
-    return DeficitRoundRobin(sizes, shares[: len(sizes)], window, packet)
+
+def _with_place_in_band(
+    sources: DataFrame, sizes: Sequence[int], n_direct: int, window: int, packet: int
+) -> DataFrame:
+    """Add what ``band_turns`` asks for. A direct source is a band of its own, of one round."""
+    if len(sizes) <= n_direct:
+        return sources.withColumns({"before": F.lit(0), "total": F.col("size"), "rounds": F.lit(1)})
+    # A round per window, or fewer if a turn would then be less than a packet.
+    n_windows = -(-sum(sizes) // window)
+    rounds = [1] * n_direct + [
+        min(max(2**band // packet, 1), n_windows) for band in range(len(sizes) - n_direct)
+    ]
+    summed = with_running_sums(
+        sources.withColumn("before", F.col("size")), ["queue"], ["source"], ["before"]
+    )
+    return summed.withColumns(
+        {
+            "before": F.col("before") - F.col("size"),
+            "total": F.lit(list(sizes))[F.col("queue")],
+            "rounds": F.lit(rounds)[F.col("queue")],
+        }
+    )
 
 
 def pack_pieces(
@@ -161,11 +194,12 @@ def pack_pieces(
         end_id: The id that follows each document.
         window: The tokens in a sequence.
         weights: The target proportions; the others take over the share of a source that runs dry.
-            Sources that are not named share a queue of the smallest weight. By default each
+            Sources that are not named divide the smallest weight by their sizes. By default each
             sequence mirrors the token shares of the whole input, so all sources last to the end.
         packet: The fewest tokens that a queue sends in a turn. A larger packet gives longer pieces
             of small sources, and proportions that take more windows to even out.
-        max_queues: Without ``weights``, the smallest sources share the last of this many queues.
+        max_queues: Without ``weights``, the sources from this rank in size on take their turns
+            within bands. Every source keeps its share, whatever the value.
         seed: Decides the order in a queue, together with how the input is partitioned.
     """
     if min(window, packet, max_queues, *(weights or {}).values()) <= 0:
@@ -177,12 +211,21 @@ def pack_pieces(
     tokenized = written(texts.mapInArrow(tokenize, _TOKENIZED))
 
     blocks = written(tokenized.groupBy("source", "block").agg(F.sum("doc_tokens").alias("tokens")))
-    blocks = blocks.withColumn("queue", _queue_number(blocks, weights, max_queues))
-    schedule = _schedule(blocks, weights, window, packet)
+    sources = blocks.groupBy("source").agg(F.sum("tokens").alias("size"))
+    direct = list(weights) if weights else _largest(sources, max_queues - 1)
+    sources = _with_queue(sources, direct)
+    sizes = _queue_sizes(sources)
+    schedule = DeficitRoundRobin(sizes, _shares(sizes, weights), window, packet)
+    # In a struct, the null source joins like any other.
+    named = F.struct("source").alias("named")
+    sources = _with_place_in_band(sources, sizes, len(direct), window, packet).select(
+        named, "queue", *(F.col(name).cast("bigint") for name in _IN_BAND)
+    )
     place = F.struct("block", "source").alias("place")
-    so_far = F.sum("tokens").over(Window.partitionBy("queue").orderBy("block", "source"))
+    so_far = F.sum("tokens").over(Window.partitionBy("source").orderBy("block"))
+    offsets = blocks.select(place, named, (so_far - F.col("tokens")).alias("ahead"))
     # As files, the offsets have a true size, by which Spark decides whether to broadcast them.
-    offsets = written(blocks.select(place, "queue", (so_far - F.col("tokens")).alias("ahead")))
+    offsets = written(offsets.join(sources, "named").drop("named"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut(batch, schedule) for batch in batches if len(batch))
@@ -191,7 +234,7 @@ def pack_pieces(
         tokenized.select("*", place)
         .join(offsets, "place")
         .withColumn("queue_start", F.col("ahead") + F.col("block_start"))
-        .select("doc_id", "source", "queue", "queue_start", "doc_tokens", "ids")
+        .select("doc_id", "source", "queue", "queue_start", "doc_tokens", "ids", *_IN_BAND)
         .mapInArrow(cut, _PIECES)
     )
 

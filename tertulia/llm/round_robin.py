@@ -5,12 +5,17 @@ proportion to its weight. In turn, each sends the whole packets that its deficit
 the rest to the next round. What a queue has earned after ``r`` rounds follows from ``r`` alone, and
 so do what it has sent and its deficit. A task therefore takes up the deficits exactly where the
 rounds before its tokens left them, without waiting for the tasks that hold those rounds.
+
+That takes work for every queue in every round. Queues of like size can be merged for less, however
+many they are: see ``band_turns``.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 
+from tertulia.llm.arrays import expand_ranges
+
 # Keeps earnings that are exactly a packet from falling just short of it by rounding.
 _ROUNDING_SLACK = 1 + 1e-13
 
@@ -44,3 +49,40 @@ class DeficitRoundRobin:
         before, after = self.sent(rounds - 1), self.sent(rounds)
         sent_by_others = after[:, :queue].sum(axis=1) + before[:, queue + 1 :].sum(axis=1)
         return tokens + sent_by_others[np.searchsorted(after[:, queue], tokens, side="right")]
+
+
+def _scaled(values: np.ndarray, times: np.ndarray, over: np.ndarray) -> np.ndarray:
+    """``values * times // over``, exact also where the product exceeds 64 bits."""
+    estimate = (values * (times / over)).astype(np.int64)
+    # Both products may wrap around, but their difference is small and so comes out right.
+    return estimate + (values * times - estimate * over) // over
+
+
+def band_turns(
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    *,
+    size: np.ndarray,
+    before: np.ndarray,
+    total: np.ndarray,
+    rounds: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut ranges of queues into turns: the range, place in its band and length of every part.
+
+    A band merges queues of ``total`` tokens in ``rounds`` rounds, no more than its smallest queue
+    has tokens. A queue of ``size`` earns and sends ``size / rounds`` in each. Fractions are rounded
+    on the running sum over the queues, which keeps each deficit within one token. All that a queue
+    must know of the others is thus how many tokens those ``before`` it hold.
+    """
+    ends = starts + lengths
+    first = _scaled(starts, rounds, size)
+    beyond = np.minimum(_scaled(ends, rounds, size) + 1, rounds)
+    which, turn = expand_ranges(first, beyond - first)
+    held = np.stack([before, before + size, total])[:, which]
+    earlier, with_own, everyone = _scaled(held, turn, rounds[which])
+    next_earlier, next_with_own = _scaled(held[:2], turn + 1, rounds[which])
+    part_starts = np.maximum(with_own - earlier, starts[which])
+    part_lengths = np.minimum(next_with_own - next_earlier, ends[which]) - part_starts
+    places = part_starts + next_earlier + everyone - with_own
+    filled = part_lengths > 0
+    return which[filled], places[filled], part_lengths[filled]

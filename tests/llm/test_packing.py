@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tertulia.llm.arrays import expand_ranges
 from tertulia.llm.packing import assemble_sequences, pack_pieces
 from tertulia.llm.queries import packed_pieces
-from tertulia.llm.round_robin import DeficitRoundRobin
+from tertulia.llm.round_robin import DeficitRoundRobin, band_turns
 from tertulia.llm.tokenizing import TextEncoder
 from tests.llm.corpus import (
     document,
@@ -100,6 +101,47 @@ def test_the_schedule_stays_gapless_after_trillions_of_tokens():
     assert np.sort(positions).tolist() == list(range(before.sum(), after.sum()))
 
 
+def test_a_band_gives_every_queue_its_quantum_in_every_round():
+    draw = random.Random(0)
+    for _ in range(200):
+        sizes = np.array([draw.randint(32, 63) for _ in range(draw.randint(1, 9))])
+        rounds, held = draw.choice([1, 2, 7, 32]), np.cumsum([0, *sizes])
+        sent = np.array([np.diff(held * done // rounds) for done in range(rounds + 1)])
+        assert abs(sent - np.arange(rounds + 1)[:, None] * sizes / rounds).max() < 1
+        stream = np.tile(np.arange(len(sizes)), rounds).repeat(np.diff(sent, axis=0).ravel())
+        starts = sizes // 3
+        which, places, lengths = band_turns(
+            starts,
+            sizes - starts,
+            size=sizes,
+            before=held[:-1],
+            total=np.full_like(sizes, held[-1]),
+            rounds=np.full_like(sizes, rounds),
+        )
+        part, positions = expand_ranges(places, lengths)
+        for queue, start in enumerate(starts):
+            expected = np.flatnonzero(stream == queue)[start:]
+            assert positions[which[part] == queue].tolist() == expected.tolist()
+
+
+def test_a_band_stays_gapless_after_trillions_of_tokens():
+    held, rounds = [0, 9_000_000_000_001, 19_000_000_000_008, 32_000_000_000_011], 7_812_500_001
+    starts, ends = (
+        np.diff([tokens * done // rounds for tokens in held])
+        for done in (7_000_000_000, 7_000_000_020)
+    )
+    _, places, lengths = band_turns(
+        starts,
+        ends - starts,
+        size=np.diff(held),
+        before=np.array(held[:-1]),
+        total=np.full(3, held[-1]),
+        rounds=np.full(3, rounds),
+    )
+    _, positions = expand_ranges(places, lengths)
+    assert np.sort(positions).tolist() == list(range(starts.sum(), ends.sum()))
+
+
 def test_the_query_holds_every_id_once_in_full_sequences(spark, corpus, vocabulary):
     pieces, docs = records(packed_pieces(spark, corpus)), stored_rows(corpus)
     of_document = grouped(pieces, "start", "doc_id")
@@ -136,6 +178,29 @@ def test_every_window_holds_the_target_mixture(spark, configure, vocabulary, bro
             assert abs(so_far[source] - 256 * weight * (number + 1)) <= 3 * 4
 
 
+@pytest.mark.parametrize(
+    ("n_words", "weights"),
+    [([400], None), ([20, 150, 400, 700, 1100], None), ([300, 600], {"large": 1})],
+)
+def test_hundreds_of_sources_each_keep_their_share(spark, vocabulary, n_words, weights):
+    small = [None, *(f"small-{n}" for n in range(199))]
+    rows = [document(n, "a " * n_words[n % len(n_words)], name) for n, name in enumerate(small)]
+    rows += [document(200 + n, "a " * 1000, "large") for n in range(100 if weights else 40)]
+    pieces = records(pack_pieces(documents(spark, rows), vocabulary, END, weights=weights))
+    windows = np.zeros((len(grouped(pieces, "offset", "sequence_id")), 201), int)
+    for piece in pieces:
+        windows[piece["sequence_id"], min(piece["doc_id"], 200)] += piece["length"]
+    assert set(windows.sum(axis=1)[:-1]) == {4096}
+    assert windows.sum() == sum(len(ids) + 1 for ids in plain_ids(vocabulary, rows))
+
+    sizes = windows[:, :200].sum(axis=0)
+    share = 4096 * sizes / (2 * sizes.sum() if weights else windows.sum())
+    excess = windows[: int(sizes[0] / share[0]) - 1, :200] - share
+    assert len(excess) > 25
+    assert abs(excess).max() <= 3 * 16
+    assert abs(excess.cumsum(axis=0)).max() <= 3 * 16
+
+
 @pytest.mark.parametrize("queues", [{"max_queues": 3}, {"weights": {"web": 3, "absent": 1}}])
 def test_unruly_rows_come_back_out_of_the_sequences(unruly, vocabulary, queues):
     pieces = pack_pieces(unruly, vocabulary, END, window=1000, **queues)
