@@ -48,7 +48,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
             (start, end, template.label, template.kind)
             for automaton, template in automata
             if automaton.mandatory <= present
-            for start, end in automaton.matches(words)
+            for start, end in automaton.matches(words, lazy=True)
         ]
         return len(words), sorted(matches)
 

@@ -21,7 +21,9 @@ def _one_of(*wordings: str) -> str:
 
 
 _HOLDER = '<<var;name="holder";match=".+">>'
-_COPYRIGHT = _optional(f"Copyright {_HOLDER}")
+# Only nearness ties a copyright line to the terms below it: unbounded, it would take in all prose
+# since any earlier "copyright". The line is optional, so the terms match however long it is.
+_COPYRIGHT = _optional('Copyright <<var;name="copyright";match=".{0,24}">>')
 _LICENSE = _one_of("license", "licence")
 _GRANT = (
     f"{_one_of('licensed', 'licenced', 'released', 'distributed', 'published', 'available')} "

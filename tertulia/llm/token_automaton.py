@@ -2,19 +2,19 @@
 
 ``<<beginOptional>> ... <<endOptional>>`` may be left out as a whole, and may nest.
 ``<<var;name="...";match="...">>`` is replaceable: by one of the listed wordings if ``match`` is
-like ``is|has been``, and otherwise by any words, at least one for ``.+``. All other wording is
-mandatory and must match word for word. Case of A-Z, punctuation and line breaks never matter.
+like ``is|has been``, by ``m`` to ``n`` words if it is ``.{m,n}``, and otherwise by any number of
+words, at least one for ``.+``. All other wording is mandatory and must match word for word. Case of
+A-Z, punctuation and line breaks never matter.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 
-MAX_REPLACED_WORDS = 24
-
 _ANY_WORD = b""
 _MARKUP = re.compile(r"<<(.*?)>>", re.DOTALL)
 _MATCH = re.compile(r'match="([^"]*)"')
 _WORDINGS = re.compile(r"[\w\s|()'-]+")
+_COUNTED = re.compile(r"\.\{(\d+),(\d+)\}")
 _SPACED = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)
 ).lower()
@@ -26,7 +26,7 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class TokenAutomaton:
-    """A nondeterministic automaton without loops, which starts in state 0.
+    """A nondeterministic automaton, which starts in state 0 and loops only in unbounded regions.
 
     Attributes:
         mandatory: Words without which no text can match.
@@ -41,29 +41,50 @@ class TokenAutomaton:
         for skips in reversed(self._skips):
             skips.update(*(self._skips[target] for target in tuple(skips)))
 
-    def matches(self, words: Sequence[bytes]) -> Iterator[tuple[int, int]]:
-        """The start and exclusive end of every match that is not part of an earlier one."""
-        openers = {word for state in self._skips[0] for word in self._moves[state]}
+    def matches(self, words: Sequence[bytes], *, lazy: bool = False) -> Iterator[tuple[int, int]]:
+        """The start and exclusive end of every match that is not part of an earlier one.
+
+        Matches are as long as can be. With ``lazy``, unbounded regions take as few words as they
+        can, so that none runs on from one copy of the wording into the next.
+        """
+        ends = {}
+        for looped, start, end in self._accepted(words, lazy):
+            if start not in ends or looped <= ends[start][0]:
+                ends[start] = looped, end
         last_end = 0
-        for start, word in enumerate(words):
-            if word in openers and (end := self._longest_match(words, start)) > last_end:
+        for start, (_, end) in sorted(ends.items()):
+            if end > last_end:
                 last_end = end
                 yield start, end
 
-    def _longest_match(self, words: Sequence[bytes], position: int) -> int:
-        active, end = self._skips[0], 0
-        while active and position < len(words):
-            active = {
-                reached
-                for state in active
-                for label in (words[position], _ANY_WORD)
-                for target in self._moves[state].get(label, ())
-                for reached in self._skips[target]
-            }
-            position += 1
-            if self._accepting in active:
-                end = position
-        return end
+    def _accepted(self, words: Sequence[bytes], lazy: bool) -> Iterator[tuple[int, int, int]]:
+        """The words taken by loops (if ``lazy``), start and end of the best match at each end.
+
+        Of the attempts that meet in a state only the best goes on, so the words are read once.
+        """
+        openers = {word for state in self._skips[0] for word in self._moves[state]}
+        active: dict[int, tuple[int, int]] = {}
+        for position, word in enumerate(words):
+            if word in openers:
+                attempt = 0, position
+                for state in self._skips[0]:
+                    active[state] = min(attempt, active.get(state, attempt))
+            if active:
+                active = self._step(active, word, lazy)
+                if self._accepting in active:
+                    yield *active[self._accepting], position + 1
+
+    def _step(
+        self, active: dict[int, tuple[int, int]], word: bytes, lazy: bool
+    ) -> dict[int, tuple[int, int]]:
+        following = {}
+        for state, (looped, start) in active.items():
+            for label in (word, _ANY_WORD):
+                for target in self._moves[state].get(label, ()):
+                    attempt = looped + (lazy and target == state), start
+                    for reached in self._skips[target]:
+                        following[reached] = min(attempt, following.get(reached, attempt))
+        return following
 
     def _compile(self, template: str) -> int:
         state, optional_from = 0, []
@@ -89,11 +110,15 @@ class TokenAutomaton:
         if _WORDINGS.fullmatch(allowed):
             wordings = [words_of(wording.encode()) for wording in allowed.split("|")]
             return self._join([self._add_words(state, words) for words in wordings])
+        counted = _COUNTED.fullmatch(allowed)
+        fewest = int(counted[1]) if counted else int(allowed == ".+")
         ends = [state]
-        for _ in range(MAX_REPLACED_WORDS):
+        for _ in range(int(counted[2]) if counted else 1):
             ends.append(self._add_words(ends[-1], [_ANY_WORD]))
+        if not counted:
+            self._moves[ends[-1]][_ANY_WORD] = [ends[-1]]
         # A match opens on a known word, so a region that leads the template may be empty.
-        return self._join(ends[1:] if allowed == ".+" and self.mandatory else ends)
+        return self._join(ends[fewest:] if self.mandatory else ends)
 
     def _add_words(self, state: int, words: Sequence[bytes]) -> int:
         for word in words:

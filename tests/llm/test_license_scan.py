@@ -6,7 +6,7 @@ import pytest
 from tertulia.llm.license_scan import scan_licenses
 from tertulia.llm.license_templates import TEMPLATES, TEXTS
 from tertulia.llm.queries import license_labels
-from tertulia.llm.token_automaton import MAX_REPLACED_WORDS, TokenAutomaton, words_of
+from tertulia.llm.token_automaton import TokenAutomaton, words_of
 from tests.llm.corpus import (
     by_id,
     document,
@@ -45,15 +45,24 @@ def test_optional_regions_nest_and_count_only_whole():
     assert not any(spans(template, text) for text in ("a b e", "a c e", "a b c d", "a x e"))
 
 
-def test_replaceable_regions_take_listed_wordings_or_a_bounded_run_of_words():
+def test_replaceable_regions_take_listed_wordings_or_any_run_of_words():
     listed = 'it <<var;name="verb";match="is|has been">> free'
     assert spans(listed, "it is free, it has been free, it was free") == [(0, 3), (3, 7)]
-    assert spans(f"by {ANY} end", "by " + "x " * MAX_REPLACED_WORDS + "end")
-    assert not spans(f"by {ANY} end", "by " + "x " * (MAX_REPLACED_WORDS + 1) + "end")
+    for n_words in (1, 24, 25, 5000):
+        assert spans(f"by {ANY} end", "by " + "x " * n_words + "end") == [(0, n_words + 2)]
     assert not spans(f"by {ANY} end", "by end")
     assert spans(f"{ANY} end", "the end") == [(1, 2)]
 
 
+def test_a_region_is_bounded_where_the_template_says_so():
+    template = 'by <<var;name="few";match=".{2,30}">> end'
+    assert [n for n in range(40) if spans(template, "by " + "x " * n + "end")] == [*range(2, 31)]
+
+
+def test_many_openings_before_an_unbounded_region_are_read_in_one_pass():
+    assert spans(f"by {ANY} end", "by " * 100_000 + "end") == [(0, 100_001)]
+
+
 def test_the_automaton_accepts_what_a_regular_expression_accepts():
     parts = {
         "a": "a ",
@@ -106,6 +115,21 @@ def test_coverage_counts_overlapping_matches_once(spark):
     assert records(scan_licenses(docs))[0]["coverage"] == 6 / 8
 
 
+@pytest.mark.parametrize("template", TEXTS, ids=lambda template: template.label)
+def test_long_holders_match_without_taking_in_the_prose_between_licenses(spark, template):
+    # The holders, the prose and the license that breaks off are made up for the test.
+    whole = filled_in(template.markup).replace("and friends", "and friends " * 40)
+    filler = " the copyright debate " + "went on " * 50
+    broken = whole.rsplit(maxsplit=3)[0]
+    docs = [document(1, whole), document(2, filler.join([broken, whole, whole, ""]))]
+    scanned = by_id(scan_licenses(documents(spark, docs), [template]))
+    assert scanned[1]["coverage"] == 1
+    size, gap, skipped = (len(words_of(text.encode())) for text in (whole, filler, broken))
+    assert [(match["start"], match["end"]) for match in scanned[2]["matches"]] == [
+        (start, start + size) for start in (skipped + gap, skipped + size + 2 * gap)
+    ]
+
+
 def test_the_query_matches_a_brute_force_scan(spark, corpus):
     result = by_id(license_labels(spark, corpus))
     for doc in stored_rows(corpus):
